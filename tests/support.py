@@ -10,11 +10,13 @@ from typing import Any
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from zonewatt.models.family import TrainingSet
 from zonewatt.sources.files import Folder
 from zonewatt.sources.inputs import INPUT_TABLES
 
@@ -38,6 +40,14 @@ def frame(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_rows(name, (dict(zip(names, row)) for row in rows)))
 
 
+def training_set(spark: SparkSession, inputs: np.ndarray, targets: np.ndarray, **more: Any) -> TrainingSet:
+    """Matrices as the samples of one zone, which serve both for training and for validation."""
+    hours = pa.array(np.arange(len(inputs)) * 3_600_000_000, pa.timestamp("us", "UTC"))
+    columns = {"country_code": ["AA"] * len(hours), "hourly": hours, "inputs": list(inputs), "targets": list(targets)}
+    samples = spark.createDataFrame(pa.table(columns))
+    return TrainingSet(samples, len(inputs), samples, len(inputs), inputs.shape[1], targets.shape[1], **more)
+
+
 def land(folder: Path | str, name: str, rows: pa.Table) -> None:
     """Add one file to an input table."""
     table = Path(folder) / f"{INPUT_TABLES[name][0]}.parquet"
@@ -97,6 +107,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

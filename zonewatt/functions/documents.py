@@ -1,35 +1,28 @@
-"""Strict reading of JSON text through Spark's variant type."""
+"""Strict reading of JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The variant types that a JSON value must have to be read as a Spark type.
 _JSON_TYPES = {"string": "^STRING", "boolean": "^BOOLEAN", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
-def _sealed(text: Column) -> Column:
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON document, of any type. Never null."""
     # Spark stops parsing after the first value and would accept `{} junk`. Inside `[text, checksum]`, the
     # checksum comes out as the second element only if the text was one complete document.
     checksum = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-
-
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON document, of any type. Never null."""
-    return F.try_variant_get(_sealed(text), "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-
-
-def parse_document(text: Column) -> Column:
-    """``text`` as a variant, or null unless it is exactly one well-formed JSON document."""
-    return F.when(is_json(text), F.try_variant_get(_sealed(text), "$[0]", "variant"))
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(checksum)
 
 
 def member(document: Column, path: str, kind: str) -> Column:
-    """The string, boolean or double at ``path``. A value of another JSON type gives null, unconverted."""
+    """The string, boolean or double at ``path`` in a variant. A value of another JSON type gives null."""
     value = F.try_variant_get(document, path, "variant")
     return F.when(F.schema_of_variant(value).rlike(_JSON_TYPES[kind]), value.try_cast(kind))
 
 
 def array_length(document: Column, path: str) -> Column:
-    """The length of the array at ``path``, or null if there is no array."""
+    """The length of the array at ``path`` in a variant, or null if there is no array."""
     return F.array_size(F.try_variant_get(document, path, "array<variant>"))

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nan_to_null(column: Column | str) -> Column:
-    """Feeds mark missing values with NaN. Spark's aggregates skip null, but are poisoned by NaN."""
-    return F.nanvl(column, F.lit(None))
+def quoted(name: str) -> str:
+    """A column name or path as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def total(terms: Iterable[Column | str]) -> Column:
@@ -19,7 +19,16 @@ def total(terms: Iterable[Column | str]) -> Column:
 
 
 def any_null(names: Iterable[str]) -> Column:
-    return reduce(operator.or_, map(F.isnull, names))
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` for ``withColumn``, as a one-row generator.
+
+    Spark pushes a filter below a plain column by copying the column's expression into it, which would repeat a
+    costly parse. It does not do so for a generator, while filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(value))
 
 
 def first_label(conditions: Mapping[str, Column]) -> Column:

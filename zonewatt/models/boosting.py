@@ -1,8 +1,10 @@
 """Gradient-boosted trees for squared error or for quantiles (Friedman, 2001).
 
-MLlib's booster has no quantile loss, and grows one tree at a time. Here every target, level or candidate setting
-is a lane, and one pass over the shards grows a level of the current tree of every lane. Twelve boosters thus take
-no more passes than one.
+MLlib's booster has no quantile loss, and passes over the data once per level of every tree of every target. Here
+the passes are shared in two ways. Each target, level or candidate setting is a lane, and all lanes advance in the
+same pass. And stages overlap: the pass that sets the leaves of one stage's trees also grows a level of each of the
+next few. A tree's upper splits are thus chosen on residuals that are a few small steps old, while its leaf values
+always fit the current ones, so the loss still falls with every stage. The fit takes about one pass per stage.
 """
 
 from __future__ import annotations
@@ -13,14 +15,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
 
-from zonewatt.models.family import Family, TrainingSet
-from zonewatt.models.shards import Arrays, Shard, keep, mean_over, sharded, sum_over
+from zonewatt.models.family import TrainingSet
+from zonewatt.models.shards import Arrays, Shard, keep, mean_over, sum_over
 from zonewatt.models.trees import (
     LEAF_CUT,
     Router,
-    TreeSettings,
+    TreeFamily,
     bin_edges,
     histograms,
     may_split,
@@ -40,7 +41,8 @@ _STAGES_PER_CHECKPOINT = 20
 _FINEST_RESIDUAL = 1e-5
 _BUCKETS_PER_E_FOLD = 8
 _BUCKETS_PER_SIGN = 140
-_BUCKET_VALUES = _FINEST_RESIDUAL * np.sinh(np.arange(-_BUCKETS_PER_SIGN, _BUCKETS_PER_SIGN + 1) / _BUCKETS_PER_E_FOLD)
+_BUCKETS = np.arange(-_BUCKETS_PER_SIGN, _BUCKETS_PER_SIGN + 1)
+_BUCKET_VALUES = _FINEST_RESIDUAL * np.sinh(_BUCKETS / _BUCKETS_PER_E_FOLD)
 
 
 class Lane(NamedTuple):
@@ -60,56 +62,89 @@ class _Progress(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Boosting(TreeSettings, Family):
-    """An independent booster per target and, if there are levels, per level. ``trees`` counts each one's stages."""
+class Boosting(TreeFamily):
+    """An independent booster of ``trees`` stages per target and, if there are levels, per level.
+
+    With ``overlap`` off, a stage starts only when the one before it is done, as in textbook boosting.
+    """
 
     learning_rate: float = 0.05
+    overlap: bool = True
 
     supports_levels = True
 
     def fit(self, data: TrainingSet) -> Arrays:
-        levels, targets = data.levels or [None], range(data.target_count)
-        return self.fit_lanes(data, [Lane(t, level, self.max_depth, self.learning_rate) for level in levels for t in targets])
+        outputs = [(target, level) for level in data.levels or [None] for target in range(data.target_count)]
+        return self.fit_lanes(data, [Lane(*output, self.max_depth, self.learning_rate) for output in outputs])
 
     def fit_lanes(self, data: TrainingSet, lanes: Sequence[Lane]) -> Arrays:
-        """Fit boosters side by side, as one model with an output per lane. Either all lanes have a level or none."""
+        """Fit boosters side by side, as one model with an output per lane."""
         shared_folder(data.train.sparkSession)
-        with sharded(data.train, data.train_rows, self.rows_per_shard, self.seed) as shards:
+        with self.shards(data) as shards:
             edges = bin_edges(shards, self.max_bins)
             base = mean_over(shards, partial(_best_constants, lanes))["base"]
-            earlier, progress = shards, shards.map(partial(_start, lanes, edges, base))
-            stages = []
-            for stage in range(self.trees):
-                keep(progress)
-                if stage and stage % _STAGES_PER_CHECKPOINT == 0:
-                    progress.checkpoint()
-                stages.append(self._grow_stage(progress, lanes, stage))
+            earlier, progress = shards, keep(shards.map(partial(_start, lanes, edges, base)))
+            growing: list[_Stage] = []
+            done: list[np.ndarray] = []
+            while len(done) < self.trees:
+                if len(done) + len(growing) < self.trees and (self.overlap or not growing):
+                    growing.append(_Stage(len(done) + len(growing), lanes, self))
+                ripe = growing.pop(0) if growing[0].is_grown else None
+                growers = [stage for stage in growing if not stage.is_grown]
+                requests = [stage.request() for stage in (ripe, *growers) if stage]
+                totals = sum_over(progress, partial(_measure, lanes, self.max_bins, requests))
                 earlier.unpersist()
-                earlier, progress = progress, progress.map(partial(_advance, stages[-1]))
+                for stage in growers:
+                    stage.grow(totals)
+                if ripe:
+                    done.append(ripe.finish(totals))
+                    earlier, progress = progress, keep(progress.map(partial(_advance, done[-1])))
+                    if len(done) % _STAGES_PER_CHECKPOINT == 0:
+                        progress.checkpoint()
             earlier.unpersist()
-        return {"edges": edges, "nodes": np.concatenate(stages), "base": base}
-
-    def _grow_stage(self, progress: RDD[_Progress], lanes: Sequence[Lane], stage: int) -> np.ndarray:
-        """One more tree for each lane, fitted to the gradient of its loss and shrunk by its rate."""
-        _, levels, depths, rates = map(np.array, zip(*lanes))
-        levels = None if lanes[0].level is None else levels
-        frontier = new_leaves(root_keys(stage * len(lanes) + np.arange(len(lanes))), 1)
-        settled = []
-        while len(frontier):
-            nodes = node_table([*settled, frontier])
-            measure = partial(_gradient_histograms, nodes, frontier["key"], levels, self.max_bins)
-            rows, gradients = sum_over(progress, measure)["histograms"]
-            parents, children = split_nodes(frontier, rows, rows, gradients[None], self.min_leaf_rows)
-            pending = may_split(children, depths[tree_of(children) % len(lanes)], self.min_leaf_rows)
-            settled += [parents, children[~pending]]
-            frontier = children[pending]
-        nodes = node_table(settled)
-        lane = tree_of(nodes) % len(lanes)
-        if levels is not None:
-            leaf = nodes["cut"] == LEAF_CUT
-            below = sum_over(progress, partial(_residual_counts, nodes))["counts"].cumsum(axis=1)
-            nodes["value"][leaf, 0] = _BUCKET_VALUES[(below < levels[lane[leaf], None] * below[:, -1:]).sum(axis=1)]
-        nodes["value"] *= rates[lane, None]
+            progress.unpersist()
+        # Outer quantiles move out by a hair, so that rounding cannot leave out a value that lies exactly on one.
+        base += [_FINEST_RESIDUAL * np.sign((lane.level or 0.5) - 0.5) for lane in lanes]
+        return {"edges": edges, "nodes": np.concatenate(done), "base": base}
+
+
+class _Stage:
+    """The trees of one stage, one per lane, while they grow."""
+
+    def __init__(self, number: int, lanes: Sequence[Lane], settings: TreeFamily):
+        self._number, self._lanes, self._min_leaf_rows = number, lanes, settings.min_leaf_rows
+        self._frontier = new_leaves(root_keys(number * len(lanes) + np.arange(len(lanes))), 1)
+        self._settled: list[np.ndarray] = []
+
+    @property
+    def is_grown(self) -> bool:
+        return not len(self._frontier)
+
+    def request(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """What the next pass must know of this stage: its number, its nodes, and the keys of those to split."""
+        return self._number, node_table([*self._settled, self._frontier]), self._frontier["key"]
+
+    def grow(self, totals: Arrays) -> None:
+        """Split the frontier, from the histograms of the gradients."""
+        rows, gradients = totals[f"histograms {self._number}"]
+        parents, children = split_nodes(self._frontier, rows, rows, gradients[None], self._min_leaf_rows)
+        depths = np.array([lane.max_depth for lane in self._lanes])[tree_of(children) % len(self._lanes)]
+        pending = may_split(children, depths, self._min_leaf_rows)
+        self._settled += [parents, children[~pending]]
+        self._frontier = children[pending]
+
+    def finish(self, totals: Arrays) -> np.ndarray:
+        """The stage's nodes, each leaf set to the mean or quantile of its residuals, shrunk by the lane's rate."""
+        nodes = node_table(self._settled)
+        for position, lane in enumerate(self._lanes):
+            measured = totals[f"leaves {position}"]
+            if lane.level is None:
+                values = measured[1] / measured[0]
+            else:
+                below = measured.cumsum(axis=1)
+                values = _BUCKET_VALUES[(below < lane.level * below[:, -1:]).sum(axis=1)]
+            leaves = (nodes["cut"] == LEAF_CUT) & (tree_of(nodes) % len(self._lanes) == position)
+            nodes["value"][leaves, 0] = lane.learning_rate * values
         return nodes
 
 
@@ -132,28 +167,48 @@ def _start(lanes: Sequence[Lane], edges: np.ndarray, base: np.ndarray, shard: Sh
 
 
 def _advance(nodes: np.ndarray, shard: _Progress) -> _Progress:
-    return _Progress(shard.bins, shard.residuals - nodes["value"][:, 0][Router(nodes).leaves(shard.bins)])
+    router, values = Router(nodes), nodes["value"].ravel()
+    steps = [values.take(router.leaves(shard.bins, root)) for root in router.roots]
+    return _Progress(shard.bins, shard.residuals - steps)
 
 
-def _gradient_histograms(
-    nodes: np.ndarray, frontier_keys: np.ndarray, levels: np.ndarray | None, bin_count: int, shard: _Progress
+def _measure(
+    lanes: Sequence[Lane], bin_count: int, requests: list[tuple[int, np.ndarray, np.ndarray]], shard: _Progress
 ) -> Arrays:
-    gradients = shard.residuals
-    if levels is not None:
-        # An exact hit pulls neither way. Otherwise a lane that starts on a mass of equal values, such as the
-        # zero solar output of every night, would see one gradient everywhere and never move.
-        gradients = (levels[:, None] - (gradients < 0)) * (gradients != 0)
-    # Rows in settled leaves go to one extra slot, which is then left out.
-    slots = np.full(len(nodes), len(frontier_keys))
-    slots[np.searchsorted(nodes["key"], frontier_keys)] = np.arange(len(frontier_keys))
-    slot = slots[Router(nodes).leaves(shard.bins)]
-    sums = histograms(shard.bins, slot, len(frontier_keys) + 1, bin_count, gradients[None].astype(np.float64))
-    return {"histograms": sums[:, :-1].astype(np.float32)}
-
-
-def _residual_counts(nodes: np.ndarray, shard: _Progress) -> Arrays:
-    signed = np.rint(np.arcsinh(shard.residuals / _FINEST_RESIDUAL) * _BUCKETS_PER_E_FOLD)
-    bucket = signed.clip(-_BUCKETS_PER_SIGN, _BUCKETS_PER_SIGN).astype(np.intp) + _BUCKETS_PER_SIGN
-    cell = Router(nodes).leaves(shard.bins) * len(_BUCKET_VALUES) + bucket
-    counts = np.bincount(cell.ravel(), minlength=len(nodes) * len(_BUCKET_VALUES)).reshape(len(nodes), -1)
-    return {"counts": counts[nodes["cut"] == LEAF_CUT].astype(np.int32)}
+    """A shard's share of one pass: histograms for the stages that grow, leaf residuals for the one that is grown."""
+    gradients = [_gradients(residuals, lane.level) for residuals, lane in zip(shard.residuals, lanes)]
+    measured = {}
+    for number, nodes, frontier_keys in requests:
+        router, trees = Router(nodes), tree_of(nodes)
+        wanted = np.isin(nodes["key"], frontier_keys) if len(frontier_keys) else nodes["cut"] == LEAF_CUT
+        parts = []
+        for position, root in enumerate(router.roots):
+            own = wanted & (trees == trees[root])
+            count = int(own.sum())
+            # Rows in other leaves go to one extra slot, which is then left out.
+            slot = np.where(own, own.cumsum() - 1, count).take(router.leaves(shard.bins, root))
+            if len(frontier_keys):
+                parts.append(histograms(shard.bins, slot, count + 1, bin_count, [gradients[position]])[:, :count])
+            else:
+                summary = _leaf_summary(shard.residuals[position], slot, count, lanes[position].level)
+                measured[f"leaves {position}"] = summary
+        if parts:
+            measured[f"histograms {number}"] = np.concatenate(parts, axis=1, dtype=np.float32)
+    return measured
+
+
+def _gradients(residuals: np.ndarray, level: float | None) -> np.ndarray:
+    if level is None:
+        return residuals.astype(np.float64)
+    # An exact hit pulls neither way. Otherwise a lane that starts on a mass of equal values, such as the zero
+    # solar output of every night, would see one gradient everywhere and never move.
+    return (level - (residuals < 0)) * (residuals != 0)
+
+
+def _leaf_summary(residuals: np.ndarray, leaf: np.ndarray, leaf_count: int, level: float | None) -> np.ndarray:
+    """The count and sum of the residuals in each leaf or, for a quantile, each leaf's count per bucket."""
+    if level is None:
+        return np.stack([np.bincount(leaf, weights, leaf_count) for weights in (None, residuals)])
+    bucket = np.rint(np.arcsinh(residuals / _FINEST_RESIDUAL) * _BUCKETS_PER_E_FOLD).clip(_BUCKETS[0], _BUCKETS[-1])
+    cell = leaf * len(_BUCKETS) + bucket.astype(np.intp) + _BUCKETS_PER_SIGN
+    return np.bincount(cell, minlength=leaf_count * len(_BUCKETS)).reshape(leaf_count, -1).astype(np.int32)

@@ -15,11 +15,15 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, SparkSession
 
 from zonewatt.models.family import Family, TrainingSet
 from zonewatt.models.layers import Pass, Step
-from zonewatt.models.shards import Arrays, Shard, mean_over, scoring_column, sharded
+from zonewatt.models.shards import Arrays, Shard, mean_over, scoring_column, shard_count, sharded
+from zonewatt.session import in_parallel
+
+Shapes = dict[str, tuple[int, ...]]
 
 # Adam's usual decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
@@ -48,10 +52,10 @@ def loss_and_gradient(outputs: np.ndarray, targets: np.ndarray, levels: Sequence
     return float((slopes * errors).sum(dtype=np.float64)) / targets.size, slopes / -targets.size
 
 
-def named_weights(flat: np.ndarray, like: Arrays) -> Arrays:
-    """Views into a flat vector, with the names and shapes of ``like``."""
-    parts = np.split(flat, np.cumsum([np.prod(shape) for shape in like.values()])[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(like.items(), parts)}
+def named_weights(flat: np.ndarray, shapes: Shapes) -> Arrays:
+    """Views into a flat vector, with the given names and shapes."""
+    parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes.values()])[:-1])
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
 
 @dataclass(frozen=True)
@@ -101,20 +105,21 @@ class Network(Family):
         shapes = {name: weight.shape for name, weight in initial.items()}
         history, state = _resume(data, np.concatenate([weight.ravel() for weight in initial.values()]))
         with (
-            sharded(data.train, data.train_rows, self.rows_per_shard, self.seed) as train,
-            sharded(data.valid, data.valid_rows, self.rows_per_shard, self.seed) as valid,
+            sharded(data.train, shard_count(data.train_rows, self.rows_per_shard), self.seed) as train,
+            sharded(data.valid, shard_count(data.valid_rows, self.rows_per_shard), self.seed) as valid,
         ):
-            while not self.is_finished(history):
-                start = {"weights": state["weights"] + self.epoch_momentum * state["velocity"]}
-                start |= {name: state[name] for name in ("mean", "square", "steps")}
-                trained = mean_over(train, partial(self._train_shard, shapes, start, data.levels, len(history) + 1))
-                train_loss = float(trained.pop("loss"))
-                trained["velocity"] = trained["weights"] - state["weights"]
-                state = {name: np.asarray(value, np.float32) for name, value in trained.items()}
-                weights = named_weights(state["weights"], shapes)
-                valid_loss = float(mean_over(valid, partial(self._shard_loss, weights, data.levels))["loss"])
-                history.append(self.judge(history, train_loss, valid_loss))
+
+            def record(state: Arrays) -> None:
+                loss = partial(self._shard_loss, named_weights(state["weights"], shapes), data.levels)
+                history.append(self.judge(history, float(state["loss"]), float(mean_over(valid, loss)["loss"])))
                 data.epochs.save({"history": history}, state, len(history))
+
+            advance = partial(self._train_epoch, train, shapes, data.levels)
+            state = advance(state, len(history) + 1)
+            # The next epoch already trains while this one is validated and saved; the last such is discarded.
+            while not self.is_finished(history):
+                steps = [partial(advance, state, len(history) + 2), partial(record, state)]
+                state, _ = in_parallel(data.train.sparkSession, steps)
         return named_weights(data.epochs.load(best_epoch(history).epoch)[1]["weights"], shapes)
 
     def outputs(self, spark: SparkSession, parameters: Arrays) -> Column:
@@ -127,7 +132,17 @@ class Network(Family):
     def _shard_loss(self, weights: Arrays, levels: Sequence[float], shard: Shard) -> Arrays:
         return {"loss": loss_and_gradient(self.predict(weights, shard.inputs), shard.targets, levels)[0]}
 
-    def _train_shard(self, shapes: Arrays, start: Arrays, levels: Sequence[float], epoch: int, shard: Shard) -> Arrays:
+    def _train_epoch(
+        self, train: RDD[Shard], shapes: Shapes, levels: Sequence[float], state: Arrays, epoch: int
+    ) -> Arrays:
+        """The state after one more epoch: the weights, their velocity, Adam's moments and the training loss."""
+        start = {name: state[name] for name in ("mean", "square", "steps")}
+        start["weights"] = state["weights"] + self.epoch_momentum * state["velocity"]
+        trained = mean_over(train, partial(self._train_shard, shapes, start, levels, epoch))
+        trained["velocity"] = trained["weights"] - state["weights"]
+        return {name: np.asarray(value, np.float32) for name, value in trained.items()}
+
+    def _train_shard(self, shapes: Shapes, start: Arrays, levels: Sequence[float], epoch: int, shard: Shard) -> Arrays:
         """One epoch of Adam over a shard's rows, in batches that are drawn anew."""
         rng = np.random.default_rng([self.seed, epoch, shard.number])
         flat, mean, square = (start[name].copy() for name in ("weights", "mean", "square"))

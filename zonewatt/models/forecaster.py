@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.columns import FEATURES, TARGETS, ZONE_HOUR
-from zonewatt.functions.values import any_null
 from zonewatt.models.boosting import Boosting
 from zonewatt.models.family import Family
 from zonewatt.models.forest import Forest
 from zonewatt.models.linear import Linear
 from zonewatt.models.networks import Attention, FeedForward
 from zonewatt.models.shards import Arrays
+from zonewatt.operators.features import has_features
 from zonewatt.operators.quantiles import rearrange
 from zonewatt.operators.scaling import Scaler
 from zonewatt.operators.sequences import sliding_windows
@@ -68,7 +68,7 @@ def with_inputs(rows: DataFrame, scaler: Scaler, window: int, features: Sequence
     With a ``window`` these are the features of that many preceding such rows of the zone, end to end, and the
     zone's first rows drop out.
     """
-    rows = rows.where(~any_null(features))
+    rows = rows.where(has_features())
     own = F.array(*map(scaler.standardized, features))
     if not window:
         return rows.withColumn("inputs", own)

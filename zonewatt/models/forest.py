@@ -17,12 +17,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import Broadcast
 
-from zonewatt.models.family import Family, TrainingSet
-from zonewatt.models.shards import Arrays, Shard, sharded
+from zonewatt.models.family import TrainingSet
+from zonewatt.models.shards import Arrays, Shard
 from zonewatt.models.trees import (
     LEAF_CUT,
     Router,
-    TreeSettings,
+    TreeFamily,
     bin_edges,
     histograms,
     may_split,
@@ -48,7 +48,7 @@ class _Piece(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Forest(TreeSettings, Family):
+class Forest(TreeFamily):
     """Bagged regression trees in which every feature is eligible at every split."""
 
     max_depth: int = 15
@@ -59,7 +59,7 @@ class Forest(TreeSettings, Family):
         frontier["rows"] = data.train_rows
         small_rows = min(self.rows_per_shard, data.train_rows // 4)
         settled: list[np.ndarray] = []
-        with sharded(data.train, data.train_rows, self.rows_per_shard, self.seed) as shards:
+        with self.shards(data) as shards:
             edges = bin_edges(shards, self.max_bins)
             while len(frontier):
                 # The trees so far. Their size is bounded by the settings, whatever the number of rows.
@@ -84,7 +84,7 @@ class Forest(TreeSettings, Family):
         growing = np.unique(tree_of(nodes[in_frontier]))
         for tree, root in zip(growing, np.searchsorted(nodes["key"], root_keys(growing))):
             weights = self.bootstrap(int(tree), shard)
-            node = router.leaves(bins, np.array([root]))[0]
+            node = router.leaves(bins, root)
             drawn = np.flatnonzero((weights > 0) & in_frontier[node])
             drawn = drawn[np.argsort(node[drawn], kind="stable")]
             reached, starts = np.unique(node[drawn], return_index=True)

@@ -7,7 +7,7 @@ the normal equations this stays accurate when features are nearly collinear, as
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import isqrt
 
@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.functions.values import total
 from zonewatt.models.family import Family, TrainingSet
 from zonewatt.models.shards import Arrays, as_matrix
 
@@ -101,11 +100,10 @@ def solve(factors: DataFrame, input_count: int) -> DataFrame:
     )
 
 
-def linear_outputs(coefficients: Column, input_count: int, target_count: int) -> list[Column]:
-    """Each target's prediction from the column ``inputs``, as plain arithmetic that stays in the JVM."""
-    inputs = [F.col("inputs")[position] for position in range(input_count)]
-    fits = [coefficients[target] for target in range(target_count)]
-    return [total([fit[0], *(fit[position] * x for position, x in enumerate(inputs, start=1))]) for fit in fits]
+def linear_output(coefficients: Sequence[str]) -> Column:
+    """A prediction from the column ``inputs``, as plain arithmetic. The coefficients are SQL, intercept first."""
+    intercept, *slopes = coefficients
+    return F.expr(" + ".join([intercept, *(f"{slope} * inputs[{i}]" for i, slope in enumerate(slopes))]))
 
 
 @dataclass(frozen=True)
@@ -117,6 +115,5 @@ class Linear(Family):
         return {"coefficients": np.array(fit.coefficients)}
 
     def outputs(self, spark: SparkSession, parameters: Arrays) -> Column:
-        coefficients = parameters["coefficients"]
-        target_count, term_count = coefficients.shape
-        return F.array(*linear_outputs(F.array(*map(F.lit, coefficients)), term_count - 1, target_count))
+        fits = parameters["coefficients"].tolist()
+        return F.array(*(linear_output([f"double('{value!r}')" for value in fit]) for fit in fits))

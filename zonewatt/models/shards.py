@@ -51,14 +51,18 @@ def _unpack(row: Row) -> Shard:
     return Shard(row.number, *matrices)
 
 
+def shard_count(row_count: int, rows_per_shard: int) -> int:
+    """The least power of two, from four up, that leaves a shard at most about ``rows_per_shard`` rows."""
+    return max(_MIN_SHARDS, 1 << (math.ceil(row_count / rows_per_shard) - 1).bit_length())
+
+
 @contextmanager
-def sharded(samples: DataFrame, row_count: int, rows_per_shard: int, seed: int) -> Iterator[RDD[Shard]]:
-    """Deal ``samples``, which have the arrays ``inputs`` and ``targets``, into cached shards.
+def sharded(samples: DataFrame, count: int, seed: int) -> Iterator[RDD[Shard]]:
+    """Deal ``samples``, which have the arrays ``inputs`` and ``targets``, into ``count`` cached shards.
 
     A hash of the zone and hour picks a row's shard and its place in it. So no zone can crowd a shard, and the
     shards are the same on any cluster, for any layout of the input, and when a lost one is rebuilt.
     """
-    count = max(_MIN_SHARDS, math.ceil(row_count / rows_per_shard))
     cores = samples.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(count, cores), math.ceil(count / _MAX_SHARDS_PER_TASK))
     draw = F.xxhash64(F.lit(seed), *ZONE_HOUR)

@@ -7,24 +7,28 @@ root is 1 and the children of n are 2n and 2n + 1.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import RDD
 from pyspark.sql import Column, SparkSession
 
-from zonewatt.models.shards import Arrays, Shard, mean_over, scoring_column
+from zonewatt.models.family import Family, TrainingSet
+from zonewatt.models.shards import Arrays, Shard, mean_over, scoring_column, shard_count, sharded
 
 _PLACE_BITS = 32
 # No bin exceeds this cut, so a row that has reached a leaf stays there.
 LEAF_CUT = 255
 # A split must explain more than this share of a node's mean square; less is floating-point noise.
 _LEAST_GAIN = 1e-9
+_FINE_SHARD_ROWS = 8192
+_MAX_FINE_SHARDS = 32
 
 
 @dataclass(frozen=True)
-class TreeSettings:
+class TreeFamily(Family):
     """``max_bins`` is the number of ranges that each feature is cut into; splits fall between the ranges."""
 
     trees: int = 100
@@ -40,6 +44,11 @@ class TreeSettings:
         if not (1 <= self.max_depth < _PLACE_BITS and 2 <= self.max_bins <= LEAF_CUT + 1):
             raise ValueError(f"max_depth must be 1 to {_PLACE_BITS - 1}, and max_bins 2 to {LEAF_CUT + 1}")
 
+    def shards(self, data: TrainingSet) -> AbstractContextManager[RDD[Shard]]:
+        """The training rows in shards. A modest table is cut finer than it must be, to keep more cores busy."""
+        finer = min(shard_count(data.train_rows, _FINE_SHARD_ROWS), _MAX_FINE_SHARDS)
+        return sharded(data.train, max(shard_count(data.train_rows, self.rows_per_shard), finer), self.seed)
+
     def outputs(self, spark: SparkSession, parameters: Arrays) -> Column:
         return scoring_column(spark, parameters, ensemble_predictor)
 
@@ -94,28 +103,29 @@ class Router:
         left_child = np.searchsorted(keys, keys + _place_of(nodes))
         self._left = np.where(self._cut == LEAF_CUT, np.arange(len(nodes)), left_child)
 
-    def leaves(self, bins: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
-        """The table position of the leaf that each row reaches, with a matrix row per root."""
+    def leaves(self, bins: np.ndarray, root: int) -> np.ndarray:
+        """The table position of the leaf that each row reaches from the node at position ``root``."""
         row_count = bins.shape[1]
-        flat, row = bins.ravel(), np.arange(row_count)
-        node = np.repeat((self.roots if roots is None else roots)[:, None], row_count, axis=1)
-        for _ in range(self._depth):
-            node = self._left[node] + (flat[self._feature[node] * row_count + row] > self._cut[node])
+        row = np.arange(row_count)
+        node = self._left[root] + (bins[self._feature[root]] > self._cut[root])
+        for _ in range(self._depth - 1):
+            goes_right = bins.take(self._feature.take(node) * row_count + row) > self._cut.take(node)
+            node = self._left.take(node) + goes_right
         return node
 
 
 def histograms(
-    bins: np.ndarray, slot: np.ndarray, slot_count: int, bin_count: int, values: np.ndarray
+    bins: np.ndarray, slot: np.ndarray, slot_count: int, bin_count: int, values: Sequence[np.ndarray]
 ) -> np.ndarray:
     """Row counts, then the sums of each of ``values``, indexed [statistic, slot, feature, bin].
 
-    ``slot`` gives the node of each row, or a matrix row of nodes per tree. Each of ``values`` has its shape.
+    ``slot`` numbers the node that each row is in.
     """
     result = np.empty((1 + len(values), slot_count, len(bins), bin_count))
     first_cell = slot * bin_count
     for feature, feature_bins in enumerate(bins):
-        cell = (first_cell + feature_bins).ravel()
-        for statistic, weights in enumerate([None, *values.reshape(len(values), -1)]):
+        cell = first_cell + feature_bins
+        for statistic, weights in enumerate([None, *values]):
             sums = np.bincount(cell, weights, slot_count * bin_count)
             result[statistic, :, feature] = sums.reshape(slot_count, bin_count)
     return result
@@ -164,7 +174,7 @@ def ensemble_predictor(parameters: Arrays) -> Callable[[np.ndarray], np.ndarray]
         bins = to_bins(inputs, parameters["edges"])
         result = np.tile(base, (len(inputs), 1))
         for roots in stages:
-            result += np.hstack(values[router.leaves(bins, roots)])
+            result += np.hstack([values.take(router.leaves(bins, root), axis=0) for root in roots])
         return result
 
     return predict

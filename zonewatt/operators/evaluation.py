@@ -14,7 +14,7 @@ from zonewatt.functions import metrics
 from zonewatt.functions.time import utc_date, utc_hour
 from zonewatt.functions.values import one_row_each
 from zonewatt.operators.features import with_split
-from zonewatt.operators.keyed import latest
+from zonewatt.operators.keyed import join_hours, latest
 from zonewatt.operators.scaling import column_statistics
 from zonewatt.periods import Splits
 
@@ -46,7 +46,7 @@ def pair_with_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     measured = actuals.select(*ZONE_HOUR, *(F.col(name).alias(f"{name}_actual") for name in TARGETS))
     pairs = {name: {"actual": F.col(f"{name}_actual"), "prediction": F.col(name)} for name in TARGETS}
     others = [name for name in predictions.columns if name not in TARGETS]
-    return predictions.join(measured, ZONE_HOUR).select(*others, one_row_each("target", pairs))
+    return join_hours(predictions, measured).select(*others, one_row_each("target", pairs))
 
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:

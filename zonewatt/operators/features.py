@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.columns import FEATURES, HOUR, TARGETS, ZONE_HOUR
+from zonewatt.columns import FEATURES, HOUR, TARGETS, WEATHER_MEANS, ZONE_HOUR
 from zonewatt.functions.calendar import calendar_codes
 from zonewatt.functions.values import any_null
 from zonewatt.operators.capacity import to_capacity_factors
@@ -28,6 +28,12 @@ def features_and_targets(hours: DataFrame, snapshots: DataFrame, time_zone: str
     return with_calendar(to_capacity_factors(hours, snapshots, time_zone)).select(*ZONE_HOUR, *FEATURES, *TARGETS)
 
 
+def has_features() -> Column:
+    """Whether a row has every feature."""
+    # Calendar features are never null. Testing them would make Spark compute them for every raw reading.
+    return ~any_null(WEATHER_MEANS)
+
+
 def is_example() -> Column:
     """Whether a row has every feature and target, and so can train or test a model."""
-    return ~any_null([*FEATURES, *TARGETS])
+    return has_features() & ~any_null(TARGETS)

@@ -17,7 +17,7 @@ from zonewatt.functions.time import (
     on_the_hour,
 )
 from zonewatt.functions.values import total
-from zonewatt.operators.keyed import latest
+from zonewatt.operators.keyed import join_hours, latest
 
 
 def with_hour(readings: DataFrame) -> DataFrame:
@@ -90,12 +90,12 @@ def mean_flows(flows: DataFrame) -> DataFrame:
 
 def join_outflow(hours: DataFrame, outflow: DataFrame) -> DataFrame:
     """Keep the zone-hours that have a row in ``outflow``, and add its columns."""
-    return hours.join(outflow.withColumnRenamed("from_zone", ZONE), ZONE_HOUR)
+    return join_hours(hours, outflow.withColumnRenamed("from_zone", ZONE))
 
 
 def net_load(load: DataFrame, generation: DataFrame) -> DataFrame:
     """Load, generation and net load for the zone-hours that have both series."""
-    hours = hourly_load(load).join(hourly_generation(generation), ZONE_HOUR)
+    hours = join_hours(hourly_load(load), hourly_generation(generation))
     return hours.select(*ZONE_HOUR, "avg_load_mw", *GENERATION, net_load_mw().alias("net_load_mw"))
 
 
@@ -118,7 +118,7 @@ def grid_balance(load: DataFrame, generation: DataFrame, flows: DataFrame) -> Da
 
 def mean_grid_balance(load: DataFrame, generation: DataFrame, flows: DataFrame) -> DataFrame:
     """The grid balance from all the readings within each hour, rather than only those on the hour."""
-    hours = join_outflow(hourly_load(load).join(mean_generation(generation), ZONE_HOUR), mean_flows(flows))
+    hours = join_outflow(join_hours(hourly_load(load), mean_generation(generation)), mean_flows(flows))
     return hours.select(
         *ZONE_HOUR,
         "avg_load_mw",
@@ -130,12 +130,12 @@ def mean_grid_balance(load: DataFrame, generation: DataFrame, flows: DataFrame)
 
 def weather_generation(weather: DataFrame, generation: DataFrame) -> DataFrame:
     """Hourly weather means beside generation in MW, for the zone-hours that have both."""
-    return hourly_weather(weather).join(hourly_generation(generation), ZONE_HOUR)
+    return join_hours(hourly_weather(weather), hourly_generation(generation))
 
 
 def forecast_features(weather: DataFrame, load: DataFrame, generation: DataFrame, flows: DataFrame) -> DataFrame:
     """Grid balance, weather, generation and renewable share for the zone-hours that have all four series."""
-    hours = join_outflow(net_load(load, generation), hourly_flows(flows)).join(hourly_weather(weather), ZONE_HOUR)
+    hours = join_outflow(join_hours(net_load(load, generation), hourly_weather(weather)), hourly_flows(flows))
     return hours.select(
         *ZONE_HOUR,
         net_balance().alias("net_balance"),
@@ -153,8 +153,7 @@ def daily_energy(load: DataFrame, generation: DataFrame, time_zone: str = MARKET
     renewables = ["solar_mwh", "wind_off_mwh", "wind_on_mwh"]
     energies = dict(zip(["avg_load_mw", *GENERATION], ["load_mwh", *renewables]))
     days = (
-        hourly_load(load)
-        .join(mean_generation(generation), ZONE_HOUR)
+        join_hours(hourly_load(load), mean_generation(generation))
         .dropna(subset=list(energies))
         .groupBy(ZONE, local_date(HOUR, time_zone).alias("local_day"))
         .agg(F.count("*").alias("complete_hours"), *(F.sum(mw).alias(mwh) for mw, mwh in energies.items()))

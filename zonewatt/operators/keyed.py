@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonewatt.columns import ZONE_HOUR
+from zonewatt.functions.values import total
+
+MAX_BROADCAST_BYTES = 128 << 20
+
+_ROW_OVERHEAD_BYTES = 64
 _SALT = "_salt"
 _SALT_VALUES = 1024
 
@@ -22,6 +28,15 @@ def latest(
     return rows.groupBy(*keys).agg(F.max(order).alias(order), *newest, *extra)
 
 
+def join_hours(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Inner-join frames on zone and hour.
+
+    Hourly frames grow with the data, so none is ever broadcast. A merge join can spill, and costs no shuffle for
+    a frame that was just aggregated by zone and hour.
+    """
+    return reduce(lambda left, right: left.join(right.hint("merge"), ZONE_HOUR), others, first)
+
+
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``facts``, which has one row per key, to ``rows``, in which one key may dominate.
 
@@ -33,6 +48,17 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: S
     return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)
 
 
+def look_up_dimension(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """``look_up`` for a table that is usually small. It is measured now, and broadcast only if it is."""
+    widths = (F.octet_length(name) if kind == "string" else F.lit(8) for name, kind in dimension.dtypes)
+    size = dimension.agg(F.sum(total(map(F.zeroifnull, widths)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(dimension), list(keys), "left")
+    return look_up(rows, dimension, keys, spread_by)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name, repeats included."""
     return reduce(DataFrame.unionByName, frames)

@@ -13,7 +13,8 @@ from zonewatt.functions.time import (
     parse_date,
     parse_offset_time,
 )
-from zonewatt.functions.values import first_label
+from zonewatt.functions.values import computed_once, first_label
+from zonewatt.operators.keyed import look_up_dimension
 
 # The feed's names for the three renewable technologies, in the order of the generation columns.
 TECHNOLOGIES = ["Solar", "Wind Offshore", "Wind Onshore"]
@@ -23,8 +24,7 @@ OUTPUT_MEASURE = "Actual Aggregated"
 
 def with_time(feed: DataFrame) -> DataFrame:
     """Add ``time_stamp``, the instant that ``time_text`` names by its own offset, or null if it is unreadable."""
-    # As a generator the text is parsed once; a plain column would be parsed again in every filter on it.
-    return feed.withColumn(TIME, F.explode(F.array(parse_offset_time(F.col("time_text")))))
+    return feed.withColumn(TIME, computed_once(parse_offset_time(F.col("time_text"))))
 
 
 def usable_records(feed: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def flow_records(records: DataFrame, neighbors: DataFrame | None) -> DataFrame:
     flows = records.where(_of("flow"))
     if neighbors is None:
         return flows
-    return flows.join(neighbors.withColumnRenamed("from_zone", ZONE), [ZONE, "to_zone"], "left_semi")
+    borders = neighbors.select(F.col("from_zone").alias(ZONE), "to_zone", F.lit(True).alias("listed")).distinct()
+    return look_up_dimension(flows, borders, [ZONE, "to_zone"], ["record_id"]).where("listed").drop("listed")
 
 
 def load_series(records: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Exact window functions over series that are too long for one task.
 
-A plain ``Window.partitionBy(zone)`` sorts a whole zone in one task. Both operators here cut each series into
+A plain ``Window.partitionBy(zone)`` sorts a whole zone in one task. The operators here cut each series into
 blocks, do the work within the blocks, and pass only a few rows per block through a window over the series.
-``block`` must not decrease as ``order`` grows; beyond that, its choice never changes the result.
+``block`` must not decrease as ``order`` grows; beyond that, its choice never changes the result. The ``keys``
+that name a series must not be null.
 """
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -51,38 +50,35 @@ def count_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, name: str
 ) -> DataFrame:
     """Add ``name``, the number of earlier rows in the series: a row's position, counted from 0."""
-    return _running(rows, keys, order, block, F.count("*"), F.sum, name, lambda a, b: F.zeroifnull(a) + b)
+    blocked = rows.withColumn(_BLOCK, block)
+    offsets = blocked.groupBy(*keys, _BLOCK).count()
+    offsets = offsets.select(*keys, _BLOCK, F.sum("count").over(_earlier(keys, [_BLOCK])).alias("_offset"))
+    numbered = blocked.withColumn(name, F.count("*").over(_earlier([*keys, _BLOCK], order)))
+    position = F.zeroifnull("_offset") + F.col(name)
+    return numbered.join(offsets, [*keys, _BLOCK]).select(*rows.columns, position.alias(name))
 
 
 def least_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, value: str, name: str
-) -> DataFrame:
-    """Add ``name``, the least ``value`` among the earlier rows of the series; null if they have none."""
-    return _running(rows, keys, order, block, F.min(value), F.min, name, F.least)
-
-
-def _running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     block: Column,
-    over_rows: Column,
-    over_blocks: Callable[[str], Column],
-    name: str,
-    combine: Callable[[Column, Column], Column],
+    values: Mapping[str, str],
+    ungrouped: DataFrame | None = None,
 ) -> DataFrame:
-    """An aggregate of all earlier rows, as ``combine`` of the earlier blocks and the earlier rows in the block."""
-    blocked = rows.withColumn(_BLOCK, block)
-    block_key = [*keys, _BLOCK]
-    earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*block_key)
-        .agg(over_rows.alias("_own"))
-        .withColumn("_carried", over_blocks("_own").over(earlier_blocks))
-        .select("_carried", *(F.col(key).alias(f"_of_{key}") for key in block_key))
+    """For each name and column in ``values``, add the column's least value among the earlier rows of the series.
+
+    If ``rows`` are groups that hold minimums, pass the rows they were made of as ``ungrouped``. The blocks are
+    then summarized from those on the map side, which saves grouping them a second time.
+    """
+    summarized = (rows if ungrouped is None else ungrouped).groupBy(*keys, block.alias(_BLOCK))
+    carried = summarized.agg(*(F.min(value).alias(name) for name, value in values.items())).select(
+        *keys, _BLOCK, *(F.min(name).over(_earlier(keys, [_BLOCK])).alias(f"_{name}") for name in values)
     )
-    same_block = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in block_key))
-    within = blocked.withColumn("_within", over_rows.over(earlier_rows))
-    running = combine(F.col("_carried"), F.col("_within"))
-    return within.join(carried, same_block).select(*rows.columns, running.alias(name))
+    within = {name: F.min(value).over(_earlier([*keys, _BLOCK], order)) for name, value in values.items()}
+    both = rows.withColumn(_BLOCK, block).withColumns(within).join(carried, [*keys, _BLOCK])
+    return both.select(*rows.columns, *(F.least(name, f"_{name}").alias(name) for name in values))
+
+
+def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

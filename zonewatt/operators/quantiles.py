@@ -13,7 +13,7 @@ from zonewatt.columns import PREDICTION_KEY, TARGETS, ZONE_HOUR
 from zonewatt.functions import metrics
 from zonewatt.functions.values import one_row_each
 from zonewatt.operators.evaluation import complete_pairs, pair_with_actuals, residual
-from zonewatt.operators.keyed import latest
+from zonewatt.operators.keyed import join_hours, latest
 
 _FORECAST = ["model", *ZONE_HOUR]
 
@@ -92,7 +92,7 @@ def interval_coverage(
     cases = {n: {"actual": F.col(n), **{end: F.col(f"{n}_{end}") for end in ends}} for n in TARGETS}
     covered = F.count_if(F.col("actual").between(F.col("low"), F.col("high")))
     return (
-        bands.join(actuals.select(*ZONE_HOUR, *TARGETS), ZONE_HOUR)
+        join_hours(bands, actuals.select(*ZONE_HOUR, *TARGETS))
         .select("model", one_row_each("target", cases))
         .dropna(subset=["actual", "low"])
         .groupBy("model", "target")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.columns import FEATURES, TARGETS
-from zonewatt.functions.values import one_row_each
+from zonewatt.functions.values import quoted
 
 # A column that varies by less than this share of its size varies only by floating-point error.
 _CONSTANT_WITHIN = 1e-14
@@ -20,16 +20,22 @@ def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The scale is the population standard deviation, or 1 for a constant column. Nulls are skipped.
     """
+    # A row of nulls changes no statistic, and keeps every column in the result when there are no rows.
+    padded = rows.select(*columns).unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
+    constant = F.max("value") - F.min("value") <= _CONSTANT_WITHIN * F.abs(F.max("value"))
+    return (
+        padded.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("value_count"),
+            F.avg("value").alias("mean"),
+            F.when(constant, 1.0).otherwise(F.stddev_pop("value")).alias("scale"),
+        )
+    )
 
-    def statistics(name: str) -> Column:
-        constant = F.max(name) - F.min(name) <= _CONSTANT_WITHIN * F.abs(F.max(name))
-        scale = F.when(constant, 1.0).otherwise(F.stddev_pop(name))
-        return F.struct(F.count(name).alias("value_count"), F.avg(name).alias("mean"), scale.alias("scale"))
 
-    fields = ("value_count", "mean", "scale")
-    by_column = {name: {field: F.col(name)[field] for field in fields} for name in columns}
-    wide = rows.agg(*(statistics(name).alias(name) for name in columns))
-    return wide.select(one_row_each("column_name", by_column))
+def _literal(value: float | None) -> str:
+    return "NULL" if value is None else f"double('{value!r}')"
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,7 @@ class Scaler:
         return cls.from_statistics(column_statistics(training_rows, columns))
 
     def standardized(self, name: str) -> Column:
-        return (F.col(name) - self.means[name]) / self.scales[name]
+        return F.expr(f"({quoted(name)} - {_literal(self.means[name])}) / {_literal(self.scales[name])}")
 
     def standardize(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows.withColumns({name: self.standardized(name) for name in columns})

@@ -3,16 +3,26 @@
 A response is a JSON document whose member ``hourly`` holds an array ``time`` and a parallel array per variable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.columns import INLAND_MEASURES, OFFSHORE_WIND, TIME, ZONE
-from zonewatt.functions.documents import parse_document
+from zonewatt.functions.documents import is_json
 from zonewatt.functions.time import parse_utc_minute
-from zonewatt.functions.values import first_label
+from zonewatt.functions.values import computed_once, first_label
+from zonewatt.operators.keyed import look_up_dimension
 from zonewatt.schemas import WEATHER_PAYLOADS
 
-HOURLY_SCHEMA = f"struct<time: array<string>, {', '.join(f'{name}: array<double>' for name in INLAND_MEASURES)}>"
+# A map rather than a struct, because variables that are not ingested must be of the right length too.
+_ARRAYS = "map<string, array<string>>"
+RESPONSE_SCHEMA = f"hourly {_ARRAYS}, mismatch string"
+
+
+def _hourly_arrays(body: Column) -> Column:
+    parsed = F.from_json(body, RESPONSE_SCHEMA, {"columnNameOfCorruptRecord": "mismatch"})
+    # The slower variant reader takes the rare response that does not fit; it gives null for a member that is no array.
+    tolerant = F.try_variant_get(F.try_parse_json(body), "$.hourly", _ARRAYS)
+    return F.when(parsed["mismatch"].isNull(), parsed["hourly"]).otherwise(tolerant)
 
 
 def parse_payloads(payloads: DataFrame, sites: DataFrame) -> DataFrame:
@@ -21,27 +31,22 @@ def parse_payloads(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     ``reason`` is null for a sound payload. Otherwise it is the first of ``unknown_site``, ``malformed_json``,
     ``no_hourly``, ``bad_time`` and ``uneven_arrays`` that applies.
     """
-    # Generators keep later filters from repeating the parse, which they would do for plain columns.
-    documents = payloads.join(sites.select("loc", ZONE, "offshore"), "loc", "left").withColumn(
-        "document", F.explode(F.array(parse_document(F.col("response_json"))))
-    )
-    # Variables that are not ingested must be of the right length too; members that are no arrays give null.
-    arrays = F.map_values(F.try_variant_get("document", "$.hourly", "map<string, array<variant>>"))
-    lengths = F.array_distinct(F.array_compact(F.transform(arrays, lambda array: F.array_size(array))))
+    body = F.col("response_json")
+    lengths = F.transform(F.map_values("arrays"), lambda array: F.array_size(array))
     reason = first_label(
         {
             "unknown_site": F.col(ZONE).isNull(),
-            "malformed_json": F.col("document").isNull(),
+            "malformed_json": ~is_json(body),
             "no_hourly": F.col("times").isNull(),
             "bad_time": F.exists("times", lambda time: time.isNull()),
-            "uneven_arrays": F.array_size(lengths) > 1,
+            "uneven_arrays": F.array_min(lengths) < F.array_max(lengths),
         }
     )
     return (
-        documents.withColumn("values", F.try_variant_get("document", "$.hourly", HOURLY_SCHEMA))
-        .withColumn("times", F.transform("values.time", parse_utc_minute))
-        .withColumn("reason", F.explode(F.array(reason)))
-        .drop("document")
+        look_up_dimension(payloads, sites.select("loc", ZONE, "offshore"), ["loc"], ["payload_id"])
+        .withColumn("arrays", computed_once(_hourly_arrays(body)))
+        .withColumn("times", F.transform(F.col("arrays")["time"], parse_utc_minute))
+        .withColumn("reason", computed_once(reason))
     )
 
 
@@ -57,13 +62,24 @@ def site_hours(parsed: DataFrame) -> DataFrame:
     Absent variables give null, and repeated deliveries of a site and hour all stay.
     """
     offshore = F.col("offshore")
-    measures = {name: F.when(~offshore, F.col("values")[name]) for name in INLAND_MEASURES}
-    measures[OFFSHORE_WIND] = F.when(offshore, F.col("values.wind_speed_10m"))
+
+    def variable(name: str) -> Column:
+        return F.nanvl(F.col("hour")[name].try_cast("double"), F.lit(None))
+
     # arrays_zip pads an empty array with nulls, whereas a null array would void the whole payload.
-    padded = (F.coalesce(array, F.array().cast("array<double>")).alias(name) for name, array in measures.items())
+    arrays = (F.coalesce(F.col("arrays")[name], F.array()).alias(name) for name in INLAND_MEASURES)
+    hours = F.posexplode(F.arrays_zip("times", *INLAND_MEASURES)).alias("hour_index", "hour")
     return (
         parsed.where(F.col("reason").isNull())
-        .select("payload_id", ZONE, "loc", F.col("times").alias(TIME), *padded)
-        .select("payload_id", ZONE, "loc", F.posexplode(F.arrays_zip(TIME, *measures)).alias("hour_index", "hour"))
-        .select("payload_id", "hour_index", ZONE, "loc", "hour.*")
+        .select("payload_id", ZONE, "loc", offshore, "times", *arrays)
+        .select("payload_id", ZONE, "loc", offshore, hours)
+        .select(
+            "payload_id",
+            "hour_index",
+            ZONE,
+            "loc",
+            F.col("hour.times").alias(TIME),
+            *(F.when(~offshore, variable(name)).alias(name) for name in INLAND_MEASURES),
+            F.when(offshore, variable("wind_speed_10m")).alias(OFFSHORE_WIND),
+        )
     )

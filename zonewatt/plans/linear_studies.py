@@ -8,7 +8,7 @@ from zonewatt import schemas
 from zonewatt.columns import FEATURES, HOUR, TARGETS, ZONE, ZONE_HOUR
 from zonewatt.functions.time import utc_date, utc_year
 from zonewatt.functions.values import one_row_each
-from zonewatt.models.linear import factorize, linear_outputs, solve
+from zonewatt.models.linear import factorize, linear_output, solve
 from zonewatt.operators import evaluation
 from zonewatt.periods import Years, YearsLike
 from zonewatt.schemas import DOUBLE, LONG, STRING, required
@@ -23,8 +23,11 @@ def _samples(examples: DataFrame, group: Column) -> DataFrame:
 
 
 def _pairs(samples_with_fits: DataFrame, keep: list[str]) -> DataFrame:
-    outputs = linear_outputs(F.col("coefficients"), len(FEATURES), len(TARGETS))
-    pairs = {name: {"actual": F.col("targets")[i], "prediction": outputs[i]} for i, name in enumerate(TARGETS)}
+    def pair(target: int) -> dict[str, Column]:
+        fit = [f"coefficients[{target}][{term}]" for term in range(len(TERMS))]
+        return {"actual": F.col("targets")[target], "prediction": linear_output(fit)}
+
+    pairs = {name: pair(position) for position, name in enumerate(TARGETS)}
     return samples_with_fits.select(*keep, one_row_each("target", pairs))
 
 

@@ -1,14 +1,17 @@
 """Keeping stored tables current as data is delivered again, revised or late."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt import schemas
 from zonewatt.columns import GENERATION, HOUR, TIME, WEATHER_MEASURES, ZONE, ZONE_HOUR
+from zonewatt.functions.time import add_hours
 from zonewatt.functions.values import first_label
 from zonewatt.operators import grid, market
 from zonewatt.operators.keyed import latest
-from zonewatt.periods import Years
+from zonewatt.periods import TimeWindow
 from zonewatt.schemas import DOUBLE, LONG, STRING, TIMESTAMP, optional, required
 from zonewatt.session import cached
 from zonewatt.sources.layouts import ByTime
@@ -24,7 +27,8 @@ def append_absent_load(feed: DataFrame, store: Store) -> DataFrame:
     """Append the feed's last load reading of each zone and instant that the store lacks; return those rows."""
     readings = market.load_series(market.usable_records(feed))
     with cached(latest(readings, _ZONE_TIME, ["total_load"], "record_id")) as offered:
-        store.append("load", offered.join(store.read_around("load", offered), _ZONE_TIME, "left_anti"))
+        present = store.read_around("load", offered).select(*_ZONE_TIME).distinct()
+        store.append("load", offered.join(present, _ZONE_TIME, "left_anti"))
     return store.table("load").read_last_batch()
 
 
@@ -94,21 +98,23 @@ def refresh_net_load(feed: DataFrame, store: Store, target: Table, delivery: str
         return _merged(stored, changes, ZONE_HOUR, delivery).withColumns(values)
 
     with cached(market.load_series(market.usable_records(feed))) as late:
-        load = store.table("load")
-        if years := [int(year) for year in load.partitions_of(late)]:
-            span = Years(min(years), max(years))
-            store.append("load", late.join(load.read(span), "record_id", "left_anti"))
-            affected = grid.with_hour(late).select(*ZONE_HOUR).distinct()
-            load_rows, generation_rows = (
-                grid.with_hour(store.read(name, span)).join(affected, ZONE_HOUR, "left_semi").drop(HOUR)
-                for name in ("load", "generation")
-            )
-            fresh = grid.net_load(load_rows, generation_rows)
+        affected = grid.with_hour(late).select(*ZONE_HOUR).distinct()
+        if span := _span_of_hours(affected):
+            added = store.table("load").read(span).select("record_id").dropna()
+            store.append("load", late.join(added, "record_id", "left_anti"))
+            # Spark moves the semi-join below the aggregates when the affected hours are few enough to broadcast.
+            rebuilt = grid.net_load(store.read("load", span), store.read("generation", span))
+            fresh = rebuilt.join(affected, ZONE_HOUR, "left_semi")
             target.merge(fresh.select(*ZONE_HOUR, F.struct(*measures).alias("change")), combine, delivery)
     refreshed = target.read_batch(delivery).where(F.col("delivery") == delivery)
     return refreshed.select(*ZONE_HOUR, *measures, "merge_action")
 
 
+def _span_of_hours(rows: DataFrame) -> TimeWindow | None:
+    bounds = rows.agg(F.unix_seconds(F.min(HOUR)), F.unix_seconds(add_hours(F.max(HOUR), 1))).first()
+    return None if bounds[0] is None else TimeWindow(*(datetime.fromtimestamp(bound, UTC) for bound in bounds))
+
+
 def _merged(stored: DataFrame, changes: DataFrame, keys: list[str], delivery: str) -> DataFrame:
     """Every stored and changed key, with the struct ``change`` beside it and its trail brought up to date."""
     changed = F.col("change").isNotNull()

@@ -5,11 +5,17 @@ tables' paths instead, so Spark lists the files at every read, and rows that wer
 They state the same relations as ``zonewatt.operators.grid``, and the tests hold the two together.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonewatt import schemas
-from zonewatt.columns import AVERAGED_MEASURES, FORECASTS, GENERATION, QUANTILES, WEATHER_MEANS
+from zonewatt.columns import AVERAGED_MEASURES, FORECASTS, GENERATION, HOUR, QUANTILES, WEATHER_MEANS, ZONE
 from zonewatt.functions.time import HOUR_MICROS
+from zonewatt.functions.values import quoted
+from zonewatt.operators.keyed import stack
+from zonewatt.session import in_parallel
 from zonewatt.sources.inputs import Source
 
 
@@ -21,72 +27,65 @@ _INTO_HOUR = f"pmod(unix_micros(time_stamp), {HOUR_MICROS})"
 _HOUR_START = f"timestamp_micros(unix_micros(time_stamp) - {_INTO_HOUR})"
 _RENEWABLES = f"({' + '.join(GENERATION)})"
 
-# Shared by all views. Spark drops the relations and columns that a view does not use.
-_HOURLY_RELATIONS = f"""
-    hourly_load AS (
-        SELECT country_code, {_HOUR_START} AS hourly, avg(total_load) AS avg_load_mw
-        FROM load_rows GROUP BY ALL),
-    hourly_weather AS (
-        SELECT country_code, {_HOUR_START} AS hourly, {_each("avg({0}) AS avg_{0}", AVERAGED_MEASURES)}
-        FROM weather_rows GROUP BY ALL),
-    hourly_generation AS (
-        SELECT country_code, time_stamp AS hourly, {_each("max_by({0}, data_id) AS {0}", GENERATION)}
-        FROM generation_rows WHERE {_INTO_HOUR} = 0 GROUP BY ALL),
-    borders AS (
-        SELECT from_zone, to_zone, time_stamp, max_by(flow_mw, data_id) AS flow_mw
-        FROM flows_rows WHERE {_INTO_HOUR} = 0 GROUP BY ALL),
-    hourly_flows AS (
-        SELECT from_zone AS country_code, time_stamp AS hourly, sum(flow_mw) AS outflow_mw
-        FROM borders GROUP BY ALL),
-    demand AS (
-        SELECT *, {_RENEWABLES} AS renewable_total_mw, avg_load_mw - {_RENEWABLES} AS net_load_mw,
-               try_divide({_RENEWABLES}, avg_load_mw) AS renewable_share_percent
-        FROM hourly_load JOIN hourly_generation USING (country_code, hourly)),
-    balance AS (
-        SELECT *, net_load_mw - outflow_mw AS net_balance
-        FROM demand JOIN hourly_flows USING (country_code, hourly))
-"""
+# A table's name in braces stands for its rows.
+_LOAD = f"""(
+    SELECT country_code, {_HOUR_START} AS hourly, avg(total_load) AS avg_load_mw FROM {{load}} GROUP BY ALL)"""
+_WEATHER = f"""(
+    SELECT country_code, {_HOUR_START} AS hourly, {_each("avg({0}) AS avg_{0}", AVERAGED_MEASURES)}
+    FROM {{weather}} GROUP BY ALL)"""
+_GENERATION = f"""(
+    SELECT country_code, time_stamp AS hourly, {_each("max_by({0}, data_id) AS {0}", GENERATION)}
+    FROM {{generation}} WHERE {_INTO_HOUR} = 0 GROUP BY ALL)"""
+_OUTFLOW = f"""(
+    SELECT from_zone AS country_code, time_stamp AS hourly, sum(flow_mw) AS outflow_mw
+    FROM (SELECT from_zone, to_zone, time_stamp, max_by(flow_mw, data_id) AS flow_mw
+          FROM {{flows}} WHERE {_INTO_HOUR} = 0 GROUP BY ALL)
+    GROUP BY ALL)"""
+_DEMAND = f"""(
+    SELECT *, {_RENEWABLES} AS renewable_total_mw, avg_load_mw - {_RENEWABLES} AS net_load_mw,
+           try_divide({_RENEWABLES}, avg_load_mw) AS renewable_share_percent
+    FROM {_LOAD} JOIN {_GENERATION} USING (country_code, hourly))"""
+_BALANCE = f"""(
+    SELECT *, net_load_mw - outflow_mw AS net_balance FROM {_DEMAND} JOIN {_OUTFLOW} USING (country_code, hourly))"""
+_FEATURES = f"""(
+    SELECT country_code, hourly, net_balance, {", ".join(WEATHER_MEANS + GENERATION)}, renewable_share_percent
+    FROM {_BALANCE} JOIN {_WEATHER} USING (country_code, hourly))"""
 
 VIEWS = {
-    "net_load": f"SELECT country_code, hourly, avg_load_mw, {', '.join(GENERATION)}, net_load_mw FROM demand",
-    "v_renewable_share": """
+    "net_load": f"SELECT country_code, hourly, avg_load_mw, {', '.join(GENERATION)}, net_load_mw FROM {_DEMAND}",
+    "v_renewable_share": f"""
         SELECT country_code, hourly, avg_load_mw, solar_generation, renewable_total_mw, renewable_share_percent
-        FROM demand""",
-    "v_grid_balance": "SELECT country_code, hourly, avg_load_mw, net_balance FROM balance",
-    "v_weather_generation": "SELECT * FROM hourly_weather JOIN hourly_generation USING (country_code, hourly)",
-    "v_forecast_features": f"""
-        SELECT country_code, hourly, net_balance, {", ".join(WEATHER_MEANS + GENERATION)}, renewable_share_percent
-        FROM balance JOIN hourly_weather USING (country_code, hourly)""",
+        FROM {_DEMAND}""",
+    "v_grid_balance": f"SELECT country_code, hourly, avg_load_mw, net_balance FROM {_BALANCE}",
+    "v_weather_generation": f"SELECT * FROM {_WEATHER} JOIN {_GENERATION} USING (country_code, hourly)",
+    "v_forecast_features": f"SELECT * FROM {_FEATURES}",
     "v_ledger_with_actuals": f"""
         SELECT country_code, hourly, model, net_balance, {_each("{0} AS {0}_actual", GENERATION)},
                {", ".join(FORECASTS)}, {_each("{0} - {0}_pred AS {0}_error", GENERATION)}, {", ".join(QUANTILES)}
-        FROM balance
-        JOIN hourly_weather USING (country_code, hourly)
-        JOIN (SELECT *, time_stamp AS hourly FROM ledger_rows) USING (country_code, hourly)""",
+        FROM (SELECT *, time_stamp AS hourly FROM {{ledger}}) JOIN {_FEATURES} USING (country_code, hourly)""",
 }
 
 
-def _table_relation(source: Source, name: str) -> str:
+def _rows_of(source: Source, name: str) -> str:
     measures = schemas.measures(name)
     columns = (f"nanvl({c}, NULL) AS {c}" if c in measures else c for c in schemas.STORED[name].names)
-    path = source.location(name).replace("`", "``")
-    return f"{name}_rows AS (SELECT {', '.join(columns)} FROM parquet.`{path}`)"
+    return f"(SELECT {', '.join(columns)} FROM parquet.{quoted(source.location(name))})"
+
 
+def publish_views(source: Source) -> None:
+    """Create the six views in the source's session, replacing earlier ones.
 
-def publish_views(source: Source) -> list[str]:
-    """Create the six views in the source's session, replacing earlier ones. Its tables must hold rows."""
-    tables = [_table_relation(source, name) for name in ("weather", "load", "generation", "flows", "ledger")]
-    relations = ", ".join([*tables, _HOURLY_RELATIONS])
-    for name, body in VIEWS.items():
-        source.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS WITH {relations} {body}")
-    return list(VIEWS)
+    A store's table moves when it is reset or compacted, so publish the views again after that.
+    """
+    tables = {name: _rows_of(source, name) for name in schemas.STORED}
+    statements = (f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body.format(**tables)}" for name, body in VIEWS.items())
+    in_parallel(source.spark, [partial(source.spark.sql, statement) for statement in statements])
 
 
 def view_extents(spark: SparkSession) -> DataFrame:
     """What each published view holds per zone: its number of rows, and its first and last hour."""
-    rows = " UNION ALL ".join(f"SELECT '{name}' AS view_name, country_code, hourly FROM {name}" for name in VIEWS)
-    return spark.sql(
-        f"""SELECT view_name, country_code, count(*) AS row_count,
-                   min(hourly) AS first_hour, max(hourly) AS last_hour
-            FROM ({rows}) GROUP BY ALL"""
+    views = in_parallel(spark, [partial(spark.table, name) for name in VIEWS])
+    rows = stack(view.select(F.lit(name).alias("view_name"), ZONE, HOUR) for name, view in zip(VIEWS, views))
+    return rows.groupBy("view_name", ZONE).agg(
+        F.count("*").alias("row_count"), F.min(HOUR).alias("first_hour"), F.max(HOUR).alias("last_hour")
     )

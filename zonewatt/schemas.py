@@ -89,7 +89,7 @@ WEATHER_SITES = schema(
 )
 ZONE_NEIGHBORS = required(STRING, "from_zone", "to_zone")
 PREDICTIONS = schema(
-    optional(LONG, "data_id"),
+    required(LONG, "data_id"),
     required(STRING, "model", ZONE),
     required(TIMESTAMP, HOUR),
     optional(DOUBLE, "alpha", *TARGETS),

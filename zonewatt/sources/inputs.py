@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType
 
 from zonewatt import schemas
 from zonewatt.columns import HOUR, TIME
-from zonewatt.functions.values import nan_to_null
+from zonewatt.functions.values import quoted
 from zonewatt.periods import Period, as_window
 from zonewatt.session import configure
 
@@ -41,9 +41,9 @@ class Source(Protocol):
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
-    """``rows`` with NaN turned into null in every double column."""
-    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-    return rows.withColumns({name: nan_to_null(name) for name in doubles})
+    """Turn NaN, the feeds' mark for a missing value, into null: aggregates skip null, but NaN poisons them."""
+    columns = {quoted(field.name): isinstance(field.dataType, DoubleType) for field in rows.schema}
+    return rows.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if double else name for name, double in columns.items()))
 
 
 class Inputs:

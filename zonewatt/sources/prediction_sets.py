@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonewatt.schemas import PREDICTIONS
 from zonewatt.sources.layouts import ByName
@@ -20,7 +21,12 @@ class PredictionSets:
         self._one_writer = Lock()
 
     def save(self, predictions: DataFrame) -> None:
-        """Replace the whole set of each model that has rows in ``predictions``, and no other."""
+        """Replace the whole set of each model that has rows in ``predictions``, and no other.
+
+        Readers take the greatest ``data_id`` of a repeated key. Rows that come without one are numbered here.
+        """
+        if "data_id" not in predictions.columns:
+            predictions = predictions.withColumn("data_id", F.monotonically_increasing_id())
         with self._one_writer:
             self._table.replace_partitions(predictions)
 

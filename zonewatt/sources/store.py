@@ -47,7 +47,7 @@ class Store:
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
         """A table's rows in the years that ``rows`` fall in, which are all that they could collide with."""
         table = self.table(name)
-        return table.read_partitions(table.partitions_of(rows))
+        return table.read_partitions(table.partitions_of(rows) if table.exists() else [])
 
     def location(self, name: str) -> str:
         return self.table(name).location()
@@ -72,7 +72,7 @@ class Store:
             self.append(name, rows.join(self.read(name), LEDGER_KEY, "left_anti"), arrival=["data_id"])
         else:
             self._check_ledger_rules(rows)
-            table.append(rows)
+            table.replace(rows)
 
     def append(self, name: str, rows: DataFrame, label: str = "", arrival: Sequence[str] | None = None) -> None:
         """Append rows in time order, under new ``data_id`` values that exceed all stored ones.

@@ -19,11 +19,12 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from zonewatt import schemas
+from zonewatt.functions.values import quoted
 from zonewatt.periods import Period, as_window
 from zonewatt.session import cached, configure
 from zonewatt.sources.files import Folder
@@ -31,6 +32,7 @@ from zonewatt.sources.layouts import PART, ByTime, Layout
 
 _APPEND, _REPLACE = "append", "replace"
 _STAGING = "_staging"
+_NO_ROWS = f"{PART}=none"
 
 
 class ConstraintError(ValueError):
@@ -46,13 +48,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if absent := [field.name for field in schema if not field.nullable and field.name not in present]:
         raise ConstraintError(f"required columns are absent: {absent}")
 
-    def conformed(field: StructField) -> Column:
-        value = (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType)
+    def conformed(field: StructField) -> str:
+        name = quoted(field.name)
+        value = f"CAST({name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{field.name} is required"))
-        return value.alias(field.name)
+            value = f"coalesce({value}, raise_error('{field.name} is required'))"
+        return f"{value} AS {name}"
 
-    return rows.select(*map(conformed, schema))
+    return rows.selectExpr(*map(conformed, schema))
 
 
 class _Batch(NamedTuple):
@@ -151,6 +154,9 @@ class Table:
         for batch in self._batches():
             if label and batch.label == label:
                 return list(self._folders_of(batch))
+        if not self.exists():
+            self._add_batch(combine(self.read(), changes), _REPLACE, label)
+            return self.partitions()
         with cached(changes):
             if touched := self.partitions_of(changes):
                 self._add_batch(combine(self.read_partitions(touched), changes), _REPLACE, label, touched)
@@ -167,7 +173,11 @@ class Table:
         kept = labels if keep_labels else []
         batches = [_Batch(number, _APPEND, name) for number, name in enumerate([*kept, label], start=1)]
         staged = f"{_STAGING}/{uuid.uuid4().hex}"
-        self._write(rows, f"{staged}/{batches[-1].folder}")
+        written = f"{staged}/{batches[-1].folder}"
+        self._write(rows, written)
+        if not self._folder.folders(written):
+            # One file without rows tells readers of ``location`` the columns.
+            self._scan([]).write.parquet(f"{self.path}/{written}/{_NO_ROWS}")
         for batch in batches[:-1]:
             self._folder.make(f"{staged}/{batch.folder}")
         last = max((int(name.removeprefix("version=")) for name in self._versions()), default=0)
@@ -184,7 +194,7 @@ class Table:
 
     def _folders_of(self, batch: _Batch) -> dict[str, str]:
         parent = f"{self._version()}/{batch.folder}"
-        names = self._folder.folders(parent, f"{PART}=")
+        names = [name for name in self._folder.folders(parent, f"{PART}=") if name != _NO_ROWS]
         return {unquote(name.removeprefix(f"{PART}=")): f"{parent}/{name}" for name in names}
 
     def _live_folders(self) -> dict[str, list[str]]:
@@ -201,8 +211,7 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.schema(schemas.schema(self.schema, schemas.optional(schemas.STRING, PART)))
         reader = reader.options(basePath=self.location(), pathGlobFilter="*.parquet")
         stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))

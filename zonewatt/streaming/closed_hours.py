@@ -80,7 +80,7 @@ class ClosedHourStream(StreamJob):
             .groupBy(*ZONE_HOUR)
             .agg(F.max("member").alias("last_id"), F.min("closer").alias("closer"))
         )
-        closings = least_before(marks, [ZONE], [F.col(HOUR).desc()], -time_block(HOUR), "closer", "closed_at")
+        closings = least_before(marks, [ZONE], [F.col(HOUR).desc()], -time_block(HOUR), {"closed_at": "closer"})
         return closings.where(F.col("last_id").isNotNull()).drop("closer")
 
     def result(self) -> DataFrame:

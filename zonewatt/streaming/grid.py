@@ -5,8 +5,9 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt import schemas
-from zonewatt.columns import AVERAGED_MEASURES, GENERATION, HOUR, WEATHER_MEANS, ZONE_HOUR
+from zonewatt.columns import AVERAGED_MEASURES, GENERATION, HOUR, WEATHER_MEANS
 from zonewatt.operators import grid
+from zonewatt.operators.keyed import join_hours
 from zonewatt.schemas import STRING, TIMESTAMP, optional, required
 from zonewatt.session import in_parallel
 from zonewatt.streaming.job import StreamJob
@@ -62,7 +63,7 @@ class NetLoadStream(StreamJob):
         ]
 
     def _derive(self, partitions: Collection[str]) -> DataFrame:
-        hours = self._load.read(partitions).join(self._generation.read(partitions), ZONE_HOUR)
+        hours = join_hours(self._load.read(partitions), self._generation.read(partitions))
         return hours.withColumn("net_load_mw", grid.net_load_mw())
 
     def result(self) -> DataFrame:
