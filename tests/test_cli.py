@@ -16,7 +16,8 @@ def test_from_an_empty_store_to_a_published_forecast(spark, tiny_tables, tmp_pat
     store, experiment, sets, scores = (str(tmp_path / name) for name in ("store", "experiment", "sets", "scores"))
     main(["query", "store_initialize", tiny_tables, "--set", f"output={store}"])
     years = ["--train-years", "2020", "2023", "--test-years", "2024"]
-    main(["train", "forest", experiment, "--store", store, *years, "--relation", "forecast_features", "--set", "trees=3"])
+    choices = ["--relation", "forecast_features", "--set", "trees=3"]
+    main(["train", "forest", experiment, "--store", store, *years, *choices])
     assert "rmse" in capsys.readouterr().out
     main(["predict", f"{experiment}/models/forest", sets, "small forest", "--store", store, "--years", "2024"])
     main(["scorecard", sets, "--inputs", tiny_tables, "--years", "2024", "--to", scores])

@@ -14,7 +14,7 @@ from zonewatt.operators.features import features_and_targets
 from zonewatt.operators.grid import hourly_generation
 from zonewatt.operators.scaling import Scaler, column_statistics
 from zonewatt.operators.sequences import sliding_windows
-from zonewatt.queries import features
+from zonewatt.queries import audits, features
 
 NEW_YEAR = at("2023-01-01")
 
@@ -57,9 +57,12 @@ def test_a_snapshot_at_local_new_year_needs_its_time_zone(spark):
     assert rows_of(capacity.to_capacity_factors(hours, snapshots, "CET"), *TARGETS) == [(0.5,) * 4]
 
 
-def test_years_with_several_snapshots_are_reported(spark, awkward_tables, caplog):
-    features.capacity_factors(spark, awkward_tables)
-    assert "more than one capacity snapshot" in caplog.text
+def test_years_with_several_snapshots_are_reported(spark, awkward_tables, tmp_path, caplog):
+    features.capacity_factors(spark, awkward_tables, str(tmp_path))
+    assert f"more than one capacity snapshot; see {tmp_path}" in caplog.text
+    repeated = audits.capacity_year_conflicts(spark, awkward_tables).where("problem = 'repeated'")
+    reported = rows_of(spark.read.parquet(str(tmp_path)), "country_code", "snapshot_year")
+    assert reported == rows_of(repeated, "country_code", "utc_year")
 
 
 def test_the_scale_is_the_population_deviation_or_one_if_constant(spark):

@@ -44,7 +44,7 @@ def test_a_restarted_comparison_trains_nothing_again(spark, sample_tables, compa
 
 
 @pytest.mark.parametrize("name", ["forest", "boosting", "mlp", "attention"])
-def test_a_forecast_beats_the_training_mean_and_its_saved_model_repeats_it(spark, sample_tables, compared, examples, name):
+def test_a_forecast_beats_the_mean_and_its_saved_model_repeats_it(spark, sample_tables, compared, examples, name):
     experiment = Experiment(spark, compared[0])
     query = getattr(forecasts, f"forecast_{name}")
     result = query(spark, sample_tables, compared[0], forecasts.TRAIN_VALID_TEST).toArrow().to_pandas()
@@ -70,7 +70,7 @@ def test_the_history_follows_the_stopping_rule(spark, sample_tables, compared, e
 def test_quantiles_are_ordered_sharp_and_about_calibrated(spark, sample_tables, examples, query):
     result = query(spark, sample_tables).toArrow().to_pandas().sort_values([*ZONE_HOUR, "target", "alpha"])
     assert len(result) == 12 * (examples.split == "test").sum()
-    actual, levels, predicted = (result[name].to_numpy().reshape(-1, 4, 3) for name in ("actual", "alpha", "prediction"))
+    actual, levels, predicted = result[["actual", "alpha", "prediction"]].to_numpy().T.reshape(3, -1, 4, 3)
     assert (np.diff(predicted) >= 0).all()
     if "raw_prediction" in result:
         assert (np.sort(result.raw_prediction.to_numpy().reshape(-1, 4, 3)) == predicted).all()
@@ -113,10 +113,12 @@ def test_values_of_the_test_year_never_reach_the_model(spark, tiny_tables, tmp_p
 
 def test_the_report_counts_incomplete_rows_and_crossings(spark, awkward_tables, tmp_path):
     years = {"train_years": (2020, 2022), "valid_years": 2023, "test_years": 2024}
-    experiment, report = run_forecast(Inputs(spark, awkward_tables), tmp_path, "mlp", levels=[0.6, 0.4], max_epochs=1, **years)
+    inputs = Inputs(spark, awkward_tables)
+    experiment, report = run_forecast(inputs, tmp_path, "mlp", levels=[0.6, 0.4], max_epochs=1, **years)
     counts = f"{WITH_SERIES} SELECT split, count(*) FROM (FROM frame EXCEPT FROM examples) GROUP BY ALL"
     assert report.skipped_rows == dict(duckdb_over(awkward_tables).sql(counts).fetchall())
-    raw = np.array([row[-1] for row in rows_of(experiment.test_pairs(raw=True), *ZONE_HOUR, "target", "alpha", "prediction")])
+    ladders = rows_of(experiment.test_pairs(raw=True), *ZONE_HOUR, "target", "alpha", "prediction")
+    raw = np.array([row[-1] for row in ladders])
     assert report.crossed_forecasts == (raw[::2] > raw[1::2]).sum() > 0
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import assert_same_rows, at, frame, physical_plan, rows_of
+from zonewatt.functions.time import add_hours
 from zonewatt.operators import grid
+from zonewatt.operators.audits import solar_clock_offsets
 from zonewatt.plans import relations
 from zonewatt.plans.views import VIEWS, publish_views
 from zonewatt.queries import grid as grid_queries
@@ -57,10 +59,19 @@ def test_inland_and_offshore_wind_never_mix(spark):
 
 
 def test_days_on_which_clocks_change_have_23_and_25_hours(spark, awkward_tables):
-    lengths = {str(day): hours for day, hours in rows_of(grid_queries.daily_energy(spark, awkward_tables), "local_day", "day_hours")}
+    days = grid_queries.daily_energy(spark, awkward_tables)
+    lengths = {str(day): hours for day, hours in rows_of(days, "local_day", "day_hours")}
     assert [lengths[day] for day in ("2021-03-28", "2022-10-30", "2024-02-29")] == [23, 25, 24]
 
 
+def test_a_feed_that_is_stamped_two_hours_late_shows_in_the_solar_clock(spark, sample_tables):
+    read = Inputs(spark, sample_tables).read
+    for shift in (0, 2):
+        generation = read("generation").withColumn("time_stamp", add_hours("time_stamp", shift))
+        offsets = solar_clock_offsets(grid.weather_generation(read("weather"), generation)).where("hour_count > 100")
+        assert {round(offset) for (offset,) in rows_of(offsets, "offset_hours")} == {shift}
+
+
 def test_the_feature_table_scans_each_series_once_and_shuffles_only_aggregates(spark, sample_tables):
     plan = physical_plan(relations.hourly_relation(Inputs(spark, sample_tables), "forecast_features", 2024))
     assert plan.count("FileScan") == plan.count("GreaterThanOrEqual(time_stamp") == 4

@@ -38,7 +38,7 @@ def skewed(spark):
 
 
 def test_latest_keeps_a_winning_null(spark):
-    rows = spark.createDataFrame([("a", 1, 5.0, 6.0), ("a", 2, None, 7.0)], "key string, data_id long, x double, y double")
+    rows = spark.createDataFrame([("a", 1, 5.0, 6.0), ("a", 2, None, 7.0)], ["key", "data_id", "x", "y"])
     assert rows_of(keyed.latest(rows, ["key"], ["x", "y"])) == [("a", 2, None, 7.0)]
 
 
@@ -70,7 +70,10 @@ def test_blocked_windows_equal_windows_over_the_whole_series(series, block_size)
     def recent(window):
         return {"recent": F.collect_list("position").over(window.rowsBetween(-5, -1))}
 
-    assert_same_rows(ordered.look_back(series, ["key"], "position", block, 5, recent), series.withColumns(recent(whole)))
+    assert_same_rows(
+        ordered.look_back(series, ["key"], "position", block, 5, recent),
+        series.withColumns(recent(whole)),
+    )
     assert_same_rows(
         ordered.count_before(series, ["key"], ["position"], block, "number"),
         series.withColumn("number", F.row_number().over(whole) - 1),
@@ -96,7 +99,9 @@ def test_batches_are_full_except_the_last_and_are_drawn_anew(spark, sample_table
 
 def test_batches_depend_on_the_seed_but_not_on_the_order_of_the_input(spark):
     rows = spark.range(100).select(
-        F.lit("AA").alias("country_code"), F.timestamp_seconds(F.col("id") * 3600).alias("hourly"), F.lit("train").alias("split")
+        F.lit("AA").alias("country_code"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("hourly"),
+        F.lit("train").alias("split"),
     )
     dealt = rows_of(shuffled_batches(rows, 2, batch_size=10))
     assert dealt == rows_of(shuffled_batches(rows.orderBy(F.desc("hourly")).repartition(3), 2, batch_size=10))

@@ -72,7 +72,7 @@ def test_the_joint_loss_adds_the_mean_pinball_loss_of_each_level():
 def test_a_gain_within_the_threshold_does_not_reset_the_patience():
     network, history, finished = FeedForward(patience=2), [], []
     for loss in (1.0, 0.5, 0.49995, 0.6):
-        history.append(network.judge(history, 0.0, loss))
+        history.append(network.next_epoch(history, 0.0, loss))
         finished.append(network.is_finished(history))
     assert finished == [False, False, False, True] and best_epoch(history).epoch == 2
     assert FeedForward(max_epochs=2).is_finished(history[:2])
@@ -88,14 +88,14 @@ def test_a_resumed_fit_repeats_an_unbroken_one_and_keeps_the_best_epoch(spark, t
     network = FeedForward(hidden=(8,), batch_size=32, learning_rate=0.005, patience=2)
     weights = network.fit(data)
 
-    with stop_before_publishing(after=2), pytest.raises(Stopped):
+    with stop_before_publishing(".json", after=2), pytest.raises(Stopped):
         network.fit(replace(data, epochs=resumed))
     assert resumed.latest() == 2
     weights_after_stop = network.fit(replace(data, train=data.train.repartition(3), epochs=resumed))
-    history = unbroken.load()[0]["history"]
-    assert resumed.load()[0]["history"] == history
+    history = unbroken.info()["history"]
+    assert resumed.info()["history"] == history
     assert all((weights[name] == weights_after_stop[name]).all() for name in weights)
 
-    assert [improved for *_, improved in history[-3:]] == [True, False, False]
+    assert [epoch["improved"] for epoch in history[-3:]] == [True, False, False]
     kept_loss, _ = loss_and_gradient(network.predict(weights, inputs), inputs[:, :1] / 2, ())
-    assert kept_loss == approx(history[-3][2], rel=1e-4)
+    assert kept_loss == approx(history[-3]["valid_loss"], rel=1e-4)

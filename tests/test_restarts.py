@@ -34,7 +34,7 @@ def stop_then_finish(spark, query, tables, output, path, after=0):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_job_gives_the_same_result_after_a_stop_and_when_run_again(spark, awkward_tables, tmp_path, query, path, after):
+def test_a_stop_and_a_second_run_change_no_result(spark, awkward_tables, tmp_path, query, path, after):
     stop_then_finish(spark, query, awkward_tables, tmp_path, path, after)
     ledger_rows = Store(spark, tmp_path).read("ledger").count()
     assert_same_rows(query(spark, awkward_tables, str(tmp_path)), expected(query, awkward_tables))
@@ -66,13 +66,12 @@ def test_publishing_again_adds_nothing(spark, awkward_tables, tmp_path):
 
 def test_a_refreshed_net_load_equals_a_rebuild_and_counts_no_record_twice(spark, awkward_tables, tmp_path):
     stop_then_finish(spark, storage.net_load_refresh, awkward_tables, tmp_path, "/net_load/", after=1)
-    storage.net_load_refresh(spark, awkward_tables, str(tmp_path), delivery="the same feed again")
-    read = Inputs(spark, awkward_tables).read
+    read, target = Inputs(spark, awkward_tables).read, maintenance.stored_net_load(spark, tmp_path / "net_load")
+    maintenance.refresh_net_load(read("feed"), Store(spark, tmp_path), target, "the same feed again")
     late = market.load_series(market.usable_records(read("feed")))
     rebuilt = grid.net_load(read("load").unionByName(late, allowMissingColumns=True), read("generation"))
     columns = ["country_code", "hourly", "avg_load_mw", "net_load_mw"]
-    stored = maintenance.stored_net_load(spark, tmp_path / "net_load").read()
-    assert_same_rows(stored.select(columns), rebuilt.select(columns))
+    assert_same_rows(target.read().select(columns), rebuilt.select(columns))
 
 
 def test_a_whole_run_resumes_at_its_unfinished_stage(spark, tiny_tables, tmp_path):
@@ -118,7 +117,7 @@ def run_in_three_deliveries(spark, query, tables, tmp_path, streamed, last_table
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_arrival_order_batching_and_restarts_do_not_matter(spark, awkward_tables, tmp_path, query, streamed, last_table):
+def test_order_batching_and_restarts_do_not_matter(spark, awkward_tables, tmp_path, query, streamed, last_table):
     result = run_in_three_deliveries(spark, query, awkward_tables, tmp_path, streamed, last_table)
     assert_same_rows(result, expected(query, awkward_tables))
 
@@ -143,4 +142,5 @@ def test_closed_hours_are_emitted_once_across_restarts(spark, awkward_tables, tm
 def test_streamed_forecasts_end_equal_to_those_made_in_batch(spark, awkward_tables, tmp_path):
     in_batch = forecasts.batch_score(spark, awkward_tables, str(tmp_path / "output" / "experiment"))
     query = streams.stream_forecast_scoring
-    assert_same_rows(run_in_three_deliveries(spark, query, awkward_tables, tmp_path, ["weather"], "predictions/"), in_batch)
+    streamed = run_in_three_deliveries(spark, query, awkward_tables, tmp_path, ["weather"], "predictions/")
+    assert_same_rows(streamed, in_batch)

@@ -36,6 +36,14 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path)
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
+def test_inputs_read_the_same_in_every_format(spark, tiny_tables, tmp_path, file_format):
+    as_parquet, converted = Inputs(spark, tiny_tables), Inputs(spark, tmp_path, file_format)
+    for name in ("load", "ledger"):
+        as_parquet.read_verbatim(name).write.save(converted.location(name), file_format, header=True, escape='"')
+        assert_same_rows(converted.read(name), as_parquet.read(name))
+
+
 def test_appends_add_up_but_a_label_is_written_once(table, load):
     for label in ("", "", "day 1/a-b", "day 1/a-b"):
         table.append(load, label)
@@ -127,13 +135,13 @@ def test_the_ledger_refuses_a_batch_that_breaks_a_rule(spark, store, rule, rows)
 
 def test_every_submission_ends_in_the_ledger_or_aside(spark, store, awkward_tables):
     verdicts = ledger.ledger_append_batches(spark, awkward_tables, store.folder)
-    judged = Inputs(spark, awkward_tables).read("inbox").join(verdicts, "batch_id")
-    assert judged.select("status").distinct().count() == 5
+    checked = Inputs(spark, awkward_tables).read("inbox").join(verdicts, "batch_id")
+    assert checked.select("status").distinct().count() == 5
     appended = store.table("ledger").read_last_batch()
     columns = ["submission_id", *schemas.LEDGER.names[1:]]
-    assert rows_of(appended, *columns) == rows_of(judged.where("status = 'accepted'"), *columns)
+    assert rows_of(appended, *columns) == rows_of(checked.where("status = 'accepted'"), *columns)
     refused = rows_of(publishing.refused_submissions(store).read(), "submission_id", "reason")
-    assert refused == rows_of(judged.where("status != 'accepted'"), "submission_id", "status")
+    assert refused == rows_of(checked.where("status != 'accepted'"), "submission_id", "status")
 
 
 def test_market_ingest_keeps_to_its_dates_and_zones_and_writes_in_time_order(spark, store, awkward_tables):

@@ -1,6 +1,7 @@
 """The distributed forest and boosters against trees grown by brute force on all rows at once."""
 
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ def matrices():
     rng = np.random.default_rng(5)
     size = 6000
     # A continuous, a few-valued, a heavily tied and a constant feature.
-    inputs = np.column_stack([rng.normal(size=size), rng.integers(0, 4, size), rng.normal(size=size).clip(0), np.ones(size)])
+    features = [rng.normal(size=size), rng.integers(0, 4, size), rng.normal(size=size).clip(0), np.ones(size)]
+    inputs = np.column_stack(features)
     signal = np.column_stack([np.sin(2 * inputs[:, 0]) + inputs[:, 1] / 2, inputs[:, 2] * inputs[:, 1]])
     return inputs.astype(np.float32), (signal + rng.normal(0, 0.3, signal.shape)).astype(np.float32)
 
@@ -37,8 +39,8 @@ def brute_force_leaves(bins, targets, weights, depth, min_rows, rows=None):
         return (weights[side, None] * centered**2).sum()
 
     splits = [(rows[column[rows] <= cut], rows[column[rows] > cut]) for column in bins for cut in np.unique(column)]
-    allowed = [sides for sides in splits if depth and all(np.count_nonzero(weights[side]) >= min_rows for side in sides)]
-    if not allowed:
+    allowed = [sides for sides in splits if all(np.count_nonzero(weights[side]) >= min_rows for side in sides)]
+    if not (depth and allowed):
         yield rows
         return
     for side in min(allowed, key=lambda sides: round(sum(map(squared_error, sides)), 9)):
@@ -78,7 +80,8 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_input(data):
 def test_boosting_without_overlap_is_textbook_boosting(data, matrices):
     inputs, targets = matrices
     parameters = Boosting(trees=4, max_depth=3, learning_rate=0.3, max_bins=8, overlap=False).fit(data)
-    bins, expected = trees.to_bins(inputs, parameters["edges"]), np.tile(targets.mean(axis=0, dtype=float), (len(inputs), 1))
+    bins = trees.to_bins(inputs, parameters["edges"])
+    expected = np.tile(targets.mean(axis=0, dtype=float), (len(inputs), 1))
     for _ in range(4):
         for target in ([0], [1]):
             residuals = targets[:, target] - expected[:, target]
@@ -95,6 +98,20 @@ def test_overlapping_stages_keep_to_the_settings_and_each_lowers_the_loss(data,
     assert (np.diff(np.square(errors).mean(axis=1), axis=0) < 0).all()
 
 
+def test_losing_every_cached_shard_changes_nothing(spark, data, monkeypatch):
+    boosting = Boosting(trees=22, max_depth=1)
+    undisturbed, passes = boosting.fit(data), count()
+
+    def after_a_loss(shards, measure):
+        if next(passes) in (3, 22):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return sum_over(shards, measure)
+
+    monkeypatch.setattr("zonewatt.models.boosting.sum_over", after_a_loss)
+    assert (boosting.fit(data)["nodes"] == undisturbed["nodes"]).all() and next(passes) == 23
+
+
 def test_a_lane_is_the_model_that_it_would_be_alone(data, matrices):
     boosting, lanes = Boosting(trees=3, overlap=False), [Lane(0, None, 1, 0.5), Lane(1, 0.7, 2, 0.1)]
     together = boosting.fit_lanes(data, lanes)

@@ -63,7 +63,8 @@ def _query(arguments: argparse.Namespace) -> DataFrame:
 def _train(arguments: argparse.Namespace) -> DataFrame:
     """Train a model, save it with its predictions, and score it on the test years."""
     name = arguments.name or arguments.model_type
-    chosen = {key: getattr(arguments, key) for key in ("train_years", "valid_years", "test_years", "levels", "relation")}
+    options = ("train_years", "valid_years", "test_years", "levels", "relation")
+    chosen = {option: getattr(arguments, option) for option in options}
     experiment, _ = run_forecast(
         _source(arguments), arguments.folder, arguments.model_type, name=name, **chosen, **dict(arguments.set)
     )

@@ -9,7 +9,7 @@ is why a retried task or a resumed fit repeats exactly what an unbroken one does
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -89,7 +89,7 @@ class Network(Family):
     def forward(self, net: Pass, inputs: np.ndarray) -> Step:
         """The outputs for a batch, and the function that back-propagates their gradient."""
 
-    def judge(self, history: Sequence[Epoch], train_loss: float, valid_loss: float) -> Epoch:
+    def next_epoch(self, history: Sequence[Epoch], train_loss: float, valid_loss: float) -> Epoch:
         """The record of the epoch that follows ``history``."""
         improved = not history or valid_loss < best_epoch(history).valid_loss - self.min_gain
         return Epoch(len(history) + 1, train_loss, valid_loss, improved)
@@ -111,8 +111,8 @@ class Network(Family):
 
             def record(state: Arrays) -> None:
                 loss = partial(self._shard_loss, named_weights(state["weights"], shapes), data.levels)
-                history.append(self.judge(history, float(state["loss"]), float(mean_over(valid, loss)["loss"])))
-                data.epochs.save({"history": history}, state, len(history))
+                history.append(self.next_epoch(history, float(state["loss"]), float(mean_over(valid, loss)["loss"])))
+                data.epochs.save({"history": [epoch._asdict() for epoch in history]}, state, len(history))
 
             advance = partial(self._train_epoch, train, shapes, data.levels)
             state = advance(state, len(history) + 1)
@@ -167,6 +167,6 @@ def _resume(data: TrainingSet, initial: np.ndarray) -> tuple[list[Epoch], Arrays
     """The history and state after the last finished epoch, or those of a fresh start."""
     if data.epochs.latest():
         info, state = data.epochs.load()
-        return [Epoch(*epoch) for epoch in info["history"]], state
+        return [Epoch(**epoch) for epoch in info["history"]], state
     zeros = np.zeros(len(initial), np.float32)
     return [], {"weights": initial.astype(np.float32), "velocity": zeros, "mean": zeros, "square": zeros, "steps": 0}

@@ -1,9 +1,10 @@
 """A random forest that predicts all targets at once.
 
 MLlib's forest has a single target, and shuffles a dense histogram for every node however few rows it holds. Here
-one job advances all trees, and each shard sends a node's reducer whichever is smaller: a histogram or its rows.
+one job advances all trees, and the shards send a node's reducer whichever is smaller: histograms or their rows.
 The reducer splits a large node once. It grows a small node, whose rows it has in full, down to the leaves. This is
-the plan of Panda, Herbach, Basu and Bayardo (2009). No task ever holds more than a shard's worth of rows.
+the plan of Panda, Herbach, Basu and Bayardo (2009). Nodes travel in bundles of bounded size, so that deep levels
+do not dissolve into tiny messages, and no task ever holds all the rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark import Broadcast
 
 from zonewatt.models.family import TrainingSet
-from zonewatt.models.shards import Arrays, Shard
+from zonewatt.models.shards import Arrays, Shard, share
 from zonewatt.models.trees import (
     LEAF_CUT,
     Router,
@@ -34,18 +35,44 @@ from zonewatt.models.trees import (
     tree_of,
 )
 
-# About how many rows, or histogram cells, one reducing task is given.
-_LOAD_PER_TASK = 2_000_000
+# A bundle holds small nodes up to about this many rows, or this many large nodes.
+_BUNDLE_ROWS = 1 << 20
+_BUNDLE_LARGE_NODES = 64
+# A node's histogram takes about as much room as this many rows per bin.
+_ROWS_PER_BIN = 20
 
 
-class _Piece(NamedTuple):
-    """What some shards know of one node: a histogram, and rows of (bins, weights, targets) not yet in it."""
+class _Bundle(NamedTuple):
+    """A run of the frontier: nodes of one tree that are all small or all large."""
 
+    start: int
+    size: int
     is_small: bool
-    histogram: np.ndarray | int
-    rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class _Rows(NamedTuple):
+    """Drawn rows, along the last axis of each array. ``slot`` is the position of a row's node in its bundle."""
+
+    slot: np.ndarray
+    bins: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+
+    def weighted(self) -> np.ndarray:
+        return np.vstack([self.weights, self.weights * self.targets.astype(np.float64)])
+
+
+class _Piece(NamedTuple):
+    """What some shards know of a bundle: its histograms, and rows that are not counted in those."""
+
+    bundle: _Bundle
+    histograms: np.ndarray | int
+    parts: list[_Rows]
     row_count: int
 
+    def rows(self) -> _Rows:
+        return _Rows(*(np.concatenate(arrays, axis=-1) for arrays in zip(*self.parts)))
+
 
 @dataclass(frozen=True)
 class Forest(TreeFamily):
@@ -54,82 +81,95 @@ class Forest(TreeFamily):
     max_depth: int = 15
 
     def fit(self, data: TrainingSet) -> Arrays:
-        context = data.train.sparkSession.sparkContext
+        spark = data.train.sparkSession
         frontier = new_leaves(root_keys(np.arange(self.trees)), data.target_count)
         frontier["rows"] = data.train_rows
-        small_rows = min(self.rows_per_shard, data.train_rows // 4)
         settled: list[np.ndarray] = []
         with self.shards(data) as shards:
             edges = bin_edges(shards, self.max_bins)
             while len(frontier):
-                # The trees so far. Their size is bounded by the settings, whatever the number of rows.
-                grown = context.broadcast((node_table([*settled, frontier]), frontier["key"]))
-                load = int(np.minimum(frontier["rows"], small_rows).sum())
-                tasks = max(context.defaultParallelism, math.ceil(load / _LOAD_PER_TASK))
-                pieces = shards.flatMap(partial(self._pieces, grown, edges, small_rows))
-                results = pieces.reduceByKey(self._combine, tasks, _scatter).map(self._grow).collect()
-                grown.destroy()
-                settled.append(np.concatenate([done for done, _ in results]))
-                frontier = np.concatenate([pending for _, pending in results])
+                plan = self._bundled(frontier, min(_BUNDLE_ROWS, data.train_rows // 8 + 1))
+                shared = share(spark, {**plan, "edges": edges, "nodes": node_table([*settled, frontier])})
+                load = np.minimum(frontier["rows"], self.rows_per_shard).sum()
+                tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / _BUNDLE_ROWS))
+                pieces = shards.flatMap(partial(self._pieces, shared)).reduceByKey(self._combine, tasks)
+                done, pending = zip(*pieces.values().map(partial(self._grow, shared)).collect())
+                shared.destroy()
+                settled.append(np.concatenate(done))
+                frontier = np.concatenate(pending)
         nodes = node_table(settled)
         nodes["value"] /= len(np.unique(tree_of(nodes)))
         return {"edges": edges, "nodes": nodes, "base": np.zeros(data.target_count)}
 
-    def _pieces(
-        self, grown: Broadcast, edges: np.ndarray, small_rows: int, shard: Shard
-    ) -> Iterator[tuple[int, _Piece]]:
-        nodes, frontier_keys = grown.value
-        router, bins = Router(nodes), to_bins(shard.inputs, edges)
-        in_frontier = np.isin(nodes["key"], frontier_keys)
-        growing = np.unique(tree_of(nodes[in_frontier]))
-        for tree, root in zip(growing, np.searchsorted(nodes["key"], root_keys(growing))):
-            weights = self.bootstrap(int(tree), shard)
-            node = router.leaves(bins, root)
-            drawn = np.flatnonzero((weights > 0) & in_frontier[node])
-            drawn = drawn[np.argsort(node[drawn], kind="stable")]
-            reached, starts = np.unique(node[drawn], return_index=True)
-            for record, rows in zip(nodes[reached], np.split(drawn, starts[1:])):
-                part = (bins[:, rows], weights[rows], shard.targets[rows].T)
-                yield int(record["key"]), self._condense(_Piece(record["rows"] <= small_rows, 0, [part], len(rows)))
-
     def bootstrap(self, tree: int, shard: Shard) -> np.ndarray:
         """How often each row is drawn for a tree. Poisson counts need no agreement between the shards."""
         return np.random.default_rng([self.seed, tree, shard.number]).poisson(1, len(shard.inputs)).astype(np.uint8)
 
+    def _bundled(self, frontier: np.ndarray, bundle_rows: int) -> Arrays:
+        """The ``frontier`` in the order of its ``bundles``, which are matrix rows with the fields of a bundle."""
+        is_small = frontier["rows"] <= min(self.rows_per_shard, 2 * bundle_rows)
+        order = np.lexsort([frontier["key"], is_small, tree_of(frontier)])
+        frontier, is_small = frontier[order], is_small[order]
+        filled = np.where(is_small, frontier["rows"] / bundle_rows, 1 / _BUNDLE_LARGE_NODES).cumsum()
+        kinds = np.column_stack([tree_of(frontier), is_small, filled.astype(np.int64)])
+        _, starts, sizes = np.unique(kinds, axis=0, return_index=True, return_counts=True)
+        return {"frontier": frontier, "bundles": np.column_stack([starts, sizes, is_small[starts]])}
+
+    def _pieces(self, shared: Broadcast[Arrays], shard: Shard) -> Iterator[tuple[int, _Piece]]:
+        """A shard's part of each bundle, by the bundle's number."""
+        nodes, frontier, bundles = (shared.value[name] for name in ("nodes", "frontier", "bundles"))
+        router, bins = Router(nodes), to_bins(shard.inputs, shared.value["edges"])
+        frontier_position = np.full(len(nodes), -1)
+        frontier_position[np.searchsorted(nodes["key"], frontier["key"])] = np.arange(len(frontier))
+        bundle_at = np.repeat(np.arange(len(bundles)), bundles[:, 1])
+        growing = np.unique(tree_of(frontier))
+        for tree, root in zip(growing.tolist(), np.searchsorted(nodes["key"], root_keys(growing))):
+            weights, position = self.bootstrap(tree, shard), frontier_position.take(router.leaves(bins, root))
+            drawn = np.flatnonzero((weights > 0) & (position >= 0))
+            drawn = drawn[np.argsort(position[drawn], kind="stable")]
+            numbers, first_rows = np.unique(bundle_at[position[drawn]], return_index=True)
+            for number, chosen in zip(numbers.tolist(), np.split(drawn, first_rows[1:])):
+                bundle = _Bundle(*bundles[number].tolist())
+                slot = (position[chosen] - bundle.start).astype(np.int32)
+                rows = _Rows(slot, bins.take(chosen, axis=1), weights[chosen], shard.targets[chosen].T)
+                yield number, self._condense(_Piece(bundle, 0, [rows], len(chosen)))
+
     def _combine(self, left: _Piece, right: _Piece) -> _Piece:
-        left.rows.extend(right.rows)
-        both = left._replace(histogram=left.histogram + right.histogram, row_count=left.row_count + right.row_count)
-        return self._condense(both)
+        left.parts.extend(right.parts)
+        summed, row_count = left.histograms + right.histograms, left.row_count + right.row_count
+        return self._condense(_Piece(left.bundle, summed, left.parts, row_count))
 
     def _condense(self, piece: _Piece) -> _Piece:
-        """Fold a large node's rows into its histogram once they take more room than it, at about 20 per bin."""
-        if piece.is_small or piece.row_count < 20 * self.max_bins:
+        """Count the rows of large nodes into their histograms, once those take less room."""
+        if piece.bundle.is_small or piece.row_count < piece.bundle.size * self.max_bins * _ROWS_PER_BIN:
             return piece
-        return _Piece(False, self._histogram(piece), [], 0)
+        return _Piece(piece.bundle, self._histograms(piece), [], 0)
 
-    def _histogram(self, piece: _Piece) -> np.ndarray:
-        if not piece.rows:
-            return piece.histogram
-        bins, values = _weighted_rows(piece)
-        return piece.histogram + histograms(bins, np.zeros(piece.row_count, np.intp), 1, self.max_bins, values)
+    def _histograms(self, piece: _Piece) -> np.ndarray:
+        if not piece.parts:
+            return piece.histograms
+        rows = piece.rows()
+        return piece.histograms + histograms(rows.bins, rows.slot, piece.bundle.size, self.max_bins, rows.weighted())
 
-    def _split(self, nodes: np.ndarray, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        nodes, children = split_nodes(nodes, histograms[0], histograms[1], histograms[2:], self.min_leaf_rows)
+    def _split(self, nodes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes with their splits, their children, and which children may split in turn."""
+        nodes, children = split_nodes(nodes, counted[0], counted[1], counted[2:], self.min_leaf_rows)
         return nodes, children, may_split(children, self.max_depth, self.min_leaf_rows)
 
-    def _grow(self, item: tuple[int, _Piece]) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that are settled under one frontier node, and those that the next job must take up."""
-        key, piece = item
-        if piece.is_small:
-            subtree = self._grow_subtree(key, *_weighted_rows(piece))
-            return subtree, subtree[:0]
-        histogram = self._histogram(piece)
-        node, children, pending = self._split(new_leaves(np.array([key]), len(histogram) - 2), histogram)
-        return np.concatenate([node, children[~pending]]), children[pending]
-
-    def _grow_subtree(self, key: int, bins: np.ndarray, values: np.ndarray) -> np.ndarray:
-        level = new_leaves(np.array([key]), len(values) - 1)
-        slot = np.zeros(bins.shape[1], np.intp)
+    def _grow(self, shared: Broadcast[Arrays], piece: _Piece) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that are now settled in and under a bundle, and those that the next job must take up."""
+        start, size, is_small = piece.bundle
+        nodes = shared.value["frontier"][start : start + size]
+        if not is_small:
+            nodes, children, pending = self._split(nodes, self._histograms(piece))
+            return np.concatenate([nodes, children[~pending]]), children[pending]
+        rows = piece.rows()
+        by_node = (_Rows(*(array.compress(rows.slot == slot, axis=-1) for array in rows)) for slot in range(size))
+        return np.concatenate([self._subtree(nodes[[slot]], own) for slot, own in enumerate(by_node)]), nodes[:0]
+
+    def _subtree(self, level: np.ndarray, rows: _Rows) -> np.ndarray:
+        """One node, and all that grow under it from its rows."""
+        bins, values, slot = rows.bins, rows.weighted(), np.zeros(len(rows.slot), np.intp)
         settled = []
         while len(level):
             level, children, pending = self._split(level, histograms(bins, slot, len(level), self.max_bins, values))
@@ -137,17 +177,6 @@ class Forest(TreeFamily):
             next_slots = np.full((len(level), 2), -1)
             next_slots[level["cut"] != LEAF_CUT] = np.where(pending, pending.cumsum() - 1, -1).reshape(-1, 2)
             goes_right = bins[level["feature"][slot], np.arange(len(slot))] > level["cut"][slot]
-            slot = next_slots[slot, goes_right.astype(np.intp)]
-            bins, values, slot, level = bins[:, slot >= 0], values[:, slot >= 0], slot[slot >= 0], children[pending]
+            slot, level = next_slots[slot, goes_right.astype(np.intp)], children[pending]
+            bins, values, slot = (array.compress(slot >= 0, axis=-1) for array in (bins, values, slot))
         return np.concatenate(settled)
-
-
-def _weighted_rows(piece: _Piece) -> tuple[np.ndarray, np.ndarray]:
-    """The bins of a piece's rows, and their weights stacked on their weighted targets."""
-    bins, weights, targets = (np.concatenate(parts, axis=-1) for parts in zip(*piece.rows))
-    return bins, np.vstack([weights, weights * targets.astype(np.float64)])
-
-
-def _scatter(key: int) -> int:
-    # Keys differ mostly in their upper half, which the default remainder would ignore.
-    return hash(divmod(key, 1 << 32))

@@ -39,7 +39,8 @@ def _factor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         codes = groups.indices.to_numpy()
         sizes = np.bincount(codes)
         parts = np.split(matrix[np.argsort(codes, kind="stable")], sizes.cumsum()[:-1])
-        yield pa.record_batch({"group": groups.dictionary, "rows": sizes, "factor": [_factor(p).ravel() for p in parts]})
+        factors = [_factor(part).ravel() for part in parts]
+        yield pa.record_batch({"group": groups.dictionary, "rows": sizes, "factor": factors})
 
 
 def _merged(factors: pa.Table) -> tuple[int, np.ndarray]:
@@ -90,13 +91,13 @@ def solve(factors: DataFrame, input_count: int) -> DataFrame:
 
     A constant input gets the coefficient 0, and collinear inputs share theirs.
     """
-    schema = f"group {_group_type(factors)}, train_rows long, coefficients array<array<double>>, train_rmse array<double>"
+    fit = "train_rows long, coefficients array<array<double>>, train_rmse array<double>"
     return (
         factors.withColumn("task", F.pmod(F.xxhash64("factor"), F.lit(_MERGE_TASKS)))
         .groupBy("group", "task")
         .applyInArrow(_merge, factors.select("group", "rows", "factor").schema)
         .groupBy("group")
-        .applyInArrow(lambda merged: _solve(input_count, merged), schema)
+        .applyInArrow(lambda merged: _solve(input_count, merged), f"group {_group_type(factors)}, {fit}")
     )
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,14 +107,19 @@ def mean_over(shards: RDD[Shard], measure: Callable[[Shard], Arrays]) -> Arrays:
     return {name: value / rows for name, value in totals.items()}
 
 
+def share(spark: SparkSession, parameters: Arrays) -> Broadcast[Arrays]:
+    """Broadcast model parameters. Their size is bounded by the model's settings, and is checked all the same."""
+    size = sum(array.nbytes for array in parameters.values())
+    if size > _MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {size} bytes is too large to send to every executor; use smaller settings")
+    return spark.sparkContext.broadcast(parameters)
+
+
 def scoring_column(
     spark: SparkSession, parameters: Arrays, load: Callable[[Arrays], Callable[[np.ndarray], np.ndarray]]
 ) -> Column:
     """A column that applies the model ``load(parameters)`` to Arrow batches of the column ``inputs``."""
-    size = sum(array.nbytes for array in parameters.values())
-    if size > _MAX_MODEL_BYTES:
-        raise ValueError(f"a model of {size} bytes is too large to send to every executor; use smaller settings")
-    shared = spark.sparkContext.broadcast(parameters)
+    shared = share(spark, parameters)
 
     @F.arrow_udf("array<double>")
     def outputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

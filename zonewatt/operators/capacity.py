@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.columns import CAPACITIES, COMBINED_FACTOR, HOUR, TECHNOLOGY_FACTORS, TIME, ZONE
+from zonewatt.columns import CAPACITIES, COMBINED_FACTOR, GENERATION, HOUR, TECHNOLOGY_FACTORS, TIME, ZONE
 from zonewatt.functions.time import local_date, utc_year
-from zonewatt.functions.values import first_label, total
+from zonewatt.functions.values import first_label, one_row_each, total
 from zonewatt.operators.keyed import latest
 
 SNAPSHOT_YEAR = "snapshot_year"
@@ -62,3 +62,21 @@ def capacity_conflicts(snapshots: DataFrame, generation: DataFrame) -> DataFrame
     problem = first_label({"repeated": F.col("snapshot_count") > 1, "missing": F.col("snapshot_count") == 0})
     years = years.fillna(0, counts).select(ZONE, "utc_year", problem.alias("problem"), *counts)
     return years.where(F.col("problem").isNotNull())
+
+
+def capacity_overruns(hours: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The zones, UTC years and technologies in which some hour generated more than the installed capacity."""
+    technologies = {name: {"mw": F.col(name), "capacity_mw": F.col(mw)} for name, mw in zip(GENERATION, CAPACITIES)}
+    overrun = F.when(F.col("mw") > F.col("capacity_mw"), F.col(HOUR))
+    return (
+        with_capacity(hours, snapshots)
+        .select(ZONE, HOUR, one_row_each("technology", technologies))
+        .groupBy(ZONE, utc_year(HOUR).alias("utc_year"), "technology", "capacity_mw")
+        .agg(
+            F.max("mw").alias("peak_mw"),
+            F.count("mw").alias("hour_count"),
+            F.count(overrun).alias("overrun_hours"),
+            F.min(overrun).alias("first_overrun"),
+        )
+        .where(F.col("overrun_hours") > 0)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.columns import HOUR, TARGETS, ZONE, ZONE_HOUR
 from zonewatt.functions import metrics
-from zonewatt.functions.time import utc_date, utc_hour
+from zonewatt.functions.time import add_hours, utc_date, utc_hour
 from zonewatt.functions.values import one_row_each
 from zonewatt.operators.features import with_split
 from zonewatt.operators.keyed import join_hours, latest
@@ -111,6 +111,29 @@ def error_profile(pairs: DataFrame) -> DataFrame:
     )
 
 
+def skill_over_persistence(predictions: DataFrame, actuals: DataFrame, lag_hours: int = 24) -> DataFrame:
+    """Per model and target, how much of the error of repeating the value of ``lag_hours`` ago the model avoids.
+
+    Both are scored on the same hours. A ``skill`` of 1 is perfect, and one of 0 or less is not worth a model.
+    """
+    repeated = actuals.select(ZONE, add_hours(HOUR, lag_hours).alias(HOUR), *TARGETS)
+    values = {"prediction": predictions, "actual": actuals, "naive": repeated}
+    packed = (rows.withColumn(value, F.struct(*TARGETS)).drop(*TARGETS) for value, rows in values.items())
+    triples = {name: {value: F.col(value)[name] for value in values} for name in TARGETS}
+    return (
+        join_hours(*packed)
+        .select("model", one_row_each("target", triples))
+        .dropna(subset=list(values))
+        .groupBy("model", "target")
+        .agg(
+            F.count("*").alias("pair_count"),
+            metrics.rmse(residual()).alias("rmse"),
+            metrics.rmse(F.col("actual") - F.col("naive")).alias("persistence_rmse"),
+        )
+        .withColumn("skill", 1 - F.try_divide("rmse", "persistence_rmse"))
+    )
+
+
 def standardized_mse(predictions: DataFrame, actuals: DataFrame, splits: Splits) -> DataFrame:
     """Mean squared error per model and split, each target measured in standard deviations of its training years."""
     training_actuals = actuals.where(splits.years["train"].window().contains(HOUR))

@@ -148,7 +148,7 @@ def forecast_features(weather: DataFrame, load: DataFrame, generation: DataFrame
 def daily_energy(load: DataFrame, generation: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
     """Energy in MWh per zone and local day, over the hours in which load and all generation are known.
 
-    ``day_hours`` is 23 or 25 on the days when clocks change, so ``complete_hours`` can be judged against it.
+    ``day_hours`` is 23 or 25 on the days when clocks change, so ``complete_hours`` can be read against it.
     """
     renewables = ["solar_mwh", "wind_off_mwh", "wind_on_mwh"]
     energies = dict(zip(["avg_load_mw", *GENERATION], ["load_mwh", *renewables]))

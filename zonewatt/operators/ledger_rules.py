@@ -53,33 +53,33 @@ def key_faults() -> dict[str, Column]:
 
 def violations(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
     """A row per submission and ``rule`` that it breaks. Every holder of a repeated key is listed."""
-    judged = inbox.select("submission_id", "batch_id", *LEDGER_KEY, all_labels(row_faults()).alias("faults"))
+    checked = inbox.select("submission_id", "batch_id", *LEDGER_KEY, all_labels(row_faults()).alias("faults"))
     rules = F.explode(F.concat("faults", all_labels(key_faults()))).alias("rule")
-    judged = _with_key_facts(judged, ledger, "submission_id", ["submission_id"])
-    return judged.select("submission_id", rules, "batch_id")
+    checked = _with_key_facts(checked, ledger, "submission_id", ["submission_id"])
+    return checked.select("submission_id", rules, "batch_id")
 
 
-def judge_rows(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
+def screen_rows(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add the ``reason`` to refuse each submission on its own; null admits it.
 
     Of the sound submissions for a key that is not stored yet, the first is admitted. A bad one blocks nothing.
     """
-    judged = inbox.withColumn("fault", first_label(row_faults()))
-    judged = judged.withColumn("turn", F.when(F.col("fault").isNull(), F.col("submission_id")))
+    checked = inbox.withColumn("fault", first_label(row_faults()))
+    checked = checked.withColumn("turn", F.when(F.col("fault").isNull(), F.col("submission_id")))
     beaten = {"already_stored": F.col("stored"), "repeated_key": F.col("turn") > F.col("first_offer")}
-    judged = _with_key_facts(judged, ledger, "turn", ["submission_id"])
-    return judged.select(*inbox.columns, F.coalesce("fault", first_label(beaten)).alias("reason"))
+    checked = _with_key_facts(checked, ledger, "turn", ["submission_id"])
+    return checked.select(*inbox.columns, F.coalesce("fault", first_label(beaten)).alias("reason"))
 
 
 def batch_keys(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
-    """A row per batch and key, for ``judge_batches``: its ``row_count``, and if it is ``bad`` or ``stored``."""
+    """A row per batch and key, for ``batch_verdicts``: its ``row_count``, and if it is ``bad`` or ``stored``."""
     keys = inbox.groupBy("batch_id", *LEDGER_KEY).agg(
         F.count("*").alias("row_count"), F.bool_or(first_label(row_faults()).isNotNull()).alias("bad")
     )
     return look_up(keys, ledger.select(*LEDGER_KEY, F.lit(True).alias("stored")), LEDGER_KEY, ["batch_id"])
 
 
-def judge_batches(keys: DataFrame) -> DataFrame:
+def batch_verdicts(keys: DataFrame) -> DataFrame:
     """The all-or-nothing ``status`` of each batch, with its ``row_count`` and ``appended_rows``.
 
     The status is the first that applies of ``invalid``, ``repeated_key``, ``already_stored``, ``resent`` (an

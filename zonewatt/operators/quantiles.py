@@ -77,6 +77,25 @@ def pinball_loss(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Per model, target and level, the share of actuals below the prediction, and at or below it.
+
+    A calibrated level lies between the two shares. ``calibration_gap`` is by how much the nearer share misses it,
+    and is positive where the model predicts too high.
+    """
+    alpha = F.col("alpha")
+    return (
+        complete_pairs(pair_with_actuals(predictions, actuals))
+        .groupBy("model", "target", alpha)
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.avg((residual() < 0).cast("double")).alias("share_below"),
+            F.avg((residual() <= 0).cast("double")).alias("share_at_most"),
+        )
+        .withColumn("calibration_gap", F.greatest("share_below", F.least("share_at_most", alpha)) - alpha)
+    )
+
+
 def interval_coverage(
     predictions: DataFrame, actuals: DataFrame, lower: float = 0.1, upper: float = 0.9
 ) -> DataFrame:

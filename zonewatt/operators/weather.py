@@ -26,7 +26,7 @@ def _hourly_arrays(body: Column) -> Column:
 
 
 def parse_payloads(payloads: DataFrame, sites: DataFrame) -> DataFrame:
-    """Parse each payload once and judge it, for ``site_hours`` and ``rejected_payloads`` to share.
+    """Parse each payload once and check it, for ``site_hours`` and ``rejected_payloads`` to share.
 
     ``reason`` is null for a sound payload. Otherwise it is the first of ``unknown_site``, ``malformed_json``,
     ``no_hourly``, ``bad_time`` and ``uneven_arrays`` that applies.

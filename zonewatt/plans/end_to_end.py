@@ -83,13 +83,13 @@ class ForecastRun:
         }
 
     def _ingest(self) -> None:
-        read, years = self.inputs.read, self.splits.span
+        read, store, years = self.inputs.read, self.store, self.splits.span
         dates = (f"{years.first}-01-01", f"{years.last + 1}-01-01")
         steps = [
-            lambda: ingest.ingest_weather(read("payloads"), read("sites"), self.store, label=_DELIVERY),
-            lambda: ingest.ingest_market(read("feed"), self.store, *dates, neighbors=read("neighbors"), label=_DELIVERY),
+            lambda: ingest.ingest_weather(read("payloads"), read("sites"), store, label=_DELIVERY),
+            lambda: ingest.ingest_market(read("feed"), store, *dates, neighbors=read("neighbors"), label=_DELIVERY),
         ]
-        in_parallel(self.store.spark, steps)
+        in_parallel(store.spark, steps)
 
     def _experiment(self) -> Experiment:
         return Experiment.prepare(self.store, self._experiment_folder, self.splits)

@@ -4,6 +4,7 @@
 
     <folder>/frame/             the features and targets, by split
     <folder>/preparation/       the years, the row counts and the scaling statistics
+    <folder>/settings/<name>/   the model type and its settings
     <folder>/epochs/<name>/     a network's state after each epoch
     <folder>/models/<name>/     the fitted model with its scaling
     <folder>/predictions/       a set of test predictions per model; raw_predictions/ before quantile repair
@@ -64,7 +65,7 @@ class Experiment:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
-        preparation, _ = Snapshots(spark, f"{self.folder}/preparation").load()
+        preparation = Snapshots(spark, f"{self.folder}/preparation").info()
         self.recipe: dict[str, Any] = preparation["recipe"]
         self.example_rows: dict[str, int] = preparation["example_rows"]
         self.skipped_rows: dict[str, int] = preparation["skipped_rows"]
@@ -137,7 +138,7 @@ class Experiment:
         claim = self._snapshots("settings", name)
         if not claim.latest():
             claim.save(spec.to_dict())
-        elif (earlier := ModelSpec.of(**claim.load()[0])) != spec:
+        elif (earlier := ModelSpec.of(**claim.info())) != spec:
             raise ValueError(f"{name!r} was started as {earlier}; use a new name for {spec}")
 
     def train(self, name: str, spec: ModelSpec) -> TrainingReport:
@@ -147,7 +148,7 @@ class Experiment:
         if not reports.latest():
             crossed = self._predict(name, self.fit(name, spec))
             reports.save(asdict(TrainingReport(self.example_rows, self.skipped_rows, crossed)))
-        report = TrainingReport(**reports.load()[0])
+        report = TrainingReport(**reports.info())
         logger.info("trained %s: %s", name, report)
         if report.crossed_forecasts:
             logger.warning("%s: %d raw forecasts had crossing quantiles, now repaired", name, report.crossed_forecasts)
@@ -165,7 +166,7 @@ class Experiment:
 
     def history(self, name: str) -> list[Epoch]:
         """The losses of each epoch that a network has finished."""
-        return [Epoch(*epoch) for epoch in self._snapshots("epochs", name).load()[0]["history"]]
+        return [Epoch(**epoch) for epoch in self._snapshots("epochs", name).info()["history"]]
 
     def test_pairs(self, names: Sequence[str] | None = None, raw: bool = False) -> DataFrame:
         """The saved predictions beside the actuals, a row per model, zone, hour, level and target."""

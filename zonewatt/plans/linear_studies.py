@@ -93,4 +93,5 @@ def walk_forward(examples: DataFrame, test_years: YearsLike) -> DataFrame:
     fits = solve(factorize(samples).withColumn("group", F.explode(later_years)), len(FEATURES))
     # One row per test year.
     pairs = _pairs(samples.join(F.broadcast(fits), "group"), ["group", "train_rows"])
-    return evaluation.scores(pairs, ["group", "target", "train_rows"], "test_rows").withColumnRenamed("group", "test_year")
+    scored = evaluation.scores(pairs, ["group", "target", "train_rows"], "test_rows")
+    return scored.withColumnRenamed("group", "test_year")

@@ -69,7 +69,7 @@ VIEWS = {
 def _rows_of(source: Source, name: str) -> str:
     measures = schemas.measures(name)
     columns = (f"nanvl({c}, NULL) AS {c}" if c in measures else c for c in schemas.STORED[name].names)
-    return f"(SELECT {', '.join(columns)} FROM parquet.{quoted(source.location(name))})"
+    return f"(SELECT {', '.join(columns)} FROM {source.file_format}.{quoted(source.location(name))})"
 
 
 def publish_views(source: Source) -> None:
@@ -77,6 +77,8 @@ def publish_views(source: Source) -> None:
 
     A store's table moves when it is reset or compacted, so publish the views again after that.
     """
+    if source.file_format not in ("parquet", "orc"):
+        raise ValueError(f"views need files that carry their types; load the {source.file_format} tables into a store")
     tables = {name: _rows_of(source, name) for name in schemas.STORED}
     statements = (f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body.format(**tables)}" for name, body in VIEWS.items())
     in_parallel(source.spark, [partial(source.spark.sql, statement) for statement in statements])

@@ -1,7 +1,7 @@
 """The results of ``zonewatt.queries.audits``, stated in DuckDB's SQL."""
 
 from zonewatt.columns import GENERATION, WEATHER_MEASURES
-from zonewatt.queries.shared_sql import ON_THE_HOUR, WITH_SERIES
+from zonewatt.queries.shared_sql import CALENDAR, ON_THE_HOUR, WITH_SERIES, each
 
 _WITH_READINGS = f"""{WITH_SERIES},
 readings AS (
@@ -60,3 +60,25 @@ flagged AS (
 SELECT country_code, year(hourly)::INT AS utc_year, has_weather, has_load, has_generation, has_flows,
        count(*) AS hour_count
 FROM flagged GROUP BY ALL"""
+
+CAPACITY_OVERRUNS = f"""{WITH_SERIES},
+outputs AS (
+    SELECT g.country_code, utc_year, hourly, unnest([{each("'{0}'", GENERATION)}]) AS technology,
+           unnest([{", ".join(GENERATION)}]) AS mw, unnest([{each("{0}_capacity", GENERATION)}]) AS capacity_mw
+    FROM generation_hours g JOIN capacity_years c ON c.country_code = g.country_code AND utc_year = year(hourly))
+SELECT country_code, utc_year::INT AS utc_year, technology, capacity_mw, max(mw) AS peak_mw,
+       count(mw) AS hour_count, count(*) FILTER (mw > capacity_mw) AS overrun_hours,
+       min(hourly) FILTER (mw > capacity_mw) AS first_overrun
+FROM outputs GROUP BY ALL HAVING overrun_hours > 0"""
+
+_CENTER = "(degrees(atan2(sum({0} * hour_sin), sum({0} * hour_cos))) / 15 + 24) % 24"
+
+SOLAR_CLOCK_OFFSETS = f"""{WITH_SERIES},
+centers AS (
+    SELECT country_code, year(hourly)::INT AS utc_year, count(*) AS hour_count,
+           {_CENTER.format("avg_shortwave_radiation")} AS radiation_center,
+           {_CENTER.format("solar_generation")} AS solar_center
+    FROM (SELECT *, {CALENDAR} FROM weather_hours JOIN generation_hours USING (country_code, hourly))
+    WHERE avg_shortwave_radiation + solar_generation IS NOT NULL
+    GROUP BY ALL HAVING sum(avg_shortwave_radiation) > 0 AND sum(solar_generation) > 0)
+SELECT *, (solar_center - radiation_center + 36) % 24 - 12 AS offset_hours FROM centers"""

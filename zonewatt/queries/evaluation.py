@@ -1,12 +1,13 @@
 """How the saved predictions of earlier runs compare with what was measured."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt.columns import ZONE_HOUR
 from zonewatt.operators import evaluation, quantiles
-from zonewatt.periods import TEST_YEAR, TRAIN_VALID_TEST, Period, Splits, TimeWindow
+from zonewatt.periods import TEST_YEAR, TRAIN_VALID_TEST, Period, Splits, TimeWindow, as_window
 from zonewatt.plans import relations, reports
 from zonewatt.sources.inputs import Inputs
 
@@ -69,6 +70,13 @@ def error_profile(spark: SparkSession, folder: str, period: Period = TEST_YEAR)
     return evaluation.error_profile(evaluation.pair_with_actuals(*_points_and_actuals(spark, folder, period)))
 
 
+def forecast_skill(spark: SparkSession, folder: str, period: Period = TEST_YEAR) -> DataFrame:
+    """Whether each saved model beats the free forecast that today will be like yesterday."""
+    inputs, window = Inputs(spark, folder), as_window(period)
+    actuals = relations.actuals(inputs, TimeWindow(window.start - timedelta(days=1), window.end))
+    return evaluation.skill_over_persistence(evaluation.point_predictions(inputs.read("predictions", window)), actuals)
+
+
 def standardized_mse(spark: SparkSession, folder: str, splits: Splits = TRAIN_VALID_TEST) -> DataFrame:
     """Each model's mean squared error in standardized units per split; a gap between splits shows overfitting."""
     return evaluation.standardized_mse(*_points_and_actuals(spark, folder, splits.span), splits)
@@ -86,6 +94,12 @@ def interval_coverage(spark: SparkSession, folder: str, period: Period = TEST_YE
     return quantiles.interval_coverage(_quantiles(spark, folder, period), actuals)
 
 
+def quantile_calibration(spark: SparkSession, folder: str, period: Period = TEST_YEAR) -> DataFrame:
+    """How often the actuals fall below each predicted quantile, which shows on which side a band is wrong."""
+    actuals = relations.actuals(Inputs(spark, folder), period)
+    return quantiles.calibration(_quantiles(spark, folder, period), actuals)
+
+
 def quantile_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and target, the hours whose predicted quantiles are out of order."""
     return quantiles.crossings(_quantiles(spark, folder))

@@ -19,7 +19,8 @@ def _lines(series: str, models: str, start: str, end: str) -> str:
 SELECT * FROM (
     SELECT country_code, hourly, target, 'Actual' AS series, actual AS capacity_factor FROM truth
     UNION ALL
-    SELECT country_code, hourly, target, {series}, prediction FROM predicted WHERE alpha IS NULL AND model IN ({models}))
+    SELECT country_code, hourly, target, {series}, prediction
+    FROM predicted WHERE alpha IS NULL AND model IN ({models}))
 WHERE hourly >= '{start}' AND hourly < '{end}'"""
 
 
@@ -92,10 +93,10 @@ rungs AS (
     FROM forecasts JOIN levels USING (model)
     LEFT JOIN predicted USING (model, country_code, hourly, target, alpha)
     WINDOW ladder AS (PARTITION BY model, country_code, hourly, target ORDER BY alpha)),
-judged AS (SELECT model, country_code, hourly, target, bool_or(broken) AS crossed FROM rungs GROUP BY ALL)
+checked AS (SELECT model, country_code, hourly, target, bool_or(broken) AS crossed FROM rungs GROUP BY ALL)
 SELECT model, target, count(*) AS hour_count, count(*) FILTER (crossed) AS crossed_count,
        bool_or(crossed) AS any_crossing
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 REARRANGED_QUANTILES = f"""{WITH_SERIES}
 SELECT model, country_code, hourly, alpha,
@@ -103,3 +104,17 @@ SELECT model, country_code, hourly, alpha,
 FROM (SELECT *, row_number() OVER (PARTITION BY model, country_code, hourly ORDER BY alpha) AS rung
       FROM last_saved WHERE alpha IS NOT NULL)
 WINDOW ladder AS (PARTITION BY model, country_code, hourly)"""
+
+FORECAST_SKILL = f"""{_WITH_PAIRS}
+SELECT model, p.target, count(*) AS pair_count, sqrt(avg(residual * residual)) AS rmse,
+       sqrt(avg(pow(p.actual - y.actual, 2))) AS persistence_rmse, 1 - rmse / nullif(persistence_rmse, 0) AS skill
+FROM test_pairs p
+JOIN actuals y ON y.country_code = p.country_code AND y.target = p.target AND y.hourly = p.hourly - INTERVAL 24 HOUR
+WHERE alpha IS NULL AND y.actual IS NOT NULL GROUP BY model, p.target"""
+
+QUANTILE_CALIBRATION = f"""{_WITH_PAIRS}
+SELECT model, target, alpha, count(*) AS pair_count, count(*) FILTER (actual < prediction) / count(*) AS share_below,
+       count(*) FILTER (actual <= prediction) / count(*) AS share_at_most,
+       CASE WHEN share_below > alpha THEN share_below - alpha
+            WHEN share_at_most < alpha THEN share_at_most - alpha ELSE 0 END AS calibration_gap
+FROM test_pairs WHERE alpha IS NOT NULL GROUP BY model, target, alpha"""

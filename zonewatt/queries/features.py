@@ -33,15 +33,18 @@ def capacity_by_local_year(spark: SparkSession, folder: str, years: YearsLike =
     return yearly.select(ZONE, capacity.SNAPSHOT_YEAR, utc_year(TIME).alias("utc_year"), TIME, *CAPACITIES)
 
 
-def capacity_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Each generation hour with its year's capacity and four capacity factors. Ambiguous years are logged."""
+def capacity_factors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each generation hour with its year's capacity and the four capacity factors.
+
+    Zone-years with more than one snapshot use the last, and are reported in a table at ``output``.
+    """
     read = Inputs(spark, folder).read
     snapshots = read("capacity")
-    if repeated := capacity.repeated_snapshots(snapshots).count():
-        logger.warning(
-            "%d zone-years have more than one capacity snapshot and use the last; capacity_year_conflicts lists them",
-            repeated,
-        )
+    repeated = capacity.repeated_snapshots(snapshots)
+    report = Table(spark, output or scratch_folder(spark, "repeated-snapshots"), repeated.schema)
+    report.replace(repeated)
+    if report.partitions():
+        logger.warning("some zone-years have more than one capacity snapshot; see %s", report.location())
     factors = capacity.to_capacity_factors(grid.hourly_generation(read("generation")), snapshots)
     return factors.select(*ZONE_HOUR, *CAPACITIES, *TARGETS)
 

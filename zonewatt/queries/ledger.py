@@ -27,12 +27,10 @@ def ledger_publish(spark: SparkSession, folder: str, output: str | None = None)
     return publishing.publish_predictions(inputs.read("predictions"), inputs.read("capacity"), store)
 
 
-def ledger_append_batches(
-    spark: SparkSession, folder: str, output: str | None = None, delivery: str = "inbox"
-) -> DataFrame:
+def ledger_append_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append the submitted batches to the ledger, each whole or not at all, and return their verdicts."""
     inputs = Inputs(spark, folder)
-    return publishing.append_batches(inputs.read("inbox"), store_with_ledger(inputs, output), delivery)
+    return publishing.append_batches(inputs.read("inbox"), store_with_ledger(inputs, output), inputs.delivery("inbox"))
 
 
 def ledger_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +55,11 @@ def ledger_monthly_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.monthly_accuracy(*_ledger_and_generation(spark, folder))
 
 
+def ledger_accuracy_by_situation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published model's MW error per weather regime, with curtailed hours kept apart from the others."""
+    return ledger.accuracy_by_situation(*_ledger_and_generation(spark, folder))
+
+
 def ledger_largest_errors(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Each zone's and model's worst forecasts, noting where curtailment rather than the model may be the cause."""
     return ledger.largest_errors(*_ledger_and_generation(spark, folder), count)

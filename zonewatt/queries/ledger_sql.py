@@ -4,6 +4,8 @@ from zonewatt.columns import CAPACITIES, FORECASTS, GENERATION, LEDGER_KEY, QUAN
 from zonewatt.queries.shared_sql import RENEWABLES, WITH_SERIES, each
 
 _KEY = ", ".join(LEDGER_KEY)
+_REGIME = "if(json_type(situation, '$.regime') = 'VARCHAR', situation ->> '$.regime', NULL)"
+_CURTAILED = "coalesce((situation -> '$.curtailment')::VARCHAR = 'true', false)"
 # DuckDB's parser lets trailing commas, NaN and Infinity pass, so they are looked for outside of strings.
 _STRICT_JSON = r"""json_valid(situation) AND NOT regexp_matches(
     regexp_replace(situation, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')"""
@@ -64,7 +66,7 @@ UNION ALL (SELECT submission_id, 'repeated_key', batch_id FROM offers
 
 SITUATION_FIELDS = f"""{WITH_SERIES}
 SELECT country_code, model, time_stamp, coalesce(json_type(situation) = 'OBJECT', false) AS is_object,
-       if(json_type(situation, '$.regime') = 'VARCHAR', situation ->> '$.regime', NULL) AS regime,
+       {_REGIME} AS regime,
        if(json_type(situation, '$.curtailment') = 'BOOLEAN', (situation ->> '$.curtailment') = 'true', NULL)
            AS curtailment,
        if(json_type(situation, '$.weather.wind_kmh') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
@@ -89,5 +91,10 @@ SELECT country_code, model,
        row_number() OVER (PARTITION BY country_code, model ORDER BY round(abs(error_mw), 6) DESC, time_stamp)::INT
            AS error_rank,
        time_stamp, actual_mw, predicted_mw, error_mw,
-       coalesce((situation -> '$.curtailment')::VARCHAR = 'true', false) AS curtailment_noted
+       {_CURTAILED} AS curtailment_noted
 FROM matched WHERE error_mw IS NOT NULL QUALIFY error_rank <= 10"""
+
+ACCURACY_BY_SITUATION = f"""{WITH_ERRORS}
+SELECT model, {_REGIME} AS regime, {_CURTAILED} AS curtailment_noted, count(*) AS hour_count,
+       avg(error_mw) AS bias_mw, avg(abs(error_mw)) AS mae_mw, sqrt(avg(error_mw * error_mw)) AS rmse_mw
+FROM matched WHERE error_mw IS NOT NULL GROUP BY ALL"""

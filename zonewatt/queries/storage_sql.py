@@ -11,7 +11,10 @@ STORE_EXTENT = f"""{WITH_SERIES},
 stored_rows AS (
     SELECT 'load' AS table_name, country_code, time_stamp FROM demand
     UNION ALL SELECT 'flows', from_zone, time_stamp FROM flows
-    {each("UNION ALL SELECT '{0}', country_code, time_stamp FROM {0}", ["weather", "generation", "capacity", "ledger"], " ")})
+    UNION ALL SELECT 'weather', country_code, time_stamp FROM weather
+    UNION ALL SELECT 'generation', country_code, time_stamp FROM generation
+    UNION ALL SELECT 'capacity', country_code, time_stamp FROM capacity
+    UNION ALL SELECT 'ledger', country_code, time_stamp FROM ledger)
 SELECT table_name, year(time_stamp)::INT AS utc_year, count(*) AS row_count,
        count(DISTINCT country_code) AS zone_count, min(time_stamp) AS first_time, max(time_stamp) AS last_time
 FROM stored_rows GROUP BY ALL"""

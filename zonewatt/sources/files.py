@@ -15,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str) -> Any:
@@ -56,32 +57,42 @@ class Folder:
     def read(self, name: str) -> bytes:
         stream = self._system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes())
+            # Py4J converts a byte array one byte at a time, but a string at once; Latin-1 maps bytes one to one.
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "ISO-8859-1").encode("latin-1")
         finally:
             stream.close()
 
 
 class Snapshots:
-    """Numbered saves of model parameters, each with a JSON description. The greatest number is current."""
+    """Numbered JSON documents, each with an optional file of arrays beside it. The greatest number is current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def latest(self) -> int:
         """The number of the current snapshot, or 0 if there is none."""
-        stems = (name.removesuffix(".npz") for name in self._folder.files(".npz"))
+        stems = (name.removesuffix(".json") for name in self._folder.files(".json"))
         return max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
     def save(
         self, info: Mapping[str, Any], arrays: Mapping[str, np.ndarray] | None = None, number: int | None = None
     ) -> None:
-        buffer = io.BytesIO()
-        np.savez(buffer, info=np.frombuffer(json.dumps(info).encode(), np.uint8), **(arrays or {}))
-        self._folder.write(f"{number or self.latest() + 1:06d}.npz", buffer.getvalue())
-
-    def load(self, number: int | None = None) -> tuple[dict[str, Any], dict[str, np.ndarray]]:
+        """Save under ``number``, by default the next. The document comes last, so it marks a complete save."""
+        stem = f"{number or self.latest() + 1:06d}"
+        if arrays:
+            info, buffer = {**info, "arrays": f"{stem}-{uuid.uuid4().hex}.npz"}, io.BytesIO()
+            np.savez(buffer, **arrays)
+            self._folder.write(info["arrays"], buffer.getvalue())
+        self._folder.write(f"{stem}.json", json.dumps(info, indent=1).encode())
+
+    def info(self, number: int | None = None) -> dict[str, Any]:
+        """The document of snapshot ``number``, by default of the current one."""
         number = number or self.latest()
         if not number:
             raise FileNotFoundError(f"nothing is saved in {self._folder.path}")
-        arrays = dict(np.load(io.BytesIO(self._folder.read(f"{number:06d}.npz"))))
-        return json.loads(arrays.pop("info").tobytes()), arrays
+        return json.loads(self._folder.read(f"{number:06d}.json"))
+
+    def load(self, number: int | None = None) -> tuple[dict[str, Any], dict[str, np.ndarray]]:
+        """The document and the arrays of a snapshot that has both."""
+        info = self.info(number)
+        return info, dict(np.load(io.BytesIO(self._folder.read(info.pop("arrays")))))

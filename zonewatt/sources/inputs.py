@@ -1,8 +1,9 @@
-"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of input tables, each a file or a folder of files named ``<table>.<format>``."""
 
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from zonewatt import schemas
@@ -26,18 +27,26 @@ INPUT_TABLES = {
     "predictions": ("saved_predictions", schemas.PREDICTIONS),
     "inbox": ("ledger_inbox", schemas.LEDGER_INBOX),
 }
+# A line that does not fit the schema fails the read, rather than turning into nulls.
+_READ_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
+    "csv": {"mode": "FAILFAST", "timeZone": "UTC", "header": True, "enforceSchema": False, "escape": '"'},
+}
 
 
 class Source(Protocol):
     """Anything that gives the five series and the ledger by name: an ``Inputs`` folder or a ``Store``."""
 
     spark: SparkSession
+    file_format: str
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """The rows of a table, or those of a period. Missing values are null, never NaN."""
 
     def location(self, name: str) -> str:
-        """A path at which any Parquet reader finds the table's rows."""
+        """A path at which any reader of the file format finds the table's rows."""
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -47,21 +56,37 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 
 class Inputs:
-    """Reads the tables of an input folder with their declared schemas, in batch or as streams."""
+    """Reads the tables of an input folder with their declared schemas, in batch or as streams.
+
+    ``file_format`` is ``parquet``, ``orc``, ``json`` (a record per line) or ``csv`` (with a header).
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+        if file_format not in _READ_OPTIONS:
+            raise ValueError(f"the format must be one of {list(_READ_OPTIONS)}, not {file_format!r}")
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self.file_format = file_format
+
+    def _file_name(self, name: str) -> str:
+        return f"{INPUT_TABLES[name][0]}.{self.file_format}"
 
     def location(self, name: str) -> str:
-        return f"{self.folder}/{INPUT_TABLES[name][0]}.parquet"
+        return f"{self.folder}/{self._file_name(name)}"
 
     def read_verbatim(self, name: str) -> DataFrame:
         """A table exactly as it is stored, NaN included."""
-        return self.spark.read.schema(INPUT_TABLES[name][1]).parquet(self.location(name))
+        schema, options = INPUT_TABLES[name][1], _READ_OPTIONS[self.file_format]
+        return self.spark.read.load(self.location(name), self.file_format, schema, **options)
+
+    def delivery(self, name: str) -> str:
+        """A label for what a table holds now, made of its number of rows and its range of ids."""
+        rows = self.read_verbatim(name)
+        count, first, last = rows.agg(F.count("*"), F.min(rows.columns[0]), F.max(rows.columns[0])).first()
+        return f"{name}_{first}_to_{last}_rows_{count}"
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
-        """A table with NaN read as null. The filter for ``period`` reaches the Parquet scan."""
+        """A table with NaN read as null. The filter for ``period`` reaches the scan."""
         rows = self.read_verbatim(name)
         if period is not None:
             rows = rows.where(as_window(period).contains(HOUR if name == "predictions" else TIME))
@@ -69,9 +94,8 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, with NaN read as null."""
-        file_name, schema = INPUT_TABLES[name]
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(INPUT_TABLES[name][1]).options(**_READ_OPTIONS[self.file_format])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream's path must be a folder or a pattern. The braces make a pattern that also matches one file.
-        return without_nan(reader.parquet(f"{self.folder}/{{{file_name}.parquet}}"))
+        return without_nan(reader.load(f"{self.folder}/{{{self._file_name(name)}}}", self.file_format))

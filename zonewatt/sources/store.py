@@ -14,7 +14,7 @@ from zonewatt.operators import ledger_rules
 from zonewatt.periods import Period
 from zonewatt.schemas import INT, LONG, optional
 from zonewatt.session import configure, in_parallel, scratch_folder
-from zonewatt.sources.inputs import Source, without_nan
+from zonewatt.sources.inputs import Inputs, without_nan
 from zonewatt.sources.layouts import ByTime
 from zonewatt.sources.table import ConstraintError, Table
 
@@ -29,6 +29,8 @@ _ORIGINS = {
 class Store:
     """The tables ``weather``, ``load``, ``generation``, ``capacity``, ``flows`` and ``ledger``, by UTC year."""
 
+    file_format = "parquet"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
@@ -42,7 +44,7 @@ class Store:
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """A table's rows: all of them, or those of one UTC year, an inclusive pair of years or a window."""
-        return self.table(name).read(period).select(*schemas.STORED[name].names)
+        return without_nan(self.table(name).read(period).select(*schemas.STORED[name].names))
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
         """A table's rows in the years that ``rows`` fall in, which are all that they could collide with."""
@@ -56,23 +58,22 @@ class Store:
         """A side table for refused rows of ``schema``, each with its ``reason``."""
         return Table(self.spark, f"{self.folder}/quarantine/{name}", schemas.with_reason(schema))
 
-    def fill(self, source: Source, names: Sequence[str] = tuple(schemas.STORED)) -> None:
-        """Set tables up from ``source``.
+    def fill(self, inputs: Inputs, names: Sequence[str] = tuple(schemas.STORED)) -> None:
+        """Set tables up from an input folder.
 
-        A series is reset to exactly the source's rows. The ledger is a record and is never reset: it keeps its
-        rows and gains only the keys that it lacks.
+        A series is reset to exactly the input's rows. The ledger is a record and is never reset: a new store takes
+        the input ledger over as it is, and an existing ledger gains only the keys that it lacks.
         """
-        in_parallel(self.spark, [partial(self._fill, name, source.read(name)) for name in names])
+        in_parallel(self.spark, [partial(self._fill, inputs, name) for name in names])
 
-    def _fill(self, name: str, rows: DataFrame) -> None:
+    def _fill(self, inputs: Inputs, name: str) -> None:
         table = self.table(name)
         if name != "ledger":
-            table.replace(rows)
+            table.replace(inputs.read(name))
         elif table.exists():
-            self.append(name, rows.join(self.read(name), LEDGER_KEY, "left_anti"), arrival=["data_id"])
+            self.append(name, inputs.read(name).join(table.read(), LEDGER_KEY, "left_anti"), arrival=["data_id"])
         else:
-            self._check_ledger_rules(rows)
-            table.replace(rows)
+            table.replace(inputs.read_verbatim(name))
 
     def append(self, name: str, rows: DataFrame, label: str = "", arrival: Sequence[str] | None = None) -> None:
         """Append rows in time order, under new ``data_id`` values that exceed all stored ones.

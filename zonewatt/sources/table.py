@@ -98,11 +98,17 @@ class Table:
         return sorted(self._live_folders())
 
     def superseded(self) -> list[str]:
-        """Folders that no new read will use. They can be deleted once no job is at work on the table."""
+        """Folders that no new read will use. They can be deleted once no job is at work on the table.
+
+        An old batch of which every partition has been replaced again is listed whole; its label goes with it.
+        """
         live = {folder for folders in self._live_folders().values() for folder in folders}
-        written = {folder for batch in self._batches() for folder in self._folders_of(batch).values()}
-        abandoned = [f"{_STAGING}/{name}" for name in self._folder.folders(_STAGING)]
-        return [f"{self.path}/{name}" for name in (*self._versions()[:-1], *sorted(written - live), *abandoned)]
+        unused = [*self._versions()[:-1], *(f"{_STAGING}/{name}" for name in self._folder.folders(_STAGING))]
+        for batch in self._batches()[:-1]:
+            written = set(self._folders_of(batch).values())
+            is_spent = batch.mode == _REPLACE and not written & live
+            unused += [f"{self._version()}/{batch.folder}"] if is_spent else sorted(written - live)
+        return [f"{self.path}/{name}" for name in unused]
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period if the table is partitioned by time; other years are not listed."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonewatt import schemas
 from zonewatt.columns import HOUR, TIME, ZONE, ZONE_HOUR
 from zonewatt.functions.time import add_hours
+from zonewatt.functions.values import one_row_each
 from zonewatt.operators.grid import with_hour
 from zonewatt.operators.keyed import look_up
 from zonewatt.operators.ordered import least_before, time_block
@@ -50,9 +51,9 @@ class ClosedHourStream(StreamJob):
         closings = materialize(self._closings(seen))
 
         overrun = closings.where(F.col("last_id") > F.col("closed_at")).select(*ZONE_HOUR, "closed_at")
-        judged = look_up(readings, overrun, ZONE_HOUR, ["data_id"])
+        checked = look_up(readings, overrun, ZONE_HOUR, ["data_id"])
         is_late = F.coalesce(F.col("data_id") > F.col("closed_at"), F.lit(False))
-        in_time = judged.where(~is_late).select(*ZONE_HOUR, "total_load", F.isnotnull("total_load").cast("long"))
+        in_time = checked.where(~is_late).select(*ZONE_HOUR, "total_load", F.isnotnull("total_load").cast("long"))
         hours = materialize(
             waiting.union(in_time)
             .groupBy(*ZONE_HOUR)
@@ -61,22 +62,23 @@ class ClosedHourStream(StreamJob):
             .withColumn("avg_load_mw", F.try_divide("load_sum", "reading_count"))
         )
         emits = [
-            lambda: self.late.append(judged.where(is_late), label),
+            lambda: self.late.append(checked.where(is_late), label),
             lambda: self._closed.append(hours.where(F.col("closed_at").isNotNull()), label),
         ]
         in_parallel(self.spark, emits)
-        # The open hours change last, so that a replayed batch is judged against the same ones.
+        # The open hours change last, so that a replayed batch is checked against the same ones.
         self._open.replace(hours.where(F.col("closed_at").isNull()), label)
 
     def _closings(self, seen: DataFrame) -> DataFrame:
         """Per zone-hour, its ``last_id``, and ``closed_at``, the id of the reading that closes it, if any."""
         # A reading closes all hours before the one that lies the wait behind its own.
-        own = F.struct(F.col(HOUR), F.col("data_id").alias("member"), F.lit(None).alias("closer"))
-        horizon = F.struct(
-            add_hours(HOUR, -self._wait_hours).alias(HOUR), F.lit(None).alias("member"), F.col("data_id").alias("closer")
-        )
+        data_id, nothing = F.col("data_id"), F.lit(None)
+        roles = {
+            "own hour": {HOUR: F.col(HOUR), "member": data_id, "closer": nothing},
+            "horizon": {HOUR: add_hours(HOUR, -self._wait_hours), "member": nothing, "closer": data_id},
+        }
         marks = (
-            seen.select(ZONE, F.inline(F.array(own, horizon)))
+            seen.select(ZONE, one_row_each("role", roles))
             .groupBy(*ZONE_HOUR)
             .agg(F.max("member").alias("last_id"), F.min("closer").alias("closer"))
         )

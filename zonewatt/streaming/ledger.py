@@ -9,7 +9,7 @@ from zonewatt import schemas
 from zonewatt.columns import FORECASTS, HOUR, QUANTILES, TIME, ZONE
 from zonewatt.operators.grid import taken_on_the_hour
 from zonewatt.operators.ledger import technology_errors
-from zonewatt.operators.ledger_rules import judge_rows
+from zonewatt.operators.ledger_rules import screen_rows
 from zonewatt.plans.publishing import refused_submissions
 from zonewatt.schemas import DOUBLE, LONG, STRING, TIMESTAMP, optional, required
 from zonewatt.session import in_parallel, materialize
@@ -27,7 +27,7 @@ _FORECAST_KEY = schemas.schema(required(STRING, ZONE, "model"), required(TIMESTA
 
 
 class LedgerAdmissionStream(StreamJob):
-    """Judges each submission alone, and appends the first sound one per key to the store's ledger.
+    """Screens each submission alone, and appends the first sound one per key to the store's ledger.
 
     A published forecast is never replaced, so files must land in the order of their ``submission_id``; within a
     micro-batch the order does not matter. Refused rows are kept in the store's quarantine.
@@ -41,11 +41,11 @@ class LedgerAdmissionStream(StreamJob):
 
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
         inbox = arrivals["inbox"]
-        judged = materialize(judge_rows(inbox, self._store.read_around("ledger", inbox)))
+        checked = materialize(screen_rows(inbox, self._store.read_around("ledger", inbox)))
         refused = F.col("reason").isNotNull()
         # The ledger comes last. Were the batch replayed after that, its admitted rows would count as refused.
-        refused_submissions(self._store).append(judged.where(refused), label)
-        self._store.append("ledger", judged.where(~refused), label)
+        refused_submissions(self._store).append(checked.where(refused), label)
+        self._store.append("ledger", checked.where(~refused), label)
 
     def result(self) -> DataFrame:
         """The ledger's rows that came in as submissions."""

@@ -37,7 +37,7 @@ class HourlyMeans:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The means, and each hour's ``row_count`` with or without values."""
         rows = self._table.read() if partitions is None else self._table.read_partitions(partitions)
-        means = (F.try_divide(f"{measure}_sum", f"{measure}_count").alias(mean) for measure, mean in self._means.items())
+        means = (F.try_divide(f"{name}_sum", f"{name}_count").alias(mean) for name, mean in self._means.items())
         return rows.select(*ZONE_HOUR, *means, "row_count")
 
 
