@@ -1,10 +1,12 @@
 """The few network layers that tasks need. Each returns its output, and a function that back-propagates."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 
-Backward = Callable[[np.ndarray], np.ndarray]
+# Takes the gradient of a layer's output and gives that of its input; a first layer may give none.
+Backward = Callable[[np.ndarray], np.ndarray | None]
 Step = tuple[np.ndarray, Backward]
 
 
@@ -32,6 +34,12 @@ def relu(x: np.ndarray) -> Step:
     return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
 
 
+def softmax(x: np.ndarray) -> Step:
+    shares = np.exp(x - x.max(axis=-1, keepdims=True))
+    shares /= shares.sum(axis=-1, keepdims=True)
+    return shares, lambda gradient: shares * (gradient - (gradient * shares).sum(axis=-1, keepdims=True))
+
+
 class Pass:
     """One batch's trip through a network. Without ``rng`` it is for prediction, and nothing is dropped."""
 
@@ -41,21 +49,21 @@ class Pass:
         self._dropout, self._rng = dropout, rng
 
     def dense(self, name: str, x: np.ndarray) -> Step:
-        weight, flat = self.weights[name], x.reshape(-1, x.shape[-1])
-
         def backward(gradient: np.ndarray) -> np.ndarray:
-            gradient = gradient.reshape(len(flat), -1)
-            self.gradients[name], self.gradients[f"{name}_bias"] = flat.T @ gradient, gradient.sum(axis=0)
-            return (gradient @ weight.T).reshape(x.shape)
+            self.gradients[name], self.gradients[f"{name}_bias"] = x.T @ gradient, gradient.sum(axis=0)
+            return gradient @ self.weights[name].T
 
-        result = flat @ weight
+        result = x @ self.weights[name]
         result += self.weights[f"{name}_bias"]
-        return result.reshape(*x.shape[:-1], -1), backward
+        return result, backward
 
     def dropout(self, x: np.ndarray) -> Step:
         if self._rng is None or not self._dropout:
             return x, lambda gradient: gradient
-        kept = (self._rng.random(x.shape, np.float32) >= self._dropout) * x.dtype.type(1 / (1 - self._dropout))
+        # Sixteen random bits per unit are plenty, and come four to a draw.
+        draws = self._rng.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
+        kept = (draws >= int(self._dropout * 2**16)).astype(x.dtype)
+        kept *= 1 / (1 - self._dropout)
         return x * kept, lambda gradient: gradient * kept
 
     def layer_norm(self, name: str, x: np.ndarray) -> Step:
@@ -80,28 +88,37 @@ class Pass:
 
         return (x.swapaxes(0, 1) @ weight).swapaxes(0, 1), backward
 
-    def attend_from_last(self, steps: np.ndarray) -> Step:
-        """Multi-head self-attention over [row, step, width], as seen from the last step only.
+    def attend_from_last(self, codes: np.ndarray, sequences: np.ndarray) -> Step:
+        """Embed [row, step, feature], add the position ``codes``, and give the last step plus its self-attention.
 
-        With one query it is cheaper to apply the key weights to the query, and the value weights to the mixed
-        steps, than either to every step. Their biases are left out: the softmax cancels that of the keys, and
-        the next layer's bias absorbs that of the values.
+        There is one query per head, and embedding is linear. So it is cheaper to carry the query back to the raw
+        features, and the mixed features forward, than to embed and project every step. Key and value biases are
+        left out: the softmax cancels the one, and the bias of the merge absorbs the other.
         """
-        heads, head_width, _ = self.weights["key"].shape
-        query, query_back = self.dense("query", steps[:, -1])
-        probe, probe_back = self.per_head("key", query.reshape(-1, heads, head_width) * head_width**-0.5)
-        scores = probe @ steps.mT
-        shares = np.exp(scores - scores.max(axis=2, keepdims=True))
-        shares /= shares.sum(axis=2, keepdims=True)
-        kept, kept_back = self.dropout(shares)
-        mixed, mixed_back = self.per_head("value", kept @ steps)
+        embed, offsets = self.weights["embed"], codes + self.weights["embed_bias"]
+        heads, head_width, width = self.weights["key"].shape
 
-        def backward(gradient: np.ndarray) -> np.ndarray:
-            of_mix = mixed_back(gradient.reshape(mixed.shape))
-            of_shares = kept_back(of_mix @ steps.mT)
-            of_scores = shares * (of_shares - (of_shares * shares).sum(axis=2, keepdims=True))
-            of_steps = np.hstack([kept, of_scores]).mT @ np.hstack([of_mix, probe])
-            of_steps[:, -1] += query_back(probe_back(of_scores @ steps) * head_width**-0.5)
-            return of_steps
-
-        return mixed.reshape(len(steps), -1), backward
+        def dot_with_steps(vectors: np.ndarray) -> np.ndarray:
+            return np.tensordot(vectors, embed.T, 1) @ sequences.mT + np.tensordot(vectors, offsets.T, 1)
+
+        def sum_of_steps(shares: np.ndarray) -> np.ndarray:
+            return np.tensordot(shares @ sequences, embed, 1) + np.tensordot(shares, offsets, 1)
+
+        last = sequences[:, -1] @ embed + offsets[-1]
+        query, query_back = self.dense("query", last)
+        probe, probe_back = self.per_head("key", query.reshape(-1, heads, head_width) * head_width**-0.5)
+        shares, shares_back = chain(dot_with_steps(probe), [softmax, self.dropout])
+        values, values_back = self.per_head("value", sum_of_steps(shares))
+        change, change_back = chain(values.reshape(-1, width), [partial(self.dense, "merge"), self.dropout])
+
+        def backward(gradient: np.ndarray) -> None:
+            of_mix = values_back(change_back(gradient).reshape(values.shape))
+            of_scores = shares_back(dot_with_steps(of_mix))
+            of_query = probe_back(sum_of_steps(of_scores)).reshape(-1, width) * head_width**-0.5
+            of_last = gradient + query_back(of_query)
+            by_step, by_width = np.hstack([shares, of_scores]), np.hstack([of_mix, probe]).reshape(-1, width)
+            by_feature = (by_step @ sequences).reshape(len(by_width), -1)
+            self.gradients["embed"] = by_feature.T @ by_width + sequences[:, -1].T @ of_last
+            self.gradients["embed_bias"] = by_step.sum(axis=2).ravel() @ by_width + of_last.sum(axis=0)
+
+        return last + change, backward

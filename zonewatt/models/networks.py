@@ -73,25 +73,12 @@ class Attention(Network):
         return weights
 
     def forward(self, net: Pass, inputs: np.ndarray) -> Step:
-        def embed(sequences: np.ndarray) -> Step:
-            steps, backward = net.dense("embed", sequences.reshape(len(sequences), self.window, -1))
-            steps += position_codes(self.window, self.width).astype(steps.dtype)
-            return steps, backward
-
-        def attend(steps: np.ndarray) -> Step:
-            change, change_back = chain(steps, [net.attend_from_last, partial(net.dense, "merge"), net.dropout])
-
-            def backward(gradient: np.ndarray) -> np.ndarray:
-                of_steps = change_back(gradient)
-                of_steps[:, -1] += gradient
-                return of_steps
-
-            return steps[:, -1] + change, backward
-
         def feed_forward(x: np.ndarray) -> Step:
             layers = [partial(net.dense, "widen"), relu, net.dropout, partial(net.dense, "narrow"), net.dropout]
             change, change_back = chain(x, layers)
             return x + change, lambda gradient: gradient + change_back(gradient)
 
+        attend = partial(net.attend_from_last, position_codes(self.window, self.width).astype(inputs.dtype))
         first_norm, second_norm = (partial(net.layer_norm, name) for name in ("attention_norm", "feed_forward_norm"))
-        return chain(inputs, [embed, attend, first_norm, feed_forward, second_norm, partial(net.dense, "head")])
+        sequences = inputs.reshape(len(inputs), self.window, -1)
+        return chain(sequences, [attend, first_norm, feed_forward, second_norm, partial(net.dense, "head")])

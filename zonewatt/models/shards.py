@@ -4,6 +4,7 @@ The rows are prepared and shuffled as a DataFrame. The passes then run on an RDD
 imperative work on a whole shard followed by a tree-shaped reduction, and has no use for a query plan.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -90,8 +91,15 @@ def _add(left: Arrays, right: Arrays) -> Arrays:
 
 def sum_over(shards: RDD[T], measure: Callable[[T], Arrays]) -> Arrays:
     """Add up named arrays over all shards, in as many levels as keep each sum to a few dozen terms."""
+
+    def measured(shard: T) -> Arrays:
+        # A worker collects garbage after every task. With its libraries frozen out, that no longer outlasts the task.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return measure(shard)
+
     depth = max(1, math.ceil(math.log(shards.getNumPartitions(), _REDUCE_FAN_IN)))
-    totals = shards.map(measure).treeReduce(_add, depth)
+    totals = shards.map(measured).treeReduce(_add, depth)
     return {name: np.asarray(value, np.float64) for name, value in totals.items()}
 
 
