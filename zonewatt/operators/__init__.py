@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They neither read nor write tables."""
+"""Transformations from DataFrames to DataFrames.
+
+They know no paths and no tables. They are lazy, except where a lookup table is measured before it is broadcast or
+a docstring says that something is materialized.
+"""

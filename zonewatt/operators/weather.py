@@ -12,6 +12,7 @@ from zonewatt.functions.time import parse_utc_minute
 from zonewatt.functions.values import computed_once, first_label
 from zonewatt.operators.keyed import look_up_dimension
 from zonewatt.schemas import WEATHER_PAYLOADS
+from zonewatt.session import on_all_cores
 
 # A map rather than a struct, because variables that are not ingested must be of the right length too.
 _ARRAYS = "map<string, array<string>>"
@@ -43,7 +44,7 @@ def parse_payloads(payloads: DataFrame, sites: DataFrame) -> DataFrame:
         }
     )
     return (
-        look_up_dimension(payloads, sites.select("loc", ZONE, "offshore"), ["loc"], ["payload_id"])
+        look_up_dimension(on_all_cores(payloads), sites.select("loc", ZONE, "offshore"), ["loc"], ["payload_id"])
         .withColumn("arrays", computed_once(_hourly_arrays(body)))
         .withColumn("times", F.transform(F.col("arrays")["time"], parse_utc_minute))
         .withColumn("reason", computed_once(reason))

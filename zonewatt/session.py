@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch space, and two helpers for running jobs on it."""
+"""The Spark session, its shared scratch space, and helpers for running jobs on it."""
 
 import tempfile
 import uuid
@@ -78,6 +78,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work. A large one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them more than once."""
