@@ -13,6 +13,7 @@ from zonewatt.queries import forecasts, ingest, ledger, storage, streams
 from zonewatt.sources.inputs import INPUT_TABLES, Inputs
 from zonewatt.sources.store import Store
 from zonewatt.streaming.closed_hours import ClosedHourStream
+from zonewatt.streaming.grid import HourlyWeatherStream
 
 
 def expected(query, tables):
@@ -122,6 +123,17 @@ def test_order_batching_and_restarts_do_not_matter(spark, awkward_tables, tmp_pa
     assert_same_rows(result, expected(query, awkward_tables))
 
 
+def test_a_running_stream_takes_in_files_one_by_one(spark, awkward_tables, tmp_path):
+    job = HourlyWeatherStream(spark, tmp_path, grain="day")
+    query = job.start({"weather": Inputs(spark, awkward_tables).stream("weather", files_per_batch=1)}, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), expected(streams.stream_hourly_weather, awkward_tables))
+
+
 def test_admission_accounts_for_every_submission_once_across_restarts(spark, awkward_tables, tmp_path):
     query = streams.stream_ledger_admit
     result = run_in_three_deliveries(spark, query, awkward_tables, tmp_path, ["inbox"], "quarantine/", in_id_order=True)

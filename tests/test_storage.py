@@ -1,6 +1,7 @@
 """Stored tables, the store, prediction sets and the SQL database."""
 
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,6 +80,37 @@ def test_a_stopped_write_leaves_the_table_as_it_was(table, load, write):
     assert len(table.superseded()) == 1
 
 
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_a_write_gives_way_to_one_that_finished_meanwhile(spark, table, load, write, monkeypatch):
+    rival, stage = Table(spark, table.path, table.schema, table.layout), table._write
+
+    def stage_while_the_rival_appends(*arguments):
+        stage(*arguments)
+        rival.append(load, "rival")
+
+    monkeypatch.setattr(table, "_write", stage_while_the_rival_appends)
+    with pytest.raises(RuntimeError, match="another job"):
+        write(table, load, "own")
+    assert table.labels() == ["rival"]
+
+
+def test_no_superseded_folder_is_needed_for_a_read(table, load):
+    table.replace(load)
+    table.replace(load)
+    for rows in (load, load, load.where("data_id = 1")):
+        table.replace_partitions(rows)
+    unused = [Path(folder) for folder in table.superseded()]
+    assert sorted(path.name for path in unused) == [
+        "batch=000002-replace-",
+        "part=202312",
+        "part=202312",
+        "part=202401",
+        "version=000000001",
+    ]
+    needed = [Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()]
+    assert len(needed) == 2 and not any(file.is_relative_to(folder) for file in needed for folder in unused)
+
+
 def test_a_write_without_a_required_value_is_refused_whole(spark, table, load):
     with pytest.raises(ConstraintError, match="country_code is required"):
         table.append(load.union(frame(spark, "load", [(3, NEW, None, 1)])).repartition(2))

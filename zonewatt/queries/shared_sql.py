@@ -24,7 +24,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def _cleaned(table: str, measures: list[str], time: str = "time_stamp") -> str:
-    nulls = each("nullif({0}, 'NaN'::DOUBLE) AS {0}", measures)
+    # Not nullif: Parquet statistics leave NaN out, and DuckDB folds a comparison with it to false from them.
+    nulls = each("if(isnan({0}), NULL, {0}) AS {0}", measures)
     return f"SELECT * REPLACE (make_timestamp(epoch_us({time})) AS {time}, {nulls}) FROM {table}"
 
 
@@ -113,7 +114,7 @@ _INLAND_ARRAY = "if(offshore, NULL, try_cast(document -> '$.hourly.{0}' AS DOUBL
 
 WITH_LANDED = f"""{WITH_SERIES},
 feed AS (
-    SELECT * REPLACE (nullif(mw, 'NaN'::DOUBLE) AS mw),
+    SELECT * REPLACE (if(isnan(mw), NULL, mw) AS mw),
            if(regexp_full_match(time_text, '{_OFFSET_TIME}'),
               make_timestamp(epoch_us(try_cast(time_text AS TIMESTAMPTZ))), NULL) AS time_stamp
     FROM market_feed),

@@ -13,7 +13,7 @@ from zonewatt.columns import TIME
 from zonewatt.functions.time import SECOND_MICROS
 from zonewatt.periods import Years, YearsLike
 from zonewatt.schemas import STRING
-from zonewatt.session import runs_on_one_machine
+from zonewatt.session import on_all_cores
 from zonewatt.sources.inputs import without_nan
 from zonewatt.sources.table import conform
 
@@ -55,7 +55,7 @@ class DatabaseTable:
         stored = without_nan(conform(rows, self.schema)).withColumn(_MICROS, F.unix_micros(TIME)).drop(TIME)
         keys = [field.name for field in self.schema if field.dataType == STRING and not field.nullable]
         key_types = ", ".join(f"{key} VARCHAR(4000)" for key in keys)
-        writer = stored.write.format("jdbc").option("createTableColumnTypes", key_types)
+        writer = on_all_cores(stored).write.format("jdbc").option("createTableColumnTypes", key_types)
         writer.options(**self._options).mode("append").save()
 
     def read(self, years: YearsLike) -> DataFrame:
@@ -74,12 +74,12 @@ class DatabaseTable:
 def database_url(spark: SparkSession) -> str:
     """The address in ``spark.zonewatt.jdbc.url``.
 
-    A session on one machine may leave it out and gets a new in-memory Derby database. That database needs no
+    A session in local mode may leave it out and gets a new in-memory Derby database. That database needs no
     server, and only this process can see it.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return url
-    if not runs_on_one_machine(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

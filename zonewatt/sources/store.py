@@ -99,7 +99,7 @@ class Store:
 
     def _check_ledger_rules(self, rows: DataFrame) -> None:
         stored = self.read_around("ledger", rows)
-        rows = rows.unionByName(stored.limit(0), allowMissingColumns=True)
+        rows = rows.unionByName(stored.where(F.lit(False)), allowMissingColumns=True)
         of_rows = rows.select(F.explode(all_labels(ledger_rules.row_faults())).alias("rule"))
         of_keys = ledger_rules.key_facts(rows, stored, TIME).select(F.explode(all_labels(ledger_rules.key_faults())))
         if broken := dict(of_rows.union(of_keys).groupBy("rule").count().collect()):

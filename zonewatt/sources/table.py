@@ -2,7 +2,7 @@
 
 Spark writes each batch into a staging folder, which is then renamed into place::
 
-    <table>/version=000001/batch=000003-append-<label>/part=2024/*.parquet
+    <table>/version=000000001/batch=000003-append-<label>/part=2024/*.parquet
 
 A stopped job therefore leaves the table as it was. A batch may carry a label, and writing a label a second time
 does nothing, which is what lets jobs and streams restart without doubling rows. Replaced folders stay on disk
@@ -36,7 +36,7 @@ _NO_ROWS = f"{PART}=none"
 
 
 class ConstraintError(ValueError):
-    """A write was refused, and left nothing behind, because a row breaks a rule of the table."""
+    """A write was refused, and the table left as it was, because a row breaks one of its rules."""
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -84,7 +84,7 @@ class Table:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._batches())
 
     def location(self) -> str:
         """The folder of the current version. Any Parquet reader can read it while it has only had appends."""
@@ -173,7 +173,7 @@ class Table:
 
         With ``keep_labels`` earlier batches still count as written, as they should after a compaction.
         """
-        labels = self.labels()
+        version, earlier, labels = self._version(), self._batches(), self.labels()
         if label in labels:
             return
         kept = labels if keep_labels else []
@@ -186,6 +186,7 @@ class Table:
             self._scan([]).write.parquet(f"{self.path}/{written}/{_NO_ROWS}")
         for batch in batches[:-1]:
             self._folder.make(f"{staged}/{batch.folder}")
+        self._refuse_if_changed(version, earlier)
         last = max((int(name.removeprefix("version=")) for name in self._versions()), default=0)
         self._folder.publish(staged, f"version={last + 1:09d}")
 
@@ -217,22 +218,30 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+            # Unlike an empty list, a false filter is known to the optimizer, which drops joins and unions with it.
+            nothing = self.spark.range(1).where(F.lit(False))
+            return nothing.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
         reader = self.spark.read.schema(schemas.schema(self.schema, schemas.optional(schemas.STRING, PART)))
         reader = reader.options(basePath=self.location(), pathGlobFilter="*.parquet")
         stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return self.layout.restore(stored).select(*self.schema.names)
 
     def _add_batch(self, rows: DataFrame, mode: str, label: str, also: Collection[str] = ()) -> None:
-        version = self._version()
-        batch = _Batch(max((batch.number for batch in self._batches()), default=0) + 1, mode, label)
+        version, earlier = self._version(), self._batches()
+        batch = _Batch(earlier[-1].number + 1 if earlier else 1, mode, label)
         staged = f"{_STAGING}/{uuid.uuid4().hex}"
         self._write(rows, staged)
         for partition in set(also) - {name.removeprefix(f"{PART}=") for name in self._folder.folders(staged)}:
             self._folder.make(f"{staged}/{PART}={partition}")
+        self._refuse_if_changed(version, earlier)
         self._folder.make(version)
         self._folder.publish(staged, f"{version}/{batch.folder}")
 
+    def _refuse_if_changed(self, version: str, batches: list[_Batch]) -> None:
+        """Catch a second writer that finished during this write. It is a safety net, not a lock."""
+        if (self._version(), self._batches()) != (version, batches):
+            raise RuntimeError(f"another job changed {self.path} during this write; run this one again")
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         arranged = self.layout.arrange(conform(rows, self.schema))
         try:
