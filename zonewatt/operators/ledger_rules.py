@@ -96,19 +96,10 @@ def batch_verdicts(keys: DataFrame) -> DataFrame:
     )
     faulty = batches.where(F.col("fault").isNotNull()).select("batch_id", "fault")
     sound = look_up(keys, faulty, ["batch_id"], LEDGER_KEY).where(F.col("fault").isNull())
-    shared = (
-        sound.groupBy(*LEDGER_KEY)
-        .agg(F.min("batch_id").alias("first_batch"), F.count("*").alias("batch_count"))
-        .where(F.col("batch_count") > 1)
-    )
-    resent = (
-        look_up(sound, shared, LEDGER_KEY, ["batch_id"])
-        .where(F.col("batch_id") > F.col("first_batch"))
-        .select("batch_id", F.lit("resent").alias("resent"))
-        .distinct()
-    )
-    status = F.coalesce("fault", "resent", F.lit(ACCEPTED))
+    # A sound batch holds each key once, so it is resent unless it is the first holder of as many keys as it has rows.
+    firsts = sound.groupBy(*LEDGER_KEY).agg(F.min("batch_id").alias("batch_id")).groupBy("batch_id").count()
+    status = F.coalesce("fault", F.when(F.col("count") == F.col("row_count"), ACCEPTED).otherwise("resent"))
     appended = F.when(status == ACCEPTED, F.col("row_count")).otherwise(0)
-    return batches.join(resent, "batch_id", "left").select(
+    return batches.join(firsts, "batch_id", "left").select(
         "batch_id", status.alias("status"), "row_count", appended.alias("appended_rows")
     )
