@@ -52,7 +52,7 @@ def _source(arguments: argparse.Namespace) -> Source:
 def _list(arguments: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in ready_made_queries().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(arguments: argparse.Namespace) -> DataFrame:
