@@ -3,7 +3,7 @@
 In each epoch every shard runs mini-batch Adam from the same weights, and Spark averages the results (McMahan et
 al., 2017). Averaging alone moves only as far per epoch as one shard does, so the averaged step is given momentum
 across epochs (Chen and Huo, 2016). All randomness is drawn from the seed, the epoch and the shard's number, which
-is why a retried task or a resumed fit repeats exactly what an unbroken one does.
+is why a retried task or a resumed fit repeats what an unbroken one does.
 """
 
 from __future__ import annotations
