@@ -31,7 +31,7 @@ def with_computed(rows: DataFrame, source: Column, schema: str, kernel: Callable
         return to_batch(kernel(values)).to_struct_array()
 
     # The mark keeps the optimizer from running the kernel a second time for a filter on its result.
-    result, name = F.arrow_udf(compute, fields).asNondeterministic()(source), unused_name(rows)
+    result, name = F.arrow_udf(compute, fields).asNondeterministic()(source), unused_name(rows, "computed")
     return rows.withColumn(name, result).withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 

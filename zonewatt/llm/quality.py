@@ -150,7 +150,7 @@ class QualityModel:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not rejected, unchanged. It takes one scan and no shuffle."""
-        kept = unused_name(docs)
+        kept = unused_name(docs, "kept")
 
         def decide(texts: pa.Array) -> Columns:
             found = _statistics(texts)

@@ -4,29 +4,46 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``ben
 (page_id, url, html). Tokenizer files are looked up in ``tokenizer_folder``, by default ``$TOKENIZER_DIR``.
 """
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.llm.decontamination import contamination_report
+from zonewatt.llm.licenses import with_licenses
+from zonewatt.llm.main_text import fit_extractor, landmark_labels, with_main_text
 from zonewatt.llm.pieces import encode_pieces
+from zonewatt.llm.pseudonyms import pseudonymize
 from zonewatt.llm.quality import judge_quality
 from zonewatt.llm.sharding import assign_shards
 from zonewatt.llm.simhash import near_duplicate_groups
 from zonewatt.llm.substrings import remove_repeated_passages
-from zonewatt.llm.tables import read_table, whole_text
+from zonewatt.llm.tables import read_table, stored, whole_text
 from zonewatt.llm.token_counts import count_tokens
 from zonewatt.session import on_all_cores, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 RECORD_OVERHEAD_BYTES = 16
+# Spark hides the values of settings with "secret" in their names from its logs.
+PSEUDONYM_KEY_SETTING = "spark.zonewatt.pseudonym.secret"
+
+_TRIAL_KEY = "a public key for trial runs"
 
 
 def tokenizer_file(name: str, tokenizer_folder: str | None = None) -> str:
     return f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in ``spark.zonewatt.pseudonym.secret``. Without one, a public key is used and a warning is logged."""
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return _TRIAL_KEY
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
 
@@ -86,3 +103,26 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id that steps of at most two bits lead to."""
     groups = near_duplicate_groups(_documents(spark, folder), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document shares 13 consecutive tokens with a benchmark item, two substitutions allowed."""
+    return contamination_report(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences and rights statements that each document mentions."""
+    return with_licenses(_documents(spark, folder)).drop("text", "detections")
+
+
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with pseudonyms in place of personal data, and what was replaced."""
+    return pseudonymize(_documents(spark, folder), pseudonym_key(spark))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's article as plain text, by a model trained on the pages whose markup names their article."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    model = fit_extractor(stored(landmark_labels(pages), "labelled-pages"))
+    extracted = with_main_text(on_all_cores(pages), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

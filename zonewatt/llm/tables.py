@@ -31,9 +31,9 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that clashes with none of ``rows``."""
-    taken, name = {column.lower() for column in rows.columns}, "_work"
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` for a working column, lengthened until it clashes with none of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
     while name in taken:
         name += "_"
     return name
@@ -67,7 +67,7 @@ def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     The keys are counted. While they are few they are broadcast, and no text is shuffled.
     """
     hint = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge"
-    name = unused_name(docs)
+    name = unused_name(docs, "key")
     listed = keys.select(F.struct(*KEY).alias(name)).hint(hint)
     return docs.join(listed, F.struct(*document_key()) == F.col(name), how)
 
