@@ -55,6 +55,20 @@ def test_a_forecast_beats_the_mean_and_its_saved_model_repeats_it(spark, sample_
     assert_same_rows(again, experiment.predictions.read([name]).select(again.columns), tolerance=1e-6)
 
 
+@pytest.mark.parametrize(
+    "name, settings, splits",
+    [("forest", {}, ["train", "valid"]), ("boosting", {}, ["train", "valid"]), ("mlp", {"replicas": 8}, ["train"])],
+)
+def test_a_fresh_fit_on_default_years_beats_the_mean(spark, sample_tables, examples, tmp_path, name, settings, splits):
+    query = getattr(forecasts, f"forecast_{name}")
+    result = query(spark, sample_tables, str(tmp_path), **settings).toArrow().to_pandas()
+    training = examples[examples.split.isin(splits)]
+    assert Experiment(spark, tmp_path).example_rows["train"] == len(training)
+    for target, rows in result.groupby("target"):
+        naive = rows.actual - training[target].mean()
+        assert np.linalg.norm(rows.actual - rows.prediction) < 0.6 * np.linalg.norm(naive)
+
+
 def test_the_history_follows_the_stopping_rule(spark, sample_tables, compared, examples):
     history = rows_of(forecasts.training_history(spark, sample_tables, compared[0], forecasts.TRAIN_VALID_TEST))
     best_loss, best = np.inf, 0

@@ -4,12 +4,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import Stopped, stop_before_publishing, training_set
 from zonewatt.models.epochs import best_epoch, loss_and_gradient
 from zonewatt.models.layers import Pass
 from zonewatt.models.networks import Attention, FeedForward, position_codes
+from zonewatt.models.shards import sharded
+from zonewatt.operators.sequences import sliding_windows
 from zonewatt.sources.files import Snapshots
 
 SMALL_ATTENTION = Attention(window=4, width=6, heads=2, feed_forward=5)
@@ -99,3 +102,27 @@ def test_a_resumed_fit_repeats_an_unbroken_one_and_keeps_the_best_epoch(spark, t
     assert [epoch["improved"] for epoch in history[-3:]] == [True, False, False]
     kept_loss, _ = loss_and_gradient(network.predict(weights, inputs), inputs[:, :1] / 2, ())
     assert kept_loss == approx(history[-3]["valid_loss"], rel=1e-4)
+
+
+def test_a_larger_table_gets_more_updates_per_epoch(spark, tmp_path):
+    network = FeedForward(hidden=(4,), batch_size=10, replicas=2, sync_batches=20, max_epochs=1)
+    for rows in (400, 1600):
+        inputs, epochs = np.random.default_rng(rows).normal(size=(rows, 2)), Snapshots(spark, tmp_path / str(rows))
+        network.fit(training_set(spark, inputs, inputs[:, :1], epochs=epochs))
+        assert epochs.load()[1]["steps"] == approx(rows / network.replicas / network.batch_size, rel=0.1)
+
+
+def test_windows_cut_in_tasks_are_the_sliding_windows_at_a_fraction_of_their_size(spark):
+    number = F.col("id").cast("double")
+    rows = spark.range(300).select(
+        F.when(number < 4, "short").when(number % 3 == 0, "AA").otherwise("BB").alias("country_code"),
+        F.timestamp_seconds(F.col("id") * F.col("id") * 3600).alias("hourly"),
+        F.array(number, -number).alias("inputs"),
+        F.array(number).alias("targets"),
+    )
+    with sharded(rows, count=5, seed=1, window=5) as cached:
+        shards = cached.collect()
+    found = [pair for shard in shards for pair in zip(shard.targets.tolist(), shard.inputs[:].tolist())]
+    expected = sliding_windows(rows, F.col("inputs"), 5).select("targets", F.flatten("feature_window")).collect()
+    assert sorted(found) == sorted(map(tuple, expected)) and len(found) == 286
+    assert sum(len(shard.inputs.steps) for shard in shards) <= 1.25 * 300

@@ -77,9 +77,16 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_input(data):
     assert (forest.fit(data)["nodes"] == forest.fit(replace(data, train=data.train.repartition(7)))["nodes"]).all()
 
 
-def test_boosting_without_overlap_is_textbook_boosting(data, matrices):
+def test_growing_the_trees_in_groups_changes_nothing(data, monkeypatch):
+    forest = Forest(trees=3, max_depth=4)
+    together = forest.fit(data)["nodes"]
+    monkeypatch.setattr("zonewatt.models.forest._GROUP_NODES", 64)
+    assert (forest.fit(data)["nodes"] == together).all()
+
+
+def test_boosting_is_textbook_boosting(data, matrices):
     inputs, targets = matrices
-    parameters = Boosting(trees=4, max_depth=3, learning_rate=0.3, max_bins=8, overlap=False).fit(data)
+    parameters = Boosting(trees=4, max_depth=3, learning_rate=0.3, max_bins=8).fit(data)
     bins = trees.to_bins(inputs, parameters["edges"])
     expected = np.tile(targets.mean(axis=0, dtype=float), (len(inputs), 1))
     for _ in range(4):
@@ -89,7 +96,7 @@ def test_boosting_without_overlap_is_textbook_boosting(data, matrices):
     assert predict(parameters, inputs) == approx(expected, abs=1e-4)
 
 
-def test_overlapping_stages_keep_to_the_settings_and_each_lowers_the_loss(data, matrices):
+def test_stages_keep_to_the_settings_and_each_lowers_the_loss(data, matrices):
     inputs, targets = matrices
     parameters = Boosting(trees=25, max_depth=3, min_leaf_rows=40).fit(data)
     nodes, stage = parameters["nodes"], trees.tree_of(parameters["nodes"]) // 2
@@ -103,17 +110,17 @@ def test_losing_every_cached_shard_changes_nothing(spark, data, monkeypatch):
     undisturbed, passes = boosting.fit(data), count()
 
     def after_a_loss(shards, measure):
-        if next(passes) in (3, 22):
+        if next(passes) in (3, 21):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
         return sum_over(shards, measure)
 
     monkeypatch.setattr("zonewatt.models.boosting.sum_over", after_a_loss)
-    assert (boosting.fit(data)["nodes"] == undisturbed["nodes"]).all() and next(passes) == 23
+    assert (boosting.fit(data)["nodes"] == undisturbed["nodes"]).all() and next(passes) == 22
 
 
 def test_a_lane_is_the_model_that_it_would_be_alone(data, matrices):
-    boosting, lanes = Boosting(trees=3, overlap=False), [Lane(0, None, 1, 0.5), Lane(1, 0.7, 2, 0.1)]
+    boosting, lanes = Boosting(trees=3), [Lane(0, None, 1, 0.5), Lane(1, 0.7, 2, 0.1)]
     together = boosting.fit_lanes(data, lanes)
     for position, lane in enumerate(lanes):
         alone = boosting.fit_lanes(data, [lane])
@@ -127,7 +134,17 @@ def test_quantile_leaves_hold_the_quantile_of_their_residuals(data, matrices):
     leaves = trees.Router(nodes).leaves(trees.to_bins(inputs, parameters["edges"]), 0)
     assert len(set(leaves)) > 2
     for leaf in set(leaves):
-        assert nodes["value"][leaf, 0] == approx(np.quantile(residuals[leaves == leaf], 0.8), rel=0.07, abs=2e-3)
+        exact = np.quantile(residuals[leaves == leaf], 0.8, method="inverted_cdf")
+        assert nodes["value"][leaf, 0] == approx(exact, rel=Boosting.quantile_precision, abs=1e-6)
+
+
+def test_edges_and_starting_quantiles_are_exact_however_the_rows_are_sharded(data, matrices):
+    inputs, targets = matrices
+    for rows_per_shard in (400, 65_536):
+        boosting = Boosting(trees=1, max_depth=1, max_bins=8, rows_per_shard=rows_per_shard)
+        parameters = boosting.fit(replace(data, levels=(0.5,)))
+        assert (parameters["edges"] == np.quantile(inputs, np.arange(1, 8) / 8, axis=0, method="lower").T).all()
+        assert (parameters["base"] == np.quantile(targets, 0.5, axis=0, method="lower")).all()
 
 
 def test_a_low_quantile_leaves_a_mass_of_zeros_behind(spark):

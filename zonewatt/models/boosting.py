@@ -1,10 +1,9 @@
 """Gradient-boosted trees for squared error or for quantiles (Friedman, 2001).
 
-MLlib's booster has no quantile loss, and passes over the data once per level of every tree of every target. Here
-the passes are shared in two ways. Each target, level or candidate setting is a lane, and all lanes advance in the
-same pass. And stages overlap: the pass that sets the leaves of one stage's trees also grows a level of each of the
-next few. A tree's upper splits are thus chosen on residuals that are a few small steps old, while its leaf values
-always fit the current ones, so the loss still falls with every stage. The fit takes about one pass per stage.
+MLlib's booster has no quantile loss, and passes over the data once per level of every tree of every target. Here each
+target, level or candidate setting is a lane, and one pass grows a level of every lane's tree. Each tree is fitted to
+what the trees before it left, so a lane is exactly the model that it would be alone. Of two sibling nodes only the
+smaller is measured; the other's histogram is the rest of their parent's.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
 from zonewatt.models.family import TrainingSet
-from zonewatt.models.shards import Arrays, Shard, keep, mean_over, sum_over
+from zonewatt.models.shards import Arrays, Shard, keep, mean_over, quantiles_over, reduce_over, sum_over
 from zonewatt.models.trees import (
     LEAF_CUT,
     Router,
@@ -34,15 +34,9 @@ from zonewatt.models.trees import (
 )
 from zonewatt.session import shared_folder
 
-_STAGES_PER_CHECKPOINT = 20
-
-# Leaf quantiles are read from counts of the residuals in buckets that grow geometrically away from zero. Such
-# counts add up across shards, and give a quantile to within about 6% of its size, which later trees correct.
+_STAGES_PER_CHECKPOINT = 10
 _FINEST_RESIDUAL = 1e-5
-_BUCKETS_PER_E_FOLD = 8
-_BUCKETS_PER_SIGN = 140
-_BUCKETS = np.arange(-_BUCKETS_PER_SIGN, _BUCKETS_PER_SIGN + 1)
-_BUCKET_VALUES = _FINEST_RESIDUAL * np.sinh(_BUCKETS / _BUCKETS_PER_E_FOLD)
+_BUCKET_BITS = 32
 
 
 class Lane(NamedTuple):
@@ -61,18 +55,35 @@ class _Progress(NamedTuple):
     residuals: np.ndarray
 
 
+class _Tally(NamedTuple):
+    """The ``counts`` of residuals in sorted ``cells``, each a leaf's table position followed by a bucket."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def merged(self, other: _Tally) -> _Tally:
+        cells, position = np.unique(np.concatenate([self.cells, other.cells]), return_inverse=True)
+        return _Tally(cells, np.bincount(position, np.concatenate([self.counts, other.counts])))
+
+
 @dataclass(frozen=True)
 class Boosting(TreeFamily):
     """An independent booster of ``trees`` stages per target and, if there are levels, per level.
 
-    With ``overlap`` off, a stage starts only when the one before it is done, as in textbook boosting.
+    A leaf's quantile is read from counts of its residuals in geometric buckets, which add up across shards. It is off
+    by at most ``quantile_precision`` times its size.
     """
 
     learning_rate: float = 0.05
-    overlap: bool = True
+    quantile_precision: float = 0.002
 
     supports_levels = True
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if not 1e-6 <= self.quantile_precision < 1:
+            raise ValueError("quantile_precision must be at least 0.000001 and below 1")
+
     def fit(self, data: TrainingSet) -> Arrays:
         outputs = [(target, level) for level in data.levels or [None] for target in range(data.target_count)]
         return self.fit_lanes(data, [Lane(*output, self.max_depth, self.learning_rate) for output in outputs])
@@ -81,72 +92,56 @@ class Boosting(TreeFamily):
         """Fit boosters side by side, as one model with an output per lane."""
         shared_folder(data.train.sparkSession)
         with self.shards(data) as shards:
-            edges = bin_edges(shards, self.max_bins)
-            base = mean_over(shards, partial(_best_constants, lanes))["base"]
+            edges, base = bin_edges(shards, self.max_bins), _best_constants(shards, lanes)
             earlier, progress = shards, keep(shards.map(partial(_start, lanes, edges, base)))
-            growing: list[_Stage] = []
-            done: list[np.ndarray] = []
-            while len(done) < self.trees:
-                if len(done) + len(growing) < self.trees and (self.overlap or not growing):
-                    growing.append(_Stage(len(done) + len(growing), lanes, self))
-                ripe = growing.pop(0) if growing[0].is_grown else None
-                growers = [stage for stage in growing if not stage.is_grown]
-                requests = [stage.request() for stage in (ripe, *growers) if stage]
-                totals = sum_over(progress, partial(_measure, lanes, self.max_bins, requests))
+            stages = []
+            for number in range(self.trees):
+                stages.append(self._stage(progress, lanes, number))
                 earlier.unpersist()
-                for stage in growers:
-                    stage.grow(totals)
-                if ripe:
-                    done.append(ripe.finish(totals))
-                    earlier, progress = progress, keep(progress.map(partial(_advance, done[-1])))
-                    if len(done) % _STAGES_PER_CHECKPOINT == 0:
-                        progress.checkpoint()
+                earlier, progress = progress, keep(progress.map(partial(_advance, stages[-1])))
+                if len(stages) % _STAGES_PER_CHECKPOINT == 0:
+                    progress.checkpoint()
             earlier.unpersist()
             progress.unpersist()
         # Outer quantiles move out by a hair, so that rounding cannot leave out a value that lies exactly on one.
         base += [_FINEST_RESIDUAL * np.sign((lane.level or 0.5) - 0.5) for lane in lanes]
-        return {"edges": edges, "nodes": np.concatenate(done), "base": base}
-
-
-class _Stage:
-    """The trees of one stage, one per lane, while they grow."""
-
-    def __init__(self, number: int, lanes: Sequence[Lane], settings: TreeFamily):
-        self._number, self._lanes, self._min_leaf_rows = number, lanes, settings.min_leaf_rows
-        self._frontier = new_leaves(root_keys(number * len(lanes) + np.arange(len(lanes))), 1)
-        self._settled: list[np.ndarray] = []
-
-    @property
-    def is_grown(self) -> bool:
-        return not len(self._frontier)
-
-    def request(self) -> tuple[int, np.ndarray, np.ndarray]:
-        """What the next pass must know of this stage: its number, its nodes, and the keys of those to split."""
-        return self._number, node_table([*self._settled, self._frontier]), self._frontier["key"]
-
-    def grow(self, totals: Arrays) -> None:
-        """Split the frontier, from the histograms of the gradients."""
-        rows, gradients = totals[f"histograms {self._number}"]
-        parents, children = split_nodes(self._frontier, rows, rows, gradients[None], self._min_leaf_rows)
-        depths = np.array([lane.max_depth for lane in self._lanes])[tree_of(children) % len(self._lanes)]
-        pending = may_split(children, depths, self._min_leaf_rows)
-        self._settled += [parents, children[~pending]]
-        self._frontier = children[pending]
-
-    def finish(self, totals: Arrays) -> np.ndarray:
-        """The stage's nodes, each leaf set to the mean or quantile of its residuals, shrunk by the lane's rate."""
-        nodes = node_table(self._settled)
-        for position, lane in enumerate(self._lanes):
-            measured = totals[f"leaves {position}"]
-            if lane.level is None:
-                values = measured[1] / measured[0]
-            else:
-                below = measured.cumsum(axis=1)
-                values = _BUCKET_VALUES[(below < lane.level * below[:, -1:]).sum(axis=1)]
-            leaves = (nodes["cut"] == LEAF_CUT) & (tree_of(nodes) % len(self._lanes) == position)
-            nodes["value"][leaves, 0] = lane.learning_rate * values
+        return {"edges": edges, "nodes": np.concatenate(stages), "base": base}
+
+    def _stage(self, progress: RDD[_Progress], lanes: Sequence[Lane], number: int) -> np.ndarray:
+        """A tree per lane, each leaf set to the mean or quantile of its residuals, shrunk by the lane's rate."""
+        nodes = self._grow(progress, lanes, number)
+        own_lane = [lanes[tree % len(lanes)] for tree in tree_of(nodes)]
+        levels = np.array([lane.level or 0 for lane in own_lane])
+        if len(leaves := np.flatnonzero((nodes["cut"] == LEAF_CUT) & (levels > 0))):
+            width = 2 * np.log1p(self.quantile_precision)
+            tally = reduce_over(progress, partial(_tally_residuals, lanes, nodes, width), _Tally.merged)
+            nodes["value"][leaves, 0] = _leaf_quantiles(tally, leaves, levels[leaves], width)
+        nodes["value"][:, 0] *= [lane.learning_rate for lane in own_lane]
         return nodes
 
+    def _grow(self, progress: RDD[_Progress], lanes: Sequence[Lane], number: int) -> np.ndarray:
+        """Fit a tree to each lane's gradients."""
+
+        def measure(wanted: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+            count = partial(_count_gradients, lanes, self.max_bins, node_table([*others, wanted]), wanted["key"])
+            return sum_over(progress, count)["histograms"]
+
+        depths = np.array([lane.max_depth for lane in lanes])
+        frontier, settled = new_leaves(root_keys(number * len(lanes) + np.arange(len(lanes))), 1), []
+        counted = measure(frontier, settled)
+        while True:
+            parents, children = split_nodes(frontier, counted[0], counted[0], counted[1:], self.min_leaf_rows)
+            pending = may_split(children, depths[tree_of(children) % len(lanes)], self.min_leaf_rows)
+            if not pending.any():
+                return node_table([*settled, parents, children])
+            smaller = np.arange(0, len(children), 2) + children["rows"].reshape(-1, 2).argmin(axis=1)
+            of_smaller = measure(children[smaller], [*settled, parents, children[smaller ^ 1]])
+            counted = counted[:, parents["cut"] != LEAF_CUT].repeat(2, axis=1)
+            counted[:, smaller] = of_smaller
+            counted[:, smaller ^ 1] -= of_smaller
+            settled += [parents, children[~pending]]
+            frontier, counted = children[pending], counted[:, pending]
+
 
 def select_lane(parameters: Arrays, lane: int) -> Arrays:
     """The model that one lane of ``fit_lanes`` makes on its own."""
@@ -154,11 +149,12 @@ def select_lane(parameters: Arrays, lane: int) -> Arrays:
     return {**parameters, "nodes": nodes[tree_of(nodes) % len(base) == lane], "base": base[[lane]]}
 
 
-def _best_constants(lanes: Sequence[Lane], shard: Shard) -> Arrays:
-    def best(values: np.ndarray, level: float | None) -> float:
-        return values.mean(dtype=np.float64) if level is None else np.quantile(values, level, method="lower")
-
-    return {"base": np.array([best(shard.targets[:, lane.target], lane.level) for lane in lanes])}
+def _best_constants(shards: RDD[Shard], lanes: Sequence[Lane]) -> np.ndarray:
+    """Each lane's mean or quantile of its target over all rows."""
+    best = {None: mean_over(shards, lambda shard: {"mean": shard.targets.mean(axis=0, dtype=np.float64)})["mean"]}
+    if levels := sorted({lane.level for lane in lanes} - {None}):
+        best |= dict(zip(levels, quantiles_over(shards, lambda shard: shard.targets, levels).T))
+    return np.array([best[lane.level][lane.target] for lane in lanes], np.float64)
 
 
 def _start(lanes: Sequence[Lane], edges: np.ndarray, base: np.ndarray, shard: Shard) -> _Progress:
@@ -172,29 +168,19 @@ def _advance(nodes: np.ndarray, shard: _Progress) -> _Progress:
     return _Progress(shard.bins, shard.residuals - steps)
 
 
-def _measure(
-    lanes: Sequence[Lane], bin_count: int, requests: list[tuple[int, np.ndarray, np.ndarray]], shard: _Progress
+def _count_gradients(
+    lanes: Sequence[Lane], bin_count: int, nodes: np.ndarray, wanted_keys: np.ndarray, shard: _Progress
 ) -> Arrays:
-    """A shard's share of one pass: histograms for the stages that grow, leaf residuals for the one that is grown."""
-    gradients = [_gradients(residuals, lane.level) for residuals, lane in zip(shard.residuals, lanes)]
-    measured = {}
-    for number, nodes, frontier_keys in requests:
-        router, trees = Router(nodes), tree_of(nodes)
-        wanted = np.isin(nodes["key"], frontier_keys) if len(frontier_keys) else nodes["cut"] == LEAF_CUT
-        parts = []
-        for position, root in enumerate(router.roots):
-            own = wanted & (trees == trees[root])
-            count = int(own.sum())
-            # Rows in other leaves go to one extra slot, which is then left out.
-            slot = np.where(own, own.cumsum() - 1, count).take(router.leaves(shard.bins, root))
-            if len(frontier_keys):
-                parts.append(histograms(shard.bins, slot, count + 1, bin_count, [gradients[position]])[:, :count])
-            else:
-                summary = _leaf_summary(shard.residuals[position], slot, count, lanes[position].level)
-                measured[f"leaves {position}"] = summary
-        if parts:
-            measured[f"histograms {number}"] = np.concatenate(parts, axis=1, dtype=np.float32)
-    return measured
+    """A shard's histograms of rows and gradients in the wanted leaves of ``nodes``."""
+    router, trees, wanted = Router(nodes), tree_of(nodes), np.isin(nodes["key"], wanted_keys)
+    parts = []
+    for root, lane, residuals in zip(router.roots, lanes, shard.residuals):
+        own = wanted & (trees == trees[root])
+        leaf = router.leaves(shard.bins, root)
+        rows = np.flatnonzero(own.take(leaf))
+        slot, gradients = (own.cumsum() - 1).take(leaf[rows]), _gradients(residuals[rows], lane.level)
+        parts.append(histograms(shard.bins.take(rows, axis=1), slot, int(own.sum()), bin_count, [gradients]))
+    return {"histograms": np.concatenate(parts, axis=1)}
 
 
 def _gradients(residuals: np.ndarray, level: float | None) -> np.ndarray:
@@ -205,10 +191,18 @@ def _gradients(residuals: np.ndarray, level: float | None) -> np.ndarray:
     return (level - (residuals < 0)) * (residuals != 0)
 
 
-def _leaf_summary(residuals: np.ndarray, leaf: np.ndarray, leaf_count: int, level: float | None) -> np.ndarray:
-    """The count and sum of the residuals in each leaf or, for a quantile, each leaf's count per bucket."""
-    if level is None:
-        return np.stack([np.bincount(leaf, weights, leaf_count) for weights in (None, residuals)])
-    bucket = np.rint(np.arcsinh(residuals / _FINEST_RESIDUAL) * _BUCKETS_PER_E_FOLD).clip(_BUCKETS[0], _BUCKETS[-1])
-    cell = leaf * len(_BUCKETS) + bucket.astype(np.intp) + _BUCKETS_PER_SIGN
-    return np.bincount(cell, minlength=leaf_count * len(_BUCKETS)).reshape(leaf_count, -1).astype(np.int32)
+def _tally_residuals(lanes: Sequence[Lane], nodes: np.ndarray, width: float, shard: _Progress) -> _Tally:
+    router, cells = Router(nodes), []
+    for root, lane, residuals in zip(router.roots, lanes, shard.residuals):
+        if lane.level is not None:
+            bucket = np.rint(np.arcsinh(residuals / np.float64(_FINEST_RESIDUAL)) / width).astype(np.int64)
+            cells.append((router.leaves(shard.bins, root) << _BUCKET_BITS) + bucket)
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    return _Tally(cells, counts.astype(np.int32))
+
+
+def _leaf_quantiles(tally: _Tally, leaves: np.ndarray, levels: np.ndarray, width: float) -> np.ndarray:
+    below, middle = np.concatenate([[0], tally.counts.cumsum()]), leaves << _BUCKET_BITS
+    first, after = (below[np.searchsorted(tally.cells, middle + (side << _BUCKET_BITS - 1))] for side in (-1, 1))
+    bucket = tally.cells[np.searchsorted(below, first + np.ceil(levels * (after - first))) - 1] - middle
+    return _FINEST_RESIDUAL * np.sinh(bucket * width)

@@ -1,13 +1,14 @@
 """Data-parallel training of a neural network, with early stopping and a saved state after every epoch.
 
-In each epoch every shard runs mini-batch Adam from the same weights, and Spark averages the results (McMahan et
-al., 2017). Averaging alone moves only as far per epoch as one shard does, so the averaged step is given momentum
-across epochs (Chen and Huo, 2016). All randomness is drawn from the seed, the epoch and the shard's number, which
-is why a retried task or a resumed fit repeats what an unbroken one does.
+A fixed number of replicas each run mini-batch Adam over a block of rows from the same weights, and are then averaged
+(McMahan et al., 2017). An epoch takes as many such turns as use up all blocks, so a larger table means more updates
+and never another optimizer. All randomness is drawn from the seed, the epoch and the block's number, which is why a
+retried task or a resumed fit repeats what an unbroken one does.
 """
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 
 from zonewatt.models.family import Family, TrainingSet
 from zonewatt.models.layers import Pass, Step
-from zonewatt.models.shards import Arrays, Shard, mean_over, scoring_column, shard_count, sharded
+from zonewatt.models.shards import Arrays, Shard, Windows, mean_over, scoring_column, sharded
 from zonewatt.session import in_parallel
 
 Shapes = dict[str, tuple[int, ...]]
@@ -62,7 +63,8 @@ def named_weights(flat: np.ndarray, shapes: Shapes) -> Arrays:
 class Network(Family):
     """Training settings. An epoch improves if its validation loss is over ``min_gain`` below the best so far.
 
-    Training stops after ``patience`` epochs in a row that do not improve, and keeps the last that did.
+    Training stops after ``patience`` epochs in a row that do not improve, and keeps the last that did. The
+    ``replicas`` train side by side, and are averaged after at most about ``sync_batches`` batches each.
     """
 
     batch_size: int = 256
@@ -71,15 +73,15 @@ class Network(Family):
     max_epochs: int = 100
     patience: int = 10
     min_gain: float = 0.0001
-    epoch_momentum: float = 0.5
-    rows_per_shard: int = 16_384
+    replicas: int = 4
+    sync_batches: int = 64
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.max_epochs, self.patience, self.rows_per_shard) < 1:
-            raise ValueError("batch_size, max_epochs, patience and rows_per_shard must be positive")
-        if not (0 <= self.dropout < 1 and 0 <= self.epoch_momentum < 1):
-            raise ValueError("dropout and epoch_momentum must be at least 0 and below 1")
+        if min(self.batch_size, self.max_epochs, self.patience, self.replicas, self.sync_batches) < 1:
+            raise ValueError("batch_size, max_epochs, patience, replicas and sync_batches must be positive")
+        if not 0 <= self.dropout < 1:
+            raise ValueError("dropout must be at least 0 and below 1")
 
     @abstractmethod
     def initial_weights(self, rng: np.random.Generator, input_count: int, output_count: int) -> Arrays:
@@ -105,8 +107,8 @@ class Network(Family):
         shapes = {name: weight.shape for name, weight in initial.items()}
         history, state = _resume(data, np.concatenate([weight.ravel() for weight in initial.values()]))
         with (
-            sharded(data.train, shard_count(data.train_rows, self.rows_per_shard), self.seed) as train,
-            sharded(data.valid, shard_count(data.valid_rows, self.rows_per_shard), self.seed) as valid,
+            sharded(data.train, self._block_count(data.train_rows), self.seed, self.window, max_per_task=1) as train,
+            sharded(data.valid, self._block_count(data.valid_rows), self.seed, self.window) as valid,
         ):
 
             def record(state: Arrays) -> None:
@@ -125,25 +127,31 @@ class Network(Family):
     def outputs(self, spark: SparkSession, parameters: Arrays) -> Column:
         return scoring_column(spark, parameters, lambda weights: partial(self.predict, weights))
 
-    def predict(self, weights: Arrays, inputs: np.ndarray) -> np.ndarray:
-        batches = np.split(inputs, range(_PREDICTION_ROWS, len(inputs), _PREDICTION_ROWS))
+    def predict(self, weights: Arrays, inputs: np.ndarray | Windows) -> np.ndarray:
+        batches = (inputs[start : start + _PREDICTION_ROWS] for start in range(0, len(inputs), _PREDICTION_ROWS))
         return np.concatenate([self.forward(Pass(weights), batch)[0] for batch in batches])
 
+    def _block_count(self, rows: int) -> int:
+        return self.replicas * math.ceil(rows / (self.replicas * self.sync_batches * self.batch_size))
+
     def _shard_loss(self, weights: Arrays, levels: Sequence[float], shard: Shard) -> Arrays:
         return {"loss": loss_and_gradient(self.predict(weights, shard.inputs), shard.targets, levels)[0]}
 
     def _train_epoch(
         self, train: RDD[Shard], shapes: Shapes, levels: Sequence[float], state: Arrays, epoch: int
     ) -> Arrays:
-        """The state after one more epoch: the weights, their velocity, Adam's moments and the training loss."""
-        start = {name: state[name] for name in ("mean", "square", "steps")}
-        start["weights"] = state["weights"] + self.epoch_momentum * state["velocity"]
-        trained = mean_over(train, partial(self._train_shard, shapes, start, levels, epoch))
-        trained["velocity"] = trained["weights"] - state["weights"]
-        return {name: np.asarray(value, np.float32) for name, value in trained.items()}
+        """The state after one more epoch: the weights, Adam's moments and steps, and the training loss."""
+        blocks = np.random.default_rng([self.seed, epoch]).permutation(train.getNumPartitions())
+        losses, rows = [], []
+        for turn in blocks.reshape(-1, self.replicas).tolist():
+            if trained := mean_over(train, partial(self._train_shard, shapes, state, levels, epoch), turn):
+                losses.append(trained.pop("loss"))
+                rows.append(trained.pop("rows"))
+                state = {name: np.asarray(value, np.float32) for name, value in trained.items()}
+        return {**state, "loss": np.average(losses, weights=rows)}
 
     def _train_shard(self, shapes: Shapes, start: Arrays, levels: Sequence[float], epoch: int, shard: Shard) -> Arrays:
-        """One epoch of Adam over a shard's rows, in batches that are drawn anew."""
+        """Adam over one block's rows, in batches that are drawn anew."""
         rng = np.random.default_rng([self.seed, epoch, shard.number])
         flat, mean, square = (start[name].copy() for name in ("weights", "mean", "square"))
         weights, steps, total_loss = named_weights(flat, shapes), float(start["steps"]), 0.0
@@ -169,4 +177,4 @@ def _resume(data: TrainingSet, initial: np.ndarray) -> tuple[list[Epoch], Arrays
         info, state = data.epochs.load()
         return [Epoch(**epoch) for epoch in info["history"]], state
     zeros = np.zeros(len(initial), np.float32)
-    return [], {"weights": initial.astype(np.float32), "velocity": zeros, "mean": zeros, "square": zeros, "steps": 0}
+    return [], {"weights": initial.astype(np.float32), "mean": zeros, "square": zeros, "steps": 0}

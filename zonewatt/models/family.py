@@ -15,6 +15,7 @@ from zonewatt.sources.files import Snapshots
 class TrainingSet:
     """Standardized samples: rows of a zone, an hour and the arrays ``inputs`` and ``targets``.
 
+    For a family with a ``window`` these are the rows that it cuts its samples from, and the counts are of samples.
     ``levels`` are the quantile levels to predict, ascending, or empty for a point forecast. A family that
     trains in epochs saves its state in ``epochs``, and resumes from there.
     """

@@ -16,7 +16,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast
 
 from zonewatt.models.family import TrainingSet
 from zonewatt.models.shards import Arrays, Shard, share
@@ -30,6 +30,7 @@ from zonewatt.models.trees import (
     new_leaves,
     node_table,
     root_keys,
+    routes_to,
     split_nodes,
     to_bins,
     tree_of,
@@ -40,6 +41,8 @@ _BUNDLE_ROWS = 1 << 20
 _BUNDLE_LARGE_NODES = 64
 # A node's histogram takes about as much room as this many rows per bin.
 _ROWS_PER_BIN = 20
+# Trees are grown in groups that cannot have more nodes than this, which bounds what one job returns.
+_GROUP_NODES = 1 << 21
 
 
 class _Bundle(NamedTuple):
@@ -81,26 +84,35 @@ class Forest(TreeFamily):
     max_depth: int = 15
 
     def fit(self, data: TrainingSet) -> Arrays:
-        spark = data.train.sparkSession
-        frontier = new_leaves(root_keys(np.arange(self.trees)), data.target_count)
-        frontier["rows"] = data.train_rows
-        settled: list[np.ndarray] = []
+        most_nodes = 2 * min(2**self.max_depth, data.train_rows // self.min_leaf_rows + 1)
+        group_count = min(self.trees, math.ceil(self.trees * most_nodes / _GROUP_NODES))
+        groups = np.array_split(np.arange(self.trees), group_count)
         with self.shards(data) as shards:
             edges = bin_edges(shards, self.max_bins)
-            while len(frontier):
-                plan = self._bundled(frontier, min(_BUNDLE_ROWS, data.train_rows // 8 + 1))
-                shared = share(spark, {**plan, "edges": edges, "nodes": node_table([*settled, frontier])})
-                load = np.minimum(frontier["rows"], self.rows_per_shard).sum()
-                tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / _BUNDLE_ROWS))
-                pieces = shards.flatMap(partial(self._pieces, shared)).reduceByKey(self._combine, tasks)
-                done, pending = zip(*pieces.values().map(partial(self._grow, shared)).collect())
-                shared.destroy()
-                settled.append(np.concatenate(done))
-                frontier = np.concatenate(pending)
-        nodes = node_table(settled)
+            nodes = np.concatenate([self._grow_trees(data, shards, edges, group) for group in groups])
         nodes["value"] /= len(np.unique(tree_of(nodes)))
         return {"edges": edges, "nodes": nodes, "base": np.zeros(data.target_count)}
 
+    def _grow_trees(self, data: TrainingSet, shards: RDD[Shard], edges: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The node table of some ``trees``. Executors get only the nodes that route rows to the frontier."""
+        spark, settled = data.train.sparkSession, [new_leaves(trees[:0], data.target_count)]
+        routes = frontier = new_leaves(root_keys(trees), data.target_count)
+        frontier["rows"] = data.train_rows
+        while len(frontier):
+            plan = self._bundled(frontier, min(_BUNDLE_ROWS, data.train_rows // 8 + 1))
+            shared = share(spark, {**plan, "edges": edges, "nodes": routes})
+            load = np.minimum(frontier["rows"], self.rows_per_shard).sum()
+            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / _BUNDLE_ROWS))
+            pieces = shards.flatMap(partial(self._pieces, shared)).reduceByKey(self._combine, tasks)
+            grown = pieces.values().map(partial(self._grow, shared)).collect()
+            shared.destroy()
+            above = routes[~np.isin(routes["key"], frontier["key"])]
+            done, frontier = (np.concatenate([frontier[:0], *(pair[side] for pair in grown)]) for side in (0, 1))
+            settled.append(done)
+            if len(frontier):
+                routes = routes_to(frontier, node_table([above, done, frontier]))
+        return node_table(settled)
+
     def bootstrap(self, tree: int, shard: Shard) -> np.ndarray:
         """How often each row is drawn for a tree. Poisson counts need no agreement between the shards."""
         return np.random.default_rng([self.seed, tree, shard.number]).poisson(1, len(shard.inputs)).astype(np.uint8)

@@ -6,8 +6,10 @@ imperative work on a whole shard followed by a tree-shaped reduction, and has no
 
 import gc
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -16,22 +18,42 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.columns import ZONE_HOUR
+from zonewatt.columns import HOUR, ZONE, ZONE_HOUR
+from zonewatt.operators.ordered import count_before, time_block
 
 T = TypeVar("T")
+U = TypeVar("U")
 Arrays = dict[str, np.ndarray]
 
 _MIN_SHARDS = 4
 _MAX_SHARDS_PER_TASK = 64
 _REDUCE_FAN_IN = 32
 _MAX_MODEL_BYTES = 1 << 30
+# A series is cut into stretches of this many windows' length, each of which repeats one window of the one before it.
+_WINDOWS_PER_STRETCH = 4
+
+
+@dataclass(frozen=True)
+class Windows:
+    """A matrix whose row ``i`` is the ``length`` rows of ``steps`` before ``ends[i]``, made only when it is indexed."""
+
+    steps: np.ndarray
+    ends: np.ndarray
+    length: int
+
+    def __len__(self) -> int:
+        return len(self.ends)
+
+    def __getitem__(self, rows: np.ndarray | slice) -> np.ndarray:
+        windows = self.steps[self.ends[rows, None] + np.arange(-self.length, 0)]
+        return windows.reshape(-1, self.length * self.steps.shape[1])
 
 
 class Shard(NamedTuple):
-    """A random share of the rows, with a matrix row each."""
+    """A random share of the samples, with a matrix row each."""
 
     number: int
-    inputs: np.ndarray
+    inputs: np.ndarray | Windows
     targets: np.ndarray
 
 
@@ -42,14 +64,28 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    order = np.argsort(rows["draw"].to_numpy())
-    packed = {name: [as_matrix(rows[name])[order].tobytes()] for name in ("inputs", "targets")}
-    return pa.table({"number": [rows["shard"][0].as_py()], "rows": [len(order)], **packed})
+    rows = rows.sort_by([("draw", "ascending"), ("place", "ascending")])
+    packed = {name: [as_matrix(rows[name]).tobytes()] for name in ("inputs", "targets")}
+    is_sample = rows["is_sample"].to_numpy().tobytes()
+    return pa.table({"number": [rows["shard"][0].as_py()], "is_sample": [is_sample], **packed})
 
 
-def _unpack(row: Row) -> Shard:
-    matrices = (np.frombuffer(row[name], np.float32).reshape(row.rows, -1) for name in ("inputs", "targets"))
-    return Shard(row.number, *matrices)
+def _unpack(window: int, row: Row) -> Iterator[Shard]:
+    samples = np.flatnonzero(np.frombuffer(row.is_sample, bool))
+    shape = (len(row.is_sample), -1)
+    inputs, targets = (np.frombuffer(row[name], np.float32).reshape(shape) for name in ("inputs", "targets"))
+    if len(samples):
+        yield Shard(row.number, Windows(inputs, samples, window) if window else inputs, targets[samples])
+
+
+def _stretches(rows: DataFrame, window: int, seed: int) -> DataFrame:
+    """Give the rows of a stretch of a zone's series one ``draw``, together with the ``window`` rows before it."""
+    place, length = F.col("place"), _WINDOWS_PER_STRETCH * window
+    numbered = count_before(rows, [ZONE], [HOUR], time_block(HOUR), "place")
+    own_and_next = F.sequence(F.floor(place / length), F.floor((place + window) / length))
+    spread = numbered.withColumn("stretch", F.explode(own_and_next))
+    is_sample = place >= F.greatest(F.col("stretch") * length, F.lit(window))
+    return spread.withColumns({"draw": F.xxhash64(F.lit(seed), ZONE, "stretch"), "is_sample": is_sample})
 
 
 def shard_count(row_count: int, rows_per_shard: int) -> int:
@@ -58,23 +94,29 @@ def shard_count(row_count: int, rows_per_shard: int) -> int:
 
 
 @contextmanager
-def sharded(samples: DataFrame, count: int, seed: int) -> Iterator[RDD[Shard]]:
+def sharded(
+    samples: DataFrame, count: int, seed: int, window: int = 0, max_per_task: int = _MAX_SHARDS_PER_TASK
+) -> Iterator[RDD[Shard]]:
     """Deal ``samples``, which have the arrays ``inputs`` and ``targets``, into ``count`` cached shards.
 
     A hash of the zone and hour picks a row's shard and its place in it. So no zone can crowd a shard, and the
     shards are the same on any cluster, for any layout of the input, and when a lost one is rebuilt.
+
+    With a ``window``, a sample's inputs are those of that many preceding rows of its zone. Rows are then dealt in
+    short stretches, from which a task cuts the windows as it needs them, so windows are neither shuffled nor cached.
     """
     cores = samples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count, cores), math.ceil(count / _MAX_SHARDS_PER_TASK))
-    draw = F.xxhash64(F.lit(seed), *ZONE_HOUR)
-    floats = (F.col(name).cast("array<float>") for name in ("inputs", "targets"))
+    tasks = max(min(count, cores), math.ceil(count / max_per_task))
+    samples = samples.select(*ZONE_HOUR, *(F.col(name).cast("array<float>") for name in ("inputs", "targets")))
+    alone = {"draw": F.xxhash64(F.lit(seed), *ZONE_HOUR), "place": F.lit(0), "is_sample": F.lit(True)}
     packed = (
-        samples.select(*floats, draw.alias("draw"), F.pmod(draw, F.lit(count)).cast("int").alias("shard"))
+        (_stretches(samples, window, seed) if window else samples.withColumns(alone))
+        .select("inputs", "targets", *alone, F.pmod("draw", F.lit(count)).cast("int").alias("shard"))
         .repartitionById(tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(_pack, "number long, rows long, inputs binary, targets binary")
+        .applyInArrow(_pack, "number long, is_sample binary, inputs binary, targets binary")
     )
-    shards = keep(packed.rdd.map(_unpack))
+    shards = keep(packed.rdd.flatMap(partial(_unpack, window)))
     try:
         yield shards
     finally:
@@ -89,30 +131,67 @@ def _add(left: Arrays, right: Arrays) -> Arrays:
     return {name: np.add(value, right[name], dtype=np.float64) for name, value in left.items()}
 
 
-def sum_over(shards: RDD[T], measure: Callable[[T], Arrays]) -> Arrays:
-    """Add up named arrays over all shards, in as many levels as keep each sum to a few dozen terms."""
+def reduce_over(
+    shards: RDD[T], measure: Callable[[T], U], combine: Callable[[U, U], U], partitions: Sequence[int] | None = None
+) -> U | None:
+    """Combine a measure of all shards, in as many levels as keep each step to a few dozen terms.
 
-    def measured(shard: T) -> Arrays:
+    Given a few ``partitions``, only those are read; the result is None if they hold no shard.
+    """
+
+    def measured(shard: T) -> U:
         # A worker collects garbage after every task. With its libraries frozen out, that no longer outlasts the task.
         if not gc.get_freeze_count():
             gc.freeze()
         return measure(shard)
 
+    if partitions is not None:
+        parts = shards.context.runJob(shards, partial(map, measured), list(partitions))
+        return reduce(combine, parts) if parts else None
     depth = max(1, math.ceil(math.log(shards.getNumPartitions(), _REDUCE_FAN_IN)))
-    totals = shards.map(measured).treeReduce(_add, depth)
+    return shards.map(measured).treeReduce(combine, depth)
+
+
+def sum_over(shards: RDD[T], measure: Callable[[T], Arrays], partitions: Sequence[int] | None = None) -> Arrays:
+    """Add up named arrays over the shards."""
+    totals = reduce_over(shards, measure, _add, partitions) or {}
     return {name: np.asarray(value, np.float64) for name, value in totals.items()}
 
 
-def mean_over(shards: RDD[Shard], measure: Callable[[Shard], Arrays]) -> Arrays:
-    """Average named arrays over all shards, weighted by their rows."""
+def mean_over(
+    shards: RDD[Shard], measure: Callable[[Shard], Arrays], partitions: Sequence[int] | None = None
+) -> Arrays:
+    """Average named arrays over the shards, weighted by their rows. ``rows`` is added, and holds the total."""
 
     def weighted(shard: Shard) -> Arrays:
         rows = np.float64(len(shard.inputs))
-        return {"_rows": rows, **{name: value * rows for name, value in measure(shard).items()}}
+        return {"rows": rows, **{name: value * rows for name, value in measure(shard).items()}}
+
+    totals = sum_over(shards, weighted, partitions)
+    return {name: value if name == "rows" else value / totals["rows"] for name, value in totals.items()}
+
+
+def quantiles_over(shards: RDD[Shard], matrix: Callable[[Shard], np.ndarray], levels: Sequence[float]) -> np.ndarray:
+    """The exact lower quantiles over all shards of each column of a float32 ``matrix``, a row per column.
+
+    Floats are read as integers of the same order, and each of four passes of counting settles one byte.
+    """
 
-    totals = sum_over(shards, weighted)
-    rows = totals.pop("_rows")
-    return {name: value / rows for name, value in totals.items()}
+    def flipped(bits: np.ndarray) -> np.ndarray:
+        return bits ^ ((bits >> 31) & 0x7FFFFFFF)
+
+    def count_below(bounds: np.ndarray, shard: Shard) -> Arrays:
+        columns = np.sort(flipped(matrix(shard).view(np.int32).T).astype(np.int64))
+        bounds = np.broadcast_to(bounds, (len(columns), *bounds.shape[1:]))
+        below = [np.searchsorted(column, own) for column, own in zip(columns, bounds)]
+        return {"rows": len(shard.targets), "below": np.array(below, np.int32)}
+
+    found = np.full((1, len(levels)), -(2**31))
+    for shift in (24, 16, 8, 0):
+        counts = sum_over(shards, partial(count_below, found[..., None] + (np.arange(1, 256) << shift)))
+        rank = np.floor(np.asarray(levels) * (counts["rows"] - 1))
+        found = found + ((counts["below"] <= rank[:, None]).sum(axis=-1) << shift)
+    return flipped(found.astype(np.int32)).view(np.float32)
 
 
 def share(spark: SparkSession, parameters: Arrays) -> Broadcast[Arrays]:

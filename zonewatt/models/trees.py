@@ -16,7 +16,7 @@ from pyspark import RDD
 from pyspark.sql import Column, SparkSession
 
 from zonewatt.models.family import Family, TrainingSet
-from zonewatt.models.shards import Arrays, Shard, mean_over, scoring_column, shard_count, sharded
+from zonewatt.models.shards import Arrays, Shard, quantiles_over, scoring_column, shard_count, sharded
 
 _PLACE_BITS = 32
 # No bin exceeds this cut, so a row that has reached a leaf stays there.
@@ -54,9 +54,8 @@ class TreeFamily(Family):
 
 
 def bin_edges(shards: RDD[Shard], max_bins: int) -> np.ndarray:
-    """A row of bin edges per feature. Shards are random samples, so their quantiles can be averaged."""
-    levels = np.arange(1, max_bins) / max_bins
-    return mean_over(shards, lambda s: {"edges": np.quantile(s.inputs, levels, axis=0, method="lower").T})["edges"]
+    """A row of bin edges per feature: its quantiles over all rows, however those are sharded."""
+    return quantiles_over(shards, lambda shard: shard.inputs, np.arange(1, max_bins) / max_bins)
 
 
 def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -88,6 +87,18 @@ def node_table(parts: list[np.ndarray]) -> np.ndarray:
     return nodes[np.argsort(nodes["key"])]
 
 
+def routes_to(wanted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The part of a node table that leads rows to its ``wanted`` leaves. Every branch off those paths ends at once."""
+    tree_part, place, above = wanted["key"] - _place_of(wanted), _place_of(wanted), [wanted["key"][:0]]
+    while (place := place >> 1).any():
+        above.append((tree_part + place)[place > 0])
+    above, places = np.unique(np.concatenate(above)), _place_of(nodes)
+    parent_or_root = nodes["key"] - places + np.maximum(places >> 1, 1)
+    kept = nodes[np.isin(parent_or_root, above) | np.isin(nodes["key"], wanted["key"])]
+    kept["cut"][~np.isin(kept["key"], above)] = LEAF_CUT
+    return kept
+
+
 def may_split(nodes: np.ndarray, max_depth: int | np.ndarray, min_leaf_rows: int) -> np.ndarray:
     return (_place_of(nodes) < 1 << max_depth) & (nodes["rows"] >= 2 * min_leaf_rows)
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt import schemas
-from zonewatt.columns import FEATURES, TARGETS, ZONE_HOUR
+from zonewatt.columns import FEATURES, TARGETS, ZONE, ZONE_HOUR
 from zonewatt.models.epochs import Epoch
 from zonewatt.models.family import TrainingSet
 from zonewatt.models.forecaster import Forecaster, ModelSpec, with_inputs
@@ -115,9 +115,12 @@ class Experiment:
         window = spec.family.window
 
         def samples(split: str) -> tuple[DataFrame, int]:
-            rows = with_inputs(self.examples(split), self.scaler, window)
+            rows = with_inputs(self.examples(split), self.scaler, window=0)
             rows = rows.select(*ZONE_HOUR, "inputs", F.array(*map(self.scaler.standardized, targets)).alias("targets"))
-            return rows, rows.count() if window else self.example_rows.get(split, 0)
+            if not window:
+                return rows, self.example_rows.get(split, 0)
+            after_warm_up = F.sum(F.greatest(F.col("count") - window, F.lit(0)))
+            return rows, rows.groupBy(ZONE).count().agg(after_warm_up).first()[0] or 0
 
         (train, train_rows), (valid, valid_rows) = samples("train"), samples("valid")
         if not train_rows:
@@ -196,13 +199,16 @@ def run_forecast(
     levels: Sequence[float] = (),
     name: str | None = None,
     relation: str = "weather_generation",
+    snapshot_time_zone: str = "UTC",
     **settings: Any,
 ) -> tuple[Experiment, TrainingReport]:
     """Go from a source's readings to a saved model and its saved predictions for the test years.
 
     ``model_type`` is ``linear``, ``forest``, ``boosting``, ``mlp`` or ``attention``; the last two need
-    ``valid_years``. ``boosting`` and ``mlp`` predict quantiles when given ``levels``.
+    ``valid_years``. ``boosting`` and ``mlp`` predict quantiles when given ``levels``. ``relation`` may also name
+    any table or view of hourly weather means and generation.
     """
     spec = ModelSpec.of(model_type, levels, **settings)
-    experiment = Experiment.prepare(source, folder, Splits(train_years, valid_years, test_years), relation)
+    splits = Splits(train_years, valid_years, test_years)
+    experiment = Experiment.prepare(source, folder, splits, relation, snapshot_time_zone)
     return experiment, experiment.train(name or model_type, spec)

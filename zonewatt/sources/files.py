@@ -9,6 +9,9 @@ from typing import Any
 import numpy as np
 from pyspark.sql import SparkSession
 
+# Files pass between Python and the JVM in parts of this size, so that a large model needs no large JVM heap.
+_PART_BYTES = 4 << 20
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Nothing in it is ever deleted or overwritten."""
@@ -44,21 +47,25 @@ class Folder:
         if self.exists(name) or not self._system.rename(self._child(staged), self._child(name)):
             raise FileExistsError(f"could not publish {self.path}/{name}; is another job writing there?")
 
-    def write(self, name: str, content: bytes) -> None:
+    def write(self, name: str, content: bytes | memoryview) -> None:
         """Write a new file that appears whole or not at all."""
         staged = f"_staging-{uuid.uuid4().hex}"
         stream = self._system.create(self._child(staged), False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), _PART_BYTES):
+                stream.write(bytes(content[start : start + _PART_BYTES]))
         finally:
             stream.close()
         self.publish(staged, name)
 
     def read(self, name: str) -> bytes:
-        stream = self._system.open(self._child(name))
+        stream, parts = self._system.open(self._child(name)), []
+        commons = self._jvm.org.apache.commons.io
         try:
             # Py4J converts a byte array one byte at a time, but a string at once; Latin-1 maps bytes one to one.
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "ISO-8859-1").encode("latin-1")
+            while part := commons.IOUtils.toString(commons.input.BoundedInputStream(stream, _PART_BYTES), "ISO-8859-1"):
+                parts.append(part.encode("latin-1"))
+            return b"".join(parts)
         finally:
             stream.close()
 
@@ -82,7 +89,7 @@ class Snapshots:
         if arrays:
             info, buffer = {**info, "arrays": f"{stem}-{uuid.uuid4().hex}.npz"}, io.BytesIO()
             np.savez(buffer, **arrays)
-            self._folder.write(info["arrays"], buffer.getvalue())
+            self._folder.write(info["arrays"], buffer.getbuffer())
         self._folder.write(f"{stem}.json", json.dumps(info, indent=1).encode())
 
     def info(self, number: int | None = None) -> dict[str, Any]:
