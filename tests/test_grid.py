@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame, physical_plan, rows_of
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings
+from zonewatt import schemas
 from zonewatt.functions.time import add_hours
 from zonewatt.operators import grid
 from zonewatt.operators.audits import solar_clock_offsets
+from zonewatt.periods import Splits
 from zonewatt.plans import relations
 from zonewatt.plans.views import VIEWS, publish_views
 from zonewatt.queries import grid as grid_queries
@@ -97,3 +99,30 @@ def test_rows_appended_after_publishing_show_at_the_next_read(spark, empty_table
     assert rows_of(spark.sql("SELECT net_load_mw FROM net_load")) == [(200,)]
     store.append("generation", frame(spark, "generation", [(0, NOON, "AA", 0, 0, 5)]))
     assert rows_of(spark.sql("SELECT net_load_mw FROM net_load")) == [(245,)]
+
+
+def test_views_outlast_absent_tables_and_resets_and_other_sessions_see_them(spark, load, generation, tmp_path):
+    store, other = Store(spark, tmp_path), spark.newSession()
+    publish_views(store)
+    assert other.table("v_ledger_with_actuals").isEmpty()
+    store.append("load", load)
+    store.append("generation", generation)
+    assert rows_of(other.table("net_load"), "net_load_mw") == [(200,)]
+    Store(spark, tmp_path).table("load").replace(load.where("total_load = 100"))
+    store.append("load", load.where("total_load = 200"))
+    assert rows_of(other.table("net_load"), "net_load_mw") == [(100,)]
+
+
+def test_a_view_of_ones_own_trains_and_its_years_reach_all_four_scans(spark, awkward_tables, tmp_path):
+    store, splits = Store(spark, tmp_path), Splits(train=2024)
+    store.fill(Inputs(spark, awkward_tables), list(schemas.SERIES))
+    publish_views(store)
+    spark.sql("CREATE OR REPLACE TEMPORARY VIEW own AS SELECT * FROM v_forecast_features WHERE country_code = 'AA'")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(relations.hourly_relation(store, "own", 2024))
+    assert len(re.findall(r"PushedFilters: [^\]]*GreaterThanOrEqual\((?:hourly|time_stamp)", plan)) == 4
+    expected = relations.training_frame(store, splits, "forecast_features").where("country_code = 'AA'")
+    assert_same_rows(relations.training_frame(store, splits, "own"), expected)
+    assert not expected.isEmpty()
+    with pytest.raises(ValueError, match="lacks"):
+        relations.training_frame(store, splits, "net_load")

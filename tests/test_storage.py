@@ -7,11 +7,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, Stopped, assert_same_rows, at, frame, physical_plan, rows_of, stop_before_publishing
+from tests.support import (
+    NAN,
+    Stopped,
+    assert_same_rows,
+    at,
+    frame,
+    land,
+    physical_plan,
+    rows_of,
+    stop_before_publishing,
+)
 from zonewatt import schemas, session
-from zonewatt.plans import ingest, maintenance, publishing
+from zonewatt.operators import market
+from zonewatt.plans import ingest, maintenance, publishing, relations
 from zonewatt.queries import ledger
-from zonewatt.sources.database import DatabaseTable, database_url
+from zonewatt.sources.database import Database, DatabaseTable, database_url
+from zonewatt.sources.files import Folder
 from zonewatt.sources.inputs import Inputs
 from zonewatt.sources.layouts import ByTime
 from zonewatt.sources.prediction_sets import PredictionSets
@@ -187,6 +199,20 @@ def test_market_ingest_keeps_to_its_dates_and_zones_and_writes_in_time_order(spa
     assert set(rows_of(ingest.rejected_records(store).read(), "reason")) == {("bad_time",), ("no_zone",)}
 
 
+def test_market_ingest_scans_the_feed_once_and_files_a_reject_once(spark, store, awkward_tables):
+    feed, scanned = Inputs(spark, awkward_tables).read("feed"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    ingest.ingest_market(feed.mapInArrow(counting, feed.schema), store, "2020-01-01", "2022-01-01")
+    assert scanned.value == feed.count()
+    ingest.ingest_market(feed, store, "2022-01-01", "2025-01-01")
+    assert_same_rows(ingest.rejected_records(store).read(), market.rejected_records(feed))
+
+
 def test_compacting_in_place_keeps_the_record_of_what_was_ingested(spark, store, awkward_tables):
     read = Inputs(spark, awkward_tables).read
     counts = []
@@ -211,13 +237,47 @@ def test_stray_files_among_the_prediction_sets_are_ignored(spark, tmp_path):
     assert_same_rows(found.read(), saved)
 
 
-def test_the_database_filters_by_year_and_a_retried_insert_reads_once(spark, awkward_tables):
+def test_the_database_filters_by_year_and_a_retried_insert_counts_once(spark, awkward_tables, monkeypatch):
     inputs = Inputs(spark, awkward_tables)
     table = DatabaseTable(spark, database_url(spark), "demand", schemas.LOAD, connections=3)
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, name: write(rows.union(rows.where("data_id % 2 = 0")), name))
     table.append(inputs.read("load"))
-    table.append(inputs.read("load", 2022))
     assert_same_rows(table.read((2021, 2022)), inputs.read("load", (2021, 2022)))
-    assert "GreaterThanOrEqual(time_stamp_micros" in physical_plan(table.read(2022))
+    assert "Filter " not in physical_plan(table.read(2022)) and "[numPartitions=3]" in physical_plan(table.read(2022))
+
+
+def test_a_table_made_beforehand_takes_two_appends_and_gives_both_back(spark, load):
+    table = DatabaseTable(spark, database_url(spark), "demand", schemas.LOAD)
+    table.execute(
+        "CREATE TABLE demand (data_id INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, time_stamp TIMESTAMP NOT NULL, "
+        "country_code VARCHAR(20) NOT NULL, total_load DOUBLE PRECISION)"
+    )
+    assert table.read().count() == 0
+    for _ in range(2):
+        table.append(load.drop("data_id"))
+    assert rows_of(table.read(), "time_stamp", "total_load") == [(OLD, 10), (OLD, 10), (NEW, 20), (NEW, 20)]
+    assert len(set(rows_of(table.read(2023), "data_id"))) == 2
+
+
+def test_a_database_serves_as_a_source(spark, awkward_tables):
+    inputs, database = Inputs(spark, awkward_tables), Database(spark, database_url(spark), {"capacity": "installed"})
+    for name in ("generation", "capacity"):
+        database.table(name).append(inputs.read(name))
+    assert_same_rows(relations.actuals(database, 2024), relations.actuals(inputs, 2024))
+
+
+def test_a_first_ledger_must_keep_the_rules_too(spark, store, tmp_path):
+    land(tmp_path / "in", "ledger", frame(spark, "ledger", [FORECAST, FORECAST]).toArrow())
+    with pytest.raises(ConstraintError, match="repeated_key"):
+        store.fill(Inputs(spark, tmp_path / "in"), ["ledger"])
+    assert not store.table("ledger").exists()
+
+
+def test_a_file_larger_than_one_part_comes_back_whole(spark, tmp_path):
+    content = bytes(range(256)) * 40_000
+    Folder(spark, tmp_path).write("model", content)
+    assert Folder(spark, tmp_path).read("model") == content
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):

@@ -14,10 +14,10 @@ from zonewatt.operators.evaluation import scores
 from zonewatt.plans import reports
 from zonewatt.plans.experiment import run_forecast
 from zonewatt.plans.publishing import publish_predictions
-from zonewatt.plans.relations import TRAINING_RELATIONS
 from zonewatt.plans.scoring import score_weather
 from zonewatt.queries import audits, evaluation, features, forecasts, grid, ingest, ledger, storage, streams
 from zonewatt.session import create_session
+from zonewatt.sources.database import Database
 from zonewatt.sources.inputs import Inputs, Source, without_nan
 from zonewatt.sources.prediction_sets import PredictionSets
 from zonewatt.sources.store import Store
@@ -46,6 +46,8 @@ def _setting(text: str) -> tuple[str, Any]:
 
 def _source(arguments: argparse.Namespace) -> Source:
     spark = create_session()
+    if arguments.database:
+        return Database(spark, arguments.database)
     return Store(spark, arguments.store) if arguments.store else Inputs(spark, arguments.inputs)
 
 
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
             source = added.add_mutually_exclusive_group(required=True)
             source.add_argument("--inputs", metavar="FOLDER", help="read a folder of input tables")
             source.add_argument("--store", metavar="FOLDER", help="read a store")
+            source.add_argument("--database", metavar="JDBC_URL", help="read the tables of a SQL database")
         return added
 
     command(_list)
@@ -123,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--valid-years", **years)
     train.add_argument("--test-years", required=True, **years)
     train.add_argument("--levels", type=float, nargs="+", default=(), help="quantile levels to predict")
-    train.add_argument("--relation", choices=TRAINING_RELATIONS, default=TRAINING_RELATIONS[0])
+    train.add_argument("--relation", default="weather_generation", help="or forecast_features, or any table or view")
     train.add_argument("--name", help="the name to save the model under; by default its type")
     train.add_argument("--set", **settings, help="a setting of the model family")
 

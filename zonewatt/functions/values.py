@@ -22,6 +22,11 @@ def any_null(names: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns that, unlike a plain ``xxhash64``, also tells which of them are null."""
+    return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name))))
+
+
 def computed_once(value: Column) -> Column:
     """``value`` for ``withColumn``, as a one-row generator.
 

@@ -23,8 +23,11 @@ OUTPUT_MEASURE = "Actual Aggregated"
 
 
 def with_time(feed: DataFrame) -> DataFrame:
-    """Add ``time_stamp``, the instant that ``time_text`` names by its own offset, or null if it is unreadable."""
-    return feed.withColumn(TIME, computed_once(parse_offset_time(F.col("time_text"))))
+    """Add ``time_stamp``, the instant that ``time_text`` names by its own offset, or null if it is unreadable.
+
+    A feed that has the column is left as it is, so that a job can parse once and keep the result.
+    """
+    return feed if TIME in feed.columns else feed.withColumn(TIME, computed_once(parse_offset_time(F.col("time_text"))))
 
 
 def usable_records(feed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonewatt import schemas
 from zonewatt.columns import ZONE
+from zonewatt.functions.time import MARKET_TIME_ZONE
 from zonewatt.models.forecaster import ModelSpec
 from zonewatt.periods import TRAIN_TEST, Splits
 from zonewatt.plans import ingest, reports
@@ -36,7 +37,8 @@ class ForecastRun:
     """One run, which keeps its store, its experiment and its scorecard under ``folder``.
 
     A marker records each finished stage. Every stage is also safe to repeat, so a stop between a stage and its
-    marker does no harm.
+    marker does no harm. The market stamps a year's capacity at its own New Year, which is still the old year in UTC,
+    so the snapshots' years are read in ``snapshot_time_zone``.
     """
 
     def __init__(
@@ -46,10 +48,12 @@ class ForecastRun:
         name: str = "linear",
         spec: ModelSpec | None = None,
         splits: Splits = TRAIN_TEST,
+        snapshot_time_zone: str = MARKET_TIME_ZONE,
     ):
         if "test" not in splits.years:
             raise ValueError("a run needs test years to publish and score")
         self.inputs, self.name, self.spec, self.splits = inputs, name, spec or ModelSpec.of("linear"), splits
+        self._snapshot_time_zone = snapshot_time_zone
         self.store = Store(inputs.spark, f"{folder}/store")
         self._experiment_folder = f"{folder}/experiment"
         self._scorecard = Table(inputs.spark, f"{folder}/scorecard", _SCORECARD)
@@ -78,7 +82,7 @@ class ForecastRun:
             "ingest": self._ingest,
             "features": self._experiment,
             "train": lambda: self._experiment().train(self.name, self.spec),
-            "publish": lambda: publish_predictions(self._predictions(), self.store.read("capacity"), self.store),
+            "publish": self._publish,
             "score": self._score,
         }
 
@@ -92,14 +96,18 @@ class ForecastRun:
         in_parallel(store.spark, steps)
 
     def _experiment(self) -> Experiment:
-        return Experiment.prepare(self.store, self._experiment_folder, self.splits)
+        folder, time_zone = self._experiment_folder, self._snapshot_time_zone
+        return Experiment.prepare(self.store, folder, self.splits, snapshot_time_zone=time_zone)
 
     def _predictions(self) -> DataFrame:
         return self._experiment().predictions.read([self.name])
 
+    def _publish(self) -> None:
+        publish_predictions(self._predictions(), self.store.read("capacity"), self.store, self._snapshot_time_zone)
+
     def _score(self) -> None:
         test_years = self.splits.years["test"]
         published = self.store.read("ledger", test_years).groupBy(ZONE, "model").count()
-        scorecard = reports.scorecard(self._predictions(), self.store, test_years)
+        scorecard = reports.scorecard(self._predictions(), self.store, test_years, None, self._snapshot_time_zone)
         scorecard = scorecard.join(published, [ZONE, "model"], "left")
         self._scorecard.replace(scorecard.withColumn("published_hours", F.zeroifnull("count")))

@@ -40,7 +40,7 @@ def ingest_weather(
     """
     with cached(weather.parse_payloads(payloads, sites)) as parsed:
         rows = weather.site_hours(parsed)
-        rejected_payloads(store).append(weather.rejected_payloads(parsed), label)
+        _set_payloads_aside(parsed, store)
         store.append("weather", rows if window is None else rows.where(window.contains(TIME)), label)
 
 
@@ -61,10 +61,19 @@ def ingest_market(
     window = TimeWindow.of(start_date, end_date, MARKET_TIME_ZONE)
     if zones is not None:
         feed = feed.where(F.col(ZONE).isin(list(zones)) | F.col(ZONE).isNull())
-    series = market.market_series(market.usable_records(feed).where(window.contains(TIME)), neighbors)
-    appends = [partial(store.append, name, rows, label) for name, rows in series.items()]
-    set_aside = partial(rejected_records(store).append, market.rejected_records(feed), label)
-    in_parallel(store.spark, [*appends, set_aside])
+    with cached(market.with_time(feed)) as parsed:
+        # This first write fills the cache, so that the four which follow do not each parse the feed.
+        _set_records_aside(parsed, store)
+        series = market.market_series(market.usable_records(parsed).where(window.contains(TIME)), neighbors)
+        in_parallel(store.spark, [partial(store.append, name, rows, label) for name, rows in series.items()])
+
+
+def _set_payloads_aside(parsed: DataFrame, store: Store) -> None:
+    rejected_payloads(store).append_absent(weather.rejected_payloads(parsed), ["payload_id", "reason"])
+
+
+def _set_records_aside(feed: DataFrame, store: Store) -> None:
+    rejected_records(store).append_absent(market.rejected_records(feed), ["record_id", "reason"])
 
 
 def _year_label(year: int) -> str:
@@ -84,7 +93,6 @@ def backfill(landed: Inputs, store: Store, years: YearsLike) -> None:
     its rows. A restart skips what is finished.
     """
     years = Years.of(years)
-    feed = landed.read("feed")
 
     def load_years(name: str, rows: DataFrame) -> None:
         with cached(rows):
@@ -92,13 +100,13 @@ def backfill(landed: Inputs, store: Store, years: YearsLike) -> None:
                 window = Years.of(year).window(_REQUEST_TIME_ZONES[name])
                 store.append(name, rows.where(window.contains(TIME)), _year_label(year))
 
-    with cached(weather.parse_payloads(landed.read("payloads"), landed.read("sites"))) as parsed:
+    with (
+        cached(weather.parse_payloads(landed.read("payloads"), landed.read("sites"))) as parsed,
+        cached(market.with_time(landed.read("feed"))) as feed,
+    ):
         series = market.market_series(market.usable_records(feed), landed.read("neighbors"))
         series["weather"] = weather.site_hours(parsed)
-        set_aside = [
-            partial(rejected_payloads(store).append_absent, weather.rejected_payloads(parsed), ["payload_id"]),
-            partial(rejected_records(store).append_absent, market.rejected_records(feed), ["record_id"]),
-        ]
+        set_aside = [partial(_set_payloads_aside, parsed, store), partial(_set_records_aside, feed, store)]
         in_parallel(store.spark, [*(partial(load_years, name, rows) for name, rows in series.items()), *set_aside])
 
 

@@ -1,24 +1,24 @@
 """Keeping stored tables current as data is delivered again, revised or late."""
 
-from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt import schemas
 from zonewatt.columns import GENERATION, HOUR, TIME, WEATHER_MEASURES, ZONE, ZONE_HOUR
-from zonewatt.functions.time import add_hours
-from zonewatt.functions.values import first_label
+from zonewatt.functions.values import first_label, row_hash
 from zonewatt.operators import grid, market
 from zonewatt.operators.keyed import latest
-from zonewatt.periods import TimeWindow
 from zonewatt.schemas import DOUBLE, LONG, STRING, TIMESTAMP, optional, required
 from zonewatt.session import cached
+from zonewatt.sources.change_log import ChangeLog, Keys
 from zonewatt.sources.layouts import ByTime
 from zonewatt.sources.store import Store
 from zonewatt.sources.table import Table
 
 _ZONE_TIME = [ZONE, TIME]
+_NET_LOAD = ["avg_load_mw", "net_load_mw"]
 # What the last merge that changed a row did to it, and which delivery that merge was of.
 _MERGE_TRAIL = optional(STRING, "merge_action", "delivery")
 
@@ -62,7 +62,7 @@ def upsert_generation(feed: DataFrame, target: Table, delivery: str) -> DataFram
 
     A record without a value changes nothing, and a technology without a change keeps its stored value.
     ``merge_action`` says if this ``delivery`` ``inserted``, ``updated`` or ``kept`` a row. Only the partitions with
-    changes are rewritten, and merging a delivery again does nothing.
+    changes are rewritten. A merge is never skipped; repeating it gives the same table and the same result.
     """
     revised = market.generation_series(market.usable_records(feed.where(F.col("mw").isNotNull())))
     changes = revised.select(*_ZONE_TIME, F.struct(*GENERATION).alias("change"))
@@ -71,53 +71,52 @@ def upsert_generation(feed: DataFrame, target: Table, delivery: str) -> DataFram
         values = {name: F.coalesce(F.col("change")[name], name) for name in GENERATION}
         return _merged(stored, changes, _ZONE_TIME, delivery).withColumns(values)
 
-    target.merge(changes, combine, delivery)
+    target.merge(changes, combine)
     action = F.when(F.col("delivery") == delivery, F.col("merge_action")).otherwise("kept")
     return target.read().select(*_ZONE_TIME, *GENERATION, action.alias("merge_action"))
 
 
-def stored_net_load(spark: SparkSession, path: str, grain: str = "month") -> Table:
+def stored_net_load(spark: SparkSession, path: str, grain: str = "year") -> ChangeLog:
     """A table of hourly net load, for ``refresh_net_load``."""
-    schema = schemas.schema(schemas.hourly_schema("avg_load_mw", "net_load_mw"), _MERGE_TRAIL)
-    return Table(spark, path, schema, ByTime(HOUR, grain))
+    schema = schemas.schema(schemas.hourly_schema(*_NET_LOAD), _MERGE_TRAIL, required(LONG, "revision"))
+    collapse = partial(latest, keys=ZONE_HOUR, values=[*_NET_LOAD, *_MERGE_TRAIL.names], order="revision")
+    return ChangeLog(spark, path, schema, collapse, ByTime(HOUR, grain))
 
 
-def refresh_net_load(feed: DataFrame, store: Store, target: Table, delivery: str) -> DataFrame:
-    """Add the feed's load records to the store, and recompute only the zone-hours of ``target`` that got one.
+def refresh_net_load(feed: DataFrame, store: Store, target: ChangeLog, delivery: str) -> DataFrame:
+    """Add the feed's load records to the store, and recompute and write only the zone-hours that got one.
 
     The target is built first if it does not exist, and afterwards equals a full rebuild. A record that the store
-    already holds is not added again. Returns the rows that this ``delivery`` ``inserted`` or ``updated``.
+    holds with the same id and content is not added again. Returns the rows that were ``inserted`` or ``updated``.
     """
-    if not target.exists():
-        target.replace(grid.net_load(store.read("load"), store.read("generation")))
-    measures = ["avg_load_mw", "net_load_mw"]
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        change = F.col("change")
-        values = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in measures}
-        return _merged(stored, changes, ZONE_HOUR, delivery).withColumns(values)
+    def write(hours: DataFrame) -> None:
+        target.add(hours.withColumn("revision", F.lit(target.next_run())))
 
+    if not target.runs():
+        write(grid.net_load(store.read("load"), store.read("generation")))
     with cached(market.load_series(market.usable_records(feed))) as late:
         affected = grid.with_hour(late).select(*ZONE_HOUR).distinct()
-        if span := _span_of_hours(affected):
-            added = store.table("load").read(span).select("record_id").dropna()
-            store.append("load", late.join(added, "record_id", "left_anti"))
-            # Spark moves the semi-join below the aggregates when the affected hours are few enough to broadcast.
-            rebuilt = grid.net_load(store.read("load", span), store.read("generation", span))
-            fresh = rebuilt.join(affected, ZONE_HOUR, "left_semi")
-            target.merge(fresh.select(*ZONE_HOUR, F.struct(*measures).alias("change")), combine, delivery)
-    refreshed = target.read_batch(delivery).where(F.col("delivery") == delivery)
-    return refreshed.select(*ZONE_HOUR, *measures, "merge_action")
+        keys, years = Keys(affected, target.layout.partitions_of(affected)), store.table("load").partitions_of(late)
 
+        def readings(name: str) -> DataFrame:
+            rows = grid.with_hour(store.table(name).read_partitions(years))
+            return rows.join(affected, ZONE_HOUR, "left_semi").drop(HOUR)
 
-def _span_of_hours(rows: DataFrame) -> TimeWindow | None:
-    bounds = rows.agg(F.unix_seconds(F.min(HOUR)), F.unix_seconds(add_hours(F.max(HOUR), 1))).first()
-    return None if bounds[0] is None else TimeWindow(*(datetime.fromtimestamp(bound, UTC) for bound in bounds))
+        content = row_hash(late.columns).alias("content")
+        added = readings("load").dropna(subset="record_id").select("record_id", content)
+        store.append("load", late.select("*", content).join(added, added.columns, "left_anti"))
+        rebuilt = grid.net_load(readings("load"), readings("generation"))
+        fresh = rebuilt.select(*ZONE_HOUR, F.struct(*_NET_LOAD).alias("change"))
+        merged = _merged(target.read(keys), fresh, ZONE_HOUR, delivery)
+        write(merged.select(*ZONE_HOUR, "change.*", *_MERGE_TRAIL.names))
+    return target.read(keys).select(*ZONE_HOUR, *_NET_LOAD, "merge_action")
 
 
 def _merged(stored: DataFrame, changes: DataFrame, keys: list[str], delivery: str) -> DataFrame:
     """Every stored and changed key, with the struct ``change`` beside it and its trail brought up to date."""
-    changed = F.col("change").isNotNull()
+    # A row that this same delivery changed last keeps its trail, so that a rerun reports what the first run did.
+    changed = F.col("change").isNotNull() & ~F.col("delivery").eqNullSafe(delivery)
     action = first_label({"updated": changed & F.col("existed"), "inserted": changed})
     trail = {
         "merge_action": F.coalesce(action, "merge_action"),

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from zonewatt.columns import FEATURES, TARGETS, ZONE_HOUR
+from zonewatt.columns import FEATURES, GENERATION, HOUR, TARGETS, WEATHER_MEANS, ZONE_HOUR
 from zonewatt.operators import grid
 from zonewatt.operators.capacity import to_capacity_factors
 from zonewatt.operators.features import features_and_targets, with_calendar, with_split
-from zonewatt.periods import Period, Splits
-from zonewatt.sources.inputs import Source
+from zonewatt.periods import Period, Splits, as_window
+from zonewatt.sources.inputs import Source, without_nan
 
 # Each relation's operator, and the tables that it takes.
 HOURLY_RELATIONS = {
@@ -15,21 +15,28 @@ HOURLY_RELATIONS = {
     "weather_generation": (grid.weather_generation, ["weather", "generation"]),
     "forecast_features": (grid.forecast_features, ["weather", "load", "generation", "flows"]),
 }
-TRAINING_RELATIONS = ["weather_generation", "forecast_features"]
 
 
 def hourly_relation(source: Source, name: str, period: Period | None = None) -> DataFrame:
-    """One of the ``HOURLY_RELATIONS``. All hold generation in MW; they differ in what else an hour must have."""
+    """One of the ``HOURLY_RELATIONS``, or else the session's table or view of that name.
+
+    All hold generation in MW per zone and hour; they differ in what else an hour must have.
+    """
     if name not in HOURLY_RELATIONS:
-        raise ValueError(f"the relation must be one of {list(HOURLY_RELATIONS)}, not {name!r}")
+        if not source.spark.catalog.tableExists(name):
+            raise ValueError(f"the relation must be a table, a view or one of {list(HOURLY_RELATIONS)}, not {name!r}")
+        hours = without_nan(source.spark.table(name))
+        return hours if period is None else hours.where(as_window(period).contains(HOUR))
     operator, tables = HOURLY_RELATIONS[name]
     return operator(*(source.read(table, period) for table in tables))
 
 
-def actuals(source: Source, period: Period | None = None, relation: str = "generation") -> DataFrame:
+def actuals(
+    source: Source, period: Period | None = None, relation: str = "generation", snapshot_time_zone: str = "UTC"
+) -> DataFrame:
     """The four measured capacity factors for the zone-hours of a relation."""
     hours = hourly_relation(source, relation, period)
-    return to_capacity_factors(hours, source.read("capacity")).select(*ZONE_HOUR, *TARGETS)
+    return to_capacity_factors(hours, source.read("capacity"), snapshot_time_zone).select(*ZONE_HOUR, *TARGETS)
 
 
 def weather_features(source: Source, period: Period | None = None) -> DataFrame:
@@ -41,8 +48,8 @@ def training_frame(
     source: Source, splits: Splits, relation: str = "weather_generation", snapshot_time_zone: str = "UTC"
 ) -> DataFrame:
     """The ``split``, features and targets of each zone-hour of a relation. Rows with nulls stay."""
-    if relation not in TRAINING_RELATIONS:
-        raise ValueError(f"features come from one of {TRAINING_RELATIONS}, not from {relation!r}")
-    hours = hourly_relation(source, relation, splits.span)
-    frame = features_and_targets(hours, source.read("capacity"), snapshot_time_zone)
+    hours, needed = hourly_relation(source, relation, splits.span), [*ZONE_HOUR, *WEATHER_MEANS, *GENERATION]
+    if absent := [column for column in needed if column not in hours.columns]:
+        raise ValueError(f"features cannot come from {relation!r}, which lacks {absent}")
+    frame = features_and_targets(hours.select(*needed), source.read("capacity"), snapshot_time_zone)
     return with_split(frame, splits).select(*ZONE_HOUR, "split", *FEATURES, *TARGETS)

@@ -15,20 +15,27 @@ from zonewatt.plans import relations
 from zonewatt.sources.inputs import Source, without_nan
 
 
-def ground_truth(source: Source, period: Period) -> DataFrame:
-    return relations.actuals(source, period, "forecast_features")
+def ground_truth(source: Source, period: Period, snapshot_time_zone: str = "UTC") -> DataFrame:
+    return relations.actuals(source, period, "forecast_features", snapshot_time_zone)
 
 
 def _points(saved: DataFrame, period: Period, models: Sequence[str] | None) -> DataFrame:
     return evaluation.point_predictions(without_nan(saved.where(as_window(period).contains(HOUR))), models)
 
 
-def scorecard(saved: DataFrame, source: Source, period: Period, models: Sequence[str] | None = None) -> DataFrame:
+def scorecard(
+    saved: DataFrame,
+    source: Source,
+    period: Period,
+    models: Sequence[str] | None = None,
+    snapshot_time_zone: str = "UTC",
+) -> DataFrame:
     """RMSE, MAE and R2 per zone, model and target. Without ``models``, all that are saved are scored.
 
     Each model is scored on the hours that it predicted.
     """
-    pairs = evaluation.pair_with_actuals(_points(saved, period, models), ground_truth(source, period))
+    actuals = ground_truth(source, period, snapshot_time_zone)
+    pairs = evaluation.pair_with_actuals(_points(saved, period, models), actuals)
     return evaluation.scores(pairs, [ZONE, "model", "target"])
 
 

@@ -1,8 +1,7 @@
 """The grid relations as named views for SQL users.
 
-A view made from a DataFrame remembers the files that it saw when it was made. These views are SQL text over the
-tables' paths instead, so Spark lists the files at every read, and rows that were appended in the meantime show.
-They state the same relations as ``zonewatt.operators.grid``, and the tests hold the two together.
+They state the same relations as ``zonewatt.operators.grid``, and the tests hold the two together. Over a store, a
+range of ``hourly`` reaches the scans of all four series.
 """
 
 from functools import partial
@@ -10,36 +9,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt import schemas
 from zonewatt.columns import AVERAGED_MEASURES, FORECASTS, GENERATION, HOUR, QUANTILES, WEATHER_MEANS, ZONE
-from zonewatt.functions.time import HOUR_MICROS
 from zonewatt.functions.values import quoted
 from zonewatt.operators.keyed import stack
 from zonewatt.session import in_parallel
-from zonewatt.sources.inputs import Source
+from zonewatt.sources.catalog import INTO_HOUR
+from zonewatt.sources.inputs import Inputs
+from zonewatt.sources.store import Store
 
 
 def _each(template: str, names: list[str]) -> str:
     return ", ".join(template.format(name) for name in names)
 
 
-_INTO_HOUR = f"pmod(unix_micros(time_stamp), {HOUR_MICROS})"
-_HOUR_START = f"timestamp_micros(unix_micros(time_stamp) - {_INTO_HOUR})"
+_TABLES = ("weather", "load", "generation", "flows", "ledger")
 _RENEWABLES = f"({' + '.join(GENERATION)})"
 
 # A table's name in braces stands for its rows.
 _LOAD = f"""(
-    SELECT country_code, {_HOUR_START} AS hourly, avg(total_load) AS avg_load_mw FROM {{load}} GROUP BY ALL)"""
+    SELECT country_code, hourly, avg(total_load) AS avg_load_mw FROM {{load}} GROUP BY ALL)"""
 _WEATHER = f"""(
-    SELECT country_code, {_HOUR_START} AS hourly, {_each("avg({0}) AS avg_{0}", AVERAGED_MEASURES)}
+    SELECT country_code, hourly, {_each("avg({0}) AS avg_{0}", AVERAGED_MEASURES)}
     FROM {{weather}} GROUP BY ALL)"""
 _GENERATION = f"""(
     SELECT country_code, time_stamp AS hourly, {_each("max_by({0}, data_id) AS {0}", GENERATION)}
-    FROM {{generation}} WHERE {_INTO_HOUR} = 0 GROUP BY ALL)"""
+    FROM {{generation}} WHERE {INTO_HOUR} = 0 GROUP BY ALL)"""
 _OUTFLOW = f"""(
     SELECT from_zone AS country_code, time_stamp AS hourly, sum(flow_mw) AS outflow_mw
     FROM (SELECT from_zone, to_zone, time_stamp, max_by(flow_mw, data_id) AS flow_mw
-          FROM {{flows}} WHERE {_INTO_HOUR} = 0 GROUP BY ALL)
+          FROM {{flows}} WHERE {INTO_HOUR} = 0 GROUP BY ALL)
     GROUP BY ALL)"""
 _DEMAND = f"""(
     SELECT *, {_RENEWABLES} AS renewable_total_mw, avg_load_mw - {_RENEWABLES} AS net_load_mw,
@@ -62,26 +60,20 @@ VIEWS = {
     "v_ledger_with_actuals": f"""
         SELECT country_code, hourly, model, net_balance, {_each("{0} AS {0}_actual", GENERATION)},
                {", ".join(FORECASTS)}, {_each("{0} - {0}_pred AS {0}_error", GENERATION)}, {", ".join(QUANTILES)}
-        FROM (SELECT *, time_stamp AS hourly FROM {{ledger}}) JOIN {_FEATURES} USING (country_code, hourly)""",
+        FROM (SELECT * EXCEPT (hourly), time_stamp AS hourly FROM {{ledger}})
+        JOIN {_FEATURES} USING (country_code, hourly)""",
 }
 
 
-def _rows_of(source: Source, name: str) -> str:
-    measures = schemas.measures(name)
-    columns = (f"nanvl({c}, NULL) AS {c}" if c in measures else c for c in schemas.STORED[name].names)
-    return f"(SELECT {', '.join(columns)} FROM {source.file_format}.{quoted(source.location(name))})"
+def publish_views(source: Inputs | Store) -> None:
+    """Create the six views in the session's current database, replacing earlier ones.
 
-
-def publish_views(source: Source) -> None:
-    """Create the six views in the source's session, replacing earlier ones.
-
-    A store's table moves when it is reset or compacted, so publish the views again after that.
+    Every session that shares the catalog sees them. A table that a store lacks so far counts as empty.
     """
-    if source.file_format not in ("parquet", "orc"):
-        raise ValueError(f"views need files that carry their types; load the {source.file_format} tables into a store")
-    tables = {name: _rows_of(source, name) for name in schemas.STORED}
-    statements = (f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body.format(**tables)}" for name, body in VIEWS.items())
-    in_parallel(source.spark, [partial(source.spark.sql, statement) for statement in statements])
+    spark, database = source.spark, quoted(source.spark.catalog.currentDatabase())
+    tables = dict(zip(_TABLES, in_parallel(spark, [partial(source.view, name) for name in _TABLES])))
+    statements = (f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(**tables)}" for name, sql in VIEWS.items())
+    in_parallel(spark, [partial(spark.sql, statement) for statement in statements])
 
 
 def view_extents(spark: SparkSession) -> DataFrame:

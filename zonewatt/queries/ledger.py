@@ -30,7 +30,7 @@ def ledger_publish(spark: SparkSession, folder: str, output: str | None = None)
 def ledger_append_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append the submitted batches to the ledger, each whole or not at all, and return their verdicts."""
     inputs = Inputs(spark, folder)
-    return publishing.append_batches(inputs.read("inbox"), store_with_ledger(inputs, output), inputs.delivery("inbox"))
+    return publishing.append_batches(inputs.read("inbox"), store_with_ledger(inputs, output))
 
 
 def ledger_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,34 +1,42 @@
-"""A series table in a SQL database, reached over JDBC."""
+"""Series tables in a SQL database, reached over JDBC."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from zonewatt import schemas
 from zonewatt.columns import TIME
-from zonewatt.functions.time import SECOND_MICROS
-from zonewatt.periods import Years, YearsLike
-from zonewatt.schemas import STRING
-from zonewatt.session import on_all_cores
-from zonewatt.sources.inputs import without_nan
-from zonewatt.sources.table import conform
+from zonewatt.periods import Period, TimeWindow, as_window
+from zonewatt.schemas import STRING, TIMESTAMP
+from zonewatt.session import configure, materialize, on_all_cores
+from zonewatt.sources.inputs import INPUT_TABLES, without_nan
+from zonewatt.sources.table import conform, no_rows
 
 URL_SETTING = "spark.zonewatt.jdbc.url"
 TABLE_SETTING = "spark.zonewatt.jdbc.table"
 
-_MICROS = "time_stamp_micros"
+_ROW_NUMBER = "staged_row"
+# Conversions between an instant and its UTC clock time, which no setting of the session can shift.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_TO_CLOCK = f"{_EPOCH} + unix_micros({TIME}) * INTERVAL '0.000001' SECOND"
+_FROM_CLOCK = f"timestamp_seconds(CAST({TIME} - {_EPOCH} AS DECIMAL(18, 6)))"
 
 
 class DatabaseTable:
-    """The table ``name`` at a JDBC ``url``. It is created by the first append if it does not exist.
+    """An ordinary table ``name`` at a JDBC ``url``. The first append creates it if it does not exist.
 
-    Instants are stored as microseconds since 1970, so that neither the client's nor the database's time zone
-    can shift them. At most ``connections`` tasks talk to the database at once. ``options`` go to Spark's JDBC
-    source, for instance ``user`` and ``password``.
+    Its ``time_stamp`` column may have a time zone or not; one without holds UTC. JDBC passes such clock times through
+    the JVM's own time zone, so with them the JVMs must run in a zone without summer time. At most ``connections``
+    tasks talk to the database at once. ``options`` go to Spark's JDBC source, for instance ``user`` and ``password``.
     """
 
     def __init__(
@@ -40,35 +48,115 @@ class DatabaseTable:
         connections: int = 8,
         options: Mapping[str, str] | None = None,
     ):
-        self.spark = spark
-        self.schema = schema
-        self._options = {
-            "url": url,
-            "dbtable": name,
-            "numPartitions": connections,
-            "batchsize": 10_000,
-            "fetchsize": 10_000,
-            **(options or {}),
-        }
+        self.spark, self.url, self.name, self.schema = spark, url, name, schema
+        self._connections = connections
+        self._options = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
-    def append(self, rows: DataFrame) -> None:
-        stored = without_nan(conform(rows, self.schema)).withColumn(_MICROS, F.unix_micros(TIME)).drop(TIME)
-        keys = [field.name for field in self.schema if field.dataType == STRING and not field.nullable]
-        key_types = ", ".join(f"{key} VARCHAR(4000)" for key in keys)
-        writer = on_all_cores(stored).write.format("jdbc").option("createTableColumnTypes", key_types)
-        writer.options(**self._options).mode("append").save()
+    def execute(self, statement: str) -> None:
+        """Run one statement in the database, as a transaction of its own."""
+        with self._connection() as (connection, _):
+            connection.createStatement().executeUpdate(statement)
 
-    def read(self, years: YearsLike) -> DataFrame:
-        """The rows of a range of UTC years. The database applies the filter, one slice of time per connection.
+    def append(self, rows: DataFrame) -> None:
+        """Add all ``rows``, repeats included, or none. Without ``data_id``, the database is left to number them.
 
-        A task that is lost just after its commit is run again, and inserts its rows twice. Such copies share
-        their ``data_id`` and are read once; repeated readings have ids of their own and all stay.
+        A task that is lost just after its commit is run again, and would insert its rows twice. So tasks write numbered
+        rows to a staging table, from which one statement takes each number once.
         """
-        window = Years.of(years).window()
-        start, end = (int(bound.timestamp()) * SECOND_MICROS for bound in (window.start, window.end))
-        reader = self.spark.read.format("jdbc").options(partitionColumn=_MICROS, lowerBound=start, upperBound=end)
-        rows = reader.options(**self._options).load().where((F.col(_MICROS) >= start) & (F.col(_MICROS) < end))
-        return rows.withColumn(TIME, F.timestamp_micros(_MICROS)).select(*self.schema.names).distinct()
+        fields = StructType([field for field in self.schema if field.name != "data_id" or field.name in rows.columns])
+        rows = on_all_cores(without_nan(conform(rows, fields)))
+        as_clock = rows.withColumn(TIME, F.expr(_TO_CLOCK))
+        if not self._exists():
+            self._write(as_clock.limit(0), self.name)
+        columns = self._columns()
+        rows = rows if columns[TIME].dataType == TIMESTAMP else as_clock
+        numbered = materialize(rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
+        quote, staging = self._dialect.quoteIdentifier, f"zonewatt_staging_{uuid.uuid4().hex}"
+        ours = ", ".join(map(quote, fields.names))
+        theirs = ", ".join(quote(columns[name].name) for name in fields.names)
+        self._write(numbered.limit(0), staging)
+        try:
+            self._write(numbered, staging)
+            once_each = f"SELECT {ours} FROM (SELECT DISTINCT * FROM {staging}) staged"
+            self.execute(f"INSERT INTO {self.name} ({theirs}) {once_each}")
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """All rows, or those of a period. The database applies the filter, one slice of time per connection."""
+        time = self._columns()[TIME]
+        column = self._dialect.quoteIdentifier(time.name)
+        window = self._extent(column, time) if period is None else as_window(period)
+        if window is None:
+            return no_rows(self.spark, self.schema)
+
+        def literal(instant: datetime) -> str:
+            clock = instant.astimezone(UTC).replace(tzinfo=None).isoformat(" ")
+            return f"TIMESTAMP WITH TIME ZONE '{clock}+00:00'" if time.dataType == TIMESTAMP else f"{{ts '{clock}'}}"
+
+        step = (window.end - window.start) // self._connections
+        bounds = map(literal, [*(window.start + turn * step for turn in range(self._connections)), window.end])
+        slices = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(bounds)]
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=slices, properties=self._options)
+        return without_nan(conform(_with_instants(rows, time), self.schema))
+
+    def _extent(self, column: str, time: StructField) -> TimeWindow | None:
+        """A window that holds all rows, or None if there are none."""
+        ends = " UNION ALL ".join(f"SELECT {end}({column}) AS {column} FROM {self.name}" for end in ("MIN", "MAX"))
+        rows = _with_instants(self.spark.read.jdbc(self.url, f"({ends}) ends", properties=self._options), time)
+        bounds = rows.agg(F.unix_seconds(F.min(TIME)), F.unix_seconds(F.max(TIME)) + 1).first()
+        return None if bounds[0] is None else TimeWindow(*(datetime.fromtimestamp(bound, UTC) for bound in bounds))
+
+    def _columns(self) -> dict[str, StructField]:
+        """The table's columns as the database has them, by their names in lower case."""
+        schema = self.spark.read.jdbc(self.url, self.name, properties=self._options).schema
+        return {field.name.lower(): field for field in schema}
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        text_types = ", ".join(f"{field.name} VARCHAR(32000)" for field in rows.schema if field.dataType == STRING)
+        writer = rows.write.options(createTableColumnTypes=text_types, numPartitions=self._connections)
+        writer.jdbc(self.url, table, "append", self._options)
+
+    def _exists(self) -> bool:
+        with self._connection() as (connection, options):
+            return self._jdbc().JdbcUtils.tableExists(connection, options)
+
+    def _jdbc(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    @contextmanager
+    def _connection(self) -> Iterator[tuple[Any, Any]]:
+        """A connection that is opened as Spark opens its own, with the options that describe it."""
+        settings = self.spark._jvm.PythonUtils.toScalaMap(self._options)
+        options = self._jdbc().JdbcOptionsInWrite(self.url, self.name, settings)
+        connection = self._dialect.createConnectionFactory(options).apply(-1)
+        try:
+            yield connection, options
+        finally:
+            connection.close()
+
+
+def _with_instants(rows: DataFrame, time: StructField) -> DataFrame:
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    return rows if time.dataType == TIMESTAMP else rows.withColumn(TIME, F.expr(_FROM_CLOCK))
+
+
+class Database:
+    """A source whose series and ledger are tables of a SQL database.
+
+    ``tables`` maps names such as ``load`` to table names, where those differ from the names of the input tables.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, tables: Mapping[str, str] | None = None, **table_settings: Any):
+        self.spark, self.url, self._table_settings = configure(spark), url, table_settings
+        self._names = {name: INPUT_TABLES[name][0] for name in schemas.STORED} | dict(tables or {})
+
+    def table(self, name: str) -> DatabaseTable:
+        return DatabaseTable(self.spark, self.url, self._names[name], schemas.STORED[name], **self._table_settings)
+
+    def read(self, name: str, period: Period | None = None) -> DataFrame:
+        return self.table(name).read(period)
 
 
 def database_url(spark: SparkSession) -> str:

@@ -8,9 +8,10 @@ from pyspark.sql.types import DoubleType
 
 from zonewatt import schemas
 from zonewatt.columns import HOUR, TIME
-from zonewatt.functions.values import quoted
+from zonewatt.functions.values import quoted, row_hash
 from zonewatt.periods import Period, as_window
 from zonewatt.session import configure
+from zonewatt.sources.catalog import TableView
 
 # The name that jobs use for each input, with its name in the folder and its schema.
 INPUT_TABLES = {
@@ -37,17 +38,13 @@ _READ_OPTIONS = {
 
 
 class Source(Protocol):
-    """Anything that gives the five series and the ledger by name: an ``Inputs`` folder or a ``Store``."""
+    """Anything that gives the five series and the ledger by name: ``Inputs``, a ``Store`` or a ``Database``."""
 
     spark: SparkSession
-    file_format: str
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """The rows of a table, or those of a period. Missing values are null, never NaN."""
 
-    def location(self, name: str) -> str:
-        """A path at which any reader of the file format finds the table's rows."""
-
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN, the feeds' mark for a missing value, into null: aggregates skip null, but NaN poisons them."""
@@ -80,10 +77,16 @@ class Inputs:
         return self.spark.read.load(self.location(name), self.file_format, schema, **options)
 
     def delivery(self, name: str) -> str:
-        """A label for what a table holds now, made of its number of rows and its range of ids."""
+        """A label for what a table holds now. It depends on every value, but not on the order of the rows."""
         rows = self.read_verbatim(name)
-        count, first, last = rows.agg(F.count("*"), F.min(rows.columns[0]), F.max(rows.columns[0])).first()
-        return f"{name}_{first}_to_{last}_rows_{count}"
+        count, digest = rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(38, 0)"))).first()
+        return f"{name}_{count}_{int(digest or 0) % 2**64:016x}"
+
+    def view(self, name: str) -> str:
+        """Put a table into the catalog, and return the name of its view."""
+        if self.file_format not in ("parquet", "orc"):
+            raise ValueError(f"views need files that carry their types; load the {self.file_format} files into a store")
+        return TableView(self.spark, self.folder, name).point_at(self.file_format, self.location(name))
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """A table with NaN read as null. The filter for ``period`` reaches the scan."""

@@ -6,7 +6,8 @@ from urllib.parse import unquote_plus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.functions.time import utc_date
+from zonewatt.columns import HOUR
+from zonewatt.functions.time import hour_start, utc_date
 
 PART = "part"
 
@@ -17,6 +18,10 @@ class Layout:
     def partition(self) -> Column:
         return F.lit("all")
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` would be written to."""
+        return [str(row[PART]) for row in rows.select(self.partition().alias(PART)).dropna().distinct().collect()]
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and spread the rows over the tasks that will write them."""
         return rows.hint("rebalance").withColumn(PART, self.partition())
@@ -62,6 +67,13 @@ class ByTime(Layout):
 _GRAINS = {"year": [], "month": [F.month], "day": [F.month, F.dayofmonth]}
 
 
+class WithHourStart(ByTime):
+    """Also writes each row's hour, so that a SQL filter on ``hourly`` reaches the files below an hourly aggregate."""
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return super().arrange(rows.withColumn(HOUR, hour_start(self.column)))
+
+
 @dataclass(frozen=True)
 class ByName(Layout):
     """A folder per value of a text column, which is kept in the folder's name rather than in the files.

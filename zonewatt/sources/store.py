@@ -14,8 +14,9 @@ from zonewatt.operators import ledger_rules
 from zonewatt.periods import Period
 from zonewatt.schemas import INT, LONG, optional
 from zonewatt.session import configure, in_parallel, scratch_folder
+from zonewatt.sources.catalog import TableView
 from zonewatt.sources.inputs import Inputs, without_nan
-from zonewatt.sources.layouts import ByTime
+from zonewatt.sources.layouts import ByTime, WithHourStart
 from zonewatt.sources.table import ConstraintError, Table
 
 # Columns that say which landed record a row came from. They are stored, but are not among a table's columns.
@@ -24,13 +25,13 @@ _ORIGINS = {
     "weather": schemas.schema(optional(LONG, "payload_id"), optional(INT, "hour_index")),
     "ledger": optional(LONG, "submission_id"),
 }
+# The series that hourly views average. The others are read on the hour, where the time stamp is the hour.
+_AVERAGED = ("weather", "load")
 
 
 class Store:
     """The tables ``weather``, ``load``, ``generation``, ``capacity``, ``flows`` and ``ledger``, by UTC year."""
 
-    file_format = "parquet"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
@@ -40,7 +41,8 @@ class Store:
         if name not in schemas.STORED:
             raise ValueError(f"the store has no table {name!r}; it has {list(schemas.STORED)}")
         schema = schemas.schema(schemas.STORED[name], _ORIGINS[name])
-        return Table(self.spark, f"{self.folder}/{name}", schema, ByTime(TIME))
+        layout = WithHourStart(TIME) if name in _AVERAGED else ByTime(TIME)
+        return Table(self.spark, f"{self.folder}/{name}", schema, layout, on_move=partial(self._refresh_view, name))
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """A table's rows: all of them, or those of one UTC year, an inclusive pair of years or a window."""
@@ -54,6 +56,15 @@ class Store:
     def location(self, name: str) -> str:
         return self.table(name).location()
 
+    def view(self, name: str) -> str:
+        """Put a table into the catalog, and return the name of its view, which follows it through later resets."""
+        location = self.location(name) if self.table(name).exists() else None
+        return TableView(self.spark, self.folder, name).point_at("parquet", location, has_hour=name in _AVERAGED)
+
+    def _refresh_view(self, name: str) -> None:
+        if TableView(self.spark, self.folder, name).exists():
+            self.view(name)
+
     def quarantine(self, name: str, schema: StructType) -> Table:
         """A side table for refused rows of ``schema``, each with its ``reason``."""
         return Table(self.spark, f"{self.folder}/quarantine/{name}", schemas.with_reason(schema))
@@ -62,7 +73,8 @@ class Store:
         """Set tables up from an input folder.
 
         A series is reset to exactly the input's rows. The ledger is a record and is never reset: a new store takes
-        the input ledger over as it is, and an existing ledger gains only the keys that it lacks.
+        the input ledger over with its ids, and an existing ledger gains only the keys that it lacks. Either way,
+        ``ConstraintError`` refuses rows that break the ledger's rules.
         """
         in_parallel(self.spark, [partial(self._fill, inputs, name) for name in names])
 
@@ -73,6 +85,7 @@ class Store:
         elif table.exists():
             self.append(name, inputs.read(name).join(table.read(), LEDGER_KEY, "left_anti"), arrival=["data_id"])
         else:
+            self._check_ledger_rules(inputs.read(name))
             table.replace(inputs.read_verbatim(name))
 
     def append(self, name: str, rows: DataFrame, label: str = "", arrival: Sequence[str] | None = None) -> None:

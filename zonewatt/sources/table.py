@@ -58,6 +58,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(conformed, schema))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame. Unlike an empty list, it is known to the optimizer, which drops joins and unions with it."""
+    return spark.range(1).where(F.lit(False)).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 class _Batch(NamedTuple):
     number: int
     mode: str
@@ -74,9 +79,20 @@ class _Batch(NamedTuple):
 
 
 class Table:
-    """A stored table at ``path``. It reads as empty until something is written."""
+    """A stored table at ``path``. It reads as empty until something is written.
+
+    ``on_move`` is called after each write that gives the table its first or a new ``location``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        layout: Layout | None = None,
+        on_move: Callable[[], None] = lambda: None,
+    ):
+        self._on_move = on_move
         self.spark = configure(spark)
         self.schema = schema
         self.layout = layout or Layout()
@@ -136,8 +152,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` would be written to."""
-        partitions = rows.select(self.layout.partition().alias(PART)).dropna().distinct()
-        return [str(row[PART]) for row in partitions.collect()]
+        return self.layout.partitions_of(rows)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, repeats included."""
@@ -153,20 +168,11 @@ class Table:
         if label not in self.labels():
             self._add_batch(rows, _REPLACE, label, also)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
-    ) -> list[str]:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``, and name them."""
-        for batch in self._batches():
-            if label and batch.label == label:
-                return list(self._folders_of(batch))
-        if not self.exists():
-            self._add_batch(combine(self.read(), changes), _REPLACE, label)
-            return self.partitions()
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``."""
         with cached(changes):
             if touched := self.partitions_of(changes):
-                self._add_batch(combine(self.read_partitions(touched), changes), _REPLACE, label, touched)
-        return touched
+                self.replace_partitions(combine(self.read_partitions(touched), changes), also=touched)
 
     def replace(self, rows: DataFrame, label: str = "", keep_labels: bool = False) -> None:
         """Start a new version that holds only ``rows``.
@@ -181,14 +187,13 @@ class Table:
         staged = f"{_STAGING}/{uuid.uuid4().hex}"
         written = f"{staged}/{batches[-1].folder}"
         self._write(rows, written)
-        if not self._folder.folders(written):
-            # One file without rows tells readers of ``location`` the columns.
-            self._scan([]).write.parquet(f"{self.path}/{written}/{_NO_ROWS}")
+        self._show_columns(written)
         for batch in batches[:-1]:
             self._folder.make(f"{staged}/{batch.folder}")
         self._refuse_if_changed(version, earlier)
         last = max((int(name.removeprefix("version=")) for name in self._versions()), default=0)
         self._folder.publish(staged, f"version={last + 1:09d}")
+        self._on_move()
 
     def _versions(self) -> list[str]:
         return self._folder.folders(prefix="version=")
@@ -218,9 +223,7 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            # Unlike an empty list, a false filter is known to the optimizer, which drops joins and unions with it.
-            nothing = self.spark.range(1).where(F.lit(False))
-            return nothing.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(schemas.schema(self.schema, schemas.optional(schemas.STRING, PART)))
         reader = reader.options(basePath=self.location(), pathGlobFilter="*.parquet")
         stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -231,11 +234,20 @@ class Table:
         batch = _Batch(earlier[-1].number + 1 if earlier else 1, mode, label)
         staged = f"{_STAGING}/{uuid.uuid4().hex}"
         self._write(rows, staged)
+        if not earlier:
+            self._show_columns(staged)
         for partition in set(also) - {name.removeprefix(f"{PART}=") for name in self._folder.folders(staged)}:
             self._folder.make(f"{staged}/{PART}={partition}")
         self._refuse_if_changed(version, earlier)
         self._folder.make(version)
         self._folder.publish(staged, f"{version}/{batch.folder}")
+        if not earlier:
+            self._on_move()
+
+    def _show_columns(self, first_batch: str) -> None:
+        """If a version starts without rows, one empty file tells readers of ``location`` the columns."""
+        if not self._folder.folders(first_batch):
+            self.layout.arrange(self._scan([])).drop(PART).write.parquet(f"{self.path}/{first_batch}/{_NO_ROWS}")
 
     def _refuse_if_changed(self, version: str, batches: list[_Batch]) -> None:
         """Catch a second writer that finished during this write. It is a safety net, not a lock."""

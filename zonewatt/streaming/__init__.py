@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Readings can be late by years and are revised without notice, so no watermark could bound a state store without
-dropping some. These jobs keep their state in time-partitioned tables instead. A micro-batch is reduced to
-mergeable partial results, and only the partitions that those touch are read and rewritten. Every write is labelled
-with its micro-batch, so a batch that is replayed after a stop changes nothing twice.
+dropping some. These jobs keep their state in change logs instead. A micro-batch appends its mergeable partial
+results, and outputs are derived again only for the keys that it touched. Every write is labelled with its
+micro-batch, so a batch that is replayed after a stop changes nothing twice.
 """

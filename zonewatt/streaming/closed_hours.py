@@ -14,14 +14,17 @@ from zonewatt.operators.keyed import look_up
 from zonewatt.operators.ordered import least_before, time_block
 from zonewatt.schemas import LONG, required
 from zonewatt.session import in_parallel, materialize
-from zonewatt.sources.layouts import ByTime
+from zonewatt.sources.change_log import keep_all
 from zonewatt.sources.table import Table
-from zonewatt.streaming.job import StreamJob
+from zonewatt.streaming.job import ARRIVED_AT, StreamJob
 
 _CLOSED = schemas.schema(schemas.hourly_schema("avg_load_mw"), required(LONG, "reading_count"))
 _OPEN = schemas.schema(schemas.hourly_schema("load_sum"), required(LONG, "reading_count"))
 # Stands for the ids of readings that came in earlier micro-batches.
 _EARLIER = -(2**63)
+# No difference between clocks or time zones explains a reading that is stamped further than this past its arrival.
+_MAX_LEAD_HOURS = 24
+_FINISHED = "finished"
 
 
 class ClosedHourStream(StreamJob):
@@ -32,6 +35,8 @@ class ClosedHourStream(StreamJob):
     others, and it drops late rows without a trace. Within a micro-batch, readings count as arriving in
     ``data_id`` order, so the way that a stream in that order is cut into batches changes nothing. The only state
     is the few hours per zone that are still open.
+
+    A reading stamped over a day after its own arrival would close its zone until then, and goes to ``implausible``.
     """
 
     streams = ("load",)
@@ -39,14 +44,26 @@ class ClosedHourStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait_hours: int = 2):
         if wait_hours < 0:
             raise ValueError("the wait cannot be negative")
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, grain="year")
         self._wait_hours = wait_hours
         self._open = Table(spark, f"{self.folder}/open_hours", _OPEN)
-        self._closed = Table(spark, f"{self.folder}/closed_hours", _CLOSED, ByTime(HOUR))
-        self.late = Table(spark, f"{self.folder}/late_readings", schemas.LOAD, ByTime(TIME))
+        self._closed = self.log("closed_hours", _CLOSED, keep_all)
+        self.late = self.log("late_readings", schemas.LOAD, keep_all, TIME)
+        self.implausible = self.log("implausible_readings", schemas.LOAD, keep_all, None)
+
+    def finish(self) -> None:
+        """Close the hours that are still open, once the feed has ended. Whatever comes after all is late."""
+        if _FINISHED not in self._open.labels():
+            hours = self._open.read()
+            self._closed.add(hours.withColumn("avg_load_mw", F.try_divide("load_sum", "reading_count")), _FINISHED)
+            self._open.replace(hours.limit(0), _FINISHED)
 
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
-        readings, waiting = with_hour(arrivals["load"]), self._open.read()
+        if _FINISHED in self._open.labels():
+            self.late.add(arrivals["load"], label)
+            return
+        from_the_future = F.col(TIME) > add_hours(ARRIVED_AT, _MAX_LEAD_HOURS)
+        readings, waiting = with_hour(arrivals["load"].where(~from_the_future)), self._open.read()
         seen = readings.select(*ZONE_HOUR, "data_id").union(waiting.select(*ZONE_HOUR, F.lit(_EARLIER)))
         closings = materialize(self._closings(seen))
 
@@ -62,8 +79,9 @@ class ClosedHourStream(StreamJob):
             .withColumn("avg_load_mw", F.try_divide("load_sum", "reading_count"))
         )
         emits = [
-            lambda: self.late.append(checked.where(is_late), label),
-            lambda: self._closed.append(hours.where(F.col("closed_at").isNotNull()), label),
+            lambda: self.implausible.add(arrivals["load"].where(from_the_future), label),
+            lambda: self.late.add(checked.where(is_late), label),
+            lambda: self._closed.add(hours.where(F.col("closed_at").isNotNull()), label),
         ]
         in_parallel(self.spark, emits)
         # The open hours change last, so that a replayed batch is checked against the same ones.

@@ -1,17 +1,19 @@
 """Hourly weather, net load and grid balance, kept current from streams of readings."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonewatt import schemas
-from zonewatt.columns import AVERAGED_MEASURES, GENERATION, HOUR, WEATHER_MEANS
+from zonewatt.columns import AVERAGED_MEASURES, GENERATION, HOUR, WEATHER_MEANS, ZONE
 from zonewatt.operators import grid
-from zonewatt.operators.keyed import join_hours
-from zonewatt.schemas import STRING, TIMESTAMP, optional, required
+from zonewatt.operators.keyed import join_hours, stack
+from zonewatt.schemas import DOUBLE, STRING, TIMESTAMP, optional, required
 from zonewatt.session import in_parallel
+from zonewatt.sources.change_log import Keys
 from zonewatt.streaming.job import StreamJob
-from zonewatt.streaming.state import HourlyMeans, LatestValues
+from zonewatt.streaming.state import DerivedRows, HourlyMeans, LatestValues
 
 _BORDER_HOUR = schemas.schema(required(STRING, "from_zone"), optional(STRING, "to_zone"), required(TIMESTAMP, HOUR))
 
@@ -44,26 +46,30 @@ class NetLoadStream(StreamJob):
     """Hourly net load. An hour appears once both streams have reported it, in whichever order."""
 
     streams = ("load", "generation")
-    _output = ("net_load", schemas.hourly_schema("avg_load_mw", *GENERATION, "net_load_mw"))
+    _output = ("net_load", schemas.hourly_schema(), optional(DOUBLE, "avg_load_mw", *GENERATION, "net_load_mw"))
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
         super().__init__(spark, folder, grain)
         self._load = HourlyMeans(self, "hourly_load", {"total_load": "avg_load_mw"})
         self._generation = latest_generation(self)
-        self._hours = self.table(*self._output)
+        self._hours = DerivedRows(self, *self._output)
 
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
-        touched = set().union(*in_parallel(self.spark, self._updates(arrivals, label)))
-        self._hours.replace_partitions(self._derive(touched), label)
-
-    def _updates(self, arrivals: Mapping[str, DataFrame], label: str) -> list[Callable[[], list[str]]]:
+        in_parallel(self.spark, self._updates(arrivals, label))
+        zone_hours = (
+            grid.with_hour(rows).select(F.col(schemas.zone_column(name)).alias(ZONE), HOUR)
+            for name, rows in arrivals.items()
+        )
+        self._hours.revise(stack(zone_hours), self._derive, label)
+
+    def _updates(self, arrivals: Mapping[str, DataFrame], label: str) -> list[Callable[[], None]]:
         return [
             lambda: self._load.add(arrivals["load"], label),
             lambda: self._generation.add(grid.taken_on_the_hour(arrivals["generation"]), label),
         ]
 
-    def _derive(self, partitions: Collection[str]) -> DataFrame:
-        hours = join_hours(self._load.read(partitions), self._generation.read(partitions))
+    def _derive(self, keys: Keys | None) -> DataFrame:
+        hours = join_hours(self._load.read(keys), self._generation.read(keys))
         return hours.withColumn("net_load_mw", grid.net_load_mw())
 
     def result(self) -> DataFrame:
@@ -74,16 +80,16 @@ class GridBalanceStream(NetLoadStream):
     """The hourly grid balance: net load less the last revision of each border's outflow."""
 
     streams = ("load", "generation", "flows")
-    _output = ("grid_balance", schemas.hourly_schema("avg_load_mw", "outflow_mw", "net_balance"))
+    _output = ("grid_balance", schemas.hourly_schema(), optional(DOUBLE, "avg_load_mw", "outflow_mw", "net_balance"))
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
         super().__init__(spark, folder, grain)
         self._borders = LatestValues(self, "border_flows", _BORDER_HOUR, ["flow_mw"])
 
-    def _updates(self, arrivals: Mapping[str, DataFrame], label: str) -> list[Callable[[], list[str]]]:
+    def _updates(self, arrivals: Mapping[str, DataFrame], label: str) -> list[Callable[[], None]]:
         flows = grid.taken_on_the_hour(arrivals["flows"])
         return [*super()._updates(arrivals, label), lambda: self._borders.add(flows, label)]
 
-    def _derive(self, partitions: Collection[str]) -> DataFrame:
-        hours = grid.join_outflow(super()._derive(partitions), grid.sum_borders(self._borders.read(partitions)))
+    def _derive(self, keys: Keys | None) -> DataFrame:
+        hours = grid.join_outflow(super()._derive(keys), grid.sum_borders(self._borders.read(keys)))
         return hours.withColumn("net_balance", grid.net_balance())

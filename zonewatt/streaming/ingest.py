@@ -12,8 +12,8 @@ from zonewatt.operators import market, weather
 from zonewatt.operators.keyed import stack
 from zonewatt.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, optional, required
 from zonewatt.session import cached, in_parallel
-from zonewatt.sources.table import Table
-from zonewatt.streaming.job import StreamJob, fold_into
+from zonewatt.sources.change_log import keep_all
+from zonewatt.streaming.job import StreamJob
 from zonewatt.streaming.state import LatestValues
 
 _SITE_HOURS = schemas.schema(
@@ -35,13 +35,13 @@ class WeatherIngestStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame, grain: str = "month"):
         super().__init__(spark, folder, grain)
         self._sites = sites
-        self._weather = self.table("weather", _SITE_HOURS, TIME)
-        self.rejected = Table(spark, f"{self.folder}/rejected", schemas.with_reason(schemas.WEATHER_PAYLOADS))
+        self._weather = self.log("weather", _SITE_HOURS, _last_delivery, TIME)
+        self.rejected = self.log("rejected", schemas.with_reason(schemas.WEATHER_PAYLOADS), keep_all, None)
 
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
         with cached(weather.parse_payloads(arrivals["payloads"], self._sites)) as parsed:
-            self.rejected.append(weather.rejected_payloads(parsed), label)
-            fold_into(self._weather, weather.site_hours(parsed), _last_delivery, label)
+            self.rejected.add(weather.rejected_payloads(parsed), label)
+            self._weather.add(weather.site_hours(parsed), label)
 
     def result(self) -> DataFrame:
         return self._weather.read().drop("hour_index")
@@ -69,7 +69,7 @@ class MarketIngestStream(StreamJob):
             "flow": (partial(market.flow_records, neighbors=neighbors), F.col("to_zone")),
         }
         self._tables = {name: LatestValues(self, name, _SERIES_INSTANT, ["mw"], "record_id") for name in self._routes}
-        self.rejected = Table(spark, f"{self.folder}/rejected", schemas.with_reason(schemas.MARKET_FEED))
+        self.rejected = self.log("rejected", schemas.with_reason(schemas.MARKET_FEED), keep_all, None)
 
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
         records = market.usable_records(arrivals["feed"])
@@ -77,7 +77,7 @@ class MarketIngestStream(StreamJob):
             partial(self._tables[dataset].add, pick(records).withColumn("series", series), label)
             for dataset, (pick, series) in self._routes.items()
         ]
-        set_aside = partial(self.rejected.append, market.rejected_records(arrivals["feed"]), label)
+        set_aside = partial(self.rejected.add, market.rejected_records(arrivals["feed"]), label)
         in_parallel(self.spark, [*upserts, set_aside])
 
     def result(self) -> DataFrame:

@@ -10,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from zonewatt.columns import HOUR
-from zonewatt.session import configure
-from zonewatt.sources.layouts import ByTime
-from zonewatt.sources.table import Table
+from zonewatt.session import cached, configure
+from zonewatt.sources.change_log import ChangeLog
+from zonewatt.sources.layouts import ByTime, Layout
+
+# The time at which a row's micro-batch was first planned. A replay sees the same.
+ARRIVED_AT = "arrived_at"
 
 _STREAM = "_stream"
 
@@ -20,7 +23,7 @@ _STREAM = "_stream"
 class StreamJob(ABC):
     """A job over one or more streams that keeps its checkpoint and its tables together under ``folder``.
 
-    ``grain`` is the span of time that a partition covers, and so the least that a micro-batch rewrites.
+    ``grain`` is the span of time that a partition covers, and so the least that is scanned for a changed key.
     """
 
     # The names of the streams that ``start`` expects.
@@ -30,6 +33,7 @@ class StreamJob(ABC):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
         self._grain = grain
+        self.logs: dict[str, ChangeLog] = {}
 
     @abstractmethod
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
@@ -42,7 +46,8 @@ class StreamJob(ABC):
     def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Poll the streams at an interval such as ``"5 minutes"``, or without one take what is there and stop."""
         tagged = (streams[name].withColumn(_STREAM, F.lit(name)) for name in self.streams)
-        writer = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).writeStream
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        writer = rows.withColumn(ARRIVED_AT, F.current_timestamp()).writeStream
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
 
@@ -54,17 +59,16 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lasts as long as its checkpoint, so a new checkpoint's batches are never taken for old ones.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        arrivals = {name: batch.where(F.col(_STREAM) == name).drop(_STREAM) for name in self.streams}
-        self.absorb(arrivals, f"{query_id}-{batch_id}")
-
-    def table(self, name: str, schema: StructType, time_column: str = HOUR) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, ByTime(time_column, self._grain))
-
-
-def fold_into(table: Table, partials: DataFrame, collapse: Callable[[DataFrame], DataFrame], label: str) -> list[str]:
-    """Merge partial results into a table of the same shape, and name the partitions that changed.
-
-    ``collapse`` reduces any such rows to one per key, and must not care about their order or how they were split.
-    """
-    changes = collapse(partials).select(*table.schema.names)
-    return table.merge(changes, lambda stored, new: collapse(stored.unionByName(new)), label)
+        with cached(batch):
+            arrivals = {name: batch.where(F.col(_STREAM) == name).drop(_STREAM) for name in self.streams}
+            self.absorb(arrivals, f"{query_id}-{batch_id}")
+
+    def layout(self, time_column: str | None) -> Layout:
+        return ByTime(time_column, self._grain) if time_column else Layout()
+
+    def log(
+        self, name: str, schema: StructType, collapse: Callable[[DataFrame], DataFrame], time_column: str | None = HOUR
+    ) -> ChangeLog:
+        """Open one of the job's tables, and list it in ``logs``, where a retention job finds it."""
+        self.logs[name] = ChangeLog(self.spark, f"{self.folder}/{name}", schema, collapse, self.layout(time_column))
+        return self.logs[name]

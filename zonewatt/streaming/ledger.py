@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt import schemas
-from zonewatt.columns import FORECASTS, HOUR, QUANTILES, TIME, ZONE
+from zonewatt.columns import FORECASTS, HOUR, QUANTILES, TIME, ZONE, ZONE_HOUR
+from zonewatt.functions.time import DAY_MICROS, add_hours, floor_time
 from zonewatt.operators.grid import taken_on_the_hour
 from zonewatt.operators.ledger import technology_errors
 from zonewatt.operators.ledger_rules import screen_rows
 from zonewatt.plans.publishing import refused_submissions
 from zonewatt.schemas import DOUBLE, LONG, STRING, TIMESTAMP, optional, required
 from zonewatt.session import in_parallel, materialize
+from zonewatt.sources.change_log import Keys
 from zonewatt.sources.store import Store
-from zonewatt.sources.table import Table
 from zonewatt.streaming.grid import latest_generation
 from zonewatt.streaming.job import StreamJob
-from zonewatt.streaming.state import LatestValues
+from zonewatt.streaming.state import DerivedRows, LatestValues
 
 _SCORE_KEY = [ZONE, "model", "technology"]
-_SCORED = schemas.schema(required(STRING, *_SCORE_KEY), required(LONG, "hour_count"))
-_ERROR_SUMS = schemas.schema(_SCORED, required(TIMESTAMP, HOUR), optional(DOUBLE, "signed", "absolute", "squared"))
-_SCORES = schemas.schema(_SCORED, optional(DOUBLE, "bias_mw", "mae_mw", "rmse_mw"))
-_FORECAST_KEY = schemas.schema(required(STRING, ZONE, "model"), required(TIMESTAMP, TIME))
+_DAY_KEY = schemas.schema(required(STRING, *_SCORE_KEY), required(TIMESTAMP, HOUR))
+_SUMS = schemas.schema(required(LONG, "hour_count"), optional(DOUBLE, "signed", "absolute", "squared"))
+_SCORES = schemas.schema(required(LONG, "hour_count"), optional(DOUBLE, "bias_mw", "mae_mw", "rmse_mw"))
+_FORECAST_KEY = schemas.schema(required(STRING, ZONE, "model"), required(TIMESTAMP, HOUR))
 
 
 class LedgerAdmissionStream(StreamJob):
@@ -56,8 +57,8 @@ class LedgerAdmissionStream(StreamJob):
 class LedgerErrorStream(StreamJob):
     """Running MW errors per zone, model and technology. A forecast or its reading may come first.
 
-    The errors are summed per time partition. A revised reading recomputes its partition's sums, which replaces
-    what the earlier reading contributed, and the scores are then added up from the sums alone.
+    The errors are summed per UTC day. A revised reading recomputes the sums of its zone and day, which replaces what
+    the earlier reading contributed, and that zone's scores are then added up from the sums alone.
     """
 
     streams = ("ledger", "generation")
@@ -66,35 +67,44 @@ class LedgerErrorStream(StreamJob):
         super().__init__(spark, folder, grain)
         self._forecasts = LatestValues(self, "forecasts", _FORECAST_KEY, FORECASTS)
         self._generation = latest_generation(self)
-        self._sums = self.table("error_sums", _ERROR_SUMS)
-        self._scores = Table(spark, f"{self.folder}/scores", _SCORES)
+        self._sums = DerivedRows(self, "error_sums", _DAY_KEY, _SUMS)
+        self._scores = DerivedRows(self, "scores", required(STRING, *_SCORE_KEY), _SCORES)
 
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
-        updates = [
-            lambda: self._forecasts.add(arrivals["ledger"], label),
-            lambda: self._generation.add(taken_on_the_hour(arrivals["generation"]), label),
-        ]
-        touched = set().union(*in_parallel(self.spark, updates))
-        error, hours = F.col("error_mw"), F.sum("hour_count")
-        errors = technology_errors(self._forecasts.read(touched), self._generation.read(touched))
-        sums = errors.groupBy(*_SCORE_KEY, self._sums.layout.partition()).agg(
-            F.min(HOUR).alias(HOUR),
-            F.count("*").alias("hour_count"),
-            F.sum(error).alias("signed"),
-            F.sum(F.abs(error)).alias("absolute"),
-            F.sum(error * error).alias("squared"),
-        )
-        self._sums.replace_partitions(sums, label, also=touched)
-        scores = self._sums.read().groupBy(*_SCORE_KEY)
-        self._scores.replace(
-            scores.agg(
-                hours.alias("hour_count"),
-                (F.sum("signed") / hours).alias("bias_mw"),
-                (F.sum("absolute") / hours).alias("mae_mw"),
-                F.sqrt(F.sum("squared") / hours).alias("rmse_mw"),
-            ),
-            label,
+        forecasts, readings = (taken_on_the_hour(arrivals[name]) for name in self.streams)
+        updates = [lambda: self._forecasts.add(forecasts, label), lambda: self._generation.add(readings, label)]
+        in_parallel(self.spark, updates)
+        days = _by_day(forecasts.select(*ZONE_HOUR).union(readings.select(*ZONE_HOUR)))
+        self._sums.revise(days, self._daily_sums, label)
+        self._scores.revise(days.select(ZONE), self._zone_scores, label)
+
+    def _daily_sums(self, days: Keys | None) -> DataFrame:
+        each_hour = F.explode(F.array(*(add_hours(HOUR, hour) for hour in range(24)))).alias(HOUR)
+        hours, error = days and Keys(days.rows.select(ZONE, each_hour), days.partitions), F.col("error_mw")
+        forecasts = self._forecasts.read(hours).withColumnRenamed(HOUR, TIME)
+        errors = technology_errors(forecasts, self._generation.read(hours))
+        # A day whose errors have all been revised to null must still get a row, to replace its earlier sums.
+        earlier = self._sums.read(days).select(*_DAY_KEY.names)
+        return (
+            _by_day(errors)
+            .unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*_DAY_KEY.names)
+            .agg(
+                F.count(error).alias("hour_count"),
+                F.sum(error).alias("signed"),
+                F.sum(F.abs(error)).alias("absolute"),
+                F.sum(error * error).alias("squared"),
+            )
         )
 
+    def _zone_scores(self, zones: Keys | None) -> DataFrame:
+        signed, absolute, squared = (F.try_divide(F.sum(name), F.sum("hour_count")) for name in _SUMS.names[1:])
+        scores = [signed.alias("bias_mw"), absolute.alias("mae_mw"), F.sqrt(squared).alias("rmse_mw")]
+        return self._sums.read(zones).groupBy(*_SCORE_KEY).agg(F.sum("hour_count").alias("hour_count"), *scores)
+
     def result(self) -> DataFrame:
-        return self._scores.read()
+        return self._scores.read().where(F.col("hour_count") > 0)
+
+
+def _by_day(hours: DataFrame) -> DataFrame:
+    return hours.withColumn(HOUR, floor_time(HOUR, DAY_MICROS))

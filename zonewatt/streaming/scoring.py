@@ -5,10 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt import schemas
+from zonewatt.columns import ZONE_HOUR
 from zonewatt.models.forecaster import Forecaster
 from zonewatt.operators.features import with_calendar
+from zonewatt.operators.grid import with_hour
+from zonewatt.schemas import DOUBLE, optional
+from zonewatt.sources.change_log import Keys
 from zonewatt.streaming.grid import weather_means
 from zonewatt.streaming.job import StreamJob
+from zonewatt.streaming.state import DerivedRows
 
 
 class ForecastStream(StreamJob):
@@ -22,11 +27,15 @@ class ForecastStream(StreamJob):
         if self._forecaster.spec.family.window:
             raise ValueError("a sequence model needs hours from outside a micro-batch; score it in batch")
         self._means = weather_means(self)
-        self._predictions = self.table("predictions", schemas.hourly_schema("alpha", *self._forecaster.targets))
+        keys = schemas.hourly_schema("alpha")
+        self._predictions = DerivedRows(self, "predictions", keys, optional(DOUBLE, *self._forecaster.targets))
 
     def absorb(self, arrivals: Mapping[str, DataFrame], label: str) -> None:
-        hours = self._means.read(self._means.add(arrivals["weather"], label))
-        self._predictions.replace_partitions(self._forecaster.predict(with_calendar(hours)), label)
+        self._means.add(arrivals["weather"], label)
+        self._predictions.revise(with_hour(arrivals["weather"]).select(*ZONE_HOUR), self._predict, label)
+
+    def _predict(self, keys: Keys | None) -> DataFrame:
+        return self._forecaster.predict(with_calendar(self._means.read(keys)))
 
     def result(self) -> DataFrame:
         return self._predictions.read()

@@ -1,17 +1,20 @@
-"""The two kinds of state that the streaming jobs keep: running means, and the latest revision per key."""
+"""The kinds of tables that the streaming jobs keep: running means, the latest revision per key, and derived rows."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonewatt import schemas
-from zonewatt.columns import ZONE_HOUR
+from zonewatt.columns import HOUR, ZONE_HOUR
 from zonewatt.operators.grid import with_hour
 from zonewatt.operators.keyed import latest
 from zonewatt.schemas import DOUBLE, LONG, optional, required
-from zonewatt.streaming.job import StreamJob, fold_into
+from zonewatt.session import cached
+from zonewatt.sources.change_log import Keys
+from zonewatt.streaming.job import StreamJob
 
 
 class HourlyMeans:
@@ -19,39 +22,55 @@ class HourlyMeans:
 
     def __init__(self, job: StreamJob, name: str, means: Mapping[str, str]):
         self._means = means
-        self._sums = [f"{measure}_sum" for measure in means]
-        self._counts = ["row_count", *(f"{measure}_count" for measure in means)]
-        self._table = job.table(name, schemas.schema(schemas.hourly_schema(*self._sums), required(LONG, *self._counts)))
+        sums = [f"{measure}_sum" for measure in means]
+        counts = ["row_count", *(f"{measure}_count" for measure in means)]
 
-    def add(self, readings: DataFrame, label: str) -> list[str]:
-        """Count ``readings`` in, and name the partitions that changed."""
+        def collapse(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*ZONE_HOUR).agg(*(F.sum(column).alias(column) for column in sums + counts))
+
+        self._log = job.log(name, schemas.schema(schemas.hourly_schema(*sums), required(LONG, *counts)), collapse)
+
+    def add(self, readings: DataFrame, label: str) -> None:
         partials = {"row_count": F.lit(1)}
         for measure in self._means:
             partials |= {f"{measure}_sum": F.col(measure), f"{measure}_count": F.isnotnull(measure).cast("int")}
+        self._log.add(with_hour(readings).withColumns(partials), label)
 
-        def collapse(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*ZONE_HOUR).agg(*(F.sum(name).alias(name) for name in partials))
-
-        return fold_into(self._table, with_hour(readings).withColumns(partials), collapse, label)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, keys: Keys | None = None) -> DataFrame:
         """The means, and each hour's ``row_count`` with or without values."""
-        rows = self._table.read() if partitions is None else self._table.read_partitions(partitions)
         means = (F.try_divide(f"{name}_sum", f"{name}_count").alias(mean) for name, mean in self._means.items())
-        return rows.select(*ZONE_HOUR, *means, "row_count")
+        return self._log.read(keys).select(*ZONE_HOUR, *means, "row_count")
 
 
 class LatestValues:
     """Per key, the ``values`` of the row with the greatest ``order`` so far. The last of ``keys`` is the time."""
 
     def __init__(self, job: StreamJob, name: str, keys: StructType, values: Sequence[str], order: str = "data_id"):
-        self._keys, self._values, self._order = keys.names, values, order
         schema = schemas.schema(keys, required(LONG, order), optional(DOUBLE, *values))
-        self._table = job.table(name, schema, time_column=keys.names[-1])
+        log = job.log(name, schema, partial(latest, keys=keys.names, values=values, order=order), keys.names[-1])
+        self.add, self.read = log.add, log.read
+
+
+class DerivedRows:
+    """A row of ``values`` per key that is computed from other tables, and again whenever those change under it."""
+
+    def __init__(self, job: StreamJob, name: str, keys: StructType, values: StructType):
+        schema = schemas.schema(keys, values, required(LONG, "revision"))
+        collapse = partial(latest, keys=keys.names, values=values.names, order="revision")
+        self._job, self._log = job, job.log(name, schema, collapse, HOUR if HOUR in keys.names else None)
+
+    def revise(self, changed: DataFrame, derive: Callable[[Keys | None], DataFrame], label: str) -> None:
+        """Write ``derive(keys)`` for the keys in ``changed``. The first time all are new, and ``derive`` gets None."""
+        revision = self._log.next_run()
+
+        def write(keys: Keys | None) -> None:
+            self._log.add(derive(keys).withColumn("revision", F.lit(revision)), label)
 
-    def add(self, rows: DataFrame, label: str) -> list[str]:
-        """Take ``rows`` in where they are newer, and name the partitions that were rewritten."""
-        return fold_into(self._table, rows, lambda rows: latest(rows, self._keys, self._values, self._order), label)
+        if revision == 1:
+            write(None)
+            return
+        with cached(changed.distinct()) as keys:
+            write(Keys(keys, self._job.layout(HOUR).partitions_of(keys) if HOUR in keys.columns else None))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return self._table.read() if partitions is None else self._table.read_partitions(partitions)
+    def read(self, keys: Keys | None = None) -> DataFrame:
+        return self._log.read(keys).drop("revision")
