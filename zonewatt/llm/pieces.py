@@ -30,6 +30,8 @@ MARKER = "▁"
 
 _BLOCK_BYTES = 6 << 20
 _OUTPUT_CHUNKS = 200_000
+# With more owners, a block's requests would dissolve into rows of a few chunks each.
+_MAX_OWNERS = 4096
 # A task that owns more distinct chunks than this starts its table anew, which costs time and changes no result.
 _TABLE_CHUNKS = 1_000_000
 
@@ -58,18 +60,19 @@ def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> Dat
     spark = docs.sparkSession
     model = broadcast_tokenizer(spark, model_path)
     _require_separable(_load(model))
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = min(tasks, _MAX_OWNERS)
     # Sorted, a partition falls into the same blocks in both readings and in any retry.
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
 
     asked = map_batches(texts, "block binary, owner long, chunks binary", _ask, model, owners)
     answer_columns = "block binary, owner long, lengths binary, ids binary"
     answers = map_batches(asked.repartition(owners, "owner"), answer_columns, _segment, model)
-    by_block = answers.repartition(owners, "block").groupBy("block")
+    by_block = answers.repartition(tasks, "block").groupBy("block")
     tables = by_block.agg(F.collect_list(F.struct("owner", "lengths", "ids")).alias("table"))
 
     position_columns = "block binary, doc_ids array<long>, first binary, codes binary"
-    positions = map_batches(texts, position_columns, _positions, model, owners).repartition(owners, "block")
+    positions = map_batches(texts, position_columns, _positions, model, owners).repartition(tasks, "block")
     result = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
     return map_batches(positions.join(tables.hint("merge"), "block", "left"), result, _assemble, model, decode)
 
@@ -168,7 +171,8 @@ def _segment(batches: Batches, model: Broadcast) -> Iterator[Columns]:
 def _chunk_table(answers: list[dict]) -> pa.ListArray:
     answers = sorted(answers, key=lambda answer: answer["owner"])
     lengths, ids = (
-        np.concatenate([np.empty(0, np.int32), *(unpack(answer[name]) for answer in answers)]) for name in ("lengths", "ids")
+        np.concatenate([np.empty(0, np.int32), *(unpack(answer[name]) for answer in answers)])
+        for name in ("lengths", "ids")
     )
     return pa.ListArray.from_arrays(running_total(lengths), ids)
 
@@ -182,5 +186,6 @@ def _assemble(batches: Batches, model: Broadcast, decode: bool) -> Iterator[Colu
         for documents in split_by(first[:-1] // _OUTPUT_CHUNKS)[1]:
             start, end = documents[0], documents[-1] + 1
             per_chunk = table.take(codes[first[start] : first[end]])
-            ids = pa.ListArray.from_arrays(per_chunk.offsets.take(first[start : end + 1] - first[start]), per_chunk.values)
+            bounds = per_chunk.offsets.take(first[start : end + 1] - first[start])
+            ids = pa.ListArray.from_arrays(bounds, per_chunk.values)
             yield {"doc_id": block["doc_ids"][start:end], "ids": ids, "decoded": decode and _decoded(processor, ids)}

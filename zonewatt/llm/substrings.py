@@ -13,8 +13,6 @@ Hashes only propose: no word is removed unless the words themselves were found i
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.llm.batches import Batches, Columns, map_batches, pack, run_heads, split_by, unpack
+from zonewatt.llm.batches import Batches, Columns, map_batches, run_heads
+from zonewatt.llm.buckets import PACKED, Buckets, received
 from zonewatt.llm.tables import stored, whole_text
 from zonewatt.llm.words import Words, covered, running_total
 
-# Index entries (hash, document, block) and links (document, reference, block) both travel as packed triples of
-# longs, a row per bucket. That takes under half the space of a row per triple.
-_TRIPLES = "bucket long, columns array<binary>"
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, kept_text string"
-_MERGE_TRIPLES = 500_000
 _INDEX_BUCKETS_PER_LINK_BUCKET = 8
+# Multiplying by a large odd number spreads ids that follow a pattern.
+_ID_MIXER = 0x5851F42D4C957F2D
 
 
 def remove_repeated_passages(
@@ -59,38 +56,18 @@ def remove_repeated_passages(
 
 
 def _reference_links(texts: DataFrame, window: int, block_words: int, bucket_bytes: int) -> DataFrame:
-    """The distinct (``doc_id``, ``reference``, ``block``) that between them hold all of a document's repeats."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / bucket_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    link_buckets = math.ceil(buckets / _INDEX_BUCKETS_PER_LINK_BUCKET)
-    entries = map_batches(texts, f"is_link boolean, {_TRIPLES}", _index_windows, window, block_words, buckets)
-    by_hash = entries.repartition(buckets, "bucket").sortWithinPartitions("is_link", "bucket")
-    links = map_batches(by_hash, _TRIPLES, _match_entries, link_buckets)
-    by_document = links.repartition(link_buckets, "bucket").sortWithinPartitions("bucket")
-    return map_batches(by_document, "doc_id long, reference long, block long", _distinct_links)
-
-
-def _packed(triples: np.ndarray, bucket_of: np.ndarray) -> Columns:
-    buckets, groups = split_by(bucket_of)
-    return {"bucket": buckets, "columns": [[pack(column[at], np.int64) for column in triples] for at in groups]}
-
+    """The distinct (``doc_id``, ``reference``, ``block``) that between them hold all of a document's repeats.
 
-def _unpacked(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Iterator[np.ndarray]]]:
-    """For each run of rows with equal ``keys``, its triples in portions of bounded size."""
-
-    def portions(rows: Iterator[dict]) -> Iterator[np.ndarray]:
-        held, size = [], 0
-        for row in rows:
-            held.append(np.stack([unpack(column, np.int64) for column in row["columns"]]))
-            size += held[-1].shape[1]
-            if size >= _MERGE_TRIPLES:
-                yield np.hstack(held)
-                held, size = [], 0
-        if held:
-            yield np.hstack(held)
-
-    for key, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys)):
-        yield key, portions(rows)
+    Index entries (hash, document, block) go to the first buckets, and links to the buckets after those.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    for_entries = max(math.ceil(size / bucket_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    for_links = range(for_entries, for_entries + math.ceil(for_entries / _INDEX_BUCKETS_PER_LINK_BUCKET))
+    buckets = Buckets(for_links.stop)
+    # Sorted, a partition falls into the same batches in any retry.
+    entries = map_batches(texts.sortWithinPartitions(*texts.columns), PACKED, _index, window, block_words, for_links)
+    links = map_batches(buckets.deliver(entries), PACKED, _match_entries, for_links)
+    return map_batches(buckets.deliver(links), "doc_id long, reference long, block long", _distinct_links)
 
 
 def _distinct(triples: np.ndarray) -> np.ndarray:
@@ -113,42 +90,45 @@ def _earliest(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_earliest, _distinct(links[:, links[0] > links[1]])
 
 
-def _index_windows(batches: Batches, window: int, block_words: int, buckets: int) -> Iterator[Columns]:
+def _index(batches: Batches, window: int, block_words: int, for_links: range) -> Iterator[Columns]:
     """Repeats within a batch are linked at once, so a window enters the shuffle once per batch at most."""
     for batch in batches:
         words = Words(batch["text"])
         starts, hashes = words.window_hashes(range(window))
-        text_of = words.text_of[starts]
-        entries = np.stack([hashes, batch["doc_id"].to_numpy()[text_of], (starts - words.first[text_of]) // block_words])
-        is_earliest, links = _earliest(entries)
+        text_of, sums = words.text_of[starts], running_total(words.hashes >> np.uint64(32))
         # A second hash picks the bucket, so the chance that two windows are confused does not grow with the corpus.
-        sums, starts = running_total(words.hashes >> np.uint64(32)), starts[is_earliest]
-        bucket_of = (sums[starts + window] - sums[starts]) % buckets
-        for is_link, rows in enumerate([_packed(entries[:, is_earliest], bucket_of), _by_document(links, buckets)]):
-            yield {"is_link": np.full(len(rows["bucket"]), bool(is_link)), **rows}
+        bucket_of = (sums[starts + window] - sums[starts]) % for_links.start
+        blocks = (starts - words.first[text_of]) // block_words
+        entries = np.stack([bucket_of, hashes, batch["doc_id"].to_numpy()[text_of], blocks])
+        is_earliest, links = _earliest(entries[1:])
+        yield Buckets(for_links.stop).send(entries.compress(is_earliest, axis=1))
+        yield _send_links(links, for_links)
 
 
-def _by_document(links: np.ndarray, buckets: int) -> Columns:
-    return _packed(links, ((links[0] * 0x5851F42D4C957F2D) >> 32) % buckets)
+def _send_links(links: np.ndarray, for_links: range) -> Columns:
+    bucket_of = for_links.start + ((links[0] * _ID_MIXER) >> 32) % len(for_links)
+    return Buckets(for_links.stop).send(np.vstack([bucket_of, links]))
 
 
-def _match_entries(batches: Batches, link_buckets: int) -> Iterator[Columns]:
+def _match_entries(batches: Batches, for_links: range) -> Iterator[Columns]:
     """Only the earliest entry of each hash is held while a bucket streams by, however often a window occurs."""
-    for (is_link, _), portions in _unpacked(batches, "is_link", "bucket"):
+    for bucket, portions in received(batches):
         index = np.empty((3, 0), np.int64)
-        for triples in portions:
-            if not is_link:
-                index = np.hstack([index, triples])
-                is_earliest, triples = _earliest(index)
-                index = index[:, is_earliest]
-            yield _by_document(triples, link_buckets)
+        for records in portions:
+            if bucket in for_links:
+                links = records[1:]
+            else:
+                index = np.hstack([index, records[1:]])
+                is_earliest, links = _earliest(index)
+                index = index.compress(is_earliest, axis=1)
+            yield _send_links(links, for_links)
 
 
 def _distinct_links(batches: Batches) -> Iterator[Columns]:
-    for _, portions in _unpacked(batches, "bucket"):
+    for _, portions in received(batches):
         links = np.empty((3, 0), np.int64)
-        for triples in portions:
-            links = _distinct(np.hstack([links, triples]))
+        for records in portions:
+            links = _distinct(np.hstack([links, records[1:]]))
         yield dict(zip(("doc_id", "reference", "block"), links))
 
 
