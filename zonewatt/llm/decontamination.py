@@ -43,7 +43,9 @@ class Overlap:
 
     def __post_init__(self) -> None:
         placements = [
-            {start + offset for offset in offsets} for offsets in self.offsets for start in range(self.window - offsets[-1])
+            {start + offset for offset in offsets}
+            for offsets in self.offsets
+            for start in range(self.window - offsets[-1])
         ]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
@@ -121,7 +123,8 @@ def _document_seeds(batches: Batches, overlap: Overlap, bloom: Broadcast) -> Ite
 
 def _seed_filter(passages: DataFrame) -> Broadcast:
     power = min(math.ceil(math.log2(passages.count() + 1)) + 2, _MAX_FILTER_POWER)
-    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))") for by in _PROBE_SHIFTS))
+    probes = (F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in _PROBE_SHIFTS)
+    bits = reduce(lambda ours, theirs: ours.bitwiseOR(theirs), probes)
     words = passages.groupBy(F.shiftrightunsigned("seed", 64 - power)).agg(F.bit_or(bits)).toArrow()
     bloom = np.zeros(2**power, np.int64)
     bloom[words.column(0).to_numpy()] = words.column(1).to_numpy()

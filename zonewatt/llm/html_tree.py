@@ -18,7 +18,9 @@ _BLOCKS = _HEADINGS | _PROSE | _ITEMS | frozenset(
     "address article aside caption center details dialog div dl fieldset figcaption figure footer form header hgroup "
     "legend main menu nav ol section summary table tr ul".split()
 )
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -42,7 +44,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _STOCK_PHRASE = re.compile(r"©|cookie|privacy policy|terms of (?:use|service)|subscribe|sign (?:in|up)|advertisement")
 
 HINTS = ("in_chrome", "in_content", "outside_content")
-FEATURES = (*HINTS, "text", "element", "prose", "heading", "item", "links", "length", "share", "sentence", "stock_phrase")
+FEATURES = (*HINTS, *"text element prose heading item links length share sentence stock_phrase".split())
 
 
 class _Role(IntEnum):
@@ -128,9 +130,12 @@ class _TreeBuilder(HTMLParser):
             self._after_break = True
 
     def _role(self, tag: str, attributes: dict[str, str]) -> _Role:
-        if tag in ("article", "main") or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
-            return _Role.CHROME if {"comment", "sponsored"} & set(attributes.get("class", "").split()) else _Role.LANDMARK
-        names = {word.lower() for key in ("class", "id", "role") for word in _NAME_WORD.findall(attributes.get(key, ""))}
+        is_declared = attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
+        if tag in ("article", "main") or is_declared:
+            classes = attributes.get("class", "").split()
+            return _Role.CHROME if "comment" in classes or "sponsored" in classes else _Role.LANDMARK
+        naming = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+        names = {word.lower() for word in _NAME_WORD.findall(naming)}
         signs = (names & _CHROME_NAMES) | ({tag} & _CHROME_TAGS)
         # Within an article, a header holds its title.
         if signs - ({"header"} if self._open_tags["article"] else set()):
@@ -234,7 +239,8 @@ class PageTrees:
             "sentence": [text.endswith((".", "!", "?", "。")) for text in self.texts],
             "stock_phrase": [len(text) < 300 and bool(_STOCK_PHRASE.search(text.lower())) for text in self.texts],
         }
-        return Nodes(self._parent, self._depth, self.is_text.astype(int), np.column_stack([features[name] for name in FEATURES]))
+        matrix = np.column_stack([features[name] for name in FEATURES])
+        return Nodes(self._parent, self._depth, self.is_text.astype(int), matrix)
 
     def joined(self, chosen: np.ndarray) -> list[str]:
         """For each page, its ``chosen`` text blocks, a line each."""

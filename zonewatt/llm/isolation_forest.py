@@ -61,7 +61,8 @@ class IsolationForest:
         A point beyond a node's range would have widened it, and a split in that gap would have ended its path.
         Without this, a point far outside the sample would look no stranger than the sample's own edge.
         """
-        feature, low, high, cut, size = (part[tree] for part in (self.feature, self.low, self.high, self.cut, self.size))
+        feature, cut, size = self.feature[tree], self.cut[tree], self.size[tree]
+        low, high = self.low[tree], self.high[tree]
         row, node = np.arange(len(points)), np.ones(len(points), int)
         length, going_on = np.zeros(len(points)), np.ones(len(points))
         for _ in range(len(size).bit_length() - 2):

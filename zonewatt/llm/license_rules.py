@@ -6,6 +6,7 @@ is tried only on texts that hold one. In a pattern, "license" also stands for "l
 """
 
 _V = "(?:version |ver |v |v)?"
+_GLUED_V = f"(?: {_V}|v?)"
 _BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
 _OR_LATER = "(?:of the license )?or (?:at your option )?(?:any )?later"
 _GPL = f"(?:gnu )?general public license (?:gpl )?{_BY_FSF}{_V}"
@@ -104,7 +105,7 @@ VERSIONS = [
     ("afl-3.0", "academic|afl", f"(?:academic free license|afl) {_V}3 0"),
     ("agpl-1.0", "affero", f"{_AGPL}1"),
     ("agpl-3.0", "affero", f"{_AGPL}3"),
-    ("agpl-3.0", "agpl|agpl3|agplv3", f"agpl ?{_V}3"),
+    ("agpl-3.0", "agpl|agpl3|agplv3", f"agpl{_GLUED_V}3"),
     ("agpl-3.0-or-later", "affero", f"{_AGPL}3 (?:0 )?{_OR_LATER}"),
     ("apache-1.0", "apache", f"apache (?:software )?license {_V}1 0"),
     ("apache-1.1", "apache", f"apache (?:software )?license {_V}1 1"),
@@ -157,21 +158,21 @@ VERSIONS = [
     ("gpl-1.0", "general", f"{_GPL}1"),
     ("gpl-2.0", "general", f"{_GPL}2"),
     ("gpl-2.0", "general", "version 2 of the gnu general public license"),
-    ("gpl-2.0", "gpl|gpl2|gplv2", f"gpl ?{_V}2"),
+    ("gpl-2.0", "gpl|gpl2|gplv2", f"gpl{_GLUED_V}2"),
     ("gpl-2.0-or-later", "general", f"{_GPL}2 (?:0 )?{_OR_LATER}"),
-    ("gpl-2.0-or-later", "gpl|gpl2|gplv2", f"gpl ?{_V}2 (?:0 )?{_OR_LATER}"),
+    ("gpl-2.0-or-later", "gpl|gpl2|gplv2", f"gpl{_GLUED_V}2 (?:0 )?{_OR_LATER}"),
     ("gpl-3.0", "general", f"{_GPL}3"),
     ("gpl-3.0", "general", "version 3 of the gnu general public license"),
-    ("gpl-3.0", "gpl|gpl3|gplv3", f"gpl ?{_V}3"),
+    ("gpl-3.0", "gpl|gpl3|gplv3", f"gpl{_GLUED_V}3"),
     ("gpl-3.0-or-later", "general", f"{_GPL}3 (?:0 )?{_OR_LATER}"),
-    ("gpl-3.0-or-later", "gpl|gpl3|gplv3", f"gpl ?{_V}3 (?:0 )?{_OR_LATER}"),
+    ("gpl-3.0-or-later", "gpl|gpl3|gplv3", f"gpl{_GLUED_V}3 (?:0 )?{_OR_LATER}"),
     ("lgpl-2.0", "lesser|library", f"{_LGPL}2"),
-    ("lgpl-2.0", "lgpl|lgpl2|lgplv2", f"lgpl ?{_V}2"),
+    ("lgpl-2.0", "lgpl|lgpl2|lgplv2", f"lgpl{_GLUED_V}2"),
     ("lgpl-2.1", "lesser|library", f"{_LGPL}2 1"),
-    ("lgpl-2.1", "lgpl|lgpl2|lgplv2", f"lgpl ?{_V}2 1"),
+    ("lgpl-2.1", "lgpl|lgpl2|lgplv2", f"lgpl{_GLUED_V}2 1"),
     ("lgpl-2.1-or-later", "lesser|library", f"{_LGPL}2 1 {_OR_LATER}"),
     ("lgpl-3.0", "lesser|library", f"{_LGPL}3"),
-    ("lgpl-3.0", "lgpl|lgpl3|lgplv3", f"lgpl ?{_V}3"),
+    ("lgpl-3.0", "lgpl|lgpl3|lgplv3", f"lgpl{_GLUED_V}3"),
     ("lgpl-3.0-or-later", "lesser|library", f"{_LGPL}3 (?:0 )?{_OR_LATER}"),
     ("lppl-1.3", "latex|lppl", f"(?:latex project public license|lppl) (?:either )?{_V}1 3[abc]?"),
     ("mit-0", "attribution", "mit no attribution"),
@@ -229,7 +230,7 @@ NAMES = [
     ("lgpl", "lgpl", f"gnu lgpl|lgpl licensed?|{_UNDER}lgpl"),
     ("libpng", "libpng", "libpng license"),
     ("lppl", "latex", "latex project public license"),
-    ("mit", "license|licence|licensed|lizenz", "mit (?:style )?licensed?|unter der mit lizenz|license mit"),
+    ("mit", "license|licence|licensed|licenced|lizenz", "mit (?:style )?licensed?|unter der mit lizenz|license mit"),
     ("mit", "expat", "expat license"),
     ("mit", "under", f"{_UNDER}mit"),
     ("mpl", "mozilla", "mozilla public license"),
@@ -273,12 +274,12 @@ STATEMENTS = [
     ("all-rights-reserved", "réservés", "tous droits réservés"),
     ("all-rights-reserved", "reservados", "todos (?:los derechos|os direitos) reservados"),
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
-    ("no-ai-training", "train", "(?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine learning)"),
+    ("no-ai-training", "train", "not be used to train (?:ai|artificial intelligence|machine learning)"),
     ("no-redistribution", "reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
     ("no-redistribution", "redistributed", "may not be published broadcast rewritten or redistributed"),
     ("non-commercial", "commercial|noncommercial", f"for (?:personal )?(?:and )?{_NC} (?:use|purposes) only"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,8} is (?:strictly )?prohibited"),
+    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){1,10} prohibited"),
     ("proprietary", "agreement", "end user license agreement"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "domain", "this (?:work|file|code|software|text) is in the public domain"),

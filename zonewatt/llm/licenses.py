@@ -109,7 +109,8 @@ class _Scanner:
 
     def _open_rules(self, words: Words) -> dict[int, set[int]]:
         """For each text that holds a keyword, the numbers of the rules to try."""
-        keywords, gated = pa.array([word.encode() for word in self._gated], words.values.type), list(self._gated.values())
+        keywords = pa.array([word.encode() for word in self._gated], words.values.type)
+        gated = list(self._gated.values())
         which = pc.index_in(words.values, keywords).fill_null(-1).to_numpy()
         opened = defaultdict(set)
         for text, keyword in set(zip(words.text_of[which >= 0].tolist(), which[which >= 0].tolist())):

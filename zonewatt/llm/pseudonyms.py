@@ -46,7 +46,8 @@ def _alphabet(character: str) -> str:
     if not character.isalnum():
         return character
     if character.isascii():
-        return next(each for each in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if character in each)
+        alphabets = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+        return next(alphabet for alphabet in alphabets if character in alphabet)
     start = ord(character) // 64 * 64
     return "".join(filter(str.isalnum, map(chr, range(start, start + 64))))
 
@@ -127,14 +128,15 @@ def _date(found: re.Match, cipher: Feistel) -> str | None:
     is_padded = found["day"].startswith("0") if is_named else len(found["day"] + found["month"]) == 4
     name = _MONTHS[new.month - 1][: None if found["month"] in _MONTHS else 3]
     width = 2 if is_padded else 1
-    fields = {"year": str(new.year), "month": name if is_named else f"{new.month:0{width}}", "day": f"{new.day:0{width}}"}
+    month_text = name if is_named else f"{new.month:0{width}}"
+    fields = {"year": str(new.year), "month": month_text, "day": f"{new.day:0{width}}"}
     return _refill(found[0], (fields[field] for field in sorted(fields, key=found.start)), "[0-9]+|[A-Za-z]+")
 
 
 def _email(found: re.Match, cipher: Feistel) -> str:
     """Addresses on one host stay on one host, and case does not tell two addresses apart."""
     user, host = (found[part].encode().lower().decode() for part in ("user", "host"))
-    new = f"{_scramble(user, cipher, f'user/{host}')}@{_scramble(host, cipher, 'host')}.{found['top']}"
+    new = f"{_scramble(user, cipher, 'user')}@{_scramble(host, cipher, 'host')}.{found['top']}"
     return "".join(ours.upper() if theirs in string.ascii_uppercase else ours for ours, theirs in zip(new, found[0]))
 
 
@@ -159,12 +161,13 @@ _MONTH_NAME = f"(?P<month>{'|'.join([*_MONTHS, *(name[:3] for name in _MONTHS)])
 _SECRET_NAME = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']? ?[:=] ?["']?"""
 # Where matches overlap, the format that is listed first wins.
 _FORMATS = [
-    _Format("email", _email, r"(?<![\w.%+-])(?P<user>[\w.%+-]{1,256})@(?P<host>[\w.-]{1,253})\.(?P<top>[A-Za-z]{2,24})"),
+    _Format("email", _email, r"(?<![\w.%+-])(?P<user>[\w.%+-]{1,256})@(?P<host>[\w.-]{1,253})\.(?P<top>[A-Za-z]{2,})"),
     _Format("secret", _secret, r"\b(?P<prefix>AKIA|gh[opsu]_|[sr]k_live_|xox[abp]-)(?P<value>[0-9A-Za-z-]{16,4096})"),
-    _Format("secret", _secret, rf"(?P<prefix>{_SECRET_NAME})(?=[A-Za-z_+/-]{{0,64}}[0-9])(?P<value>[\w+/-]{{12,4096}})"),
+    _Format("secret", _secret, rf"(?P<prefix>{_SECRET_NAME})(?=[\w+/-]{{0,64}}[0-9])(?P<value>[\w+/-]{{12,4096}})"),
     _Format("iban", _iban, r"\b[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)\b"),
     _Format("card", _card, rf"{_START}[0-9]{{13,19}}{_END}"),
-    _Format("card", _card, rf"{_START}[0-9]{{4}}([ -])(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}}\1[0-9]{{4,5}}){_END}"),
+    _Format("card", _card, rf"{_START}(?<![0-9]-)[0-9]{{4}}([ -])(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}{_END}"),
+    _Format("card", _card, rf"{_START}(?<![0-9]-)[0-9]{{4}}([ -])[0-9]{{6}}\1[0-9]{{4,5}}{_END}"),
     _Format("ssn", _ssn, rf"{_START}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}"),
     _Format("ip", _ipv4, rf"{_START}(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}{_END}"),
     _Format("ip", _ipv6, r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
@@ -176,7 +179,8 @@ _FORMATS = [
     _Format(
         "phone",
         _phone,
-        rf"{_START}(?P<country>\+?1[ .-]?)?(?P<number>(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[.-][0-9]{{4}}){_END}",
+        rf"{_START}(?P<country>\+?1[ .-]?)?"
+        rf"(?P<number>(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[.-][0-9]{{4}}){_END}",
     ),
     _Format(
         "phone",
@@ -193,10 +197,13 @@ def replace_personal_data(text: str, cipher: Feistel) -> tuple[str, Counter]:
     """The text with pseudonyms, and the number of replacements by kind."""
     taken, edits, counts = bytearray(len(text)), [], Counter()
     for kind, replace, pattern in _FORMATS:
-        for found in re.finditer(pattern, text):
+        search, position = re.compile(pattern).search, 0
+        while found := search(text, position):
             start, end = found.span()
+            # A valid value may begin inside a match that is refused.
+            position = start + 1
             if not any(taken[start:end]) and (pseudonym := replace(found, cipher)):
-                taken[start:end] = b"\1" * (end - start)
+                taken[start:end], position = b"\1" * (end - start), end
                 edits.append((start, end, pseudonym))
                 counts[kind] += 1
     parts, done = [], 0

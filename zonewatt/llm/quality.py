@@ -29,7 +29,7 @@ _STATISTICS = (
 )
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _CONTINUATION_BYTES = byte_class(range(0x80, 0xC0))
-_OTHER_CLASSES = [byte_class(members.encode()) for members in (string.ascii_uppercase, string.digits, string.punctuation)]
+_OTHER_CLASSES = [byte_class(each.encode()) for each in (string.ascii_uppercase, string.digits, string.punctuation)]
 _LONG_WORD = 20
 _RATIO_RESOLUTION = 0.05
 _SCORE_STEPS = 1000

@@ -51,9 +51,12 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     place = running_total(words.ends - words.starts + 1)
     shift = (bounds - place[words.first])[text_of]
     spans = map(slice, memoryview(place[first] + shift), memoryview(place[after] + shift - 1))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(spaced.__getitem__, spans), repeat(HASH_SEED)), "<u8", len(first))
+    shingles = map(spaced.__getitem__, spans)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(first))
 
-    tallies = (np.bincount(text_of * 256 + byte, minlength=len(texts) * 256) for byte in hashes.view("u1").reshape(-1, 8).T)
+    # Counting the values of each byte, and only then their bits, takes eight passes over the hashes instead of 64.
+    by_byte = hashes.view(np.uint8).reshape(-1, 8).T
+    tallies = (np.bincount(text_of * 256 + byte, minlength=len(texts) * 256) for byte in by_byte)
     votes = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
     majority = 2 * votes > np.bincount(text_of, minlength=len(texts))[:, None]
     return {"fingerprint": np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()}

@@ -116,7 +116,8 @@ class _ChunkCounter:
         data, bounds = flat_bytes(texts)
         values = np.frombuffer(data, np.uint8)
         after_visible = (values[:-1] > ord(" ")) & (values[:-1] <= ord("~"))
-        chunks, codes, first = distinct_chunks(data, bounds, np.flatnonzero(after_visible & (values[1:] == ord(" "))) + 1)
+        cuts = np.flatnonzero(after_visible & (values[1:] == ord(" "))) + 1
+        chunks, codes, first = distinct_chunks(data, bounds, cuts)
         return np.diff(running_total(self._counts(chunks)[codes])[first])
 
     def _counts(self, chunks: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A node in state 1 scores ``features @ weights``, and an edge ``coupling[kind, parent's state, child's state]``."""
+    """A node in state 1 scores ``features @ weights``, and an edge ``coupling[kind, parent state, child state]``."""
 
     weights: np.ndarray
     coupling: np.ndarray
@@ -41,7 +41,9 @@ class TreeModel:
         """Each node's probability of state 1."""
         return self._beliefs(nodes, levels(nodes.depth), 0)[0]
 
-    def _beliefs(self, nodes: Nodes, steps: list[np.ndarray], evidence: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    def _beliefs(
+        self, nodes: Nodes, steps: list[np.ndarray], evidence: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The marginals, and each node's probability of state 1 given either state of its parent."""
         edge, inside = self.coupling[nodes.kind], nodes.features @ self.weights + evidence
         for level in reversed(steps):
@@ -70,7 +72,7 @@ class TreeModel:
         of_weights, of_coupling = np.split(change, [len(self.weights)])
         return TreeModel(self.weights + of_weights, self.coupling + of_coupling.reshape(self.coupling.shape))
 
-    def fit(self, nodes: Nodes, labels: np.ndarray, steps: int = 120, rate: float = 0.1, pull: float = 1.0) -> TreeModel:
+    def fit(self, nodes: Nodes, labels: np.ndarray, steps: int = 120, rate: float = 0.1, pull: float = 1) -> TreeModel:
         """Maximize the likelihood by Adam, under a Gaussian prior of precision ``pull`` around this model."""
         change, mean, square = np.zeros((3, self.weights.size + self.coupling.size))
         for step in range(1, steps + 1):
