@@ -91,5 +91,6 @@ class GridBalanceStream(NetLoadStream):
         return [*super()._updates(arrivals, label), lambda: self._borders.add(flows, label)]
 
     def _derive(self, keys: Keys | None) -> DataFrame:
-        hours = grid.join_outflow(super()._derive(keys), grid.sum_borders(self._borders.read(keys)))
+        senders = keys and Keys(keys.rows.withColumnRenamed(ZONE, "from_zone"), keys.partitions)
+        hours = grid.join_outflow(super()._derive(keys), grid.sum_borders(self._borders.read(senders)))
         return hours.withColumn("net_balance", grid.net_balance())
