@@ -1,4 +1,4 @@
-"""Message passing against enumeration, and extraction on made-up pages in layouts that the model never saw."""
+"""Message passing against enumeration, and extraction on made-up pages, most in layouts that the model never saw."""
 
 from itertools import product
 
@@ -17,10 +17,14 @@ LAYOUTS = {
     "bare": "<div>{menu}</div><div>{other}</div><div>{article}</div><div>&copy; {other}</div>",
     "named": '<div id="header"><h2>{other}</h2></div><div class="has-sidebar"><div class="postContent">{article}</div>'
     '<div class="sidebar"><p>{other}</p></div></div><div class="cookie-notice"><p>{other}</p></div>',
+    "unnamed": "<form><div>{menu}</div><div>{article}</div><div><div><p>{other}</div><div><p>{other}</div></div></form>",
+    "nested": "<header><h1>{other}</h1></header><div class='with-sidebar'><main><article>{article}</article>"
+    "<div><p>{other}</p></div><article><p>{other}</p></article></main></div>",
     "commented": "<header><p>{other}</p></header><main><article>{article}<aside><p>{other}</p></aside>"
     '<form><p>{other}</p><button>Send</button></form></article><section id="comments"><h2>Replies</h2>'
     "<article><p>{other} {other}</p></article></section></main>",
 }
+SEEN = ["landmarks", "commented"]
 
 
 def page(layout, seed):
@@ -36,7 +40,7 @@ def extracted(spark, model, htmls):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    htmls = [None, "<p>no landmark</p>", *(page("landmarks", seed)[0] for seed in range(1, 40))]
+    htmls = [None, "<p>no landmark</p>", *(page(layout, n)[0] for layout in SEEN for n in range(1, 20))]
     return fit_extractor(landmark_labels(spark.createDataFrame([(html,) for html in htmls], "html string")))
 
 
@@ -64,7 +68,8 @@ def test_marginals_and_gradient_match_a_sum_over_all_states():
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_held_out_pages_give_exactly_their_article(spark, model, layout):
     pages = [page(layout, seed) for seed in range(100, 120)]
-    assert extracted(spark, model, [html for html, _ in pages]) == bag(pages)
+    for extractor in (model, PRIOR):
+        assert extracted(spark, extractor, [html for html, _ in pages]) == bag(pages)
 
 
 def test_labels_can_teach_the_opposite_of_the_prior(spark):

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from enum import IntEnum
+from functools import cached_property
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -40,11 +41,12 @@ _CHROME_NAMES = frozenset(
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile("<[A-Za-z!/?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STOCK_PHRASE = re.compile(r"©|cookie|privacy policy|terms of (?:use|service)|subscribe|sign (?:in|up)|advertisement")
 
 HINTS = ("in_chrome", "in_content", "outside_content")
-FEATURES = (*HINTS, *"text element prose heading item links length share sentence stock_phrase".split())
+FEATURES = (*HINTS, *"text element prose heading title item links length share densest sentence stock_phrase".split())
 
 
 class _Role(IntEnum):
@@ -85,7 +87,9 @@ class _TreeBuilder(HTMLParser):
 
     def read(self, html: str) -> None:
         self.feed(html.removeprefix("\ufeff"))
-        self.close()
+        # A tag or comment that the page breaks off in would otherwise come out as text.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -204,38 +208,68 @@ class PageTrees:
     def _tagged(self, tags: frozenset[str]) -> np.ndarray:
         return np.fromiter((tag in tags for tag in self._tags), bool)
 
+    def _page_most(self, values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values, self.roots)[self.page_of]
+
+    @cached_property
+    def _is_title(self) -> np.ndarray:
+        return self._tagged(frozenset(["h1"]))
+
+    @cached_property
     def _in_chrome(self) -> np.ndarray:
-        """Whatever it is called, an element is no chrome if it wraps most of the text and every article or title."""
-        titles, articles = self._tagged(frozenset(["h1"])), self._role == _Role.LANDMARK
-        anchors = np.where(self._page_total(articles) > 0, articles, titles)
+        """Whatever it is called, an element is no chrome if it wraps most of the text and every title and article."""
+        anchors = self._is_title | (self._role == _Role.LANDMARK)
         wraps_anchors = self._summed_up(anchors) >= np.maximum(self._page_total(anchors), 1)
         wraps_text = 2 * self._summed_up(self._chars) > self._page_total(self._chars)
-        return self._within((self._role == _Role.CHROME) & ~(wraps_anchors & wraps_text))
+        wraps_main = self._summed_up(self._tagged(frozenset(["main"]))) > 0
+        return self._within((self._role == _Role.CHROME) & ~(wraps_anchors & wraps_text) & ~wraps_main)
+
+    @cached_property
+    def _plain_chars(self) -> np.ndarray:
+        """The characters of each text block that are in no link and no chrome."""
+        return (self._chars - self._link_chars) * ~self._in_chrome
+
+    def _in_article(self) -> np.ndarray:
+        """The nodes in the innermost landmarks that hold the title and more, or half as much text as the largest."""
+        marked = (self._role == _Role.LANDMARK) & ~self._in_chrome
+        size = self._summed_up(self._plain_chars * ~self._is_title) * marked
+        likely = marked & ((self._summed_up(self._is_title) > 0) & (size > 0) | (2 * size >= self._page_most(size)))
+        innermost = likely & (self._summed_up(likely) == 1)
+        return (self._within(innermost) | self._within(marked) & self._is_title) & ~self._in_chrome
+
+    def _in_densest(self) -> np.ndarray:
+        """The nodes in the element whose own paragraphs hold the most plain text."""
+        holder = np.where(self._tagged(_PROSE | _HEADINGS), self._parent[self._parent], self._parent)
+        held = np.bincount(holder, self._plain_chars, len(holder))
+        return self._within(held == np.maximum(self._page_most(held), 1))
 
     def landmark_text(self) -> np.ndarray:
         """Marks the text blocks that the page's own markup declares to be its article."""
-        return self.is_text & self._within(self._role == _Role.LANDMARK) & ~self._in_chrome()
+        return self.is_text & self._in_article()
 
     def nodes(self) -> Nodes:
         """The nodes with their ``FEATURES``."""
-        in_chrome, chars = self._in_chrome(), self._summed_up(self._chars)
-        in_content = self._within(self._role >= _Role.NAMED_CONTENT) & ~in_chrome
-        plain = (self._chars - self._link_chars) * ~in_chrome
+        declared, plain, chars = self._in_article(), self._plain_chars, self._summed_up(self._chars)
+        has_landmark = self._page_total(declared * plain) > 0
+        named = self._within(self._role == _Role.NAMED_CONTENT) & ~self._in_chrome
+        in_content = np.where(has_landmark, declared, named)
         # A class name alone says the less about the rest of the page, the less of the text it covers.
         coverage = self._page_total(plain * in_content) / np.maximum(self._page_total(plain), 1)
-        certainty = np.where(self._page_total(self.landmark_text() * plain) > 0, 1, coverage)
+        certainty = np.where(has_landmark, 1, coverage)
         features = {
-            "in_chrome": in_chrome,
+            "in_chrome": self._in_chrome,
             "in_content": in_content,
             "outside_content": certainty * (self._summed_up(in_content) == 0),
             "text": self.is_text,
             "element": ~self.is_text,
             "prose": self._tagged(_PROSE),
             "heading": self._tagged(_HEADINGS),
+            "title": self._is_title,
             "item": self._tagged(_ITEMS),
             "links": self._summed_up(self._link_chars) / np.maximum(chars, 1),
             "length": np.minimum(np.log1p(self._chars) / 5, 1.5),
             "share": chars / np.maximum(self._page_total(self._chars), 1),
+            "densest": self._in_densest(),
             "sentence": [text.endswith((".", "!", "?", "。")) for text in self.texts],
             "stock_phrase": [len(text) < 300 and bool(_STOCK_PHRASE.search(text.lower())) for text in self.texts],
         }

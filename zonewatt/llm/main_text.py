@@ -19,7 +19,17 @@ from zonewatt.llm.tree_model import Nodes, TreeModel
 from zonewatt.llm.words import as_objects
 
 # Training starts from these beliefs, and keeps them where the labelled pages say nothing.
-_PRIOR_WEIGHTS = dict(in_chrome=-12, in_content=3, outside_content=-4, links=-6, length=1, stock_phrase=-2)
+_PRIOR_WEIGHTS = {
+    "in_chrome": -14,
+    "in_content": 4,
+    "outside_content": -4,
+    "text": -2,
+    "title": 3,
+    "links": -6,
+    "length": 1,
+    "densest": 2,
+    "stock_phrase": -2,
+}
 PRIOR = TreeModel(np.array([_PRIOR_WEIGHTS.get(name, 0.0) for name in FEATURES]), np.stack([np.eye(2), 2 * np.eye(2)]))
 
 _NODE_COLUMNS = "to_parent long, depth long, kind long, label long, features array<double>"
