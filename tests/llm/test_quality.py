@@ -9,7 +9,7 @@ from zonewatt.llm.isolation_forest import IsolationForest
 from zonewatt.llm.quality import QualityModel, judge_quality, with_rule_statistics
 
 # Ways to corrupt a text on purpose, none of which breaks a hard rule.
-SPOILERS = [lambda word: f"{word}$$$", lambda word: f"{word} |", lambda word: f"{word.upper()}!!"]
+SPOILERS = ["{}$$$".format, "{} |".format, "{0} {0}".format, lambda word: f"{word.upper()}!!"]
 
 
 def labels(spark, rows):
@@ -23,7 +23,7 @@ def is_good(doc_id):
 @pytest.fixture(scope="module")
 def mixed(spark):
     texts = ((n, prose(n, 40 + n)) for n in range(300))
-    return documents(spark, ((n, t if is_good(n) else " ".join(map(SPOILERS[n % 3], t.split()))) for n, t in texts))
+    return documents(spark, ((n, t if is_good(n) else " ".join(map(SPOILERS[n // 5 % 4], t.split()))) for n, t in texts))
 
 
 def test_statistics_of_odd_rows_and_without_labels_only_the_hard_rules_decide(spark):

@@ -29,7 +29,7 @@ _STATISTICS = (
 )
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _CONTINUATION_BYTES = byte_class(range(0x80, 0xC0))
-_OTHER_CLASSES = [byte_class(each.encode()) for each in (string.ascii_uppercase, string.digits, string.punctuation)]
+_OTHER_CLASSES = [byte_class(each.encode()) for each in (string.ascii_uppercase, string.punctuation)]
 _LONG_WORD = 20
 _RATIO_RESOLUTION = 0.05
 _SCORE_STEPS = 1000
@@ -56,13 +56,18 @@ def _statistics(texts: pa.Array) -> Columns:
     word_chars = words.total(sizes) - words.count_bytes(_CONTINUATION_BYTES)
     n_symbols, n_repeat_words = words.count_bytes(_SYMBOLS), words.total(_in_repeated_window(words))
     n_lines, n_dup_lines = _line_counts(texts, words)
+    is_new = run_heads(words.codes, words.text_of)
+    beside_its_twin = ~(is_new & np.roll(is_new, -1))
+    initials = np.frombuffer(words.data, np.uint8)[words.starts]
     shares = [
         (n_symbols, word_chars),
         *((words.count_bytes(members), word_chars) for members in _OTHER_CLASSES),
         (n_symbols, n_words),
         (word_chars / _LONG_WORD, n_words),
         (words.total(sizes == 1), n_words),
-        (words.total(~run_heads(words.codes, words.text_of)), n_words),
+        (words.total((initials >= ord("0")) & (initials <= ord("9"))), n_words),
+        (words.total(beside_its_twin), n_words),
+        (words.total(beside_its_twin * sizes), words.total(sizes)),
         (n_repeat_words, n_words),
         (n_dup_lines, n_lines),
     ]
