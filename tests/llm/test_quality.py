@@ -29,7 +29,7 @@ def mixed(spark):
 def test_statistics_of_odd_rows_and_without_labels_only_the_hard_rules_decide(spark):
     docs = documents(spark, ODD_DOCS, clashing=["n_words", "kept", "computed"])
     expected = [(doc_id, *brute_force.rule_statistics(text)) for doc_id, text in ODD_DOCS]
-    assert bag(judge_quality(docs, labels(spark, []))) == bag((*row, 0.0, not row[-1]) for row in expected)
+    assert bag(judge_quality(docs, labels(spark, []))) == bag((*row, not row[-1], 0.0) for row in expected)
     kept = QualityModel().keep(docs).select("doc_id", "kept")
     assert bag(kept) == bag((row[0], "clash") for row in expected if not row[-1])
 

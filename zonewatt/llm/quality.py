@@ -176,9 +176,10 @@ def _calibrated_threshold(scored: DataFrame) -> float:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, the rule statistics, ``anomaly_score`` and ``kept``.
+    """For each row of ``docs``: ``doc_id``, the rule statistics, ``kept`` and ``anomaly_score``.
 
     Repeated rows each get a row, other columns are ignored, and an empty table gives an empty result.
     """
     statistics = stored(with_rule_statistics(docs.select("doc_id", "text")).drop("text"), "rule-statistics")
-    return QualityModel.fit(statistics, labels).judge(statistics).drop("rule_ratios")
+    judged = QualityModel.fit(statistics, labels).judge(statistics)
+    return judged.select(*statistics.drop("rule_ratios").columns, "kept", "anomaly_score")
