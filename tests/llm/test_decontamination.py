@@ -26,9 +26,10 @@ def test_any_two_substitutions_are_seen_through_and_no_three(spark):
     assert flagged(docs, benchmark(spark, [" ".join(ITEM)])) == set(range(78))
 
 
-@pytest.mark.parametrize("filter_power", [1, 22], ids=["a saturated filter", "a roomy filter"])
-def test_random_texts_match_brute_force(spark, monkeypatch, filter_power):
-    monkeypatch.setattr("zonewatt.llm.decontamination._MAX_FILTER_POWER", filter_power)
+@pytest.mark.parametrize("is_large", [True, False], ids=["too large to broadcast or filter", "small"])
+def test_random_texts_match_brute_force(spark, monkeypatch, is_large):
+    for limit in ["_MAX_FILTER_POWER", "_MAX_BROADCAST_TOKENS"] if is_large else []:
+        monkeypatch.setattr(f"zonewatt.llm.decontamination.{limit}", 1)
     rng = random.Random(1)
     items, texts = ([rng.choices("abc", k=rng.randint(11, 40)) for _ in range(count)] for count in (6, 120))
 

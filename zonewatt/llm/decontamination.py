@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from zonewatt.llm.batches import Batches, Columns, map_batches
 from zonewatt.llm.tables import KEY, document_key, select_documents, stored, whole_text
 from zonewatt.llm.words import ALPHANUMERIC, Words
+from zonewatt.operators.keyed import look_up
 
 # The filter has at most 2**22 words of 64 bits, or 32 MB. A seed sets four bits of one word.
 _MAX_FILTER_POWER = 22
 _PROBE_SHIFTS = (16, 22, 28, 34)
 _SEEDS_PER_BATCH = 20_000
+_MAX_BROADCAST_TOKENS = 4_000_000
 _SEED_COLUMNS = "position long, seed long, context array<long>"
 
 
@@ -74,13 +76,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Ove
 
     texts = docs.select(*document_key(), whole_text().alias("text"))
     columns = f"doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, {_SEED_COLUMNS}"
-    seeds = map_batches(texts, columns, _document_seeds, overlap, _seed_filter(passages))
-    hits = seeds.join(passages, "seed").withColumn("equal", _equal_tokens())
+    count = passages.count()
+    seeds = map_batches(texts, columns, _document_seeds, overlap, _seed_filter(passages, count))
+    if count * len(overlap.context) <= _MAX_BROADCAST_TOKENS:
+        hits = seeds.join(F.broadcast(passages), "seed")
+    else:
+        # A leaked item can be in a large share of the documents, so the join is salted.
+        hits = look_up(stored(seeds, "document-seeds"), passages, ["seed"], spread_by=[*KEY, "position"])
     shifts = range(len(overlap.context) - overlap.window + 1)
     in_windows = [F.bit_count(F.shiftright("equal", shift).bitwiseAND(2**overlap.window - 1)) for shift in shifts]
     # As a generator, the comparison is evaluated once; as a plain filter it would be repeated for every window.
     enough = F.filter(F.array(F.greatest(F.lit(0), *in_windows)), lambda matched: matched >= F.col("needed"))
-    return hits.select(*KEY, "position", "item_id", F.explode(enough).alias("matched_tokens"))
+    compared = hits.withColumn("equal", _equal_tokens())
+    return compared.select(*KEY, "position", "item_id", F.explode(enough).alias("matched_tokens"))
 
 
 def _equal_tokens() -> Column:
@@ -121,8 +129,8 @@ def _document_seeds(batches: Batches, overlap: Overlap, bloom: Broadcast) -> Ite
             yield {**{name: batch[name].take(text_of) for name in KEY}, **seeds}
 
 
-def _seed_filter(passages: DataFrame) -> Broadcast:
-    power = min(math.ceil(math.log2(passages.count() + 1)) + 2, _MAX_FILTER_POWER)
+def _seed_filter(passages: DataFrame, count: int) -> Broadcast:
+    power = min(math.ceil(math.log2(count + 1)) + 2, _MAX_FILTER_POWER)
     probes = (F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in _PROBE_SHIFTS)
     bits = reduce(lambda ours, theirs: ours.bitwiseOR(theirs), probes)
     words = passages.groupBy(F.shiftrightunsigned("seed", 64 - power)).agg(F.bit_or(bits)).toArrow()
