@@ -218,7 +218,7 @@ def pseudonymize(docs: DataFrame, key: bytes | str, restore: bool = False) -> Da
 
     The kinds are card numbers and IBANs with right check digits, possible social security numbers, IP addresses,
     phone numbers, real dates from 1900 to 2099, e-mail addresses and access tokens. Look-alikes that fail their
-    check stay. ``restore`` maps pseudonyms back to their values.
+    check stay. ``restore`` maps pseudonyms back to their values, unless one can be read in two ways, as 04/05/1990 can.
 
     A null or empty text stays as it is. Every row is treated alone, without a shuffle. Other columns pass through,
     except that those of the added names are replaced.

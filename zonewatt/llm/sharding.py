@@ -48,7 +48,8 @@ def assign_shards(
 
     No shard gets more than ``1 + slack`` times the mean number of rows, rounded up. With no slack the counts are at
     most one apart; with some, fewer rows move when rows or shards are added. ``positions`` bounds what is collected
-    and broadcast. It should be far above ``shards``, and stay the same from run to run.
+    and broadcast. It should be far above ``shards``, and stay the same from run to run. ``rows`` is read more than
+    once, and must be the same each time.
 
     Null is a key like any other. Rows with equal keys are told apart by ``tie_breakers``, and may be split between
     shards; repeated rows each get a slot. Columns of the added names are replaced. An empty table stays empty.
