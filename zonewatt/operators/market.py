@@ -30,9 +30,19 @@ def with_time(feed: DataFrame) -> DataFrame:
     return feed if TIME in feed.columns else feed.withColumn(TIME, computed_once(parse_offset_time(F.col("time_text"))))
 
 
+def _is_usable() -> Column:
+    return F.col(ZONE).isNotNull() & F.col(TIME).isNotNull()
+
+
+def narrowed(feed: DataFrame) -> DataFrame:
+    """The parsed feed in a form that is cheap to keep: what only a rejected record needs is null in the others."""
+    landing = ["fetched_at", "start_date", "end_date", "time_text"]
+    return with_time(feed).withColumns({name: F.when(~_is_usable(), F.col(name)) for name in landing})
+
+
 def usable_records(feed: DataFrame) -> DataFrame:
     """The records that have a zone and a readable time. The other operators here take these."""
-    return with_time(feed).where(F.col(ZONE).isNotNull() & F.col(TIME).isNotNull())
+    return with_time(feed).where(_is_usable())
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:

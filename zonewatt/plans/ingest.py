@@ -61,11 +61,12 @@ def ingest_market(
     window = TimeWindow.of(start_date, end_date, MARKET_TIME_ZONE)
     if zones is not None:
         feed = feed.where(F.col(ZONE).isin(list(zones)) | F.col(ZONE).isNull())
-    with cached(market.with_time(feed)) as parsed:
-        # This first write fills the cache, so that the four which follow do not each parse the feed.
-        _set_records_aside(parsed, store)
+    with cached(market.narrowed(feed)) as parsed:
         series = market.market_series(market.usable_records(parsed).where(window.contains(TIME)), neighbors)
-        in_parallel(store.spark, [partial(store.append, name, rows, label) for name, rows in series.items()])
+        appends = [partial(store.append, name, rows, label) for name, rows in series.items()]
+        # Filling the cache first keeps the writers, which start together, from each parsing the feed.
+        parsed.count()
+        in_parallel(store.spark, [*appends, partial(_set_records_aside, parsed, store)])
 
 
 def _set_payloads_aside(parsed: DataFrame, store: Store) -> None:
@@ -102,7 +103,7 @@ def backfill(landed: Inputs, store: Store, years: YearsLike) -> None:
 
     with (
         cached(weather.parse_payloads(landed.read("payloads"), landed.read("sites"))) as parsed,
-        cached(market.with_time(landed.read("feed"))) as feed,
+        cached(market.narrowed(landed.read("feed"))) as feed,
     ):
         series = market.market_series(market.usable_records(feed), landed.read("neighbors"))
         series["weather"] = weather.site_hours(parsed)
