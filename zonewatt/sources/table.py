@@ -204,15 +204,16 @@ class Table:
     def _batches(self) -> list[_Batch]:
         return sorted(map(_Batch.parse, self._folder.folders(self._version(), "batch=")))
 
-    def _folders_of(self, batch: _Batch) -> dict[str, str]:
-        parent = f"{self._version()}/{batch.folder}"
+    def _folders_of(self, batch: _Batch, version: str | None = None) -> dict[str, str]:
+        parent = f"{version or self._version()}/{batch.folder}"
         names = [name for name in self._folder.folders(parent, f"{PART}=") if name != _NO_ROWS]
         return {unquote(name.removeprefix(f"{PART}=")): f"{parent}/{name}" for name in names}
 
     def _live_folders(self) -> dict[str, list[str]]:
         live: dict[str, list[str]] = {}
+        version = self._version()
         for batch in self._batches():
-            for partition, folder in self._folders_of(batch).items():
+            for partition, folder in self._folders_of(batch, version).items():
                 earlier = live.get(partition, []) if batch.mode == _APPEND else []
                 live[partition] = [*earlier, folder]
         return live
