@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonewatt.llm.decontamination import drop_contaminated
 from zonewatt.llm.pieces import encode_pieces
 from zonewatt.llm.pseudonyms import pseudonymize
-from zonewatt.llm.quality import QualityModel, with_rule_statistics
+from zonewatt.llm.quality import drop_poor_documents
 from zonewatt.llm.queries import PIECE_MODEL, piece_digests, pseudonym_key, tokenizer_file
 from zonewatt.llm.simhash import drop_near_duplicates
 from zonewatt.llm.tables import read_table, stored
@@ -23,8 +23,7 @@ from zonewatt.session import create_session, on_all_cores
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a hard rule or that the isolation forest finds anomalous."""
-    docs = on_all_cores(docs)
-    return QualityModel.fit(with_rule_statistics(docs), read_table(spark, sf_dir, "labels")).keep(docs)
+    return drop_poor_documents(on_all_cores(docs), read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.llm.batches import Columns, run_heads, with_computed
 from zonewatt.llm.isolation_forest import IsolationForest
-from zonewatt.llm.tables import bounded_sample, stored, unused_name, whole_text
+from zonewatt.llm.tables import MAX_BROADCAST_KEYS, bounded_sample, stored, unused_name, whole_text
 from zonewatt.llm.words import NOT_NEWLINE, Words, byte_class, covered
 
 MIN_WORDS = 10
@@ -183,3 +183,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     statistics = stored(with_rule_statistics(docs.select("doc_id", "text")).drop("text"), "rule-statistics")
     judged = QualityModel.fit(statistics, labels).judge(statistics)
     return judged.select(*statistics.drop("rule_ratios").columns, "kept", "anomaly_score")
+
+
+def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged. No text is shuffled."""
+    # Only labelled documents matter to the fit. While their ids can be broadcast, the others are not measured for it.
+    is_few = labels.count() <= MAX_BROADCAST_KEYS
+    training = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi") if is_few else docs
+    return QualityModel.fit(with_rule_statistics(training), labels).keep(docs)
