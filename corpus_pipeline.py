@@ -4,6 +4,9 @@
 
 The input folder holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage reads all that the one
 before it kept, from Parquet in the shared folder, so a lost executor costs part of one stage at most.
+
+In every stage, texts of any length are read whole, a null or repeated ``doc_id`` is no reason to drop a row, and an
+empty table stays empty. All but the last return the columns that they were given, whatever their names or nulls.
 """
 
 import sys
@@ -22,22 +25,31 @@ from zonewatt.session import create_session, on_all_cores
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a hard rule or that the isolation forest finds anomalous."""
+    """Drop the documents that fail a hard rule or that the isolation forest finds anomalous.
+
+    Null and empty texts fail the rule on length. Repeated rows stay or go together.
+    """
     return drop_poor_documents(on_all_cores(docs), read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Null and empty texts form one group. Of repeated rows one stays, and equal ids are decided by a hash of the text.
+    """
     return drop_near_duplicates(on_all_cores(docs), shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap a benchmark item."""
+    """Drop the documents that overlap a benchmark item. Null and empty texts stay, and so do clean repeated rows."""
     return drop_contaminated(on_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and bring ``n_chars`` up to date where a text changed."""
+    """Put pseudonyms in place of personal data, and bring ``n_chars`` up to date where a text changed.
+
+    Every row stays. Null, empty and clean texts are unchanged, and repeated rows get the same pseudonyms.
+    """
     hidden = pseudonymize(on_all_cores(docs).select(F.struct("*").alias("row"), "text"), pseudonym_key(spark))
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -45,7 +57,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ``ids``, with their number and the digests of their round trip."""
+    """Each document's SentencePiece ``ids``, with their number and the digests of their round trip.
+
+    Every row gives one row, repeats included. A null or empty text has no ids.
+    """
     return piece_digests(encode_pieces(on_all_cores(docs), tokenizer_file(PIECE_MODEL), decode=True)).drop("decoded")
 
 
