@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, tokenizer
+from tests.llm.corpus import ODD_DOCS, ODD_TEXTS, bag, documents, prose, tokenizer
 from tests.support import assert_same_rows, settings
 from zonewatt.llm import queries, queries_sql
 from zonewatt.llm.feistel import Feistel
@@ -81,6 +81,18 @@ def test_every_stage_of_the_pipeline_takes_effect_and_clean_documents_survive(sp
         assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (len(row.ids), *digests)
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path):
+    tokenizer(queries.PIECE_MODEL)
+    write_inputs(spark, tmp_path, ODD_DOCS, [(None, 1), (20, None)], [None])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    good, distinct, clean, hidden, encoded = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    assert bag(good) == bag(row for row in docs.collect() if not brute_force.rule_statistics(row.text)[-1])
+    fingerprints = [brute_force.fingerprint(row.text) for row in distinct.collect()]
+    assert sorted(fingerprints) == sorted({brute_force.fingerprint(text) for _, text in ODD_DOCS})
+    assert bag(clean) == bag(hidden) == bag(docs)
+    assert bag(encoded.selectExpr("doc_id", "n_tokens > 0")) == bag((n, bool(text)) for n, text in ODD_DOCS)
+
+
 def test_the_stages_keep_the_columns_of_an_empty_corpus(spark, tmp_path):
     tokenizer(queries.PIECE_MODEL)
     write_inputs(spark, tmp_path, [])
