@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from zonewatt.llm.tables import unused_name
 
 # A batch ends with the row that takes it past this size, so a worker's memory follows the longest text at worst.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]

@@ -28,7 +28,7 @@ from zonewatt.llm.words import as_objects, distinct_chunks, hash_each, running_t
 
 MARKER = "▁"
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 7 << 20
 _OUTPUT_CHUNKS = 200_000
 # With more owners, a block's requests would dissolve into rows of a few chunks each.
 _MAX_OWNERS = 4096
