@@ -23,8 +23,6 @@ _PLACE_BITS = 32
 LEAF_CUT = 255
 # A split must explain more than this share of a node's mean square; less is floating-point noise.
 _LEAST_GAIN = 1e-9
-_FINE_SHARD_ROWS = 8192
-_MAX_FINE_SHARDS = 32
 
 
 @dataclass(frozen=True)
@@ -45,9 +43,7 @@ class TreeFamily(Family):
             raise ValueError(f"max_depth must be 1 to {_PLACE_BITS - 1}, and max_bins 2 to {LEAF_CUT + 1}")
 
     def shards(self, data: TrainingSet) -> AbstractContextManager[RDD[Shard]]:
-        """The training rows in shards. A modest table is cut finer than it must be, to keep more cores busy."""
-        finer = min(shard_count(data.train_rows, _FINE_SHARD_ROWS), _MAX_FINE_SHARDS)
-        return sharded(data.train, max(shard_count(data.train_rows, self.rows_per_shard), finer), self.seed)
+        return sharded(data.train, shard_count(data.train_rows, self.rows_per_shard), self.seed)
 
     def outputs(self, spark: SparkSession, parameters: Arrays) -> Column:
         return scoring_column(spark, parameters, ensemble_predictor)
