@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_DOCS, bag, documents, prose
+from tests.support import physical_plan
 from zonewatt.llm.substrings import remove_repeated_passages
 
 
@@ -40,3 +41,10 @@ def test_a_repeat_that_straddles_the_end_of_a_factor_is_found(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(n, prose(7)) for n in range(500)]], ids=["none", "null", "copies"])
 def test_tables_with_nothing_or_everything_repeated(spark, rows):
     assert_matches_brute_force(documents(spark, rows), rows, 13)
+
+
+def test_the_texts_are_shuffled_once(spark, tmp_path):
+    documents(spark, [(1, prose(1)), (2, prose(1))]).write.parquet(f"{tmp_path}/documents")
+    result = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/documents"))
+    result.collect()
+    assert "ReusedExchange [doc_id" in physical_plan(result)

@@ -44,15 +44,18 @@ def remove_repeated_passages(
     A null text has no words. Rows with equal ids are not earlier than one another. A row with a null id loses
     nothing and is no reference. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    links = stored(_reference_links(texts.dropna(), window, block_words, bucket_bytes), "reference-links")
+    rows = docs.select("doc_id", whole_text().alias("text"))
+    # Both joins below take the very same rows, so Spark shuffles the texts only once.
+    texts, unnamed = rows.where(F.col("doc_id").isNotNull()), rows.where(F.col("doc_id").isNull())
+    links = stored(_reference_links(texts, window, block_words, bucket_bytes), "reference-links")
     wanted = links.groupBy(F.col("reference").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
     sources = texts.join(wanted.hint("merge"), "doc_id")
     blocks = map_batches(sources, "reference long, block long, words string", _cut_blocks, window, block_words)
     quoted = links.join(blocks.hint("merge"), ["reference", "block"])
     # A document has at most one link per window, so its own length bounds this list.
     references = quoted.groupBy("doc_id").agg(F.collect_set("words").alias("references"))
-    return map_batches(texts.join(references.hint("merge"), "doc_id", "left"), _RESULT, _parse, window)
+    referenced = texts.join(references.hint("merge"), "doc_id", "left")
+    return map_batches(referenced.unionByName(unnamed, allowMissingColumns=True), _RESULT, _parse, window)
 
 
 def _reference_links(texts: DataFrame, window: int, block_words: int, bucket_bytes: int) -> DataFrame:
