@@ -17,7 +17,8 @@ LAYOUTS = {
     "bare": "<div>{menu}</div><div>{other}</div><div>{article}</div><div>&copy; {other}</div>",
     "named": '<div id="header"><h2>{other}</h2></div><div class="has-sidebar"><div class="postContent">{article}</div>'
     '<div class="sidebar"><p>{other}</p></div></div><div class="cookie-notice"><p>{other}</p></div>',
-    "unnamed": "<form><div>{menu}</div><div>{article}</div><div><div><p>{other}</div><div><p>{other}</div></div></form>",
+    "unnamed": "<form><div>{menu}</div><div>{article}</div>"
+    "<div><div><p>{other}</div><div><p>{other}</div></div></form>",
     "nested": "<header><h1>{other}</h1></header><div class='with-sidebar'><main><article>{article}</article>"
     "<div><p>{other}</p></div><article><p>{other}</p></article></main></div>",
     "commented": "<header><p>{other}</p></header><main><article>{article}<aside><p>{other}</p></aside>"
@@ -87,6 +88,7 @@ def test_odd_and_broken_pages(spark, model):
         ("<title>Only a title</title><!-- <p>gone</p>", ""),
         ('<article><p>a &amp; <b>b</b>c&#33;\n\t d<br>e<script>x="</p>"</script> <i hidden>f</i>', "a & bc! d e"),
         ("<article></div><![odd[x]]><p>one<br> <br>two<p><b>three</article></p>", "one\ntwo\nthree"),
+        ("<article><p>no such &#" + "9" * 5000 + "; character.", "no such \ufffd character."),
         ("<article>" + "<div>" * 3000 + "<p>deep down.", "deep down."),
         ("<article>" + "<p>line.</p>" * 20_000, "\n".join(["line."] * 20_000)),
     ]

@@ -22,8 +22,10 @@ def is_good(doc_id):
 
 @pytest.fixture(scope="module")
 def mixed(spark):
-    texts = ((n, prose(n, 40 + n)) for n in range(300))
-    return documents(spark, ((n, t if is_good(n) else " ".join(map(SPOILERS[n // 5 % 4], t.split()))) for n, t in texts))
+    def text(n):
+        return prose(n, 40 + n) if is_good(n) else " ".join(map(SPOILERS[n // 5 % 4], prose(n, 40 + n).split()))
+
+    return documents(spark, ((n, text(n)) for n in range(300)))
 
 
 def test_statistics_of_odd_rows_and_without_labels_only_the_hard_rules_decide(spark):

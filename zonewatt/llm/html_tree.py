@@ -41,6 +41,10 @@ _CHROME_NAMES = frozenset(
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# As in browsers, elements that would nest deeper than this become siblings. No text is lost by it.
+_MAX_DEPTH = 512
+# No character has so long a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _MARKUP_START = re.compile("<[A-Za-z!/?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STOCK_PHRASE = re.compile(r"©|cookie|privacy policy|terms of (?:use|service)|subscribe|sign (?:in|up)|advertisement")
@@ -86,7 +90,7 @@ class _TreeBuilder(HTMLParser):
         nodes.append(_Node(len(nodes), 0, "body"))
 
     def read(self, html: str) -> None:
-        self.feed(html.removeprefix("\ufeff"))
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         # A tag or comment that the page breaks off in would otherwise come out as text.
         if not _MARKUP_START.match(self.rawdata):
             self.close()
@@ -107,7 +111,9 @@ class _TreeBuilder(HTMLParser):
             self._open_element(_Open(tag, self._open[-1].node, unread=True))
         elif tag in _BLOCKS:
             self._end_block()
-            self._add_node(tag, role=self._role(tag, attributes))
+            holder = self._nodes[self._open[-1].node]
+            parent = self._open[-1].node if holder.depth < _MAX_DEPTH else holder.parent
+            self._add_node(parent, tag, role=self._role(tag, attributes))
             self._open_element(_Open(tag, len(self._nodes) - 1))
         elif tag == "a" and "href" in attributes:
             self._link_depth = len(self._open)
@@ -159,13 +165,13 @@ class _TreeBuilder(HTMLParser):
             self._link_depth = 0
         return tag
 
-    def _add_node(self, tag: str, **fields) -> None:
-        parent = self._open[-1].node
+    def _add_node(self, parent: int, tag: str, **fields) -> None:
         self._nodes.append(_Node(parent, self._nodes[parent].depth + 1, tag, **fields))
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self._add_node(self._nodes[self._open[-1].node].tag, text=text, link_chars=min(self._link_chars, len(text)))
+            parent = self._open[-1].node
+            self._add_node(parent, self._nodes[parent].tag, text=text, link_chars=min(self._link_chars, len(text)))
         self._parts, self._link_chars = [], 0
 
 
