@@ -260,6 +260,21 @@ def test_a_table_made_beforehand_takes_two_appends_and_gives_both_back(spark, lo
     assert len(set(rows_of(table.read(2023), "data_id"))) == 2
 
 
+def test_the_clients_time_zone_moves_no_year_end_and_merges_no_hours(spark):
+    # Clocks in Berlin show the same time at these two instants.
+    twice = [at("2024-10-27T00:30"), at("2024-10-27T01:30")]
+    load = frame(spark, "load", [(n, instant, "AA", n) for n, instant in enumerate([OLD, NEW, *twice])])
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        table = DatabaseTable(spark, database_url(spark), "demand", schemas.LOAD)
+        table.append(load)
+        assert_same_rows(table.read(2024), load.where("data_id > 0"))
+    finally:
+        zones.setDefault(usual)
+
+
 def test_a_database_serves_as_a_source(spark, awkward_tables):
     inputs, database = Inputs(spark, awkward_tables), Database(spark, database_url(spark), {"capacity": "installed"})
     for name in ("generation", "capacity"):

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -25,18 +26,16 @@ URL_SETTING = "spark.zonewatt.jdbc.url"
 TABLE_SETTING = "spark.zonewatt.jdbc.table"
 
 _ROW_NUMBER = "staged_row"
-# Conversions between an instant and its UTC clock time, which no setting of the session can shift.
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_TO_CLOCK = f"{_EPOCH} + unix_micros({TIME}) * INTERVAL '0.000001' SECOND"
-_FROM_CLOCK = f"timestamp_seconds(CAST({TIME} - {_EPOCH} AS DECIMAL(18, 6)))"
+# JDBC converts a time without a zone by the JVM's own zone, so such times travel as text, in UTC.
+_UTC_CLOCK = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({TIME}) * INTERVAL '0.000001' SECOND"
 
 
 class DatabaseTable:
     """An ordinary table ``name`` at a JDBC ``url``. The first append creates it if it does not exist.
 
-    Its ``time_stamp`` column may have a time zone or not; one without holds UTC. JDBC passes such clock times through
-    the JVM's own time zone, so with them the JVMs must run in a zone without summer time. At most ``connections``
-    tasks talk to the database at once. ``options`` go to Spark's JDBC source, for instance ``user`` and ``password``.
+    Its ``time_stamp`` column may have a time zone or not; one without holds UTC, whatever the zones of client and
+    database. Derby alone moves a clock time that its JVM's zone skips for summer time, so run it in UTC. At most
+    ``connections`` tasks talk to the database at once. ``options`` go to Spark's JDBC source, for instance ``user``.
     """
 
     def __init__(
@@ -66,14 +65,14 @@ class DatabaseTable:
         """
         fields = StructType([field for field in self.schema if field.name != "data_id" or field.name in rows.columns])
         rows = on_all_cores(without_nan(conform(rows, fields)))
-        as_clock = rows.withColumn(TIME, F.expr(_TO_CLOCK))
         if not self._exists():
-            self._write(as_clock.limit(0), self.name)
+            self._write(rows.withColumn(TIME, F.expr(_UTC_CLOCK)).limit(0), self.name)
         columns = self._columns()
-        rows = rows if columns[TIME].dataType == TIMESTAMP else as_clock
+        as_text = [] if columns[TIME].dataType == TIMESTAMP else [TIME]
+        rows = rows.withColumns(dict.fromkeys(as_text, F.expr(_UTC_CLOCK).cast("string")))
         numbered = materialize(rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
         quote, staging = self._dialect.quoteIdentifier, f"zonewatt_staging_{uuid.uuid4().hex}"
-        ours = ", ".join(map(quote, fields.names))
+        ours = ", ".join(f"CAST({quote(n)} AS TIMESTAMP)" if n in as_text else quote(n) for n in fields.names)
         theirs = ", ".join(quote(columns[name].name) for name in fields.names)
         self._write(numbered.limit(0), staging)
         try:
@@ -85,9 +84,9 @@ class DatabaseTable:
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period. The database applies the filter, one slice of time per connection."""
-        time = self._columns()[TIME]
-        column = self._dialect.quoteIdentifier(time.name)
-        window = self._extent(column, time) if period is None else as_window(period)
+        columns = self._columns()
+        time, column = columns[TIME], self._dialect.quoteIdentifier(columns[TIME].name)
+        window = self._years(column) if period is None else as_window(period)
         if window is None:
             return no_rows(self.spark, self.schema)
 
@@ -98,15 +97,22 @@ class DatabaseTable:
         step = (window.end - window.start) // self._connections
         bounds = map(literal, [*(window.start + turn * step for turn in range(self._connections)), window.end])
         slices = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(bounds)]
-        rows = self.spark.read.jdbc(self.url, self.name, predicates=slices, properties=self._options)
-        return without_nan(conform(_with_instants(rows, time), self.schema))
-
-    def _extent(self, column: str, time: StructField) -> TimeWindow | None:
-        """A window that holds all rows, or None if there are none."""
-        ends = " UNION ALL ".join(f"SELECT {end}({column}) AS {column} FROM {self.name}" for end in ("MIN", "MAX"))
-        rows = _with_instants(self.spark.read.jdbc(self.url, f"({ends}) ends", properties=self._options), time)
-        bounds = rows.agg(F.unix_seconds(F.min(TIME)), F.unix_seconds(F.max(TIME)) + 1).first()
-        return None if bounds[0] is None else TimeWindow(*(datetime.fromtimestamp(bound, UTC) for bound in bounds))
+        scan = partial(self.spark.read.jdbc, self.url, predicates=slices, properties=self._options)
+        if time.dataType == TIMESTAMP:
+            return without_nan(conform(scan(self.name).toDF(*columns), self.schema))
+        rows = scan(f"(SELECT own.*, CAST({column} AS VARCHAR(32)) AS clock FROM {self.name} own) timed")
+        rows, instant = rows.toDF(*columns, "clock"), F.concat("clock", F.lit("Z")).cast("timestamp")
+        return without_nan(conform(rows.withColumn(TIME, instant), self.schema))
+
+    def _years(self, column: str) -> TimeWindow | None:
+        """A window that holds all rows in any time zone, or None if there are no rows."""
+        ends = f"{{fn YEAR(MIN({column}))}} AS first_year, {{fn YEAR(MAX({column}))}} AS last_year"
+        query = f"(SELECT {ends} FROM {self.name}) ends"
+        first, last = self.spark.read.jdbc(self.url, query, properties=self._options).first()
+        if first is None:
+            return None
+        years = as_window((int(first), int(last)))
+        return TimeWindow(years.start - timedelta(days=1), years.end + timedelta(days=1))
 
     def _columns(self) -> dict[str, StructField]:
         """The table's columns as the database has them, by their names in lower case."""
@@ -137,11 +143,6 @@ class DatabaseTable:
             connection.close()
 
 
-def _with_instants(rows: DataFrame, time: StructField) -> DataFrame:
-    rows = rows.toDF(*map(str.lower, rows.columns))
-    return rows if time.dataType == TIMESTAMP else rows.withColumn(TIME, F.expr(_FROM_CLOCK))
-
-
 class Database:
     """A source whose series and ledger are tables of a SQL database.
 
