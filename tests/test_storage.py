@@ -275,6 +275,35 @@ def test_the_clients_time_zone_moves_no_year_end_and_merges_no_hours(spark):
         zones.setDefault(usual)
 
 
+@pytest.mark.parametrize(
+    "zone, skipped",
+    [
+        ("Europe/Berlin", "2024-03-31T02:30:07.000250"),
+        ("America/Sao_Paulo", "2017-10-15T00:00"),
+        ("America/Nuuk", "2024-03-30T23:30"),
+        ("Australia/Lord_Howe", "2024-10-06T02:15"),
+    ],
+)
+def test_a_utc_time_that_the_clients_clocks_skip_comes_back_unmoved(spark, zone, skipped):
+    load = frame(spark, "load", [(1, at(skipped), "AA", 1.0)])
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        table = DatabaseTable(spark, database_url(spark), "demand", schemas.LOAD)
+        table.append(load)
+        assert_same_rows(table.read(), load)
+    finally:
+        zones.setDefault(usual)
+
+
+def test_null_and_empty_texts_stay_apart_in_a_database(spark):
+    flows = frame(spark, "flows", [(1, OLD, "AA", None, 1.0), (2, OLD, "AA", "", None), (3, OLD, "AA", "BB ", 2.0)])
+    table = DatabaseTable(spark, database_url(spark), "borders", schemas.FLOWS)
+    table.append(flows)
+    assert_same_rows(table.read(), flows)
+
+
 def test_a_database_serves_as_a_source(spark, awkward_tables):
     inputs, database = Inputs(spark, awkward_tables), Database(spark, database_url(spark), {"capacity": "installed"})
     for name in ("generation", "capacity"):

@@ -28,14 +28,21 @@ TABLE_SETTING = "spark.zonewatt.jdbc.table"
 _ROW_NUMBER = "staged_row"
 # JDBC converts a time without a zone by the JVM's own zone, so such times travel as text, in UTC.
 _UTC_CLOCK = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({TIME}) * INTERVAL '0.000001' SECOND"
+# They come back in parts, because an embedded database formats a whole time by the JVM's zone too.
+_CLOCK_PARTS = {
+    "clock_day": "CAST(CAST({} AS DATE) AS CHAR(10))",
+    "clock_hour": "CAST({{fn HOUR({})}} AS INTEGER)",
+    "clock_minute": "CAST({{fn MINUTE({})}} AS INTEGER)",
+    "clock_text": "CAST({} AS VARCHAR(32))",
+}
 
 
 class DatabaseTable:
     """An ordinary table ``name`` at a JDBC ``url``. The first append creates it if it does not exist.
 
     Its ``time_stamp`` column may have a time zone or not; one without holds UTC, whatever the zones of client and
-    database. Derby alone moves a clock time that its JVM's zone skips for summer time, so run it in UTC. At most
-    ``connections`` tasks talk to the database at once. ``options`` go to Spark's JDBC source, for instance ``user``.
+    database. At most ``connections`` tasks talk to the database at once. ``options`` go to Spark's JDBC source, for
+    instance ``user``.
     """
 
     def __init__(
@@ -65,14 +72,13 @@ class DatabaseTable:
         """
         fields = StructType([field for field in self.schema if field.name != "data_id" or field.name in rows.columns])
         rows = on_all_cores(without_nan(conform(rows, fields)))
-        if not self._exists():
+        if not self.exists():
             self._write(rows.withColumn(TIME, F.expr(_UTC_CLOCK)).limit(0), self.name)
         columns = self._columns()
-        as_text = [] if columns[TIME].dataType == TIMESTAMP else [TIME]
-        rows = rows.withColumns(dict.fromkeys(as_text, F.expr(_UTC_CLOCK).cast("string")))
+        rows, values = self._staged(rows, has_time_zone=columns[TIME].dataType == TIMESTAMP)
         numbered = materialize(rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
         quote, staging = self._dialect.quoteIdentifier, f"zonewatt_staging_{uuid.uuid4().hex}"
-        ours = ", ".join(f"CAST({quote(n)} AS TIMESTAMP)" if n in as_text else quote(n) for n in fields.names)
+        ours = ", ".join(values[name] for name in fields.names)
         theirs = ", ".join(quote(columns[name].name) for name in fields.names)
         self._write(numbered.limit(0), staging)
         try:
@@ -82,6 +88,33 @@ class DatabaseTable:
         finally:
             self.execute(f"DROP TABLE {staging}")
 
+    def _staged(self, rows: DataFrame, has_time_zone: bool) -> tuple[DataFrame, dict[str, str]]:
+        """``rows`` in a form that JDBC carries unharmed, and for each column the SQL that restores it."""
+        quote = self._dialect.quoteIdentifier
+        values, carried = {name: quote(name) for name in rows.columns}, {}
+        if not has_time_zone:
+            carried[TIME] = F.expr(_UTC_CLOCK).cast("string")
+            # Derby's cast goes through the JVM's zone, which moves the hour that summer time skips.
+            parse = "TIMESTAMP({})" if self.url.startswith("jdbc:derby") else "CAST({} AS TIMESTAMP)"
+            values[TIME] = parse.format(quote(TIME))
+        # Spark binds a null text as a CLOB, which a VARCHAR column may refuse.
+        for name in (field.name for field in self.schema if field.dataType == STRING and field.nullable):
+            carried |= {name: F.coalesce(name, F.lit("")), f"has_{name}": F.isnotnull(name).cast("int")}
+            values[name] = f"CASE WHEN {quote(f'has_{name}')} = 1 THEN {quote(name)} END"
+        return rows.withColumns(carried), values
+
+    def with_new_ids(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` a ``data_id`` above all stored ones, or none if the database numbers its rows itself."""
+        column = self._dialect.quoteIdentifier(self._columns()["data_id"].name)
+        with self._connection() as (connection, _):
+            select = connection.createStatement().executeQuery
+            if select(f"SELECT {column} FROM {self.name} WHERE 1 = 0").getMetaData().isAutoIncrement(1):
+                return rows.drop("data_id")
+            greatest = select(f"SELECT MAX({column}) FROM {self.name}")
+            greatest.next()
+            last_id = greatest.getLong(1)
+        return rows.withColumn("data_id", F.monotonically_increasing_id() + (last_id + 1))
+
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period. The database applies the filter, one slice of time per connection."""
         columns = self._columns()
@@ -100,8 +133,10 @@ class DatabaseTable:
         scan = partial(self.spark.read.jdbc, self.url, predicates=slices, properties=self._options)
         if time.dataType == TIMESTAMP:
             return without_nan(conform(scan(self.name).toDF(*columns), self.schema))
-        rows = scan(f"(SELECT own.*, CAST({column} AS VARCHAR(32)) AS clock FROM {self.name} own) timed")
-        rows, instant = rows.toDF(*columns, "clock"), F.concat("clock", F.lit("Z")).cast("timestamp")
+        parts = ", ".join(f"{part.format(column)} AS {name}" for name, part in _CLOCK_PARTS.items())
+        rows = scan(f"(SELECT own.*, {parts} FROM {self.name} own) timed").toDF(*columns, *_CLOCK_PARTS)
+        seconds = F.substring_index("clock_text", ":", -1)
+        instant = F.format_string("%s %s:%s:%sZ", "clock_day", "clock_hour", "clock_minute", seconds).cast("timestamp")
         return without_nan(conform(rows.withColumn(TIME, instant), self.schema))
 
     def _years(self, column: str) -> TimeWindow | None:
@@ -124,7 +159,7 @@ class DatabaseTable:
         writer = rows.write.options(createTableColumnTypes=text_types, numPartitions=self._connections)
         writer.jdbc(self.url, table, "append", self._options)
 
-    def _exists(self) -> bool:
+    def exists(self) -> bool:
         with self._connection() as (connection, options):
             return self._jdbc().JdbcUtils.tableExists(connection, options)
 
