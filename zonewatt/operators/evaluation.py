@@ -38,15 +38,15 @@ def by_target(wide: DataFrame, value: str, keys: Sequence[str] = ZONE_HOUR) -> D
     return wide.unpivot(list(keys), TARGETS, "target", value)
 
 
-def pair_with_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+def pair_with_actuals(predictions: DataFrame, actuals: DataFrame, how: str = "inner") -> DataFrame:
     """A row of ``target``, ``actual`` and ``prediction`` for each prediction whose zone-hour is in ``actuals``.
 
-    The other columns of ``predictions`` are kept. Either value may be null.
+    The other columns of ``predictions`` are kept. Either value may be null. ``how="left"`` keeps all predictions.
     """
     measured = actuals.select(*ZONE_HOUR, *(F.col(name).alias(f"{name}_actual") for name in TARGETS))
     pairs = {name: {"actual": F.col(f"{name}_actual"), "prediction": F.col(name)} for name in TARGETS}
     others = [name for name in predictions.columns if name not in TARGETS]
-    return join_hours(predictions, measured).select(*others, one_row_each("target", pairs))
+    return join_hours(predictions, measured, how=how).select(*others, one_row_each("target", pairs))
 
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:

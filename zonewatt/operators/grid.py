@@ -16,7 +16,7 @@ from zonewatt.functions.time import (
     local_midnight,
     on_the_hour,
 )
-from zonewatt.functions.values import total
+from zonewatt.functions.values import one_row_each, total
 from zonewatt.operators.keyed import join_hours, latest
 
 
@@ -88,6 +88,22 @@ def mean_flows(flows: DataFrame) -> DataFrame:
     return sum_borders(borders)
 
 
+def hourly_exchange(flows: DataFrame) -> DataFrame:
+    """Each zone's ``outflow_mw`` and ``inflow_mw`` as read exactly on the hour, from the last revision per border.
+
+    A direction without flows gives 0, and one with only null flows gives null. One scan serves both directions.
+    """
+    borders = latest(taken_on_the_hour(flows), ["from_zone", "to_zone", HOUR], ["flow_mw"])
+    ends = {"outflow_mw": {ZONE: F.col("from_zone")}, "inflow_mw": {ZONE: F.col("to_zone")}}
+
+    def summed(direction: str) -> Column:
+        own = F.col("direction") == direction
+        return F.when(F.bool_or(own), F.sum(F.when(own, F.col("flow_mw")))).otherwise(0.0).alias(direction)
+
+    sides = borders.select(HOUR, "flow_mw", one_row_each("direction", ends)).dropna(subset=ZONE)
+    return sides.groupBy(*ZONE_HOUR).agg(*map(summed, ends))
+
+
 def join_outflow(hours: DataFrame, outflow: DataFrame) -> DataFrame:
     """Keep the zone-hours that have a row in ``outflow``, and add its columns."""
     return join_hours(hours, outflow.withColumnRenamed("from_zone", ZONE))
@@ -116,6 +132,13 @@ def grid_balance(load: DataFrame, generation: DataFrame, flows: DataFrame) -> Da
     return hours.select(*ZONE_HOUR, "avg_load_mw", net_balance().alias("net_balance"))
 
 
+def balance_with_imports(load: DataFrame, generation: DataFrame, flows: DataFrame) -> DataFrame:
+    """Net load less outflow plus inflow, for the hours with a flow either way. Each flow cancels between its ends."""
+    hours = join_hours(net_load(load, generation), hourly_exchange(flows))
+    balance = (net_balance() + F.col("inflow_mw")).alias("net_balance")
+    return hours.select(*ZONE_HOUR, "avg_load_mw", "outflow_mw", "inflow_mw", balance)
+
+
 def mean_grid_balance(load: DataFrame, generation: DataFrame, flows: DataFrame) -> DataFrame:
     """The grid balance from all the readings within each hour, rather than only those on the hour."""
     hours = join_outflow(join_hours(hourly_load(load), mean_generation(generation)), mean_flows(flows))

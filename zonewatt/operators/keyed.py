@@ -28,13 +28,13 @@ def latest(
     return rows.groupBy(*keys).agg(F.max(order).alias(order), *newest, *extra)
 
 
-def join_hours(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Inner-join frames on zone and hour.
+def join_hours(first: DataFrame, *others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join frames on zone and hour.
 
     Hourly frames grow with the data, so none is ever broadcast. A merge join can spill, and costs no shuffle for
     a frame that was just aggregated by zone and hour.
     """
-    return reduce(lambda left, right: left.join(right.hint("merge"), ZONE_HOUR), others, first)
+    return reduce(lambda left, right: left.join(right.hint("merge"), ZONE_HOUR, how), others, first)
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

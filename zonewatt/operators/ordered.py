@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonewatt.functions.time import DAY_MICROS, floor_time
+from zonewatt.operators.keyed import look_up_dimension
+from zonewatt.session import materialize
 
 _BLOCK = "_block"
+# Blocks per unit of a value's logarithm. Each grid cuts a block of the one before into a few million at most.
+_LOG_GRIDS = (2.0**10, 2.0**31)
 
 
 def time_block(instant: str, days: int = 128) -> Column:
@@ -80,5 +84,29 @@ def least_before(
     return both.select(*rows.columns, *(F.least(name, f"_{name}").alias(name) for name in values))
 
 
+def kth_smallest(rows: DataFrame, keys: Sequence[str], value: str, rank: Callable[[Column], Column]) -> DataFrame:
+    """Per key, exactly the ``rank(n)``-th smallest of its n values, from 1. A key without that many has no row.
+
+    Values must not be negative, and nulls are skipped. No values are sorted: they are counted in blocks on the map
+    side, and only the block that holds the rank is counted again, more finely.
+    """
+    candidates = materialize(rows.select(*keys, value).dropna(subset=value))
+    in_series = Window.partitionBy(*keys)
+
+    def locate(candidates: DataFrame, block: Column) -> DataFrame:
+        """Per key, the block that holds the wanted value, and the ``_rank`` of that value within it."""
+        counts = candidates.groupBy(*keys, "_rank", block.alias(_BLOCK)).count()
+        wanted = F.coalesce("_rank", rank(F.sum("count").over(in_series)))
+        within = wanted - F.zeroifnull(F.sum("count").over(_earlier(keys, [_BLOCK])))
+        return counts.withColumn("_rank", within).where(F.col("_rank").between(1, F.col("count"))).drop("count")
+
+    narrowed = candidates.withColumn("_rank", F.lit(None).cast("long"))
+    for grid in _LOG_GRIDS:
+        block = F.coalesce(F.floor(F.log(value) * grid), F.lit(-(2**62)))
+        found = materialize(locate(narrowed, block))
+        narrowed = look_up_dimension(candidates, found, keys, [value]).where(block == F.col(_BLOCK)).drop(_BLOCK)
+    return locate(narrowed, F.col(value)).select(*keys, F.col(_BLOCK).alias(value))
+
+
 def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonewatt.columns import ZONE_HOUR
 from zonewatt.operators import evaluation, quantiles
 from zonewatt.periods import TEST_YEAR, TRAIN_VALID_TEST, Period, Splits, TimeWindow, as_window
-from zonewatt.plans import relations, reports
+from zonewatt.plans import bands, relations, reports
+from zonewatt.session import scratch_folder
 from zonewatt.sources.inputs import Inputs
 
 
@@ -94,6 +95,22 @@ def interval_coverage(spark: SparkSession, folder: str, period: Period = TEST_YE
     return quantiles.interval_coverage(_quantiles(spark, folder, period), actuals)
 
 
+def conformal_bands(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    start: str = "2024-01-01",
+    end: str = "2024-07-01",
+    level: float = 0.8,
+) -> DataFrame:
+    """A band around each point prediction, calibrated on the model's errors in an earlier UTC window.
+
+    Each model's coverage per target is logged, and saved in ``output`` beside the bands.
+    """
+    inputs, output = Inputs(spark, folder), output or scratch_folder(spark, "bands")
+    return bands.calibrate_bands(inputs.read("predictions"), inputs, output, TimeWindow.of(start, end), level)[0]
+
+
 def quantile_calibration(spark: SparkSession, folder: str, period: Period = TEST_YEAR) -> DataFrame:
     """How often the actuals fall below each predicted quantile, which shows on which side a band is wrong."""
     actuals = relations.actuals(Inputs(spark, folder), period)

@@ -118,3 +118,14 @@ SELECT model, target, alpha, count(*) AS pair_count, count(*) FILTER (actual < p
        CASE WHEN share_below > alpha THEN share_below - alpha
             WHEN share_at_most < alpha THEN share_at_most - alpha ELSE 0 END AS calibration_gap
 FROM test_pairs WHERE alpha IS NOT NULL GROUP BY model, target, alpha"""
+
+CONFORMAL_BANDS = f"""{_WITH_PAIRS},
+margins AS (
+    SELECT model, target, abs(residual) AS margin FROM test_pairs WHERE alpha IS NULL AND month(hourly) <= 6
+    QUALIFY row_number() OVER (PARTITION BY model, target ORDER BY abs(residual))
+        = (4 * (count(*) OVER (PARTITION BY model, target) + 1) + 4) // 5)
+SELECT model, country_code, hourly, target, prediction,
+       prediction - margin AS lower_bound, prediction + margin AS upper_bound,
+       abs(actual - prediction) <= margin AS covered
+FROM predicted LEFT JOIN actuals USING (country_code, hourly, target) LEFT JOIN margins USING (model, target)
+WHERE alpha IS NULL AND hourly >= '2024-07-01' AND prediction IS NOT NULL"""

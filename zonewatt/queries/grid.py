@@ -44,6 +44,12 @@ def grid_balance(spark: SparkSession, folder: str) -> DataFrame:
     return grid.grid_balance(read("load"), read("generation"), read("flows"))
 
 
+def grid_balance_with_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly grid balance with inbound flows counted too, so that flows cancel between neighbouring zones."""
+    read = Inputs(spark, folder).read
+    return grid.balance_with_imports(read("load"), read("generation"), read("flows"))
+
+
 def grid_balance_hour_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly net load less outbound flows, from all the readings within the hour."""
     read = Inputs(spark, folder).read

@@ -2,6 +2,7 @@
 
 from zonewatt.columns import GENERATION, WEATHER_MEANS
 from zonewatt.queries.shared_sql import (
+    ON_THE_HOUR,
     RENEWABLES,
     WITH_SERIES,
     central_european,
@@ -29,6 +30,18 @@ FROM net_hours"""
 
 GRID_BALANCE = f"{WITH_SERIES} SELECT country_code, hourly, avg_load_mw, net_balance FROM balance_hours"
 
+BALANCE_WITH_IMPORTS = f"""{WITH_SERIES},
+borders AS (
+    SELECT * FROM flows WHERE {ON_THE_HOUR}
+    QUALIFY row_number() OVER (PARTITION BY from_zone, to_zone, time_stamp ORDER BY data_id DESC) = 1),
+sent AS (SELECT from_zone AS country_code, time_stamp AS hourly, sum(flow_mw) AS mw FROM borders GROUP BY ALL),
+received AS (SELECT to_zone AS country_code, time_stamp AS hourly, sum(flow_mw) AS mw FROM borders GROUP BY ALL)
+SELECT n.country_code, n.hourly, avg_load_mw,
+       if(s.hourly IS NULL, 0, s.mw) AS outflow_mw, if(r.hourly IS NULL, 0, r.mw) AS inflow_mw,
+       net_load_mw - outflow_mw + inflow_mw AS net_balance
+FROM net_hours n LEFT JOIN sent s USING (country_code, hourly) LEFT JOIN received r USING (country_code, hourly)
+WHERE s.hourly IS NOT NULL OR r.hourly IS NOT NULL"""
+
 GRID_BALANCE_HOUR_MEAN = f"""{WITH_SERIES}, {_MEAN_GENERATION},
 borders AS (
     SELECT from_zone, to_zone, date_trunc('hour', time_stamp) AS hourly, avg(flow_mw) AS flow_mw

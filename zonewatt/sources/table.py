@@ -263,3 +263,10 @@ class Table:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise
             raise ConstraintError(f"{self.path}: {error.getMessageParameters()['errorMessage']}") from error
+
+
+def save_result(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the new version of the table at ``path``, and return them as they read back."""
+    table = Table(rows.sparkSession, path, rows.schema.toNullable())
+    table.replace(rows)
+    return table.read()
