@@ -6,6 +6,7 @@ from zonewatt.columns import FEATURES, GENERATION, HOUR, TARGETS, WEATHER_MEANS,
 from zonewatt.operators import grid
 from zonewatt.operators.capacity import to_capacity_factors
 from zonewatt.operators.features import features_and_targets, with_calendar, with_split
+from zonewatt.operators.keyed import join_hours
 from zonewatt.periods import Period, Splits, as_window
 from zonewatt.sources.inputs import Source, without_nan
 
@@ -51,5 +52,12 @@ def training_frame(
     hours, needed = hourly_relation(source, relation, splits.span), [*ZONE_HOUR, *WEATHER_MEANS, *GENERATION]
     if absent := [column for column in needed if column not in hours.columns]:
         raise ValueError(f"features cannot come from {relation!r}, which lacks {absent}")
-    frame = features_and_targets(hours.select(*needed), source.read("capacity"), snapshot_time_zone)
+    snapshots = source.read("capacity", splits.span.window(snapshot_time_zone))
+    frame = features_and_targets(hours.select(*needed), snapshots, snapshot_time_zone)
     return with_split(frame, splits).select(*ZONE_HOUR, "split", *FEATURES, *TARGETS)
+
+
+def net_load_frame(source: Source, splits: Splits) -> DataFrame:
+    """The ``split``, features, load, generation and net load of the hours with all three series. Nulls stay."""
+    weather, load, generation = (source.read(name, splits.span) for name in ("weather", "load", "generation"))
+    return with_split(with_calendar(join_hours(grid.net_load(load, generation), grid.hourly_weather(weather))), splits)

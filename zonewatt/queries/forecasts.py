@@ -1,4 +1,4 @@
-"""Training forecasts of the four capacity factors on past years, and testing them on the latest.
+"""Training forecasts of the four capacity factors, or of net load, on past years, and testing them on the latest.
 
 The tabular models are given the weather of the hour that they predict, so their scores assume that it is known.
 Keyword ``settings`` override the fields of the model's family; the defaults are the full-size models.
@@ -16,6 +16,7 @@ from zonewatt.models.forecaster import ModelSpec
 from zonewatt.operators.features import is_example
 from zonewatt.periods import (
     HISTORY_YEARS,
+    TEST_YEAR,
     TRAIN_ONLY,
     TRAIN_TEST,
     TRAIN_VALID,
@@ -26,6 +27,7 @@ from zonewatt.periods import (
 from zonewatt.plans import linear_studies, relations, selection
 from zonewatt.plans.end_to_end import ForecastRun
 from zonewatt.plans.experiment import Experiment
+from zonewatt.plans.net_load_forecast import run_net_load_forecast
 from zonewatt.plans.scoring import score_weather
 from zonewatt.session import materialize, scratch_folder
 from zonewatt.sources.inputs import Inputs
@@ -115,6 +117,19 @@ def forecast_attention(
     return _test_forecasts(_experiment(spark, folder, output, splits), "attention", spec)
 
 
+def forecast_net_load(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    train_years: YearsLike = (2020, 2023),
+    test_years: YearsLike = TEST_YEAR,
+    levels: Sequence[float] = LEDGER_LEVELS,
+) -> DataFrame:
+    """Test-year quantiles in MW of the demand that is left after solar and wind, beside the actuals."""
+    inputs, output = Inputs(spark, folder), output or scratch_folder(spark, "net-load-forecast")
+    return run_net_load_forecast(inputs, output, train_years=train_years, test_years=test_years, levels=levels)[0]
+
+
 def training_history(
     spark: SparkSession, folder: str, output: str | None = None, splits: Splits = TRAIN_VALID, **settings: Any
 ) -> DataFrame:
