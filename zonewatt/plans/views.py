@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.columns import AVERAGED_MEASURES, FORECASTS, GENERATION, HOUR, QUANTILES, WEATHER_MEANS, ZONE
+from zonewatt.functions.time import utc_year
 from zonewatt.functions.values import quoted
 from zonewatt.operators.keyed import stack
 from zonewatt.session import in_parallel
@@ -65,12 +66,12 @@ VIEWS = {
 }
 
 
-def publish_views(source: Inputs | Store) -> None:
-    """Create the six views in the session's current database, replacing earlier ones.
+def publish_views(source: Inputs | Store, database: str | None = None) -> None:
+    """Create the six views in a database of the catalog, by default the session's current one, replacing earlier ones.
 
     Every session that shares the catalog sees them. A table that a store lacks so far counts as empty.
     """
-    spark, database = source.spark, quoted(source.spark.catalog.currentDatabase())
+    spark, database = source.spark, quoted(database or source.spark.catalog.currentDatabase())
     tables = dict(zip(_TABLES, in_parallel(spark, [partial(source.view, name) for name in _TABLES])))
     statements = (f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(**tables)}" for name, sql in VIEWS.items())
     in_parallel(spark, [partial(spark.sql, statement) for statement in statements])
@@ -83,3 +84,16 @@ def view_extents(spark: SparkSession) -> DataFrame:
     return rows.groupBy("view_name", ZONE).agg(
         F.count("*").alias("row_count"), F.min(HOUR).alias("first_hour"), F.max(HOUR).alias("last_hour")
     )
+
+
+def yearly_conditions(spark: SparkSession) -> DataFrame:
+    """Per zone and UTC year, the hours in ``v_forecast_features`` with their mean wind speed and renewable share.
+
+    The view is read by name, so any session that shares the catalog can report, without knowing where the data lies.
+    """
+    years = spark.table("v_forecast_features").groupBy(ZONE, utc_year(HOUR).alias("utc_year"))
+    return years.agg(
+        F.count("*").alias("hour_count"),
+        F.avg("avg_wind_speed_10m").alias("mean_wind_speed"),
+        F.avg("renewable_share_percent").alias("mean_renewable_share"),
+    )
