@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.llm.batches import Batches, Columns, map_batches
 from zonewatt.llm.tables import stored
+from zonewatt.operators.keyed import look_up
 
 LINKS = "node long, root long"
 
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame, block_links: int = 1_000_000) -> Data
 
     ``links`` has two long columns without nulls. Each step contracts blocks of about ``block_links`` links within
     tasks, then merges across blocks by large and small stars (Kiveris et al., 2014). The number of steps is
-    polylogarithmic, and no task ever has to hold a component or the neighbours of a node.
+    polylogarithmic, and the joins are salted, so no task gets a whole large component or all neighbours of its hub.
     """
     links = stored(links.toDF("node", "root"), "links")
     while True:
@@ -69,11 +70,12 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node in its neighbourhood."""
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    linked = look_up(links, least, ["root"], spread_by=["node"])
+    return linked.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = links.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
-    return least.union(moved).toDF("node", "root").distinct()
+    moved = look_up(links, least, ["node"], spread_by=["root"]).where(F.col("root") != F.col("least"))
+    return least.union(moved.select("root", "least")).toDF("node", "root").distinct()
