@@ -13,13 +13,21 @@ KEY = "a key made up for the test"
 VALUES = [
     ("card", "4111 1111 1111 1111", r"\d{4} \d{4} \d{4} \d{4}"),
     ("card", "378282246310005", r"\d{15}"),
+    ("card", "4111.1111.1111.1111", r"(\d{4}\.){3}\d{4}"),
     ("iban", "GB82 WEST 1234 5698 7654 32", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
     ("iban", "BE68 5390 0754 7034 EUR", r"BE\d\d( \d{4}){3} EUR"),
     ("ssn", "123-45-6789", r"\d{3}-\d\d-\d{4}"),
+    ("ssn", "SSN: 123456789", r"SSN: \d{9}"),
+    ("ssn", "social security no. 123 45 6789", r"social security no\. \d{3} \d\d \d{4}"),
+    ("mac", "00:00:5E:00:53:AF", r"([0-9A-F]{2}:){5}[0-9A-F]{2}"),
     ("ip", "192.0.2.17", r"(\d{1,3}\.){3}\d{1,3}"),
     ("ip", "2001:db8::8a2e:370:7334", r"[0-9a-f:]+"),
     ("phone", "+1 (202) 555-0143", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     ("phone", "+44 20 7946 0958", r"\+44 \d\d \d{4} \d{4}"),
+    ("phone", "(202) 555 0143", r"\(\d{3}\) \d{3} \d{4}"),
+    ("phone", "Tel.: 020 7946 0958", r"Tel\.: \d{3} \d{4} \d{4}"),
+    ("date", "the 3rd of March 1990", r"the \d+(st|nd|rd|th) of [A-Z][a-z]+ \d{4}"),
+    ("date", "JUNE 21, 1975", r"[A-Z]+ \d+, \d{4}"),
     ("date", "1984-02-29", r"\d{4}-\d\d-\d\d"),
     ("date", "03.11.1999", r"\d\d\.\d\d\.\d{4}"),
     ("date", "March 5, 1984", r"[A-Z][a-z]+ \d+, \d{4}"),
@@ -52,6 +60,9 @@ def test_a_value_has_one_pseudonym_however_it_is_written():
     assert hidden("4111-1111-1111-1111").replace("-", "") == card and luhn_digit(card[:-1]) == card[-1]
     assert re.sub(r"\D", "", hidden("+1 (202) 555-0143")) == "1" + re.sub(r"\D", "", hidden("202.555.0143"))
     assert date.fromisoformat(hidden("1984-03-25")) == datetime.strptime(hidden("03/25/1984"), "%m/%d/%Y").date()
+    assert hidden("202 555 0143") == hidden("202-555-0143").replace("-", " ")
+    assert hidden("SSN 123456789") == "SSN " + hidden("123-45-6789").replace("-", "")
+    assert hidden("Sept. 3, 1990") == hidden("Sep. 3, 1990") != "Sep. 3, 1990"
     assert hidden("ANN@EXAMPLE.ORG") == hidden("ann@example.org").upper()
 
 
@@ -62,7 +73,7 @@ def test_values_side_by_side_are_each_replaced():
 
 def test_look_alikes_stay():
     text = "4111111111111112, GB83WEST12345698765432, 666-45-6789, 300.1.1.1, v1.2.3.4.5, 2023-02-29, "
-    text += "12:30:45, a[1::2], @ann"
+    text += "12:30:45, a[1::2], @ann, order 123456789, hotel 12345678, phone 2 times, 1 234 567 890, May 32nd, 1990"
     assert hidden(text) == text
 
 

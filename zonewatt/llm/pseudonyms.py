@@ -10,7 +10,7 @@ import ipaddress
 import re
 import string
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -25,6 +25,7 @@ from zonewatt.llm.feistel import Feistel
 from zonewatt.llm.tables import unused_name, whole_text
 
 _MONTHS = "January February March April May June July August September October November December".split()
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The area, group and serial numbers that a United States social security number can have.
 _SSN_PARTS = [[area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)]
@@ -41,6 +42,14 @@ def _refill(template: str, symbols: Iterable[str], places: str = "[0-9]") -> str
     return re.sub(places, lambda _: next(supply), template)
 
 
+def _with_groups(found: re.Match, values: Mapping[str, str]) -> str:
+    """The matched text with new ``values`` in those of its named groups that took part."""
+    text, offset = found[0], found.start()
+    for name in sorted(filter(found.groupdict().get, values), key=found.start, reverse=True):
+        text = text[: found.start(name) - offset] + values[name] + text[found.end(name) - offset :]
+    return text
+
+
 def _alphabet(character: str) -> str:
     """The characters that may take this one's place. Punctuation stays as it is."""
     if not character.isalnum():
@@ -86,10 +95,11 @@ def _iban(found: re.Match, cipher: Feistel) -> str | None:
 
 
 def _ssn(found: re.Match, cipher: Feistel) -> str | None:
-    parts = [int(part) for part in found[0].split("-")]
+    digits = _digits(found[0])
+    parts = [int(digits[:3]), int(digits[3:5]), int(digits[5:])]
     if any(part not in allowed for part, allowed in zip(parts, _SSN_PARTS)):
         return None
-    return "{:03d}-{:02d}-{:04d}".format(*cipher.permute_symbols(parts, _SSN_PARTS, "ssn"))
+    return _refill(found[0], "{:03d}{:02d}{:04d}".format(*cipher.permute_symbols(parts, _SSN_PARTS, "ssn")))
 
 
 def _ipv4(found: re.Match, cipher: Feistel) -> str | None:
@@ -108,29 +118,35 @@ def _ipv6(found: re.Match, cipher: Feistel) -> str | None:
     return str(ipaddress.IPv6Address(cipher.permute(int(address), 2**128, "ipv6")))
 
 
+def _mac(found: re.Match, cipher: Feistel) -> str:
+    new = f"{cipher.permute(int(re.sub('[:-]', '', found[0]), 16), 2**48, 'mac'):012x}"
+    return _refill(found[0], new.upper() if found[0].isupper() else new, r"\w")
+
+
 def _phone(found: re.Match, cipher: Feistel) -> str | None:
     """The country code stays, so a number keeps its pseudonym with or without it."""
     digits = _digits(found["number"])
     if not 7 <= len(digits) <= 13:
         return None
-    return (found["country"] or "") + _refill(found["number"], _scramble(digits, cipher, "phone"))
+    return _with_groups(found, {"number": _refill(found["number"], _scramble(digits, cipher, "phone"))})
 
 
 def _date(found: re.Match, cipher: Feistel) -> str | None:
     """A day has one pseudonym, however it is written."""
     is_named = found["month"].isalpha()
-    month = [name[:3] for name in _MONTHS].index(found["month"][:3]) + 1 if is_named else int(found["month"])
+    month = [name[:3] for name in _MONTHS].index(found["month"][:3].title()) + 1 if is_named else int(found["month"])
     try:
         ordinal = date(int(found["year"]), month, int(found["day"])).toordinal()
     except ValueError:
         return None
     new = date.fromordinal(*cipher.permute_symbols([ordinal], [_DAYS], "date"))
     is_padded = found["day"].startswith("0") if is_named else len(found["day"] + found["month"]) == 4
-    name = _MONTHS[new.month - 1][: None if found["month"] in _MONTHS else 3]
+    name = _MONTHS[new.month - 1][: None if found["month"].title() in _MONTHS else 3]
+    name = name.upper() if found["month"].isupper() else name
     width = 2 if is_padded else 1
     month_text = name if is_named else f"{new.month:0{width}}"
     fields = {"year": str(new.year), "month": month_text, "day": f"{new.day:0{width}}"}
-    return _refill(found[0], (fields[field] for field in sorted(fields, key=found.start)), "[0-9]+|[A-Za-z]+")
+    return _with_groups(found, {**fields, "ordinal": _ORDINALS.get(new.day, "th")})
 
 
 def _email(found: re.Match, cipher: Feistel) -> str:
@@ -157,7 +173,12 @@ class _Format(NamedTuple):
 
 _START, _END = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9A-Za-z])(?!\.[0-9])"
 _YEAR, _MONTH, _DAY = "(?P<year>(?:19|20)[0-9]{2})", "(?P<month>[0-9]{1,2})", "(?P<day>[0-9]{1,2})"
-_MONTH_NAME = f"(?P<month>{'|'.join([*_MONTHS, *(name[:3] for name in _MONTHS)])})"
+_MONTH_WORDS = "|".join([*_MONTHS, "Sept", *(name[:3] for name in _MONTHS)])
+_MONTH_NAME, _NTH_DAY = f"(?P<month>{_MONTH_WORDS}|{_MONTH_WORDS.upper()})", f"{_DAY}(?P<ordinal>st|nd|rd|th)?"
+# Digits in no telling shape count only after a word that says what they are.
+_LABEL_END = r"(?: number| no)?[.:#]{0,2} ?"
+_SSN_LABEL = rf"\b(?i:(?:ssn|social security){_LABEL_END})"
+_PHONE_LABEL = rf"\b(?i:(?:tel|telephone|phone|mobile|fax){_LABEL_END})"
 _SECRET_NAME = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']? ?[:=] ?["']?"""
 # Where matches overlap, the format that is listed first wins.
 _FORMATS = [
@@ -165,44 +186,51 @@ _FORMATS = [
     _Format("secret", _secret, r"\b(?P<prefix>AKIA|gh[opsu]_|[sr]k_live_|xox[abp]-)(?P<value>[0-9A-Za-z-]{16,4096})"),
     _Format("secret", _secret, rf"(?P<prefix>{_SECRET_NAME})(?=[\w+/-]{{0,64}}[0-9])(?P<value>[\w+/-]{{12,4096}})"),
     _Format("iban", _iban, r"\b[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)\b"),
+    _Format("ssn", _ssn, rf"{_SSN_LABEL}[0-9]{{3}}( ?)[0-9]{{2}}\1[0-9]{{4}}{_END}"),
     _Format("card", _card, rf"{_START}[0-9]{{13,19}}{_END}"),
-    _Format("card", _card, rf"{_START}(?<![0-9]-)[0-9]{{4}}([ -])(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}{_END}"),
+    _Format("card", _card, rf"{_START}(?<![0-9]-)[0-9]{{4}}([ .-])(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}{_END}"),
     _Format("card", _card, rf"{_START}(?<![0-9]-)[0-9]{{4}}([ -])[0-9]{{6}}\1[0-9]{{4,5}}{_END}"),
     _Format("ssn", _ssn, rf"{_START}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}"),
     _Format("ip", _ipv4, rf"{_START}(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}{_END}"),
     _Format("ip", _ipv6, r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
+    _Format("mac", _mac, r"\b(?<![0-9][:-])[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\1){4}[0-9A-Fa-f]{2}\b(?![:-]\w)"),
     _Format("date", _date, rf"{_START}{_YEAR}(?P<mark>[-/]){_MONTH}(?P=mark){_DAY}(?![0-9])"),
     _Format("date", _date, rf"{_START}{_MONTH}/{_DAY}/{_YEAR}{_END}"),
     _Format("date", _date, rf"{_START}{_DAY}(?P<mark>[-./]){_MONTH}(?P=mark){_YEAR}{_END}"),
-    _Format("date", _date, rf"\b{_MONTH_NAME}\.? {_DAY},? {_YEAR}{_END}"),
-    _Format("date", _date, rf"{_START}{_DAY} {_MONTH_NAME}\.?,? {_YEAR}{_END}"),
+    _Format("date", _date, rf"\b{_MONTH_NAME}\.? {_NTH_DAY},? {_YEAR}{_END}"),
+    _Format("date", _date, rf"{_START}{_NTH_DAY} (?:of )?{_MONTH_NAME}\.?,? {_YEAR}{_END}"),
     _Format(
         "phone",
         _phone,
-        rf"{_START}(?P<country>\+?1[ .-]?)?"
+        rf"{_START}(?:\+?1[ .-]?)?"
         rf"(?P<number>(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[.-][0-9]{{4}}){_END}",
     ),
     _Format(
         "phone",
         _phone,
-        rf"{_START}(?P<country>\+(?:[0-9]{{1,3}}[ .-]|[17]|[0-9]{{2}}))"
+        rf"{_START}(?:\+(?:[0-9]{{1,3}}[ .-]|[17]|[0-9]{{2}}))"
         rf"(?P<number>(?:\([0-9]{{1,4}}\) ?)?[0-9](?:[ .-]?[0-9]){{4,11}}){_END}",
     ),
+    _Format("phone", _phone, rf"{_START}(?P<number>(?:\([0-9]{{3}}\) ?|[0-9]{{3}} )[0-9]{{3}} [0-9]{{4}}){_END}"),
+    _Format("phone", _phone, rf"{_PHONE_LABEL}(?P<number>(?:\([0-9]{{2,5}}\) ?)?[0-9](?:[ ./-]?[0-9]){{4,12}}){_END}"),
 ]
 # A text without this holds none of the formats, and is passed over without being read in Python.
-_MAY_HOLD_DATA = "[0-9@]|AKIA|gh[opsu]_|k_live_|xox[abp]-|:[A-Fa-f]*:"
+_MAY_HOLD_DATA = "[0-9@]|AKIA|gh[opsu]_|k_live_|xox[abp]-|:[A-Fa-f]*:|(-[A-Fa-f]{2}){5}"
 
 
 def replace_personal_data(text: str, cipher: Feistel) -> tuple[str, Counter]:
     """The text with pseudonyms, and the number of replacements by kind."""
     taken, edits, counts = bytearray(len(text)), [], Counter()
     for kind, replace, pattern in _FORMATS:
-        search, position = re.compile(pattern).search, 0
-        while found := search(text, position):
-            start, end = found.span()
+        regex, position = re.compile(pattern), 0
+        while found := regex.search(text, position):
             # A valid value may begin inside a match that is refused.
-            position = start + 1
-            if not any(taken[start:end]) and (pseudonym := replace(found, cipher)):
+            position = found.start() + 1
+            # A number of open length can run on into a neighbour that is replaced already. It ends there.
+            if (neighbour := taken.find(1, *found.span())) >= 0:
+                found = regex.match(text, found.start(), neighbour)
+            if found and (pseudonym := replace(found, cipher)):
+                start, end = found.span()
                 taken[start:end], position = b"\1" * (end - start), end
                 edits.append((start, end, pseudonym))
                 counts[kind] += 1
@@ -216,9 +244,10 @@ def replace_personal_data(text: str, cipher: Feistel) -> tuple[str, Counter]:
 def pseudonymize(docs: DataFrame, key: bytes | str, restore: bool = False) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``n_replaced`` and ``replaced_kinds``, comma-joined.
 
-    The kinds are card numbers and IBANs with right check digits, possible social security numbers, IP addresses,
-    phone numbers, real dates from 1900 to 2099, e-mail addresses and access tokens. Look-alikes that fail their
-    check stay. ``restore`` maps pseudonyms back to their values, unless one can be read in two ways, as 04/05/1990 can.
+    The kinds are card numbers and IBANs with right check digits, possible social security numbers, IP and MAC
+    addresses, phone numbers, real dates from 1900 to 2099, e-mail addresses and access tokens. Look-alikes that fail
+    their check stay, and so do bare digits unless a label such as "SSN" or "Tel." comes before them. ``restore`` maps
+    pseudonyms back to their values, unless one can be read in two ways, as 04/05/1990 can.
 
     A null or empty text stays as it is. Every row is treated alone, without a shuffle. Other columns pass through,
     except that those of the added names are replaced.
