@@ -42,3 +42,8 @@ def test_each_turn_starts_from_the_weighted_mean_of_the_one_before(spark, monkey
         losses += [value] * (turn + 1).sum()
         value = value / 2 + np.average(turn, weights=turn + 1)
     assert (state["value"], loss) == approx((value, np.mean(losses)))
+
+
+def test_a_quantile_network_returns_one_state_per_epoch(spark, tmp_path):
+    network = FeedForward(hidden=(256, 256), **FIVE_TURNS)
+    assert 1 < states_sent_to_the_driver(spark, tmp_path, network, (0.1, 0.5, 0.9)) < 5
