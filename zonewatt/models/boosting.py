@@ -8,7 +8,7 @@ smaller is measured; the other's histogram is the rest of their parent's.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +17,7 @@ import numpy as np
 from pyspark import RDD
 
 from zonewatt.models.family import TrainingSet
-from zonewatt.models.shards import Arrays, Shard, keep, mean_over, quantiles_over, reduce_over, sum_over
+from zonewatt.models.shards import Arrays, Shard, freeze_libraries, keep, mean_over, quantiles_over, sum_over
 from zonewatt.models.trees import (
     LEAF_CUT,
     Router,
@@ -56,14 +56,27 @@ class _Progress(NamedTuple):
 
 
 class _Tally(NamedTuple):
-    """The ``counts`` of residuals in sorted ``cells``, each a leaf's table position followed by a bucket."""
+    """The ``counts`` of residuals in sorted cells, each a leaf's table position followed by a bucket.
 
-    cells: np.ndarray
+    The cells are held as the ``steps`` from one to the next, which shrink to almost nothing in a shuffle.
+    """
+
+    steps: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, cells: np.ndarray, counts: np.ndarray) -> _Tally:
+        return cls(np.diff(cells, prepend=0), counts.astype(np.min_scalar_type(int(counts.max()))))
+
+    def cells(self) -> np.ndarray:
+        return self.steps.cumsum()
+
     def merged(self, other: _Tally) -> _Tally:
-        cells, position = np.unique(np.concatenate([self.cells, other.cells]), return_inverse=True)
-        return _Tally(cells, np.bincount(position, np.concatenate([self.counts, other.counts])))
+        cells, counts = np.concatenate([self.cells(), other.cells()]), np.concatenate([self.counts, other.counts])
+        order = np.argsort(cells, kind="stable")
+        cells = cells.take(order)
+        starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+        return _Tally.of(cells.take(starts), np.add.reduceat(counts.take(order), starts, dtype=np.int64))
 
 
 @dataclass(frozen=True)
@@ -71,7 +84,7 @@ class Boosting(TreeFamily):
     """An independent booster of ``trees`` stages per target and, if there are levels, per level.
 
     A leaf's quantile is read from counts of its residuals in geometric buckets, which add up across shards. It is off
-    by at most ``quantile_precision`` times its size.
+    by at most ``quantile_precision`` times its size. The counts stay on the executors.
     """
 
     learning_rate: float = 0.05
@@ -114,8 +127,10 @@ class Boosting(TreeFamily):
         levels = np.array([lane.level or 0 for lane in own_lane])
         if len(leaves := np.flatnonzero((nodes["cut"] == LEAF_CUT) & (levels > 0))):
             width = 2 * np.log1p(self.quantile_precision)
-            tally = reduce_over(progress, partial(_tally_residuals, lanes, nodes, width), _Tally.merged)
-            nodes["value"][leaves, 0] = _leaf_quantiles(tally, leaves, levels[leaves], width)
+            tallies = progress.mapPartitions(partial(_tally_residuals, lanes, nodes, width))
+            by_lane = tallies.reduceByKey(_Tally.merged, min(len(lanes), progress.getNumPartitions()))
+            quantiles = by_lane.values().flatMap(partial(_leaf_quantiles, levels, width)).collectAsMap()
+            nodes["value"][leaves, 0] = [quantiles[leaf] for leaf in leaves.tolist()]
         nodes["value"][:, 0] *= [lane.learning_rate for lane in own_lane]
         return nodes
 
@@ -191,18 +206,28 @@ def _gradients(residuals: np.ndarray, level: float | None) -> np.ndarray:
     return (level - (residuals < 0)) * (residuals != 0)
 
 
-def _tally_residuals(lanes: Sequence[Lane], nodes: np.ndarray, width: float, shard: _Progress) -> _Tally:
-    router, cells = Router(nodes), []
-    for root, lane, residuals in zip(router.roots, lanes, shard.residuals):
-        if lane.level is not None:
-            bucket = np.rint(np.arcsinh(residuals / np.float64(_FINEST_RESIDUAL)) / width).astype(np.int64)
-            cells.append((router.leaves(shard.bins, root) << _BUCKET_BITS) + bucket)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return _Tally(cells, counts.astype(np.int32))
-
-
-def _leaf_quantiles(tally: _Tally, leaves: np.ndarray, levels: np.ndarray, width: float) -> np.ndarray:
-    below, middle = np.concatenate([[0], tally.counts.cumsum()]), leaves << _BUCKET_BITS
-    first, after = (below[np.searchsorted(tally.cells, middle + (side << _BUCKET_BITS - 1))] for side in (-1, 1))
-    bucket = tally.cells[np.searchsorted(below, first + np.ceil(levels * (after - first))) - 1] - middle
-    return _FINEST_RESIDUAL * np.sinh(bucket * width)
+def _tally_residuals(
+    lanes: Sequence[Lane], nodes: np.ndarray, width: float, shards: Iterable[_Progress]
+) -> Iterator[tuple[int, _Tally]]:
+    """One tally of a task's shards for each lane that has a level, by the lane's position."""
+    freeze_libraries()
+    router, shards = Router(nodes), list(shards)
+
+    def cells(position: int, shard: _Progress) -> np.ndarray:
+        bucket = np.rint(np.arcsinh(shard.residuals[position] / np.float64(_FINEST_RESIDUAL)) / width).astype(np.int64)
+        return (router.leaves(shard.bins, router.roots[position]) << _BUCKET_BITS) + bucket
+
+    for position, lane in enumerate(lanes):
+        if shards and lane.level is not None:
+            found = np.concatenate([cells(position, shard) for shard in shards])
+            yield position, _Tally.of(*np.unique(found, return_counts=True))
+
+
+def _leaf_quantiles(levels: np.ndarray, width: float, tally: _Tally) -> Iterator[tuple[int, float]]:
+    """The table position of each leaf in a tally, with the quantile that ``levels`` names for that position."""
+    cells, half = tally.cells(), 1 << _BUCKET_BITS - 1
+    leaves = np.unique(cells + half >> _BUCKET_BITS)
+    below, middle = np.concatenate([[0], tally.counts.cumsum(dtype=np.int64)]), leaves << _BUCKET_BITS
+    first, after = (below[np.searchsorted(cells, middle + side * half)] for side in (-1, 1))
+    bucket = cells[np.searchsorted(below, first + np.ceil(levels[leaves] * (after - first))) - 1] - middle
+    return zip(leaves.tolist(), (_FINEST_RESIDUAL * np.sinh(bucket * width)).tolist())

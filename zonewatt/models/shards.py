@@ -6,10 +6,11 @@ imperative work on a whole shard followed by a tree-shaped reduction, and has no
 
 import gc
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -138,43 +139,41 @@ def freeze_libraries() -> None:
         gc.freeze()
 
 
-def reduce_over(
-    shards: RDD[T], measure: Callable[[T], U], combine: Callable[[U, U], U], partitions: Sequence[int] | None = None
-) -> U | None:
-    """Combine a measure of all shards, in as many levels as keep each step to a few dozen terms.
+def reduce_over(shards: RDD[T], measure: Callable[[T], U], combine: Callable[[U, U], U]) -> U:
+    """Combine a measure of all shards in their order, in as many levels as keep each step to a few dozen terms.
 
-    Given a few ``partitions``, only those are read; the result is None if they hold no shard.
+    The executors combine, and the driver gets one result. Only the few tasks of a small table answer it directly.
     """
 
-    def measured(shard: T) -> U:
-        # A worker collects garbage after every task. With its libraries frozen out, that no longer outlasts the task.
-        if not gc.get_freeze_count():
-            gc.freeze()
-        return measure(shard)
+    def combined(index: int, terms: Iterator[U]) -> Iterator[tuple[int, U]]:
+        freeze_libraries()
+        for first in terms:
+            yield index, reduce(combine, terms, first)
 
-    if partitions is not None:
-        parts = shards.context.runJob(shards, partial(map, measured), list(partitions))
-        return reduce(combine, parts) if parts else None
-    depth = max(1, math.ceil(math.log(shards.getNumPartitions(), _REDUCE_FAN_IN)))
-    return shards.map(measured).treeReduce(combine, depth)
+    def in_order(index: int, numbered: Iterable[tuple[int, U]]) -> Iterator[tuple[int, U]]:
+        return combined(index, map(itemgetter(1), sorted(numbered, key=itemgetter(0))))
 
+    parts = shards.mapPartitionsWithIndex(lambda index, own: combined(index, map(measure, own)))
+    if shards.getNumPartitions() > _MIN_SHARDS:
+        while (count := parts.getNumPartitions()) > 1:
+            grouped = parts.partitionBy(math.ceil(count / _REDUCE_FAN_IN), lambda index: index // _REDUCE_FAN_IN)
+            parts = grouped.mapPartitionsWithIndex(in_order)
+    return reduce(combine, parts.values().collect())
 
-def sum_over(shards: RDD[T], measure: Callable[[T], Arrays], partitions: Sequence[int] | None = None) -> Arrays:
+
+def sum_over(shards: RDD[T], measure: Callable[[T], Arrays]) -> Arrays:
     """Add up named arrays over the shards."""
-    totals = reduce_over(shards, measure, _add, partitions) or {}
-    return {name: np.asarray(value, np.float64) for name, value in totals.items()}
+    return {name: np.asarray(value, np.float64) for name, value in reduce_over(shards, measure, _add).items()}
 
 
-def mean_over(
-    shards: RDD[Shard], measure: Callable[[Shard], Arrays], partitions: Sequence[int] | None = None
-) -> Arrays:
+def mean_over(shards: RDD[Shard], measure: Callable[[Shard], Arrays]) -> Arrays:
     """Average named arrays over the shards, weighted by their rows. ``rows`` is added, and holds the total."""
 
     def weighted(shard: Shard) -> Arrays:
         rows = np.float64(len(shard.inputs))
         return {"rows": rows, **{name: value * rows for name, value in measure(shard).items()}}
 
-    totals = sum_over(shards, weighted, partitions)
+    totals = sum_over(shards, weighted)
     return {name: value if name == "rows" else value / totals["rows"] for name, value in totals.items()}
 
 
