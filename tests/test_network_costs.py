@@ -47,3 +47,7 @@ def test_each_turn_starts_from_the_weighted_mean_of_the_one_before(spark, monkey
 def test_a_quantile_network_returns_one_state_per_epoch(spark, tmp_path):
     network = FeedForward(hidden=(256, 256), **FIVE_TURNS)
     assert 1 < states_sent_to_the_driver(spark, tmp_path, network, (0.1, 0.5, 0.9)) < 5
+
+
+def test_a_feed_forward_network_returns_one_state_per_epoch(spark, tmp_path):
+    assert 1 < states_sent_to_the_driver(spark, tmp_path, FeedForward(hidden=(256, 256), **FIVE_TURNS)) < 5
