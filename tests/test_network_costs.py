@@ -51,3 +51,9 @@ def test_a_quantile_network_returns_one_state_per_epoch(spark, tmp_path):
 
 def test_a_feed_forward_network_returns_one_state_per_epoch(spark, tmp_path):
     assert 1 < states_sent_to_the_driver(spark, tmp_path, FeedForward(hidden=(256, 256), **FIVE_TURNS)) < 5
+
+
+def test_saving_every_epoch_takes_one_state_each(spark, tmp_path):
+    network = replace(FeedForward(hidden=(256, 256), **FIVE_TURNS), max_epochs=2)
+    assert 2 < states_sent_to_the_driver(spark, tmp_path, network) < 6
+    assert [len(Snapshots(spark, tmp_path).load(epoch)[0]["history"]) for epoch in (1, 2)] == [1, 2]
