@@ -4,13 +4,14 @@ MLlib's forest has a single target, and shuffles a dense histogram for every nod
 one job advances all trees, and the shards send a node's reducer whichever is smaller: histograms or their rows.
 The reducer splits a large node once. It grows a small node, whose rows it has in full, down to the leaves. This is
 the plan of Panda, Herbach, Basu and Bayardo (2009). Nodes travel in bundles of bounded size, so that deep levels
-do not dissolve into tiny messages, and no task ever holds all the rows.
+do not dissolve into tiny messages, and no task ever holds all the rows. Under a small node only the smaller of two
+siblings is counted; the other's histogram is the rest of their parent's.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark import RDD, Broadcast
 
 from zonewatt.models.family import TrainingSet
-from zonewatt.models.shards import Arrays, Shard, share
+from zonewatt.models.shards import Arrays, Shard, freeze_libraries, keep, share
 from zonewatt.models.trees import (
     LEAF_CUT,
     Router,
@@ -43,6 +44,15 @@ _BUNDLE_LARGE_NODES = 64
 _ROWS_PER_BIN = 20
 # Trees are grown in groups that cannot have more nodes than this, which bounds what one job returns.
 _GROUP_NODES = 1 << 21
+# Nor can a group's bootstrap counts, a byte for each tree and row, take more room than this in one task.
+_GROUP_DRAWS = 1 << 27
+# A node is small up to this many shards' worth of rows.
+_SMALL_NODE_SHARDS = 8
+# The numbers of nodes that are split, and of rows that are counted, at once. Their arrays then fit a core's cache.
+_STEP_NODES = 16
+_STEP_ROWS = 1 << 15
+# A shuffle buffers by the number of messages and not by their size, so rows travel in short runs.
+_MESSAGE_ROWS = 1 << 12
 
 
 class _Bundle(NamedTuple):
@@ -54,27 +64,50 @@ class _Bundle(NamedTuple):
 
 
 class _Rows(NamedTuple):
-    """Drawn rows, along the last axis of each array. ``slot`` is the position of a row's node in its bundle."""
+    """Rows, along the first axis of each array. ``weights`` says how often each is drawn for a tree."""
 
-    slot: np.ndarray
     bins: np.ndarray
     weights: np.ndarray
     targets: np.ndarray
 
-    def weighted(self) -> np.ndarray:
-        return np.vstack([self.weights, self.weights * self.targets.astype(np.float64)])
+    def at(self, chosen: np.ndarray) -> _Rows:
+        return _Rows(*(array.take(chosen, axis=0) for array in self))
+
+    def weighted(self) -> list[np.ndarray]:
+        weights = self.weights.astype(np.float64)
+        return [weights, *(weights * target for target in self.targets.T)]
+
+
+class _Drawn(NamedTuple):
+    """A shard's bins with a matrix row per feature, its targets, and its bootstrap counts by tree."""
+
+    bins: np.ndarray
+    targets: np.ndarray
+    weights: dict[int, np.ndarray]
 
 
 class _Piece(NamedTuple):
-    """What some shards know of a bundle: its histograms, and rows that are not counted in those."""
+    """What some shards know of a bundle: its histograms, and rows that are not counted in those.
+
+    Each of the ``parts`` has the position of every row's node in the bundle, and the rows.
+    """
 
-    bundle: _Bundle
     histograms: np.ndarray | int
-    parts: list[_Rows]
-    row_count: int
+    parts: list[tuple[np.ndarray, _Rows]]
+
+    def rows(self, node_count: int) -> tuple[_Rows, list[np.ndarray]]:
+        """All rows, and which of them each node has."""
+        slots, parts = zip(*self.parts)
+        return _Rows(*map(np.concatenate, zip(*parts))), _members(np.concatenate(slots), node_count)
+
 
-    def rows(self) -> _Rows:
-        return _Rows(*(np.concatenate(arrays, axis=-1) for arrays in zip(*self.parts)))
+def _members(slot: np.ndarray, count: int) -> list[np.ndarray]:
+    """Where each number below ``count`` occurs in ``slot``."""
+    return np.split(np.argsort(slot, kind="stable"), np.bincount(slot, minlength=count).cumsum())[:count]
+
+
+def _runs(values: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    return (values[start : start + length] for start in range(0, len(values), length))
 
 
 @dataclass(frozen=True)
@@ -85,9 +118,9 @@ class Forest(TreeFamily):
 
     def fit(self, data: TrainingSet) -> Arrays:
         most_nodes = 2 * min(2**self.max_depth, data.train_rows // self.min_leaf_rows + 1)
-        group_count = min(self.trees, math.ceil(self.trees * most_nodes / _GROUP_NODES))
-        groups = np.array_split(np.arange(self.trees), group_count)
         with self.shards(data) as shards:
+            share_of_group = max(most_nodes / _GROUP_NODES, data.train_rows / shards.getNumPartitions() / _GROUP_DRAWS)
+            groups = np.array_split(np.arange(self.trees), min(self.trees, math.ceil(self.trees * share_of_group)))
             edges = bin_edges(shards, self.max_bins)
             nodes = np.concatenate([self._grow_trees(data, shards, edges, group) for group in groups])
         nodes["value"] /= len(np.unique(tree_of(nodes)))
@@ -98,28 +131,34 @@ class Forest(TreeFamily):
         spark, settled = data.train.sparkSession, [new_leaves(trees[:0], data.target_count)]
         routes = frontier = new_leaves(root_keys(trees), data.target_count)
         frontier["rows"] = data.train_rows
+        drawn = keep(shards.map(partial(self._draw, edges, trees.tolist())))
         while len(frontier):
             plan = self._bundled(frontier, min(_BUNDLE_ROWS, data.train_rows // 8 + 1))
-            shared = share(spark, {**plan, "edges": edges, "nodes": routes})
-            load = np.minimum(frontier["rows"], self.rows_per_shard).sum()
-            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / _BUNDLE_ROWS))
-            pieces = shards.flatMap(partial(self._pieces, shared)).reduceByKey(self._combine, tasks)
-            grown = pieces.values().map(partial(self._grow, shared)).collect()
+            shared = share(spark, {**plan, "nodes": routes})
+            load = np.minimum(frontier["rows"], _SMALL_NODE_SHARDS * self.rows_per_shard).sum()
+            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(load / (4 * _BUNDLE_ROWS)))
+            pieces = drawn.mapPartitions(partial(self._pieces, shared)).partitionBy(min(tasks, len(plan["bundles"])))
+            grown = pieces.mapPartitions(partial(self._grow, shared)).collect()
             shared.destroy()
             above = routes[~np.isin(routes["key"], frontier["key"])]
             done, frontier = (np.concatenate([frontier[:0], *(pair[side] for pair in grown)]) for side in (0, 1))
             settled.append(done)
             if len(frontier):
                 routes = routes_to(frontier, node_table([above, done, frontier]))
+        drawn.unpersist()
         return node_table(settled)
 
     def bootstrap(self, tree: int, shard: Shard) -> np.ndarray:
         """How often each row is drawn for a tree. Poisson counts need no agreement between the shards."""
         return np.random.default_rng([self.seed, tree, shard.number]).poisson(1, len(shard.inputs)).astype(np.uint8)
 
+    def _draw(self, edges: np.ndarray, trees: Sequence[int], shard: Shard) -> _Drawn:
+        weights = {tree: self.bootstrap(tree, shard) for tree in trees}
+        return _Drawn(to_bins(shard.inputs, edges), shard.targets, weights)
+
     def _bundled(self, frontier: np.ndarray, bundle_rows: int) -> Arrays:
         """The ``frontier`` in the order of its ``bundles``, which are matrix rows with the fields of a bundle."""
-        is_small = frontier["rows"] <= min(self.rows_per_shard, 2 * bundle_rows)
+        is_small = frontier["rows"] <= min(_SMALL_NODE_SHARDS * self.rows_per_shard, 2 * bundle_rows)
         order = np.lexsort([frontier["key"], is_small, tree_of(frontier)])
         frontier, is_small = frontier[order], is_small[order]
         filled = np.where(is_small, frontier["rows"] / bundle_rows, 1 / _BUNDLE_LARGE_NODES).cumsum()
@@ -127,68 +166,114 @@ class Forest(TreeFamily):
         _, starts, sizes = np.unique(kinds, axis=0, return_index=True, return_counts=True)
         return {"frontier": frontier, "bundles": np.column_stack([starts, sizes, is_small[starts]])}
 
-    def _pieces(self, shared: Broadcast[Arrays], shard: Shard) -> Iterator[tuple[int, _Piece]]:
-        """A shard's part of each bundle, by the bundle's number."""
+    def _pieces(self, shared: Broadcast[Arrays], shards: Iterable[_Drawn]) -> Iterator[tuple[int, _Piece]]:
+        """What the shards of one task hold of each bundle, by the bundle's number."""
+        freeze_libraries()
+        if not (shards := list(shards)):
+            return
         nodes, frontier, bundles = (shared.value[name] for name in ("nodes", "frontier", "bundles"))
-        router, bins = Router(nodes), to_bins(shard.inputs, shared.value["edges"])
-        frontier_position = np.full(len(nodes), -1)
-        frontier_position[np.searchsorted(nodes["key"], frontier["key"])] = np.arange(len(frontier))
-        bundle_at = np.repeat(np.arange(len(bundles)), bundles[:, 1])
-        growing = np.unique(tree_of(frontier))
-        for tree, root in zip(growing.tolist(), np.searchsorted(nodes["key"], root_keys(growing))):
-            weights, position = self.bootstrap(tree, shard), frontier_position.take(router.leaves(bins, root))
-            drawn = np.flatnonzero((weights > 0) & (position >= 0))
-            drawn = drawn[np.argsort(position[drawn], kind="stable")]
-            numbers, first_rows = np.unique(bundle_at[position[drawn]], return_index=True)
-            for number, chosen in zip(numbers.tolist(), np.split(drawn, first_rows[1:])):
+        router, tree_at = Router(nodes), tree_of(frontier)
+        bins = np.ascontiguousarray(np.concatenate([shard.bins.T for shard in shards]))
+        targets = np.concatenate([shard.targets for shard in shards])
+        for tree, first, count in zip(*np.unique(tree_at, return_index=True, return_counts=True)):
+            rows = _Rows(bins, np.concatenate([shard.weights[tree] for shard in shards]), targets)
+            position_of = np.full(len(nodes), count, np.min_scalar_type(count))
+            position_of[np.searchsorted(nodes["key"], frontier["key"][first : first + count])] = np.arange(count)
+            root = np.searchsorted(nodes["key"], root_keys(tree))
+            position = np.concatenate([position_of.take(router.leaves(shard.bins, root)) for shard in shards])
+            members = _members(np.maximum(position, (rows.weights == 0) * position.dtype.type(count)), count)
+            for number in np.flatnonzero(tree_at[bundles[:, 0]] == tree).tolist():
                 bundle = _Bundle(*bundles[number].tolist())
-                slot = (position[chosen] - bundle.start).astype(np.int32)
-                rows = _Rows(slot, bins.take(chosen, axis=1), weights[chosen], shard.targets[chosen].T)
-                yield number, self._condense(_Piece(bundle, 0, [rows], len(chosen)))
-
-    def _combine(self, left: _Piece, right: _Piece) -> _Piece:
-        left.parts.extend(right.parts)
-        summed, row_count = left.histograms + right.histograms, left.row_count + right.row_count
-        return self._condense(_Piece(left.bundle, summed, left.parts, row_count))
-
-    def _condense(self, piece: _Piece) -> _Piece:
-        """Count the rows of large nodes into their histograms, once those take less room."""
-        if piece.bundle.is_small or piece.row_count < piece.bundle.size * self.max_bins * _ROWS_PER_BIN:
-            return piece
-        return _Piece(piece.bundle, self._histograms(piece), [], 0)
-
-    def _histograms(self, piece: _Piece) -> np.ndarray:
-        if not piece.parts:
-            return piece.histograms
-        rows = piece.rows()
-        return piece.histograms + histograms(rows.bins, rows.slot, piece.bundle.size, self.max_bins, rows.weighted())
+                for piece in self._condense(bundle, rows, members[bundle.start - first :][: bundle.size]):
+                    yield number, piece
+
+    def _condense(self, bundle: _Bundle, rows: _Rows, members: list[np.ndarray]) -> Iterator[_Piece]:
+        """The rows of a bundle's nodes or, for large nodes, their histograms if those take less room."""
+        sizes = list(map(len, members))
+        if not bundle.is_small and sum(sizes) >= bundle.size * self.max_bins * _ROWS_PER_BIN:
+            yield _Piece(self._histograms(rows, members), [])
+            return
+        slots = np.arange(bundle.size, dtype=np.min_scalar_type(bundle.size)).repeat(sizes)
+        for slot, chosen in zip(_runs(slots, _MESSAGE_ROWS), _runs(np.concatenate(members), _MESSAGE_ROWS)):
+            yield _Piece(0, [(slot, rows.at(chosen))])
+
+    def _histograms(self, rows: _Rows, members: Sequence[np.ndarray]) -> np.ndarray:
+        """The histograms of nodes, each of which is given as the positions of its rows."""
+        sizes = np.array(list(map(len, members)))
+        result = np.empty((2 + rows.targets.shape[1], len(members), rows.bins.shape[1], self.max_bins))
+        in_pairs = sizes >= 2 * self.max_bins**2
+        for node in np.flatnonzero(in_pairs):
+            runs = np.array_split(members[node], math.ceil(sizes[node] / max(_STEP_ROWS, 8 * self.max_bins**2)))
+            result[:, node] = sum(self._paired_histogram(rows.at(run)) for run in runs)
+        if len(others := np.flatnonzero(~in_pairs)):
+            own = rows.at(np.concatenate([members[node] for node in others]))
+            slot = np.arange(len(others)).repeat(sizes[others])
+            result[:, others] = histograms(own.bins.T, slot, len(others), self.max_bins, own.weighted())
+        return result
+
+    def _paired_histogram(self, rows: _Rows) -> np.ndarray:
+        """One node's histogram. Features are counted two at a time in a table, whose margins give both."""
+        values, features, width = [None, *rows.weighted()], rows.bins.shape[1], self.max_bins
+        result = np.empty((len(values), features, width))
+        for first in range(0, features, 2):
+            second = min(first + 1, features - 1)
+            cell = np.multiply(rows.bins[:, first], width, dtype=np.intp) + rows.bins[:, second]
+            for statistic, weights in enumerate(values):
+                table = np.bincount(cell, weights, width**2).reshape(width, width)
+                result[statistic, first], result[statistic, second] = table.sum(axis=1), table.sum(axis=0)
+        return result
 
     def _split(self, nodes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The nodes with their splits, their children, and which children may split in turn."""
         nodes, children = split_nodes(nodes, counted[0], counted[1], counted[2:], self.min_leaf_rows)
         return nodes, children, may_split(children, self.max_depth, self.min_leaf_rows)
 
-    def _grow(self, shared: Broadcast[Arrays], piece: _Piece) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that are now settled in and under a bundle, and those that the next job must take up."""
-        start, size, is_small = piece.bundle
-        nodes = shared.value["frontier"][start : start + size]
-        if not is_small:
-            nodes, children, pending = self._split(nodes, self._histograms(piece))
-            return np.concatenate([nodes, children[~pending]]), children[pending]
-        rows = piece.rows()
-        by_node = (_Rows(*(array.compress(rows.slot == slot, axis=-1) for array in rows)) for slot in range(size))
-        return np.concatenate([self._subtree(nodes[[slot]], own) for slot, own in enumerate(by_node)]), nodes[:0]
-
-    def _subtree(self, level: np.ndarray, rows: _Rows) -> np.ndarray:
-        """One node, and all that grow under it from its rows."""
-        bins, values, slot = rows.bins, rows.weighted(), np.zeros(len(rows.slot), np.intp)
-        settled = []
-        while len(level):
-            level, children, pending = self._split(level, histograms(bins, slot, len(level), self.max_bins, values))
-            settled += [level, children[~pending]]
-            next_slots = np.full((len(level), 2), -1)
-            next_slots[level["cut"] != LEAF_CUT] = np.where(pending, pending.cumsum() - 1, -1).reshape(-1, 2)
-            goes_right = bins[level["feature"][slot], np.arange(len(slot))] > level["cut"][slot]
-            slot, level = next_slots[slot, goes_right.astype(np.intp)], children[pending]
-            bins, values, slot = (array.compress(slot >= 0, axis=-1) for array in (bins, values, slot))
-        return np.concatenate(settled)
+    def _grow(
+        self, shared: Broadcast[Arrays], pieces: Iterable[tuple[int, _Piece]]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each bundle, the nodes that are now settled in and under it, and those that the next job must take up."""
+        freeze_libraries()
+        whole: dict[int, _Piece] = {}
+        for number, piece in pieces:
+            summed, parts = whole.get(number, (0, []))
+            parts.extend(piece.parts)
+            whole[number] = _Piece(summed + piece.histograms, parts)
+        while whole:
+            number, piece = whole.popitem()
+            start, size, is_small = shared.value["bundles"][number].tolist()
+            nodes = shared.value["frontier"][start : start + size]
+            if is_small:
+                yield np.concatenate(list(self._subtrees(nodes, *piece.rows(size)))), nodes[:0]
+            else:
+                counted = piece.histograms + (self._histograms(*piece.rows(size)) if piece.parts else 0)
+                nodes, children, pending = self._split(nodes, counted)
+                yield np.concatenate([nodes, children[~pending]]), children[pending]
+
+    def _subtrees(self, nodes: np.ndarray, rows: _Rows, members: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Small nodes, and all that grow under them from their rows."""
+        columns = np.ascontiguousarray(rows.bins.T)
+
+        def under(level: np.ndarray, members: list[np.ndarray], counted: np.ndarray) -> Iterator[np.ndarray]:
+            level, children, pending = self._split(level, counted)
+            yield from (level, children[~pending])
+            if not pending.any():
+                return
+            goes_on = pending.reshape(-1, 2).any(axis=1)
+            parents, sides = np.flatnonzero(level["cut"] != LEAF_CUT)[goes_on], []
+            children, pending = children[goes_on.repeat(2)], pending[goes_on.repeat(2)]
+            for parent, feature, cut in zip(parents, level["feature"][parents], level["cut"][parents]):
+                goes_right = columns[feature].take(members[parent]) > cut
+                sides += [members[parent].compress(~goes_right), members[parent].compress(goes_right)]
+            smaller = np.arange(0, len(children), 2) + children["rows"].reshape(-1, 2).argmin(axis=1)
+            of_smaller = self._histograms(rows, [sides[child] for child in smaller])
+            of_larger = counted.take(parents, axis=1) - of_smaller
+            # Rounding must leave nothing in a bin without rows.
+            of_larger[2:] *= of_larger[0] > 0
+            counted, order = np.concatenate([of_smaller, of_larger], axis=1), np.concatenate([smaller, smaller ^ 1])
+            for run in _runs(np.flatnonzero(pending[order]), _STEP_NODES):
+                own = order[run]
+                yield from under(children[own], [sides[child] for child in own], counted.take(run, axis=1))
+
+        for start in range(0, len(nodes), _STEP_NODES):
+            run = slice(start, start + _STEP_NODES)
+            yield from under(nodes[run], members[run], self._histograms(rows, members[run]))
