@@ -7,6 +7,7 @@ from tests.costs import costs
 from tests.support import rows_of, settings
 from zonewatt import schemas
 from zonewatt.operators import audits
+from zonewatt.plans import maintenance
 from zonewatt.sources.table import conform
 
 
@@ -29,3 +30,18 @@ def test_the_cadence_audit_shuffles_a_reading_once_and_hot_copies_never(spark, w
         report = rows_of(audits.cadence({"weather": weather}))
     assert report == [("weather", "AA", 1, 20_000, 10_000, 10_000, 0, 3600)]
     assert 10_000 < spent.shuffled_rows < 14_000
+
+
+def test_compaction_takes_as_many_tasks_as_can_hold_its_rows(spark, weather, tmp_path, monkeypatch):
+    monkeypatch.setattr("zonewatt.operators.keyed._TASK_ROWS", 5000)
+    target = maintenance.compacted_weather(spark, str(tmp_path))
+    replace, tasks = target.replace, []
+
+    def counting(rows, **options):
+        tasks.append(rows.rdd.getNumPartitions())
+        replace(rows, **options)
+
+    monkeypatch.setattr(target, "replace", counting)
+    maintenance.compact_weather(weather, target)
+    expected = [*((number, number, 1) for number in range(1, 10_000)), (19_999, 19_999, 10_001)]
+    assert rows_of(target.read(), "data_id", "wind_speed_10m", "version_count") == expected and tasks[0] >= 4

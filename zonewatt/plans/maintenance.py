@@ -9,7 +9,8 @@ from zonewatt import schemas
 from zonewatt.columns import GENERATION, HOUR, TIME, WEATHER_MEASURES, ZONE, ZONE_HOUR
 from zonewatt.functions.values import first_label, row_hash
 from zonewatt.operators import grid, market
-from zonewatt.operators.keyed import latest
+from zonewatt.operators.keyed import collapse_in_blocks, latest
+from zonewatt.operators.ordered import time_block
 from zonewatt.schemas import DOUBLE, LONG, STRING, TIMESTAMP, optional, required
 from zonewatt.session import cached
 from zonewatt.sources.change_log import ChangeLog, Keys
@@ -41,8 +42,14 @@ def compact_weather(weather: DataFrame, target: Table) -> None:
 
     The target may be the table that ``weather`` is read from. Its earlier version stays readable throughout.
     """
-    versions = F.count("*").alias("version_count")
-    target.replace(latest(weather, [ZONE, "loc", TIME], WEATHER_MEASURES, extra=[versions]), keep_labels=True)
+    block = [ZONE, "loc", "block"]
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        return latest(rows, [*block, TIME], WEATHER_MEASURES, extra=[F.sum("version_count").alias("version_count")])
+
+    singles = weather.withColumns({"block": time_block(TIME), "version_count": F.lit(1)})
+    singles = singles.select(*block, "version_count", TIME, "data_id", *WEATHER_MEASURES)
+    target.replace(collapse_in_blocks(singles, block, collapse), keep_labels=True)
 
 
 def merged_generation(spark: SparkSession, path: str, grain: str = "month") -> Table:
