@@ -8,6 +8,8 @@ from tests.support import rows_of, settings
 from zonewatt import schemas
 from zonewatt.operators import audits
 from zonewatt.plans import maintenance
+from zonewatt.sources.inputs import Inputs
+from zonewatt.sources.store import Store
 from zonewatt.sources.table import conform
 
 
@@ -45,3 +47,12 @@ def test_compaction_takes_as_many_tasks_as_can_hold_its_rows(spark, weather, tmp
     maintenance.compact_weather(weather, target)
     expected = [*((number, number, 1) for number in range(1, 10_000)), (19_999, 19_999, 10_001)]
     assert rows_of(target.read(), "data_id", "wind_speed_10m", "version_count") == expected and tasks[0] >= 4
+
+
+def test_filling_a_store_sorts_small_splits_whatever_the_session_reads(spark, weather, tmp_path):
+    weather.where("data_id < 100").repartition(16).write.parquet(str(tmp_path / "weather_readings.parquet"))
+    store = Store(spark, tmp_path / "store")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}):
+        store.fill(Inputs(spark, tmp_path), ["weather"])
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert store.read("weather").count() == 100 and len(store.read("weather").inputFiles()) >= 4

@@ -14,6 +14,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _REQUIRED_SETTINGS = {
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -90,6 +91,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def splits_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within a block, a task of the session reads at most ``size`` bytes of files, as far as those can be split."""
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING)) <= size:
+        yield
+        return
+    earlier = spark.conf.get(_SPLIT_SETTING, None)
+    spark.conf.set(_SPLIT_SETTING, size)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_SPLIT_SETTING)
+        else:
+            spark.conf.set(_SPLIT_SETTING, earlier)
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that the Spark jobs of one fill the idle cores of another."""
     with ThreadPoolExecutor() as pool:

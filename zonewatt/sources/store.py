@@ -13,7 +13,7 @@ from zonewatt.functions.values import all_labels
 from zonewatt.operators import ledger_rules
 from zonewatt.periods import Period
 from zonewatt.schemas import INT, LONG, optional
-from zonewatt.session import configure, in_parallel, scratch_folder
+from zonewatt.session import configure, in_parallel, scratch_folder, splits_of_at_most
 from zonewatt.sources.catalog import TableView
 from zonewatt.sources.inputs import Inputs, without_nan
 from zonewatt.sources.layouts import ByTime, WithHourStart
@@ -27,6 +27,8 @@ _ORIGINS = {
 }
 # The series that hourly views average. The others are read on the hour, where the time stamp is the hour.
 _AVERAGED = ("weather", "load")
+# A task sorts all that it reads before it writes, and readings take over twenty times their Parquet size in memory.
+_FILL_SPLIT_BYTES = 16 << 20
 
 
 class Store:
@@ -76,7 +78,8 @@ class Store:
         the input ledger over with its ids, and an existing ledger gains only the keys that it lacks. Either way,
         ``ConstraintError`` refuses rows that break the ledger's rules.
         """
-        in_parallel(self.spark, [partial(self._fill, inputs, name) for name in names])
+        with splits_of_at_most(inputs.spark, _FILL_SPLIT_BYTES):
+            in_parallel(self.spark, [partial(self._fill, inputs, name) for name in names])
 
     def _fill(self, inputs: Inputs, name: str) -> None:
         table = self.table(name)
