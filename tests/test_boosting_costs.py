@@ -26,3 +26,9 @@ def stage_bytes(spark):
 
 def test_counts_of_residuals_stay_on_the_executors(stage_bytes):
     assert 0 < stage_bytes([Lane(0, level, 2, 0.1) for level in (0.1, 0.5, 0.9)], features=2, bins=4) < 200_000
+
+
+def test_candidate_settings_return_one_histogram_per_measured_node(stage_bytes):
+    lanes = [Lane(0, None, depth, rate) for depth in (1, 2) for rate in (0.05, 0.1)]
+    histogram_bytes = 2 * 12 * 256 * 8
+    assert 6 < stage_bytes(lanes, features=12, bins=256) / histogram_bytes < 12
