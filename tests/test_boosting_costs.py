@@ -32,3 +32,9 @@ def test_candidate_settings_return_one_histogram_per_measured_node(stage_bytes):
     lanes = [Lane(0, None, depth, rate) for depth in (1, 2) for rate in (0.05, 0.1)]
     histogram_bytes = 2 * 12 * 256 * 8
     assert 6 < stage_bytes(lanes, features=12, bins=256) / histogram_bytes < 12
+
+
+def test_the_histograms_of_all_tasks_reach_the_driver_as_one(stage_bytes):
+    lanes = [Lane(target, None, 1, 0.05) for target in range(4)]
+    histogram_bytes = 2 * 12 * 256 * 8
+    assert 4 < stage_bytes(lanes, features=12, bins=256) / histogram_bytes < 8
