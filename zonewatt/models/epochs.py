@@ -122,11 +122,15 @@ class Network(Family):
             # query's metrics to the driver.
             train.checkpoint()
             advance = partial(self._train_epoch, train, filled_partitions(train), shapes, data.levels)
-            state = advance(state, len(history) + 1)
-            # The next epoch already trains while this one is validated and saved; the last such is discarded.
+            ahead = None
             while not self.is_finished(history):
-                steps = [partial(advance, state, len(history) + 2), partial(record, state)]
-                state, _ = in_parallel(data.train.sparkSession, steps)
+                state, ahead = ahead or advance(state, len(history) + 1), None
+                if self._may_be_last(history):
+                    record(state)
+                else:
+                    # The next epoch is sure to be needed, so it already trains while this one is validated and saved.
+                    steps = [partial(advance, state, len(history) + 2), partial(record, state)]
+                    ahead, _ = in_parallel(data.train.sparkSession, steps)
         return named_weights(data.epochs.load(best_epoch(history).epoch)[1]["weights"], shapes)
 
     def outputs(self, spark: SparkSession, parameters: Arrays) -> Column:
@@ -136,6 +140,10 @@ class Network(Family):
         batches = (inputs[start : start + _PREDICTION_ROWS] for start in range(0, len(inputs), _PREDICTION_ROWS))
         return np.concatenate([self.forward(Pass(weights), batch)[0] for batch in batches])
 
+    def _may_be_last(self, history: Sequence[Epoch]) -> bool:
+        """Whether the epoch that follows ``history`` ends the training if it does not improve."""
+        return self.is_finished([*history, self.next_epoch(history, math.inf, math.inf)])
+
     def _block_count(self, rows: int) -> int:
         return self.replicas * math.ceil(rows / (self.replicas * self.sync_batches * self.batch_size))
 
