@@ -76,10 +76,15 @@ def test_a_training_task_does_not_report_on_the_query_that_made_its_block(spark,
 
 def epochs_trained(spark, folder, network):
     """How many passes over the training rows a fit makes."""
-    inputs = np.random.default_rng(0).normal(size=(40, 2))
-    with patch("zonewatt.models.epochs.train_in_turns", wraps=train_in_turns) as passes:
+    inputs, passes = np.random.default_rng(0).normal(size=(40, 2)), []
+
+    def counted(blocks, turns, train, state):
+        passes.append(turns)
+        return train_in_turns(blocks, turns, train, state)
+
+    with patch("zonewatt.models.epochs.train_in_turns", counted):
         network.fit(training_set(spark, inputs, inputs[:, :1], epochs=Snapshots(spark, folder)))
-    return passes.call_count
+    return len(passes)
 
 
 @pytest.mark.parametrize("stop", [{"max_epochs": 3}, {"patience": 2, "min_gain": 100}], ids=["limit", "patience"])
